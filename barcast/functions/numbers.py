@@ -1,0 +1,45 @@
+"""Checks and strict parsing for numbers."""
+
+import math
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Spark's casts also take "Infinity", "0x1p3" and "1d", none of which is a decimal number.
+DECIMAL_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+INTEGER_PATTERN = r"[+-]?+\d++"
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of one or more conditions."""
+    return reduce(operator.and_, conditions)
+
+
+def none_null(names: Iterable[str]) -> Column:
+    """True where none of the named columns is null."""
+    return all_of(F.col(name).isNotNull() for name in names)
+
+
+def is_finite(value: Column) -> Column:
+    """True unless the value is null, NaN or infinite. Spark orders NaN above infinity, so two bounds suffice."""
+    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+
+
+def all_finite(names: Iterable[str]) -> Column:
+    """True where all the named columns are finite."""
+    return all_of(is_finite(F.col(name)) for name in names)
+
+
+def parse_decimal(text: Column) -> Column:
+    """The finite decimal number that the text spells, or null."""
+    value = text.try_cast("double")
+    return F.when(text.rlike(rf"\A{DECIMAL_PATTERN}\z") & (F.abs(value) < math.inf), value)
+
+
+def equal_width_bin(value: Column, low: Column, high: Column, bins: int) -> Column:
+    """The bin, from 1, of a value between two bounds. ``high`` is in the last bin; equal bounds give bin 1."""
+    place = F.floor(bins * (value - low) / (high - low)) + 1
+    return F.when(high == low, 1).otherwise(F.least(place, F.lit(bins))).cast("int")

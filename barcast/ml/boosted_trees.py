@@ -1,0 +1,187 @@
+"""The steps of histogram boosting that work on one task's rows. :mod:`barcast.ml.boosting` runs them on Spark."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from barcast.ml.examples import Batch, uniform
+from barcast.ml.losses import sigmoid
+from barcast.ml.splits import SEED
+
+BINS = 64
+BIN_SAMPLE_ROWS = 10_000
+
+# A child must have at least this much summed curvature: one row, under squared error.
+MIN_CHILD_WEIGHT = 1.0
+
+
+class Boosting(NamedTuple):
+    """Settings of a boosted model for squared error or, if ``is_classifier``, for log loss."""
+
+    trees: int = 100
+    depth: int = 5
+    learning_rate: float = 0.1
+    row_sample: float = 1.0
+    column_sample: float = 1.0
+    l1: float = 0.0
+    l2: float = 1.0
+    is_classifier: bool = False
+
+
+class BoostedModel(NamedTuple):
+    """A base margin plus complete trees, one per matrix row, with their nodes in level order."""
+
+    base: float
+    inputs: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
+
+    def margins(self, inputs: np.ndarray) -> np.ndarray:
+        """The prediction, or the log-odds of a classifier, for each row."""
+        values, starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
+        margins, inner = np.full(len(inputs), self.base), self.inputs.shape[1]
+        for split_inputs, thresholds, leaves in zip(self.inputs, self.thresholds, self.leaves, strict=True):
+            nodes = np.zeros(len(inputs), np.intp)
+            for _ in range(inner.bit_length()):
+                nodes = 2 * nodes + 1 + (values.take(starts + split_inputs.take(nodes)) > thresholds.take(nodes))
+            margins += leaves.take(nodes - inner)
+        return margins
+
+    def squared_error(self, rows: Batch) -> float:
+        """The summed squared error on some rows."""
+        return float(((self.margins(rows.inputs) - rows.labels) ** 2).sum())
+
+
+def bin_edges(sample: np.ndarray) -> np.ndarray:
+    """Per input, the upper edges of ``BINS`` bins that are about equally full. The last edge is infinite."""
+    quantiles = np.quantile(sample, np.arange(1, BINS) / BINS, axis=0, method="lower")
+    return np.column_stack([quantiles.T, np.full(sample.shape[1], np.inf)])
+
+
+def to_bins(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Bin numbers, with one matrix row per input."""
+    return np.array([np.searchsorted(upper, values) for upper, values in zip(edges, inputs.T, strict=True)], np.int8)
+
+
+class Tree:
+    """A tree over bins that grows one level at a time. A node that is not worth splitting sends all rows left."""
+
+    def __init__(self, settings: Boosting, number: int, width: int):
+        self.settings, self.number = settings, number
+        shuffled = np.random.default_rng([SEED, number]).permutation(width)
+        self.columns = np.sort(shuffled[: max(1, int(settings.column_sample * width))])
+        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self.is_measured = np.ones(1, bool)
+        self.leaves = np.zeros(1)
+
+    @property
+    def is_grown(self) -> bool:
+        """Whether the tree has all its levels."""
+        return len(self.levels) == self.settings.depth
+
+    def derivatives(self, margins: np.ndarray, labels: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """Each sampled row's loss slope and curvature as one complex number, so that one addition sums both."""
+        if self.settings.is_classifier:
+            probability = sigmoid(margins)
+            both = probability - labels + 1j * probability * (1 - probability)
+        else:
+            both = margins - labels + 1j
+        if self.settings.row_sample < 1:
+            both *= uniform(draws, np.random.default_rng([SEED, self.number, 1])) < self.settings.row_sample
+        return both
+
+    def descend(self, bins: np.ndarray, nodes: np.ndarray, level: int) -> np.ndarray:
+        """Move rows from their nodes in one level to those in the next."""
+        split_inputs, last_left_bins = self.levels[level]
+        places = (split_inputs * len(nodes)).take(nodes) + np.arange(len(nodes))
+        return 2 * nodes + (bins.ravel().take(places) > last_left_bins.take(nodes))
+
+    def route(self, bins: np.ndarray) -> np.ndarray:
+        """Each row's node below the levels grown so far."""
+        nodes = np.zeros(bins.shape[1], np.intp)
+        for level in range(len(self.levels)):
+            nodes = self.descend(bins, nodes, level)
+        return nodes
+
+    def histogram(self, bins: np.ndarray, derivatives: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Summed derivatives by input, node and bin, for the root or for the lighter of each two siblings."""
+        sums = np.zeros((len(self.columns), max(1, len(self.is_measured) // 2) * BINS), complex)
+        if not self.levels:
+            for cells, column in zip(sums, self.columns, strict=True):
+                np.add.at(cells, bins[column].astype(np.intp), derivatives)
+        else:
+            rows = np.flatnonzero(self.is_measured.take(nodes) & (derivatives.imag > 0))
+            starts, chosen = (nodes.take(rows) >> 1) * BINS, derivatives.take(rows)
+            for cells, column in zip(sums, self.columns, strict=True):
+                np.add.at(cells, starts + bins[column].take(rows), chosen)
+        return sums.reshape(len(self.columns), -1, BINS)
+
+
+class Booster:
+    """One fit in progress: it turns summed histograms into splits and leaves."""
+
+    def __init__(self, settings: Boosting, mean_label: float, edges: np.ndarray):
+        share = np.clip(mean_label, 1e-6, 1 - 1e-6)
+        self.base = float(np.log(share / (1 - share)) if settings.is_classifier else mean_label)
+        self.settings, self.edges, self.trees = settings, edges, []
+        self._parent_sums = None
+
+    def plant(self) -> Tree:
+        """Start the next tree."""
+        self.trees.append(Tree(self.settings, len(self.trees), len(self.edges)))
+        return self.trees[-1]
+
+    def grow(self, histogram: np.ndarray) -> None:
+        """Add a level to the newest tree, given its :meth:`Tree.histogram` over all train rows."""
+        tree, measured = self.trees[-1], histogram.cumsum(axis=2).transpose(1, 0, 2)
+        left = np.array([measured.real, measured.imag]).reshape(2, len(measured), -1)
+        if tree.levels:
+            lighter, left = left, np.empty((2, len(tree.is_measured), left.shape[2]))
+            left[:, tree.is_measured], left[:, ~tree.is_measured] = lighter, self._parent_sums - lighter
+        self._parent_sums, total = left, left[:, :, -1]
+        right = total[:, :, None] - left
+
+        worth = (self._worth(*left) + self._worth(*right)) * (np.minimum(left[1], right[1]) >= MIN_CHILD_WEIGHT)
+        nodes, best = np.arange(len(worth)), worth.argmax(axis=1)
+        best[worth[nodes, best] <= self._worth(*total) * (1 + 1e-12)] = worth.shape[1] - 1
+        slope, curvature = np.stack([left[:, nodes, best], right[:, nodes, best]], axis=2)
+
+        tree.levels.append((tree.columns[best // BINS], (best % BINS).astype(np.int8)))
+        tree.is_measured = (curvature.argmin(axis=1)[:, None] == (0, 1)).ravel()
+        if tree.is_grown:
+            steps = -np.sign(slope) * np.maximum(np.abs(slope) - self.settings.l1, 0) / self._damped(curvature)
+            tree.leaves = self.settings.learning_rate * steps.ravel()
+
+    def model(self) -> BoostedModel:
+        """The trees so far, with thresholds on the raw inputs."""
+        inputs, last_left_bins = np.array([np.concatenate(tree.levels, axis=1) for tree in self.trees]).transpose(1, 0, 2)
+        leaves = np.array([tree.leaves for tree in self.trees])
+        return BoostedModel(self.base, inputs, self.edges[inputs, last_left_bins], leaves)
+
+    def _damped(self, curvature: np.ndarray) -> np.ndarray:
+        return curvature + max(self.settings.l2, 1e-9)
+
+    def _worth(self, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        """Twice the penalised loss that the best value of a leaf with these sums saves."""
+        pull = np.maximum(np.abs(slope) - self.settings.l1, 0) if self.settings.l1 else slope
+        return pull * pull / self._damped(curvature)
+
+
+def boost(train: Batch, fits: Sequence[Boosting]) -> Iterator[BoostedModel]:
+    """Make whole fits on rows that one task holds."""
+    edges = bin_edges(train.inputs[np.argsort(train.draws.view(np.int64))[:BIN_SAMPLE_ROWS]])
+    bins = to_bins(train.inputs, edges)
+    for settings in fits:
+        booster = Booster(settings, train.labels.mean(), edges)
+        margins = np.full(len(train.labels), booster.base)
+        for _ in range(settings.trees):
+            tree, nodes = booster.plant(), np.zeros(len(margins), np.intp)
+            derivatives = tree.derivatives(margins, train.labels, train.draws)
+            for level in range(settings.depth):
+                booster.grow(tree.histogram(bins, derivatives, nodes))
+                nodes = tree.descend(bins, nodes, level)
+            margins += tree.leaves.take(nodes)
+        yield booster.model()

@@ -1,0 +1,179 @@
+"""Gradient-boosted trees with leaf penalties and row and column sampling (Chen and Guestrin, 2016), many at a time.
+
+MLlib's booster has no leaf penalties and fits one model per run of jobs, which rules out searches of hundreds of fits
+and a model per symbol. Here Spark spreads either the fits or the rows. While the train rows are few enough for one
+task, each task makes whole fits. Beyond that, every tree level is one pass in which tasks sum histograms of their own
+rows for several fits at once. Both ways grow the same trees from the same bins.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Iterator, Sequence
+from itertools import batched, groupby
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barcast.ml.boosted_trees import BIN_SAMPLE_ROWS, BoostedModel, Booster, Boosting, Tree, bin_edges, boost, to_bins
+from barcast.ml.examples import Batch, Examples, Folds
+from barcast.ml.passes import as_array, per_row, reduce_batches, to_arrays, to_matrix
+from barcast.operators.skew import spread
+from barcast.settings import TREE_TASK_ROWS
+from barcast.sources.files import TemporaryFolder
+from barcast.sources.scratch import shared_folder
+
+# Fits that share their passes, and the trees after which the rows' running margins are stored again.
+FITS_PER_PASS = 25
+TREES_PER_SNAPSHOT = 5
+
+
+class BoostingFit(NamedTuple):
+    """Settings and the folds to fit them on."""
+
+    settings: Boosting
+    folds: Folds
+
+
+def _fits_in_tasks(examples: Examples, fits: Sequence[BoostingFit], held_out: Sequence[int] | None) -> list:
+    """Deal the fits out to tasks that each get the counted rows. Returns models, or their held-out squared errors."""
+    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
+    by_cost = sorted(range(len(fits)), key=lambda n: (fits[n].folds, fits[n].settings.trees * fits[n].settings.depth))
+    tasks = min(len(fits), cores)
+
+    def run(rows: pa.Table) -> pa.Table:
+        batch, results = Batch.of(rows).in_id_order(), {}
+        for folds, numbers in groupby(by_cost[rows["task"][0].as_py() :: tasks], lambda n: fits[n].folds):
+            numbers = list(numbers)
+            for number, model in zip(numbers, boost(batch.within(folds), [fits[n].settings for n in numbers]), strict=True):
+                results[number] = model.squared_error(batch.within((held_out[number],))) if held_out else tuple(model)
+        return pa.table({"number": list(results), "result": [pickle.dumps(result) for result in results.values()]})
+
+    design = examples.design(tuple({fold for fit in fits for fold in fit.folds} | set(held_out or ())))
+    copies = design.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))).repartitionById(tasks, "task")
+    results = copies.groupBy("task").applyInArrow(run, "number bigint, result binary").collect()
+    return [pickle.loads(result) for _, result in sorted(results)]
+
+
+class _Snapshot:
+    """The binned train rows with each fit's margin so far, stored in the shared folder.
+
+    Tasks add only the trees grown since, so a pass costs the same for the last tree as for the first.
+    """
+
+    _SCHEMA = "draw bigint, label double, bins array<tinyint>, margins array<double>"
+
+    def __init__(self, design: DataFrame, edges: np.ndarray, boosters: list[Booster]):
+        bases = [booster.base for booster in boosters]
+
+        def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                bins, margins = to_bins(to_matrix(rows["inputs"]), edges).T, np.tile(bases, (len(rows), 1))
+                yield rows.select(["draw", "label"]).append_column("bins", to_arrays(bins)).append_column("margins", to_arrays(margins))
+
+        self._folder = None
+        self._store(spread(design).mapInArrow(bin_rows, self._SCHEMA))
+
+    @staticmethod
+    def margins(rows: pa.RecordBatch, bins: np.ndarray, number: int, since: list[Tree]) -> np.ndarray:
+        """One fit's current margins."""
+        return sum((tree.leaves[tree.route(bins)] for tree in since), to_matrix(rows["margins"])[:, number])
+
+    def catch_up(self, since: list[list[Tree]]) -> None:
+        """Add each fit's newest trees to the stored margins."""
+
+        def add_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                bins = np.ascontiguousarray(to_matrix(rows["bins"]).T)
+                margins = [_Snapshot.margins(rows, bins, number, trees) for number, trees in enumerate(since)]
+                yield rows.drop_columns("margins").append_column("margins", to_arrays(np.column_stack(margins)))
+
+        self._store(self.rows.mapInArrow(add_trees, self._SCHEMA))
+
+    def discard(self) -> None:
+        """Free the cache and the folder that this snapshot made."""
+        if self._folder:
+            self.rows.unpersist()
+            self._folder.remove()
+
+    def _store(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        folder = TemporaryFolder(spark, shared_folder(spark), "barcast-boosting")
+        rows.write.parquet(f"{folder.path}/rows")
+        self.discard()
+        self._folder, self.rows = folder, spark.read.schema(self._SCHEMA).parquet(f"{folder.path}/rows").persist()
+
+
+def _level_histograms(rows: DataFrame, growing: dict[int, Tree], since: list[list[Tree]]) -> dict[int, np.ndarray]:
+    def measure(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        bins = np.ascontiguousarray(to_matrix(batch["bins"]).T)
+        draws, labels = batch["draw"].to_numpy().view(np.uint64), batch["label"].to_numpy()
+        for number, tree in growing.items():
+            derivatives = tree.derivatives(_Snapshot.margins(batch, bins, number, since[number]), labels, draws)
+            yield number, tree.histogram(bins, derivatives, tree.route(bins))
+
+    return reduce_batches(rows, measure)
+
+
+def _fits_across_tasks(examples: Examples, folds: Folds, settings: Sequence[Boosting]) -> list[BoostedModel]:
+    """Grow the trees of several fits level by level from histograms that are summed over all partitions."""
+    edges = bin_edges(examples.sample_inputs(folds, BIN_SAMPLE_ROWS))
+    boosters = [Booster(each, examples.moments(folds).mean[-1], edges) for each in settings]
+    snapshot, stored = _Snapshot(examples.design(folds), edges, boosters), 0
+    try:
+        for number in range(max(each.trees for each in settings)):
+            if number - stored == TREES_PER_SNAPSHOT:
+                snapshot.catch_up([booster.trees[stored:] for booster in boosters])
+                stored = number
+            since = [booster.trees[stored:] for booster in boosters]
+            growing = {n: booster.plant() for n, booster in enumerate(boosters) if number < booster.settings.trees}
+            while growing:
+                for n, histogram in _level_histograms(snapshot.rows, growing, since).items():
+                    boosters[n].grow(histogram)
+                growing = {n: tree for n, tree in growing.items() if not tree.is_grown}
+    finally:
+        snapshot.discard()
+    return [booster.model() for booster in boosters]
+
+
+def _fit_in_one_task(examples: Examples) -> bool:
+    rows = examples.moments().count
+    if rows == 0:
+        raise ValueError("there are no train rows to boost on")
+    return rows <= TREE_TASK_ROWS.of(examples.rows)
+
+
+def fit_boosted(examples: Examples, fits: Sequence[BoostingFit]) -> list[BoostedModel]:
+    """Fit each model on all rows of its folds. Trees only compare values, so the inputs need no scaling."""
+    if _fit_in_one_task(examples):
+        return [BoostedModel(*parts) for parts in _fits_in_tasks(examples, fits, held_out=None)]
+    models = {}
+    for folds in {fit.folds for fit in fits}:
+        for sharing in batched((fit for fit in fits if fit.folds == folds), FITS_PER_PASS):
+            models.update(zip(sharing, _fits_across_tasks(examples, folds, [fit.settings for fit in sharing]), strict=True))
+    return [models[fit] for fit in fits]
+
+
+def boosted_margin(examples: Examples, settings: Boosting) -> Column:
+    """Fit one model on all train rows. Returns its prediction, or a classifier's log-odds, for any row."""
+    [model] = fit_boosted(examples, [BoostingFit(settings, examples.train_folds)])
+    return per_row(model.margins, as_array(examples.inputs))
+
+
+def held_out_r2(examples: Examples, fits: Sequence[BoostingFit], held_out: Sequence[int]) -> list[float | None]:
+    """The R2 of each fit on the train fold that it leaves out; ``None`` where that fold's labels do not vary."""
+    if _fit_in_one_task(examples):
+        errors = _fits_in_tasks(examples, fits, held_out)
+    else:
+        judged = list(zip(fit_boosted(examples, fits), held_out, strict=True))
+
+        def measure(rows: pa.RecordBatch) -> Iterator[tuple[int, float]]:
+            batch = Batch.of(rows)
+            return ((n, model.squared_error(batch.within((fold,)))) for n, (model, fold) in enumerate(judged))
+
+        errors = reduce_batches(examples.design(tuple(set(held_out))), measure)
+    variations = [examples.moments((fold,)).scatter[-1, -1] for fold in held_out]
+    return [float(1 - errors[n] / variation) if variation > 0 else None for n, variation in enumerate(variations)]

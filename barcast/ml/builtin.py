@@ -1,0 +1,82 @@
+"""The models that MLlib provides as they are needed here: the production price model, naive Bayes and k-means."""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barcast.ml.examples import Examples, cached
+from barcast.ml.passes import in_parallel, reduce_batches, to_matrix
+from barcast.ml.splits import SEED
+from barcast.sources.tables import small_table
+
+# Boosting takes hundreds of light passes, so its tasks are made large enough to outweigh their scheduling.
+BOOSTING_PARTITION_ROWS = 100_000
+
+_WORK_COLUMNS = ("_inputs", "_scaled")
+
+
+def fit_price_pipeline(examples: Examples, trees: int = 100, depth: int = 5, learning_rate: float = 0.1) -> PipelineModel:
+    """Fit input order, scaler and gradient-boosted trees for squared error as one unit on the train rows."""
+    assembled, scaled = _WORK_COLUMNS
+    stages = [
+        VectorAssembler(inputCols=list(examples.inputs), outputCol=assembled),
+        StandardScaler(inputCol=assembled, outputCol=scaled, withMean=True),
+        GBTRegressor(
+            featuresCol=scaled, labelCol=examples.label, maxIter=trees, maxDepth=depth, stepSize=learning_rate, seed=SEED
+        ),
+    ]
+    # MLlib samples split candidates per partition. A layout fixed by the rows gives the same trees on any cluster.
+    train = examples.train_rows().select("bar_id", *examples.inputs, examples.label)
+    partitions = train.count() // BOOSTING_PARTITION_ROWS + 1
+    return Pipeline(stages=stages).fit(train.repartition(partitions, "bar_id").sortWithinPartitions("bar_id"))
+
+
+def apply_price_pipeline(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
+    """Add the answer of a pipeline from :func:`fit_price_pipeline`."""
+    return model.transform(rows).drop(*_WORK_COLUMNS).withColumnRenamed("prediction", name)
+
+
+def naive_bayes(examples: Examples) -> DataFrame:
+    """Add ``up_probability`` under Gaussian naive Bayes on the z-scores. A class without train rows gets 0."""
+    moments = examples.moments()
+    if not moments.low[-1] < moments.high[-1] or not moments.scatter[:-1, :-1].any():
+        return examples.rows.withColumn("up_probability", F.lit(float(moments.mean[-1])))
+    vectors = array_to_vector(examples.scaler().scaled())
+    estimator = NaiveBayes(modelType="gaussian", labelCol=examples.label, predictionCol="", rawPredictionCol="")
+    model = estimator.fit(examples.train_rows().withColumn("features", vectors))
+    scored = model.transform(examples.rows.withColumn("features", vectors))
+    return scored.select(*examples.rows.columns, vector_to_array("probability")[1].alias("up_probability"))
+
+
+def kmeans_elbow(examples: Examples, counts: Sequence[int] = range(1, 11)) -> DataFrame:
+    """For each number of clusters ``k``, the ``centres`` of the train rows' z-scores and the ``inertia`` around them."""
+    spark, train_rows = examples.rows.sparkSession, examples.moments().count
+    scores = examples.train_rows().select(examples.scaler().scaled().alias("scores"))
+
+    def find_centres(vectors: DataFrame, count: int) -> np.ndarray:
+        if count == 1 or train_rows < 2:
+            return np.zeros((1, len(examples.inputs)))
+        # Centres that move by less than a twentieth of a deviation leave far less than 1% of the inertia to gain.
+        return np.array(KMeans(k=count, seed=SEED, tol=0.05, maxIter=300).fit(vectors).clusterCenters())
+
+    with cached(scores.select(array_to_vector("scores").alias("features"))) as vectors:
+        found = in_parallel(spark, [partial(find_centres, vectors, count) for count in counts], at_once=len(counts))
+
+    def measure(batch: pa.RecordBatch) -> Iterator[tuple[int, float]]:
+        points = to_matrix(batch["scores"])
+        for count, centres in zip(counts, found, strict=True):
+            yield count, np.min([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=0).sum()
+
+    inertia = reduce_batches(scores, measure)
+    rows = [(count, train_rows, inertia.get(count, 0.0), centres.tolist()) for count, centres in zip(counts, found, strict=True)]
+    return small_table(spark, rows, "k int, train_rows bigint, inertia double, centres array<array<double>>")

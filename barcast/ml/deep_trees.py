@@ -1,0 +1,141 @@
+"""The steps of growing a deep tree that work on one task's rows. :mod:`barcast.ml.forest` runs them on Spark.
+
+A tree is an array of nodes with the root first. Splits reduce squared error, which for labels of 0 and 1 is the same
+as reducing Gini impurity, and a node's value is the mean label of its rows.
+"""
+
+import heapq
+
+import numpy as np
+
+LEAF = -1
+
+# A node's right child follows its left one.
+NODE = np.dtype(
+    [("left", "i8"), ("input", "i8"), ("threshold", "f8"), ("gain", "f8"), ("value", "f8"), ("weight", "f8"), ("depth", "i8")]
+)
+
+# A sort key packs a node, a value's rank and a row into 21 bits each, which limits the rows of one task.
+_BITS = 21
+MAX_ROWS = 2**_BITS
+_ROW_MASK = MAX_ROWS - 1
+
+
+def seedling() -> np.ndarray:
+    """A tree of only its root."""
+    return np.array([(LEAF, 0, 0, 0, 0, 0, 0)], NODE)
+
+
+def add_splits(tree: np.ndarray, parents: np.ndarray, inputs: np.ndarray, thresholds: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """The tree with two children appended for each parent, in the parents' order."""
+    grown = np.zeros(len(tree) + 2 * len(parents), NODE)
+    grown.view(np.uint8)[: tree.nbytes] = tree.view(np.uint8)
+    grown["left"][len(tree) :], grown["depth"][len(tree) :] = LEAF, np.repeat(tree["depth"][parents] + 1, 2)
+    grown["left"][parents] = np.arange(len(tree), len(grown), 2)
+    grown["input"][parents], grown["threshold"][parents], grown["gain"][parents] = inputs, thresholds, gains
+    return grown
+
+
+def route(tree: np.ndarray, inputs: np.ndarray, is_open: np.ndarray | None = None) -> np.ndarray:
+    """The node at which each row ends if only the open nodes, by default all inner ones, pass it on."""
+    is_open = tree["left"] != LEAF if is_open is None else is_open
+    nodes = np.zeros(len(inputs), np.intp)
+    rows = np.flatnonzero(is_open[nodes])
+    while len(rows):
+        at = nodes[rows]
+        nodes[rows] = at = tree["left"][at] + (inputs[rows, tree["input"][at]] > tree["threshold"][at])
+        rows = rows[is_open[at]]
+    return nodes
+
+
+def open_nodes(tree: np.ndarray, depth: int, leaf_cap: int) -> np.ndarray:
+    """The splits that growth would have made under a depth limit and, best gain first, a leaf cap. 0 means no limit."""
+    allowed = (tree["left"] != LEAF) & (tree["depth"] < (depth or np.inf))
+    if not leaf_cap:
+        return allowed
+    is_open, waiting, leaves = np.zeros(len(tree), bool), [(0.0, 0)], 1
+    while waiting and leaves < leaf_cap:
+        _, node = heapq.heappop(waiting)
+        if allowed[node]:
+            is_open[node], leaves = True, leaves + 1
+            for child in (tree["left"][node], tree["left"][node] + 1):
+                heapq.heappush(waiting, (-tree["gain"][child], child))
+    return is_open
+
+
+class ExactGrower:
+    """Grows subtrees on the rows of one task, a whole level at a time, trying every threshold."""
+
+    def __init__(self, inputs: np.ndarray, labels: np.ndarray):
+        if len(labels) > MAX_ROWS:
+            raise ValueError(f"one task can grow trees on at most {MAX_ROWS} rows, got {len(labels)}")
+        self.values, self.labels = np.ascontiguousarray(inputs.T), labels
+        self.ranks = np.array([np.unique(column, return_inverse=True)[1] for column in self.values], np.int32)
+
+    def grow(
+        self, tree: np.ndarray, root: int, weights: np.ndarray, inputs_per_split: int, depth: int, generator: np.random.Generator
+    ) -> np.ndarray:
+        """The tree with its leaf ``root`` grown on the weighted rows until no split helps or ``depth`` is reached."""
+        tree, level, rows = tree.copy(), np.array([root]), np.flatnonzero(weights)
+        nodes = np.zeros(len(rows), np.intp)
+        while len(rows):
+            row_weights, labels = weights.take(rows), self.labels.take(rows)
+            # Measuring from one of a node's own labels leaves the residuals of a pure node exactly 0.
+            anchors = np.zeros(len(level))
+            anchors[nodes] = labels
+            offsets, totals = labels - anchors.take(nodes), np.bincount(nodes, row_weights)
+            means = np.bincount(nodes, row_weights * offsets) / totals
+            tree["value"][level], tree["weight"][level] = anchors + means, totals
+            residuals = row_weights * (offsets - means.take(nodes))
+            spreads = np.bincount(nodes, np.abs(residuals))
+            is_mixed = spreads > 0
+            if not is_mixed.any() or tree["depth"][level[0]] >= (depth or np.inf):
+                break
+
+            kept = np.flatnonzero(is_mixed.take(nodes))
+            level, spreads, rows, nodes = level[is_mixed], spreads[is_mixed], rows.take(kept), (np.cumsum(is_mixed) - 1).take(nodes.take(kept))
+            candidates = generator.random((len(level), len(self.values)), np.float32).argsort(axis=1)[:, :inputs_per_split]
+            inputs, thresholds, gains = self._best_splits(
+                rows, nodes, row_weights.take(kept), residuals.take(kept) / spreads.take(nodes), candidates
+            )
+
+            helps, first_child = gains > 1e-20, len(tree)
+            tree = add_splits(tree, level[helps], inputs[helps], thresholds[helps], (gains * spreads**2)[helps])
+            goes_right = self.values.ravel().take((inputs * len(weights)).take(nodes) + rows) > thresholds.take(nodes)
+            moves_on = helps.take(nodes)
+            rows, nodes = rows[moves_on], ((2 * np.cumsum(helps) - 2).take(nodes) + goes_right)[moves_on]
+            level = np.arange(first_child, len(tree))
+        return tree
+
+    def _best_splits(
+        self, rows: np.ndarray, nodes: np.ndarray, weights: np.ndarray, residuals: np.ndarray, candidates: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per node, the input, threshold and gain of its best split. Equal gains go to the earlier candidate."""
+        sizes, totals = np.bincount(nodes), np.bincount(nodes, weights)
+        starts, places = np.cumsum(sizes) - sizes, np.arange(len(rows))
+        weight_to_end = np.repeat(np.cumsum(totals), sizes)
+        weight_to_start = weight_to_end - np.repeat(totals, sizes)
+        node_and_place, both = (nodes << 2 * _BITS) | places, residuals + 1j * weights
+
+        scores, neighbours = [], []
+        for inputs in candidates.T:
+            ranks = self.ranks.ravel().take((inputs * self.ranks.shape[1]).take(nodes) + rows)
+            keys = (ranks.astype(np.int64) << _BITS) | node_and_place
+            keys.sort()
+            order, steps = keys & _ROW_MASK, keys >> _BITS
+            # Residuals sum to 0 within each node, so one running sum serves all nodes.
+            left = both.take(order).cumsum()
+            score = left.real**2 / np.maximum((left.imag - weight_to_start) * (weight_to_end - left.imag), 1)
+            score[:-1] *= steps[:-1] != steps[1:]
+            score[starts + sizes - 1] = 0
+            # Non-negative doubles order like their bits, so each score carries its place in its lowest ones.
+            best = np.maximum.reduceat((score.view(np.int64) & ~_ROW_MASK) | places, starts)
+            scores.append((best & ~_ROW_MASK).view(np.float64))
+            neighbours.append(order.take((best & _ROW_MASK)[:, None] + (0, 1), mode="clip"))
+
+        scores, each = np.array(scores), np.arange(len(sizes))
+        winner = scores.argmax(axis=0)
+        inputs = candidates[each, winner]
+        below, above = self.values[inputs, rows[np.array(neighbours)[winner, each].T]]
+        middle = below / 2 + above / 2
+        return inputs, np.where(middle < above, middle, below), scores[winner, each] * totals

@@ -1,0 +1,212 @@
+"""Fully grown trees and random forests (after Panda, Herbach, Basu and Bayardo, 2009).
+
+A fully grown tree has about as many nodes as it has train rows. MLlib keeps its trees in one process, so it cannot
+hold them at scale, and it has no leaf cap. Here only a tree's crown is kept there. It grows from histograms summed
+over all partitions until each of its leaves is small enough for one task. Rows are then shuffled by leaf, and each
+task grows the subtree below its leaf and scores the rows that came along, so the deep levels are never gathered.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import batched
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barcast.ml.boosted_trees import BIN_SAMPLE_ROWS, BINS, bin_edges, to_bins
+from barcast.ml.deep_trees import LEAF, ExactGrower, add_splits, open_nodes, route, seedling
+from barcast.ml.examples import TEST_FOLD, Batch, Examples, Folds, cached, uniform
+from barcast.ml.passes import reduce_batches, to_arrays
+from barcast.ml.splits import SEED
+from barcast.operators.skew import task_count
+from barcast.settings import BLOCK_ROWS, TREE_TASK_ROWS
+from barcast.sources.scratch import materialize
+
+# How many crown nodes one pass measures, and how many trees' copies of the rows one shuffle carries.
+NODES_PER_PASS = 2_048
+TREES_PER_SHUFFLE = 16
+
+# A bootstrap draw holds each row a Poisson(1) number of times.
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(16)])
+
+_VOTES = "bar_id bigint, forest int, fold int, label double, part bigint, votes array<double>"
+
+
+class Forest(NamedTuple):
+    """Trees to grow on some folds, and the folds to score with them."""
+
+    folds: Folds
+    scored: Folds
+    inputs_per_split: int
+    bootstrap: bool = True
+
+
+class Cut(NamedTuple):
+    """A forest's first ``trees``, limited in depth and in leaves per tree. 0 means no limit.
+
+    Limits only stop growth early, so any number of cuts can be read off one grown forest.
+    """
+
+    trees: int
+    depth: int = 0
+    leaf_cap: int = 0
+
+
+class _Crown(NamedTuple):
+    """The upper levels that some trees of a forest share, and the leaves below which tasks go on growing."""
+
+    forest: int
+    numbers: Sequence[int]
+    tree: np.ndarray
+    buds: list[int]
+
+
+def _weights(forest: Forest, number: int, draws: np.ndarray) -> np.ndarray:
+    if not forest.bootstrap:
+        return np.ones(len(draws))
+    return np.searchsorted(_POISSON_STEPS, uniform(draws, np.random.default_rng([SEED, number]))).astype(float)
+
+
+def _measure_nodes(design: DataFrame, forest: Forest, edges: np.ndarray, trees: dict, nodes: Sequence[tuple]) -> dict:
+    """One pass for ``(tree number, node)`` pairs: by place, the best split's input, threshold, gain and child sums."""
+    tried = np.array([np.random.default_rng([SEED, *node, 1]).permutation(len(edges))[: forest.inputs_per_split] for node in nodes])
+    places = {number: np.full(len(trees[number]), -1) for number in {number for number, _ in nodes}}
+    for place, (number, node) in enumerate(nodes):
+        places[number][node] = place
+
+    def measure(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        batch = Batch.of(rows)
+        bins, sums = to_bins(batch.inputs, edges), np.zeros((forest.inputs_per_split, len(nodes) * BINS), complex)
+        for number, place_of in places.items():
+            place = place_of[route(trees[number], batch.inputs)]
+            chosen = np.flatnonzero(place >= 0)
+            both = (_weights(forest, number, batch.draws) * (batch.labels + 1j))[chosen]
+            for cells, inputs in zip(sums, tried.T, strict=True):
+                np.add.at(cells, place[chosen] * BINS + bins[inputs[place[chosen]], chosen], both)
+        yield 0, sums.reshape(-1, len(nodes), BINS)
+
+    def choose(_: int, sums: np.ndarray) -> dict:
+        left = sums.cumsum(axis=2).transpose(1, 0, 2).reshape(len(nodes), -1)
+        right = left[:, -1:] - left
+        weight_product = left.imag * right.imag
+        contrast = left.real * right.imag - right.real * left.imag
+        gains = contrast**2 * (weight_product > 0) / np.maximum(weight_product * left.imag[:, -1:], 1)
+        each, best = np.arange(len(nodes)), gains.argmax(axis=1)
+        inputs, children = tried[each, best // BINS], np.column_stack([left[each, best], right[each, best]])
+        return {"input": inputs, "threshold": edges[inputs, best % BINS], "gain": gains[each, best], "children": children}
+
+    return reduce_batches(design, measure, finish=choose)[0]
+
+
+def _grow_crowns(
+    examples: Examples, forests: Sequence[Forest], index: int, numbers: Sequence[int], cuts: Sequence[Cut], task_rows: int
+) -> list[_Crown]:
+    """Split nodes by histograms while they are too large for a task. A node that no bin edge helps stays a leaf."""
+    forest, max_depth = forests[index], _deepest(cuts) or math.inf
+    # A leaf cap weighs splits from all over a tree against each other, so all it can reach must lie in the crown.
+    min_depth = max(cut.leaf_cap for cut in cuts) - 1
+    edges = bin_edges(examples.sample_inputs(forest.folds, BIN_SAMPLE_ROWS))
+    trees, buds = {number: seedling() for number in numbers}, {number: [] for number in numbers}
+    waiting = [(number, 0) for number in numbers]
+    with cached(examples.design(forest.folds)) as design:
+        while waiting:
+            nodes, waiting = waiting[:NODES_PER_PASS], waiting[NODES_PER_PASS:]
+            best = _measure_nodes(design, forest, edges, trees, nodes)
+            (owners, ids), totals = np.array(nodes).T, best["children"].sum(axis=1)
+            means = totals.real / np.maximum(totals.imag, 1)
+            helps = best["gain"] > 1e-20 * totals.real * means
+            for number in np.unique(owners).tolist():
+                own, split, first_child = owners == number, helps & (owners == number), len(trees[number])
+                trees[number]["value"][ids[own]] = means[own]
+                tree = trees[number] = add_splits(trees[number], ids[split], *(best[n][split] for n in ("input", "threshold", "gain")))
+                for child, sums in enumerate(best["children"][split].ravel(), start=first_child):
+                    tree["value"][child], depth = sums.real / sums.imag, tree["depth"][child]
+                    if depth < max_depth and (sums.imag > task_rows or depth < min_depth):
+                        waiting.append((number, child))
+                    elif depth < max_depth:
+                        buds[number].append(child)
+    return [_Crown(index, [number], trees[number], buds[number]) for number in numbers]
+
+
+def _deepest(cuts: Sequence[Cut]) -> int:
+    return 0 if any(cut.depth == 0 for cut in cuts) else max(cut.depth for cut in cuts)
+
+
+def _grow_and_vote(examples: Examples, forests: Sequence[Forest], crowns: Sequence[_Crown], cuts: Sequence[Cut]) -> DataFrame:
+    """Shuffle the rows to the crowns' buds, finish the trees there, and sum their answers per scored row and cut."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            batch = Batch.of(rows)
+            for part, crown in enumerate(crowns):
+                forest, leaves = forests[crown.forest], route(crown.tree, batch.inputs)
+                at_bud = np.isin(leaves, crown.buds)
+                # Rows at a finished leaf need only the crown, so they stay in groups no larger than their partition.
+                buds = np.where(at_bud, leaves, LEAF - TaskContext.get().partitionId())
+                addressed = rows.append_column("part", pa.array(np.full(len(rows), part))).append_column("bud", pa.array(buds))
+                yield addressed.filter(np.isin(batch.folds, forest.scored) | (at_bud & np.isin(batch.folds, forest.folds)))
+
+    def finish(rows: pa.Table) -> pa.Table:
+        part, bud, batch = rows["part"][0].as_py(), rows["bud"][0].as_py(), Batch.of(rows).in_id_order()
+        crown, forest = crowns[part], forests[crowns[part].forest]
+        train, scored = batch.within(forest.folds if bud >= 0 else ()), batch.within(forest.scored)
+        grower, votes = ExactGrower(train.inputs, train.labels), np.zeros((len(cuts), len(scored.ids)))
+        for number in crown.numbers:
+            generator, weights = np.random.default_rng([SEED, number, abs(bud)]), _weights(forest, number, train.draws)
+            tree = grower.grow(crown.tree, bud, weights, forest.inputs_per_split, _deepest(cuts), generator)
+            limits = {(cut.depth, cut.leaf_cap) for cut in cuts}
+            answers = {limit: tree["value"][route(tree, scored.inputs, open_nodes(tree, *limit))] for limit in limits}
+            for total, cut in zip(votes, cuts, strict=True):
+                if number < cut.trees:
+                    total += answers[cut.depth, cut.leaf_cap]
+        size = len(scored.ids)
+        columns = [scored.ids, np.full(size, crown.forest, np.int32), scored.folds, scored.labels, np.full(size, part)]
+        return pa.table([*columns, to_arrays(votes.T)], ["bar_id", "forest", "fold", "label", "part", "votes"])
+
+    design = examples.design(tuple({fold for forest in forests for fold in forest.folds + forest.scored}))
+    addressed = design.mapInArrow(send, f"{design.schema.toDDL()}, part bigint, bud bigint")
+    tasks = max(len(crowns), task_count(design))
+    placed = addressed.withColumn("task", F.pmod(F.col("part") + F.hash("bud"), F.lit(tasks)).cast("int"))
+    return placed.repartitionById(tasks, "task").groupBy("task", "part", "bud").applyInArrow(finish, _VOTES)
+
+
+def _add_votes(votes: DataFrame) -> DataFrame:
+    """Add up each row's partial votes in a fixed order, so that rows with equal inputs get equal sums."""
+    parts = F.array_sort(F.collect_list(F.struct("part", "votes")))["votes"]
+    rows = votes.groupBy("bar_id", "forest", "fold", "label").agg(parts.alias("votes"))
+    total = "reduce(slice(votes, 2, size(votes)), votes[0], (sums, part) -> zip_with(sums, part, (a, b) -> a + b))"
+    return rows.withColumn("votes", F.expr(total))
+
+
+def forest_predictions(examples: Examples, forests: Sequence[Forest], cuts: Sequence[Cut]) -> DataFrame:
+    """Per ``forest`` number and scored row, the ``predictions`` of all cuts: each the mean of its trees' leaf values."""
+    trees, train_rows = max(cut.trees for cut in cuts), max(examples.moments(forest.folds).count for forest in forests)
+    # Many trees keep a cluster busy by themselves; a single one does so only if it is cut into small subtrees.
+    task_rows = min(TREE_TASK_ROWS.of(examples.rows), trees * BLOCK_ROWS.of(examples.rows))
+    if train_rows <= task_rows:
+        cores = examples.rows.sparkSession.sparkContext.defaultParallelism
+        parts = min(trees, cores // math.gcd(cores, len(forests)))
+        crowns = [_Crown(index, range(first, trees, parts), seedling(), [0]) for index in range(len(forests)) for first in range(parts)]
+        votes = _grow_and_vote(examples, forests, crowns, cuts)
+    else:
+        waves = []
+        for index in range(len(forests)):
+            for crowns in batched(_grow_crowns(examples, forests, index, range(trees), cuts, task_rows), TREES_PER_SHUFFLE):
+                sums = _add_votes(_grow_and_vote(examples, forests, crowns, cuts))
+                waves.append(materialize(sums.withColumn("part", F.lit(len(waves)))))
+        votes = reduce(DataFrame.union, waves)
+    means = F.array(*(F.col("votes")[place] / cut.trees for place, cut in enumerate(cuts)))
+    return _add_votes(votes).withColumn("predictions", means).drop("votes")
+
+
+def with_forest_prediction(examples: Examples, name: str, cut: Cut, inputs_per_split: int, *, bootstrap: bool = True) -> DataFrame:
+    """Grow one forest on the train rows and add its prediction to all rows."""
+    forest = Forest(examples.train_folds, (TEST_FOLD, *examples.train_folds), inputs_per_split, bootstrap)
+    moments = examples.moments()
+    bounded = F.least(F.greatest(F.col("predictions")[0], F.lit(float(moments.low[-1]))), F.lit(float(moments.high[-1])))
+    return examples.rows.join(forest_predictions(examples, [forest], [cut]).select("bar_id", bounded.alias(name)), "bar_id")

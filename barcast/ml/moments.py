@@ -1,0 +1,121 @@
+"""First and second moments of many columns, and the models that follow from them alone.
+
+One pass gives the moments of every fold. Because they merge, the scaler, the least-squares fit and the principal
+components of any combination of folds then cost no further pass.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barcast.ml.passes import as_array, reduce_batches, to_matrix
+
+# Directions in which standardised inputs vary by less than this share of the strongest are exact dependencies.
+RANK_TOLERANCE = 1e-12
+
+
+class Moments(NamedTuple):
+    """Row count, column means and extremes, and the ``scatter``: summed products of deviations from the means."""
+
+    count: int
+    mean: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    scatter: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> Moments:
+        """The moments of a matrix with at least one row. Constant columns get a scatter of exactly 0."""
+        mean = values[0] + (values - values[0]).mean(axis=0)
+        centred = values - mean
+        return cls(len(values), mean, values.min(axis=0), values.max(axis=0), centred.T @ centred)
+
+    @classmethod
+    def combine(cls, parts: Iterable[Moments], width: int) -> Moments:
+        """The moments of the rows of all parts together."""
+        nothing = cls(0, np.zeros(width), np.full(width, np.inf), np.full(width, -np.inf), np.zeros((width, width)))
+        return reduce(cls.merge, parts, nothing)
+
+    def merge(self, other: Moments) -> Moments:
+        """The pairwise update of Chan, Golub and LeVeque (1979), which loses no precision to large means."""
+        count, shift = self.count + other.count, other.mean - self.mean
+        scatter = self.scatter + other.scatter + np.outer(shift, shift) * (self.count * other.count / count)
+        mean = self.mean + shift * (other.count / count)
+        return Moments(count, mean, np.minimum(self.low, other.low), np.maximum(self.high, other.high), scatter)
+
+
+def grouped_moments(rows: DataFrame, names: Sequence[str], group: Column) -> dict[int, Moments]:
+    """The moments of columns without nulls for each of a few numbered groups, such as folds."""
+
+    def measure(batch: pa.RecordBatch) -> Iterator[tuple[int, tuple]]:
+        groups, values = batch["group"].to_numpy(), to_matrix(batch["values"])
+        return ((int(number), tuple(Moments.of(values[groups == number]))) for number in np.unique(groups))
+
+    arrays = rows.select(group.alias("group"), as_array(names).alias("values"))
+    totals = reduce_batches(arrays, measure, lambda left, right: tuple(Moments(*left).merge(Moments(*right))))
+    return {number: Moments(*total) for number, total in totals.items()}
+
+
+def column_moments(rows: DataFrame, names: Sequence[str]) -> Moments:
+    """The moments of columns without nulls over all rows."""
+    return Moments.combine(grouped_moments(rows, names, F.lit(0)).values(), len(names))
+
+
+class Scaler(NamedTuple):
+    """Z-scores by the mean and population deviation of train rows. A constant input is divided by 1."""
+
+    names: tuple[str, ...]
+    mean: np.ndarray
+    scale: np.ndarray
+
+    @classmethod
+    def fit(cls, names: Sequence[str], moments: Moments) -> Scaler:
+        """The scaler of the leading columns of the moments."""
+        deviation = np.sqrt(np.diag(moments.scatter)[: len(names)] / max(moments.count, 1))
+        return cls(tuple(names), moments.mean[: len(names)], np.where(deviation > 0, deviation, 1.0))
+
+    def apply(self, inputs: np.ndarray) -> np.ndarray:
+        """The z-scores of a matrix."""
+        return (inputs - self.mean) / self.scale
+
+    def scaled(self) -> Column:
+        """The z-scores of each row as an array."""
+        return F.expr(f"array({', '.join(self._terms())})")
+
+    def linear(self, weights: np.ndarray, intercept: float = 0.0) -> Column:
+        """A linear function of each row's z-scores."""
+        products = (f"{term} * {weight}D" for term, weight in zip(self._terms(), weights.tolist(), strict=True))
+        return F.expr(" + ".join(products)) + float(intercept)
+
+    def _terms(self) -> list[str]:
+        figures = zip(self.names, self.mean.tolist(), self.scale.tolist(), strict=True)
+        return [f"(`{name}` - {mean}D) / {scale}D" for name, mean, scale in figures]
+
+
+def least_squares(names: Sequence[str], moments: Moments, *, scaled: bool = True) -> Column:
+    """The least-squares prediction of the moments' last column from the others, with an intercept.
+
+    Of equally good fits this is the one with the smallest coefficients on the ``scaled`` or on the raw inputs.
+    """
+    scaler = Scaler.fit(names, moments)
+    strengths, directions = np.linalg.eigh(moments.scatter[:-1, :-1] / np.outer(scaler.scale, scaler.scale))
+    matters = strengths > RANK_TOLERANCE * strengths[-1]
+    spanned, free = directions[:, matters], directions[:, ~matters]
+    weights = spanned @ (spanned.T @ (moments.scatter[:-1, -1] / scaler.scale) / strengths[matters])
+    if not scaled:
+        weights -= free @ np.linalg.lstsq(free / scaler.scale[:, None], weights / scaler.scale)[0]
+    return scaler.linear(weights, moments.mean[-1])
+
+
+def principal_components(names: Sequence[str], moments: Moments, count: int = 2) -> list[Column]:
+    """Projections of the z-scores on their strongest components, each signed so that its largest entry is positive."""
+    scaler, width = Scaler.fit(names, moments), len(names)
+    _, directions = np.linalg.eigh(moments.scatter[:width, :width] / np.outer(scaler.scale, scaler.scale))
+    return [scaler.linear(axis * np.sign(axis[np.abs(axis).argmax()])) for axis in directions.T[::-1][:count]]

@@ -1,0 +1,102 @@
+"""Passes over distributed rows in which tasks work on whole Arrow batches with NumPy."""
+
+import operator
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The most partial results per key that are merged in one place.
+FAN_IN = 32
+
+_PARTIALS = "key bigint, source bigint, value binary"
+
+
+def as_array(names: Sequence[str]) -> Column:
+    """Numeric columns as one ``array<double>``."""
+    return F.expr(f"array({', '.join(f'double({name})' for name in names)})")
+
+
+def to_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column of equally long arrays as a matrix with one row each."""
+    if len(arrays) == 0:
+        return np.empty((0, 0))
+    whole = arrays.combine_chunks() if isinstance(arrays, pa.ChunkedArray) else arrays
+    return whole.flatten().to_numpy().reshape(len(whole), -1)
+
+
+def to_arrays(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow column."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def per_row(function: Callable[[np.ndarray], np.ndarray], arrays: Column, result_type: str = "double") -> Column:
+    """Apply a function from a matrix to one value per row to an array column."""
+
+    @F.arrow_udf(result_type)
+    def apply(batch: pa.Array) -> pa.Array:
+        return pa.array(function(to_matrix(batch)))
+
+    return apply(arrays)
+
+
+def _merged(entries: Iterable[tuple[int, Any]], merge: Callable) -> dict[int, Any]:
+    totals = {}
+    for key, value in entries:
+        totals[key] = merge(totals[key], value) if key in totals else value
+    return totals
+
+
+def _packed(key: int, source: int, value: Any) -> pa.RecordBatch:
+    return pa.record_batch({"key": [key], "source": [source], "value": [pickle.dumps(value)]})
+
+
+def _unpacked(partials: pa.Table) -> Iterator[tuple[int, Any]]:
+    """Partial results in the order of their partitions, so that sums do not depend on which task ended first."""
+    return ((row["key"], pickle.loads(row["value"])) for row in partials.sort_by("source").to_pylist())
+
+
+def reduce_batches(
+    rows: DataFrame,
+    measure: Callable[[pa.RecordBatch], Iterable[tuple[int, Any]]],
+    merge: Callable[[Any, Any], Any] = operator.add,
+    finish: Callable[[int, Any], Any] | None = None,
+) -> dict[int, Any]:
+    """Measure every batch of stored or cached rows and merge the results per key, in one pass.
+
+    Results are NumPy values whose size depends on the model, not on the data. Each task merges its own, and shuffles
+    merge those of many tasks ``FAN_IN`` at a time. ``finish`` shrinks each total on an executor before it is fetched.
+    """
+
+    def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = _merged((entry for batch in batches for entry in measure(batch)), merge)
+        return (_packed(key, TaskContext.get().partitionId(), total) for key, total in totals.items())
+
+    def merge_level(partials: DataFrame, is_last: bool) -> DataFrame:
+        def merge_group(group: pa.Table) -> pa.Table:
+            [(key, total)] = _merged(_unpacked(group), merge).items()
+            result = finish(key, total) if finish and is_last else total
+            return pa.Table.from_batches([_packed(key, group["source"][0].as_py(), result)])
+
+        gathered = partials.withColumn("source", F.floor(F.col("source") / FAN_IN))
+        return gathered.groupBy("key", "source").applyInArrow(merge_group, _PARTIALS)
+
+    partials, sources = rows.mapInArrow(measure_partition, _PARTIALS), rows.rdd.getNumPartitions()
+    while sources > FAN_IN:
+        partials, sources = merge_level(partials, is_last=False), -(-sources // FAN_IN)
+    if finish:
+        partials = merge_level(partials, is_last=True)
+    return _merged(_unpacked(partials.toArrow()), merge)
+
+
+def in_parallel(spark: SparkSession, steps: Sequence[Callable[[], Any]], at_once: int = 8) -> list[Any]:
+    """Run independent steps side by side, so that one's short jobs fill the gaps between another's."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -1,0 +1,66 @@
+"""Building blocks that keep one very common key from landing in one task."""
+
+from collections.abc import Callable, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from barcast.settings import BLOCK_ROWS, BROADCAST_ROWS
+from barcast.sources.scratch import materialize
+
+MAX_HEAVY_KEYS = 1_000
+
+
+def heavy_keys(rows: DataFrame, key: str, more_than: int) -> list[Any]:
+    """The keys that have more than the given number of rows: the ``MAX_HEAVY_KEYS`` largest, if there are more."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > more_than)
+    return [row[key] for row in sizes.orderBy(F.desc("_rows")).limit(MAX_HEAVY_KEYS).collect()]
+
+
+def is_among(key: str, values: Sequence[Any]) -> Column:
+    """Whether the key is one of the values, with null as a value like any other."""
+    listed = F.col(key).isNotNull() & F.col(key).isin([value for value in values if value is not None])
+    return listed | F.col(key).isNull() if None in values else listed
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a table with one row per key back to the rows, by an inner or a left join.
+
+    A summary that proves small is broadcast. Otherwise only the summaries of the heaviest keys are, so that their
+    rows stay where they are, and the remaining keys, none of which holds over a thousandth of the rows, are shuffled.
+    """
+    summary = materialize(summary)
+    if summary.count() <= BROADCAST_ROWS.of(rows):
+        return rows.join(F.broadcast(summary), key, how)
+    heavy = is_among(key, heavy_keys(rows, key, BLOCK_ROWS.of(rows)))
+    in_place = rows.where(heavy).join(F.broadcast(summary.where(heavy)), key, how)
+    return rows.where(~heavy).join(summary, key, how).unionByName(in_place)
+
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
+    values = [name for name in rows.columns if name not in keys]
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*values), F.struct(*order)).alias("_row"))
+    return picked.select(*keys, "_row.*").select(*rows.columns)
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row that comes last in ``order`` for each key. Every task keeps only its own winners for the shuffle."""
+    return _one_per_key(rows, keys, order, F.max_by)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row that comes first in ``order`` for each key."""
+    return _one_per_key(rows, keys, order, F.min_by)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores ahead of costly per-row work, unless they come from enough files already."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+
+
+def task_count(rows: DataFrame) -> int:
+    """A number of partitions for costly work on few bytes, which adaptive execution would merge into too few."""
+    spark = rows.sparkSession
+    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

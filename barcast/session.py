@@ -1,0 +1,17 @@
+"""The Spark session used by the command line."""
+
+from pyspark.sql import SparkSession
+
+DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression triples the time it takes to build a feature plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def get_session(name: str = "barcast", settings: dict[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. The library itself works in any session, whatever its time zone."""
+    return SparkSession.builder.appName(name).config(map=DEFAULTS | (settings or {})).getOrCreate()

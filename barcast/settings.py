@@ -1,0 +1,33 @@
+"""Size limits that decide how work is spread. Each can be overridden in the Spark session's configuration."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+
+@dataclass(frozen=True)
+class Limit:
+    """A whole-number session setting with a default."""
+
+    key: str
+    default: int
+
+    def of(self, rows: DataFrame) -> int:
+        """The limit in force in the session that owns ``rows``."""
+        value = int(rows.sparkSession.conf.get(self.key, str(self.default)))
+        if value < 1:
+            raise ValueError(f"{self.key} must be positive, got {value}")
+        return value
+
+
+# A series with more rows than this is cut into blocks of this size that run in parallel.
+BLOCK_ROWS = Limit("spark.barcast.blockRows", 32_768)
+
+# A per-key summary is broadcast only if it has been counted and has at most this many rows.
+BROADCAST_ROWS = Limit("spark.barcast.broadcastRows", 500_000)
+
+# The most rows one task holds to grow trees. Above it, splits come from histograms summed across the cluster.
+TREE_TASK_ROWS = Limit("spark.barcast.treeTaskRows", 2_000_000)
+
+# The number of rows the neighbour search aims to put into one cell of its index.
+NEIGHBOUR_CELL_ROWS = Limit("spark.barcast.neighbourCellRows", 4_096)

@@ -1,0 +1,44 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barcast.sources.files import TemporaryFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="barcast-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new, empty shared folder that lasts as long as the application."""
+    return TemporaryFolder(spark, shared_folder(spark), f"barcast-{purpose}").path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a shared Parquet table and return a scan of it.
+
+    The table outlives any executor, and later steps read only the columns they need.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of a small table that a loop keeps replacing, through a checkpoint in the shared folder."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
