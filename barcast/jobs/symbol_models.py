@@ -21,7 +21,8 @@ from barcast.sources.scratch import materialize
 from barcast.sources.tables import small_table
 
 MODEL_SCHEMA = (
-    "symbol string, base double, inputs array<array<bigint>>, thresholds array<array<double>>, leaves array<array<double>>"
+    "symbol string, base double, inputs array<array<bigint>>, thresholds array<array<double>>, "
+    "upper_moves array<array<boolean>>, leaves array<array<double>>"
 )
 
 

@@ -1,4 +1,9 @@
-"""The steps of histogram boosting that work on one task's rows. :mod:`barcast.ml.boosting` runs them on Spark."""
+"""The steps of histogram boosting that work on one task's rows. :mod:`barcast.ml.boosting` runs them on Spark.
+
+Level ``k`` of a tree has the nodes ``0`` to ``2**k - 1``. When node ``i`` splits, its heavier side keeps the number
+``i`` and its lighter side moves to ``i + 2**k``. Only rows that have just moved need to be counted again, because the
+histogram of those that stayed is the difference to their parent's.
+"""
 
 from __future__ import annotations
 
@@ -17,6 +22,9 @@ BIN_SAMPLE_ROWS = 10_000
 # A child must have at least this much summed curvature: one row, under squared error.
 MIN_CHILD_WEIGHT = 1.0
 
+# Rows are summed in chunks that stay in the processor's cache.
+_CHUNK_ROWS = 32_768
+
 
 class Boosting(NamedTuple):
     """Settings of a boosted model for squared error or, if ``is_classifier``, for log loss."""
@@ -32,22 +40,19 @@ class Boosting(NamedTuple):
 
 
 class BoostedModel(NamedTuple):
-    """A base margin plus complete trees, one per matrix row, with their nodes in level order."""
+    """A base margin plus trees, one per matrix row, with their splits level after level."""
 
     base: float
     inputs: np.ndarray
     thresholds: np.ndarray
+    upper_moves: np.ndarray
     leaves: np.ndarray
 
     def margins(self, inputs: np.ndarray) -> np.ndarray:
         """The prediction, or the log-odds of a classifier, for each row."""
-        values, starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
-        margins, inner = np.full(len(inputs), self.base), self.inputs.shape[1]
-        for split_inputs, thresholds, leaves in zip(self.inputs, self.thresholds, self.leaves, strict=True):
-            nodes = np.zeros(len(inputs), np.intp)
-            for _ in range(inner.bit_length()):
-                nodes = 2 * nodes + 1 + (values.take(starts + split_inputs.take(nodes)) > thresholds.take(nodes))
-            margins += leaves.take(nodes - inner)
+        columns, margins = np.ascontiguousarray(inputs.T), np.full(len(inputs), self.base)
+        for *splits, leaves in zip(*self[1:], strict=True):
+            margins += leaves.take(_route(columns, list(zip(*(field.tolist() for field in splits), strict=True))))
         return margins
 
     def squared_error(self, rows: Batch) -> float:
@@ -66,58 +71,72 @@ def to_bins(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.array([np.searchsorted(upper, values) for upper, values in zip(edges, inputs.T, strict=True)], np.int8)
 
 
+def _descend(columns: np.ndarray, nodes: np.ndarray, level: Sequence[tuple]) -> np.ndarray:
+    """Move rows through the splits of one level. A node without a split names the input -1."""
+    moves = np.zeros(len(nodes), bool)
+    for node, (column, threshold, upper_moves) in enumerate(level):
+        if column >= 0:
+            moves |= (nodes == node) & (columns[column] > threshold if upper_moves else columns[column] <= threshold)
+    return nodes + moves * np.min_scalar_type(len(level)).type(len(level))
+
+
+def _route(columns: np.ndarray, splits: Sequence[tuple]) -> np.ndarray:
+    nodes = np.zeros(columns.shape[1], np.uint8)
+    for level in range(len(splits).bit_length()):
+        nodes = _descend(columns, nodes, splits[2**level - 1 : 2 ** (level + 1) - 1])
+    return nodes
+
+
 class Tree:
-    """A tree over bins that grows one level at a time. A node that is not worth splitting sends all rows left."""
+    """A tree over bins that grows one level at a time, on its own sample of the rows and inputs."""
 
     def __init__(self, settings: Boosting, number: int, width: int):
         self.settings, self.number = settings, number
         shuffled = np.random.default_rng([SEED, number]).permutation(width)
         self.columns = np.sort(shuffled[: max(1, int(settings.column_sample * width))])
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
-        self.is_measured = np.ones(1, bool)
-        self.leaves = np.zeros(1)
+        self.splits: list[tuple[int, int, bool]] = []
+        self.leaves: np.ndarray | None = None
 
     @property
     def is_grown(self) -> bool:
         """Whether the tree has all its levels."""
-        return len(self.levels) == self.settings.depth
+        return len(self.splits) == 2**self.settings.depth - 1
 
-    def derivatives(self, margins: np.ndarray, labels: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        """Each sampled row's loss slope and curvature as one complex number, so that one addition sums both."""
+    def route(self, bins: np.ndarray) -> np.ndarray:
+        """Each row's node below the levels grown so far."""
+        return _route(bins, self.splits)
+
+    def derivatives(self, margins: np.ndarray, labels: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's loss slope and curvature as one complex number, which one addition sums, and whether it counts."""
+        both = np.empty(len(labels), complex)
         if self.settings.is_classifier:
             probability = sigmoid(margins)
-            both = probability - labels + 1j * probability * (1 - probability)
+            both.real, both.imag = probability - labels, probability * (1 - probability)
         else:
-            both = margins - labels + 1j
-        if self.settings.row_sample < 1:
-            both *= uniform(draws, np.random.default_rng([SEED, self.number, 1])) < self.settings.row_sample
-        return both
-
-    def descend(self, bins: np.ndarray, nodes: np.ndarray, level: int) -> np.ndarray:
-        """Move rows from their nodes in one level to those in the next."""
-        split_inputs, last_left_bins = self.levels[level]
-        places = (split_inputs * len(nodes)).take(nodes) + np.arange(len(nodes))
-        return 2 * nodes + (bins.ravel().take(places) > last_left_bins.take(nodes))
-
-    def route(self, bins: np.ndarray) -> np.ndarray:
-        """Each row's node below the levels grown so far."""
-        nodes = np.zeros(bins.shape[1], np.intp)
-        for level in range(len(self.levels)):
-            nodes = self.descend(bins, nodes, level)
-        return nodes
-
-    def histogram(self, bins: np.ndarray, derivatives: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Summed derivatives by input, node and bin, for the root or for the lighter of each two siblings."""
-        sums = np.zeros((len(self.columns), max(1, len(self.is_measured) // 2) * BINS), complex)
-        if not self.levels:
-            for cells, column in zip(sums, self.columns, strict=True):
-                np.add.at(cells, bins[column].astype(np.intp), derivatives)
+            both.real, both.imag = margins - labels, 1
+        if self.settings.row_sample == 1:
+            return both, np.ones(len(labels), bool)
+        return both, uniform(draws, np.random.default_rng([SEED, self.number, 1])) < self.settings.row_sample
+
+    def histogram(self, bins: np.ndarray, derivatives: np.ndarray, counts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Summed derivatives by node, input and bin: of the root, or of the rows that moved in the last level."""
+        first_moved, stride = (len(self.splits) + 1) // 2, len(self.columns) * BINS
+        sums = np.zeros(max(first_moved, 1) * stride, complex)
+        targets = [(sums[place * BINS :], bins[column]) for place, column in enumerate(self.columns.tolist())]
+        if first_moved:
+            moved = np.flatnonzero((nodes >= first_moved) & counts)
+            for start in range(0, len(moved), _CHUNK_ROWS):
+                rows = moved[start : start + _CHUNK_ROWS]
+                offsets, values = (nodes.take(rows) - first_moved).astype(np.intp) * stride, derivatives.take(rows)
+                for cells, column in targets:
+                    np.add.at(cells, offsets + column.take(rows), values)
         else:
-            rows = np.flatnonzero(self.is_measured.take(nodes) & (derivatives.imag > 0))
-            starts, chosen = (nodes.take(rows) >> 1) * BINS, derivatives.take(rows)
-            for cells, column in zip(sums, self.columns, strict=True):
-                np.add.at(cells, starts + bins[column].take(rows), chosen)
-        return sums.reshape(len(self.columns), -1, BINS)
+            for start in range(0, len(nodes), _CHUNK_ROWS):
+                rows = slice(start, start + _CHUNK_ROWS)
+                values = derivatives[rows] * counts[rows]
+                for cells, column in targets:
+                    np.add.at(cells, column[rows].astype(np.intp), values)
+        return sums.reshape(-1, len(self.columns), BINS)
 
 
 class Booster:
@@ -127,47 +146,54 @@ class Booster:
         share = np.clip(mean_label, 1e-6, 1 - 1e-6)
         self.base = float(np.log(share / (1 - share)) if settings.is_classifier else mean_label)
         self.settings, self.edges, self.trees = settings, edges, []
-        self._parent_sums = None
+        # Slope and curvature, at or below and above every candidate threshold, for each node of the current level.
+        cells = len(Tree(settings, 0, len(edges)).columns) * BINS
+        self._sums, self._work = np.empty((2, 2, 2 ** (settings.depth - 1), cells)), np.empty((2, 2, 8, cells))
 
     def plant(self) -> Tree:
         """Start the next tree."""
         self.trees.append(Tree(self.settings, len(self.trees), len(self.edges)))
         return self.trees[-1]
 
-    def grow(self, histogram: np.ndarray) -> None:
-        """Add a level to the newest tree, given its :meth:`Tree.histogram` over all train rows."""
-        tree, measured = self.trees[-1], histogram.cumsum(axis=2).transpose(1, 0, 2)
-        left = np.array([measured.real, measured.imag]).reshape(2, len(measured), -1)
-        if tree.levels:
-            lighter, left = left, np.empty((2, len(tree.is_measured), left.shape[2]))
-            left[:, tree.is_measured], left[:, ~tree.is_measured] = lighter, self._parent_sums - lighter
-        self._parent_sums, total = left, left[:, :, -1]
-        right = total[:, :, None] - left
-
-        worth = (self._worth(*left) + self._worth(*right)) * (np.minimum(left[1], right[1]) >= MIN_CHILD_WEIGHT)
-        nodes, best = np.arange(len(worth)), worth.argmax(axis=1)
-        best[worth[nodes, best] <= self._worth(*total) * (1 + 1e-12)] = worth.shape[1] - 1
-        slope, curvature = np.stack([left[:, nodes, best], right[:, nodes, best]], axis=2)
-
-        tree.levels.append((tree.columns[best // BINS], (best % BINS).astype(np.int8)))
-        tree.is_measured = (curvature.argmin(axis=1)[:, None] == (0, 1)).ravel()
+    def grow(self, histogram: np.ndarray) -> list[tuple]:
+        """Add a level to the newest tree, given its :meth:`Tree.histogram` over all train rows, and return it."""
+        tree, measured = self.trees[-1], histogram.cumsum(axis=2).reshape(len(histogram), -1)
+        width = len(tree.splits) + 1
+        sums, stayed = self._sums[:, :, :width], width // 2
+        sums[0, 0, stayed:], sums[1, 0, stayed:] = measured.real, measured.imag
+        if stayed:
+            sums[:, 0, :stayed] -= sums[:, 0, stayed:]
+
+        group = self._work.shape[2]
+        best = np.concatenate([self._best_cells(sums[:, :, start : start + group]) for start in range(0, width, group)])
+        slope, curvature = sums[:, :, np.arange(width), best]
+        upper_moves = curvature[1] <= curvature[0]
+        inputs = np.where(best < 0, -1, tree.columns[best // BINS])
+        tree.splits += zip(inputs.tolist(), (best % BINS).tolist(), upper_moves.tolist(), strict=True)
         if tree.is_grown:
-            steps = -np.sign(slope) * np.maximum(np.abs(slope) - self.settings.l1, 0) / self._damped(curvature)
-            tree.leaves = self.settings.learning_rate * steps.ravel()
+            pull = np.sign(slope) * np.maximum(np.abs(slope) - self.settings.l1, 0)
+            steps = -self.settings.learning_rate * pull / (curvature + max(self.settings.l2, 1e-9))
+            tree.leaves = np.where(upper_moves, steps, steps[::-1]).ravel()
+        return tree.splits[width - 1 :]
+
+    def _best_cells(self, sums: np.ndarray) -> np.ndarray:
+        """For a few nodes, the threshold that saves the most penalised loss, or -1 if none beats having no split."""
+        np.subtract(sums[:, 0, :, -1:], sums[:, 0], out=sums[:, 1])
+        (slope, curvature), (worth, damped) = sums, self._work[:, :, : sums.shape[2]]
+        np.subtract(slope, slope.clip(-self.settings.l1, self.settings.l1, out=worth), out=worth)
+        worth *= worth
+        worth /= np.add(curvature, max(self.settings.l2, 1e-9), out=damped)
+        both_sides = np.add(*worth, out=worth[0])
+        unsplit = both_sides[:, -1] * (1 + 1e-12)
+        np.copyto(both_sides, 0, where=np.minimum(*curvature, out=damped[0]) < MIN_CHILD_WEIGHT)
+        best = both_sides.argmax(axis=1)
+        return np.where(both_sides[np.arange(len(best)), best] > unsplit, best, -1)
 
     def model(self) -> BoostedModel:
         """The trees so far, with thresholds on the raw inputs."""
-        inputs, last_left_bins = np.array([np.concatenate(tree.levels, axis=1) for tree in self.trees]).transpose(1, 0, 2)
+        inputs, bins, upper_moves = np.array([tree.splits for tree in self.trees]).transpose(2, 0, 1)
         leaves = np.array([tree.leaves for tree in self.trees])
-        return BoostedModel(self.base, inputs, self.edges[inputs, last_left_bins], leaves)
-
-    def _damped(self, curvature: np.ndarray) -> np.ndarray:
-        return curvature + max(self.settings.l2, 1e-9)
-
-    def _worth(self, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        """Twice the penalised loss that the best value of a leaf with these sums saves."""
-        pull = np.maximum(np.abs(slope) - self.settings.l1, 0) if self.settings.l1 else slope
-        return pull * pull / self._damped(curvature)
+        return BoostedModel(self.base, inputs, self.edges[inputs, bins], upper_moves.astype(bool), leaves)
 
 
 def boost(train: Batch, fits: Sequence[Boosting]) -> Iterator[BoostedModel]:
@@ -178,10 +204,9 @@ def boost(train: Batch, fits: Sequence[Boosting]) -> Iterator[BoostedModel]:
         booster = Booster(settings, train.labels.mean(), edges)
         margins = np.full(len(train.labels), booster.base)
         for _ in range(settings.trees):
-            tree, nodes = booster.plant(), np.zeros(len(margins), np.intp)
-            derivatives = tree.derivatives(margins, train.labels, train.draws)
-            for level in range(settings.depth):
-                booster.grow(tree.histogram(bins, derivatives, nodes))
-                nodes = tree.descend(bins, nodes, level)
+            tree = booster.plant()
+            nodes, derivatives = tree.route(bins), tree.derivatives(margins, train.labels, train.draws)
+            while not tree.is_grown:
+                nodes = _descend(bins, nodes, booster.grow(tree.histogram(bins, *derivatives, nodes)))
             margins += tree.leaves.take(nodes)
         yield booster.model()

@@ -113,7 +113,7 @@ def _level_histograms(rows: DataFrame, growing: dict[int, Tree], since: list[lis
         draws, labels = batch["draw"].to_numpy().view(np.uint64), batch["label"].to_numpy()
         for number, tree in growing.items():
             derivatives = tree.derivatives(_Snapshot.margins(batch, bins, number, since[number]), labels, draws)
-            yield number, tree.histogram(bins, derivatives, tree.route(bins))
+            yield number, tree.histogram(bins, *derivatives, tree.route(bins))
 
     return reduce_batches(rows, measure)
 
