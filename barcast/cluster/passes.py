@@ -1,26 +1,28 @@
 """Passes over distributed rows in which tasks work on whole Arrow batches with NumPy."""
 
+import math
 import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barcast.cluster.tasks import partition_count
+
 # The most partial results per key that are merged in one place.
 FAN_IN = 32
 
 _PARTIALS = "key bigint, source bigint, value binary"
 
 
-def as_array(names: Sequence[str]) -> Column:
-    """Numeric columns as one ``array<double>``."""
-    return F.expr(f"array({', '.join(f'double({name})' for name in names)})")
+def as_array(names: Sequence[str], precision: str = "double") -> Column:
+    """Numeric columns as one array of ``double`` or ``float``."""
+    return F.expr(f"array({', '.join(f'{precision}(`{name}`)' for name in names)})")
 
 
 def to_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -66,7 +68,7 @@ def reduce_batches(
     rows: DataFrame,
     measure: Callable[[pa.RecordBatch], Iterable[tuple[int, Any]]],
     merge: Callable[[Any, Any], Any] = operator.add,
-    finish: Callable[[int, Any], Any] | None = None,
+    finish: Callable[[Any], Any] | None = None,
 ) -> dict[int, Any]:
     """Measure every batch of stored or cached rows and merge the results per key, in one pass.
 
@@ -81,22 +83,15 @@ def reduce_batches(
     def merge_level(partials: DataFrame, is_last: bool) -> DataFrame:
         def merge_group(group: pa.Table) -> pa.Table:
             [(key, total)] = _merged(_unpacked(group), merge).items()
-            result = finish(key, total) if finish and is_last else total
+            result = finish(total) if finish and is_last else total
             return pa.Table.from_batches([_packed(key, group["source"][0].as_py(), result)])
 
         gathered = partials.withColumn("source", F.floor(F.col("source") / FAN_IN))
         return gathered.groupBy("key", "source").applyInArrow(merge_group, _PARTIALS)
 
-    partials, sources = rows.mapInArrow(measure_partition, _PARTIALS), rows.rdd.getNumPartitions()
+    partials, sources = rows.mapInArrow(measure_partition, _PARTIALS), partition_count(rows)
     while sources > FAN_IN:
-        partials, sources = merge_level(partials, is_last=False), -(-sources // FAN_IN)
+        partials, sources = merge_level(partials, is_last=False), math.ceil(sources / FAN_IN)
     if finish:
         partials = merge_level(partials, is_last=True)
     return _merged(_unpacked(partials.toArrow()), merge)
-
-
-def in_parallel(spark: SparkSession, steps: Sequence[Callable[[], Any]], at_once: int = 8) -> list[Any]:
-    """Run independent steps side by side, so that one's short jobs fill the gaps between another's."""
-    with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]

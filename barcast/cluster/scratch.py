@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.sources.files import TemporaryFolder
+from barcast.cluster.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

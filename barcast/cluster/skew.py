@@ -6,8 +6,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.settings import BLOCK_ROWS, BROADCAST_ROWS
-from barcast.sources.scratch import materialize
+from barcast.cluster.limits import BLOCK_ROWS, BROADCAST_ROWS
+from barcast.cluster.scratch import materialize
 
 MAX_HEAVY_KEYS = 1_000
 
@@ -25,13 +25,18 @@ def is_among(key: str, values: Sequence[Any]) -> Column:
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a table with one row per key back to the rows, by an inner or a left join.
+    """Compute a table with one row per key once, count it, and join it to the rows by an inner or a left join."""
+    stored = materialize(summary)
+    return join_counted(rows, stored, stored.count(), key, how)
 
-    A summary that proves small is broadcast. Otherwise only the summaries of the heaviest keys are, so that their
-    rows stay where they are, and the remaining keys, none of which holds over a thousandth of the rows, are shuffled.
+
+def join_counted(rows: DataFrame, summary: DataFrame, size: int, key: str, how: str = "inner") -> DataFrame:
+    """Join a stored table with one row for each of ``size`` keys to the rows.
+
+    A small summary is broadcast. Of a large one only the rows of the heaviest keys are, so that those keys' rows stay
+    where they are, and the remaining keys, none of which holds over a thousandth of the rows, are shuffled.
     """
-    summary = materialize(summary)
-    if summary.count() <= BROADCAST_ROWS.of(rows):
+    if size <= BROADCAST_ROWS.of(rows):
         return rows.join(F.broadcast(summary), key, how)
     heavy = is_among(key, heavy_keys(rows, key, BLOCK_ROWS.of(rows)))
     in_place = rows.where(heavy).join(F.broadcast(summary.where(heavy)), key, how)
@@ -45,22 +50,10 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pic
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row that comes last in ``order`` for each key. Every task keeps only its own winners for the shuffle."""
+    """The whole row that comes last in ``order`` for each key. Tasks shuffle only their own winners."""
     return _one_per_key(rows, keys, order, F.max_by)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes first in ``order`` for each key."""
     return _one_per_key(rows, keys, order, F.min_by)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of costly per-row work, unless they come from enough files already."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
-
-
-def task_count(rows: DataFrame) -> int:
-    """A number of partitions for costly work on few bytes, which adaptive execution would merge into too few."""
-    spark = rows.sparkSession
-    return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -20,7 +20,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def none_null(names: Iterable[str]) -> Column:
     """True where none of the named columns is null."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def is_finite(value: Column) -> Column:
@@ -29,8 +29,9 @@ def is_finite(value: Column) -> Column:
 
 
 def all_finite(names: Iterable[str]) -> Column:
-    """True where all the named columns are finite."""
-    return all_of(is_finite(F.col(name)) for name in names)
+    """True where all the named columns are finite. These are plain comparisons, which reach the Parquet scan."""
+    checks = (f"`{name}` IS NOT NULL AND `{name}` > double('-inf') AND `{name}` < double('inf')" for name in names)
+    return F.expr(" AND ".join(checks))
 
 
 def parse_decimal(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from barcast.cluster.scratch import materialize
 from barcast.columns import BAR_IDENTITY, BAR_VALUES, DERIVED, LABELS
 from barcast.functions.candles import is_usable
 from barcast.jobs.reports import save_report
@@ -10,7 +11,6 @@ from barcast.operators.distributions import histogram, pairwise_density, volatil
 from barcast.operators.features import COMPLETE, derive_features
 from barcast.operators.indicators import MEMORY
 from barcast.operators.profile import duplicate_count, null_counts, table_profile
-from barcast.sources.scratch import materialize
 
 REGIME_COLUMNS = (*BAR_IDENTITY, "vol_1h_next", "median_range", "vol_regime")
 

@@ -1,48 +1,79 @@
 """Keeping the feature table current as new, late and corrected bars arrive.
 
-Beside the features, the job stores every winning bar with the indicators' memory at that bar. A load therefore derives
-each of its series again only from the earliest time it touches, not from the series' start.
+Beside the features, the job stores every winning bar with the indicators' memory at that bar, and how many bars each
+symbol has in each month. A load therefore derives each of its series again only from the earliest time it touches, and
+reads only the months that this takes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barcast.cluster.scratch import materialize
+from barcast.cluster.skew import join_summary, last_per_key
+from barcast.cluster.tasks import in_parallel
 from barcast.columns import BAR_VALUES, DERIVED
 from barcast.jobs.history import BAR_KEY, LOAD_ORDER, bar_table
 from barcast.jobs.intake import take_in_bars
 from barcast.operators.features import COMPLETE, CONTEXT_BARS, derive_features
 from barcast.operators.indicators import MEMORY
 from barcast.operators.selection import latest_rows
-from barcast.operators.skew import join_summary, last_per_key
-from barcast.sources.scratch import materialize
 from barcast.sources.stored import KeyedTable
 
+# The bar just before a series' first change gets a new label, so it is derived again and needs its own context.
+_EARLIER_BARS = CONTEXT_BARS + 1
+
 
 def feature_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored features of a refresh job that works in ``folder``."""
     return KeyedTable(spark, f"{folder}/features", BAR_KEY)
 
 
-def _bars_to_derive(load: DataFrame, bars: KeyedTable) -> DataFrame:
-    """The winning bars whose row the load ``affects``, and the earlier bars that their windows reach."""
-    if not bars.exists():
-        return last_per_key(load, BAR_KEY, LOAD_ORDER).withColumn("affected", F.lit(True))
-    stored = join_summary(bars.read(), load.groupBy("symbol").agg(F.min("timestamp").alias("since")), "symbol")
-    later = stored.where("timestamp >= since").select(*load.columns)
-    winners = last_per_key(later.union(load), BAR_KEY, LOAD_ORDER).withColumn("affected", F.lit(True))
-    # The bar just before the first change gets a new label, so it is derived again as well.
-    earlier = latest_rows(stored.where("timestamp < since"), CONTEXT_BARS + 1)
+def _first_month_needed(starts: DataFrame, month_sizes: DataFrame) -> date:
+    """The month from which the stored bars hold every series' changes and the bars that lead up to them."""
+    changed = starts.select("symbol", F.trunc("since", "month").alias("changed"))
+    earlier = month_sizes.join(changed, "symbol").where("month < changed")
+    later_months = Window.partitionBy("symbol").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    found_later = F.coalesce(F.sum("count").over(later_months), F.lit(0))
+    needed = earlier.withColumn("found_later", found_later).where(F.col("found_later") < _EARLIER_BARS)
+    return needed.select("month").union(changed.select("changed")).agg(F.min("month")).first()[0] or date.max
+
+
+def _bars_to_derive(load: DataFrame, starts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The winning bars whose rows are ``affected`` by the load, and the earlier bars that their windows reach."""
+    touched = join_summary(stored, starts, "symbol")
+    later = touched.where("timestamp >= since").select(*load.columns)
+    earlier = latest_rows(touched.where("timestamp < since"), _EARLIER_BARS)
     context = earlier.select(*load.columns, MEMORY, (F.col("recency") == 1).alias("affected"))
-    return context.unionByName(winners, allowMissingColumns=True)
+    return context.unionByName(_winners(later.union(load)), allowMissingColumns=True)
+
+
+def _winners(bars: DataFrame) -> DataFrame:
+    return last_per_key(bars, BAR_KEY, LOAD_ORDER).withColumn("affected", F.lit(True))
 
 
 def refresh_features(load: DataFrame, folder: str, load_id: int) -> None:
-    """Apply a load of raw bars, so that the stored features equal a full rebuild from all loads so far."""
+    """Apply a load of raw bars, so that the stored features equal a full rebuild from all loads so far.
+
+    A load that was interrupted has to be applied again before the next one. Applying a load twice changes nothing.
+    """
     spark = load.sparkSession
-    bars = bar_table(spark, folder)
+    bars, month_sizes = bar_table(spark, folder), KeyedTable(spark, f"{folder}/month_sizes", ("symbol", "month"))
     usable = take_in_bars(load, folder, load_id).select(*BAR_KEY, "bar_id", *BAR_VALUES, "loaded_at")
-    derived = materialize(derive_features(materialize(_bars_to_derive(usable, bars))).where("affected"))
+    if month_sizes.exists():
+        starts = usable.groupBy("symbol").agg(F.min("timestamp").alias("since"))
+        first_month = _first_month_needed(starts, month_sizes.read())
+        pending = _bars_to_derive(usable, starts, bars.read(first_month))
+    else:
+        first_month, pending = date.min, _winners(usable)
+    derived = materialize(derive_features(materialize(pending)).where("affected"))
 
     columns = (*BAR_KEY, "bar_id", *BAR_VALUES, *DERIVED)
-    feature_table(spark, folder).replace(derived.where(COMPLETE).select(*columns), outdated=derived.select(*columns))
-    bars.replace(derived.select(*usable.columns, MEMORY))
+    complete, outdated = derived.where(COMPLETE).select(*columns), derived.select(*columns)
+    in_parallel(
+        spark,
+        lambda: feature_table(spark, folder).replace(complete, outdated),
+        lambda: bars.replace(derived.select(*usable.columns, MEMORY)),
+    )
+    month_sizes.replace(bars.read(first_month).groupBy("symbol", F.trunc("timestamp", "month").alias("month")).count())

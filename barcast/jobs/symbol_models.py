@@ -1,24 +1,24 @@
 """A boosted price model of its own for every symbol, saved as one table row each."""
 
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.cluster import files
+from barcast.cluster.limits import BLOCK_ROWS, TREE_TASK_ROWS
+from barcast.cluster.passes import as_array, to_matrix
+from barcast.cluster.results import small_table
+from barcast.cluster.skew import join_summary
+from barcast.cluster.tasks import map_in_parallel, task_count
 from barcast.columns import REGRESSION_INPUTS
-from barcast.ml.boosted_trees import BoostedModel, Boosting, boost
-from barcast.ml.boosting import BoostingFit, fit_boosted
 from barcast.ml.examples import Batch, Examples
-from barcast.ml.passes import as_array, in_parallel, to_matrix
 from barcast.ml.splits import TEST_SHARE, shuffle_key
+from barcast.ml.trees.boosting import BoostingFit, fit_boosted
+from barcast.ml.trees.boosting_steps import BinnedRows, BoostedModel, Boosting
 from barcast.operators.series import INDEX, LENGTH, number_rows
-from barcast.operators.skew import join_summary, task_count
-from barcast.settings import BLOCK_ROWS, TREE_TASK_ROWS
-from barcast.sources import files
-from barcast.sources.scratch import materialize
-from barcast.sources.tables import small_table
 
 MODEL_SCHEMA = (
     "symbol string, base double, inputs array<array<bigint>>, thresholds array<array<double>>, "
@@ -30,7 +30,8 @@ def with_symbol_split(features: DataFrame) -> DataFrame:
     """Add a ``split`` that holds back the usual share of each symbol's rows. Symbols with a single row are left out."""
     numbered = number_rows(features.withColumn("_shuffled", shuffle_key()), "symbol", ("_shuffled", "bar_id"))
     is_test = (F.col(INDEX) - 1) * TEST_SHARE.denominator < F.col(LENGTH) * TEST_SHARE.numerator
-    return numbered.where(F.col(LENGTH) > 1).select(*features.columns, F.when(is_test, "test").otherwise("train").alias("split"))
+    split = F.when(is_test, "test").otherwise("train").alias("split")
+    return numbered.where(F.col(LENGTH) > 1).select(*features.columns, split)
 
 
 def _to_record(symbol: str, model: BoostedModel) -> dict:
@@ -52,18 +53,19 @@ def train_symbol_models(train: DataFrame, path: str, settings: Boosting | None =
         return Examples(rows.withColumn("fold", F.lit(1)), REGRESSION_INPUTS, "target_close")
 
     def fit_group(rows: pa.Table) -> pa.Table:
-        [model] = boost(Batch.of(rows).in_id_order(), [settings])
+        model = BinnedRows(Batch.of(rows).in_id_order()).boost(settings)
         return pa.Table.from_pylist([_to_record(rows["symbol"][0].as_py(), model)])
 
     def fit_long(symbol: str) -> DataFrame:
         [model] = fit_boosted(examples_of(train.where(F.col("symbol") == symbol)), [BoostingFit(settings, (1,))])
-        return small_table(spark, [_to_record(symbol, model).values()], MODEL_SCHEMA)
+        return small_table(spark, [_to_record(symbol, model)], MODEL_SCHEMA)
 
-    long = materialize(train.groupBy("symbol").count().where(F.col("count") > TREE_TASK_ROWS.of(train)))
+    # At most one name per TREE_TASK_ROWS rows.
+    long = train.groupBy("symbol").count().where(F.col("count") > TREE_TASK_ROWS.of(train))
     long_symbols = [row.symbol for row in long.collect()]
     short = examples_of(train.where(~F.col("symbol").isin(long_symbols))).design((1,), "symbol")
     models = short.repartition(task_count(short), "symbol").groupBy("symbol").applyInArrow(fit_group, MODEL_SCHEMA)
-    long_models = in_parallel(spark, [partial(fit_long, symbol) for symbol in long_symbols])
+    long_models = map_in_parallel(spark, fit_long, long_symbols)
     reduce(DataFrame.union, long_models, models).write.mode("overwrite").parquet(path)
 
 

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.cluster.scratch import materialize
+from barcast.cluster.tasks import in_parallel
 from barcast.columns import BAR_IDENTITY, LABELS, MODEL_INPUTS
 from barcast.functions.candles import is_usable
-from barcast.ml.builtin import fit_price_pipeline
 from barcast.ml.bundle import ModelBundle, load_models, save_models
 from barcast.ml.calibration import fit_sigmoids
 from barcast.ml.examples import Examples
 from barcast.ml.margins import MarginModel
-from barcast.ml.passes import in_parallel
-from barcast.ml.search import SVM_SPACE, SvmSearch, draw, search_svms
+from barcast.ml.mllib import PRICE_TREES, fit_price_pipeline
+from barcast.ml.search import SVM_SPACE, SvmSearch, draw_settings, search_svms
 from barcast.ml.splits import with_split
 from barcast.operators.features import build_features, causal_features
 from barcast.operators.rolling import Returns
-from barcast.sources.scratch import materialize
 
 SVM_CANDIDATES = 10
 SVM_FOLDS = 3
@@ -35,36 +35,39 @@ def production_direction_examples(features: DataFrame) -> Examples:
 
 def search_direction_model(examples: Examples) -> SvmSearch:
     """The random search that chooses the production direction model."""
-    return search_svms(examples, draw(SVM_SPACE, SVM_CANDIDATES))
+    return search_svms(examples, draw_settings(SVM_SPACE, SVM_CANDIDATES))
 
 
 def _fit_direction(examples: Examples) -> tuple[MarginModel, float, float]:
     """The winning classifier, and a sigmoid fitted on margins from models that had not seen the row."""
     search = search_direction_model(examples)
     margin = F.coalesce(*(F.when(F.col("fold") == fold, model.column()) for fold, model in search.fold_models.items()))
-    unseen = materialize(examples.train_rows().select(F.lit("svm").alias("model"), margin.alias("margin"), examples.label))
-    sigmoid = fit_sigmoids(unseen, "model").first()
+    unseen = examples.train_rows().select(F.lit("svm").alias("model"), margin.alias("margin"), examples.label)
+    sigmoid = fit_sigmoids(materialize(unseen), "model").first()
     return search.model, sigmoid.slope, sigmoid.intercept
 
 
-def train_models(bars: DataFrame, models_dir: str, returns: Returns = Returns.FORWARD) -> DataFrame:
+def train_models(
+    bars: DataFrame, models_dir: str, returns: Returns = Returns.FORWARD, trees: int = PRICE_TREES
+) -> DataFrame:
     """Train both production models on raw bars, all symbols pooled, and save them in ``models_dir``.
 
     Returns the feature rows with the ``price_split`` and ``direction_split`` that each was in.
     """
-    spark, features = bars.sparkSession, training_table(bars, returns)
-    price, direction = Examples.for_price(with_split(features)), production_direction_examples(features)
+    spark, split = bars.sparkSession, with_split(training_table(bars, returns))
+    direction = production_direction_examples(split.withColumnRenamed("split", "price_split"))
     if not direction.moments().count:
         raise ValueError("the bars give too few feature rows to train on")
-    price_model, direction_model = in_parallel(spark, [lambda: fit_price_pipeline(price), lambda: _fit_direction(direction)])
+    price_model, direction_model = in_parallel(
+        spark, lambda: fit_price_pipeline(Examples.for_price(split), trees), lambda: _fit_direction(direction)
+    )
     save_models(spark, ModelBundle(price_model, *direction_model, Returns(returns)), models_dir)
-    by_price = price.rows.drop("fold").withColumnRenamed("split", "price_split")
-    return with_split(by_price, by="target_movement").withColumnRenamed("split", "direction_split")
+    return direction.rows.drop("fold").withColumnRenamed("split", "direction_split")
 
 
-def train_and_score(bars: DataFrame, models_dir: str) -> DataFrame:
+def train_and_score(bars: DataFrame, models_dir: str, trees: int = PRICE_TREES) -> DataFrame:
     """Train and save the models, load them back, and score every feature row with the loaded ones."""
-    rows = train_models(bars, models_dir)
+    rows = train_models(bars, models_dir, trees=trees)
     answers = ("predicted_close", "margin", "predicted_movement", "up_probability")
     scored = load_models(bars.sparkSession, models_dir).score(rows)
     return scored.select(*BAR_IDENTITY, "price_split", "direction_split", *LABELS, *answers)

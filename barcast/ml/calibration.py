@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.settings import BROADCAST_ROWS
-from barcast.sources.scratch import checkpoint
+from barcast.cluster.scratch import checkpoint
+from barcast.cluster.skew import join_counted
 
 MAX_STEPS = 100
 
@@ -34,9 +34,9 @@ def _starting_points(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _newton_step(rows: DataFrame, state: DataFrame, key: str) -> DataFrame:
+def _newton_step(rows: DataFrame, state: DataFrame, keys: int, key: str) -> DataFrame:
     """Judge each key's trial point. Step on from it if it is the best so far, else halfway back to the best."""
-    scored = rows.join(state, key).selectExpr(
+    scored = join_counted(rows, state, keys, key).selectExpr(
         *state.columns,
         "(margin - fixed.centre) * fixed.unit AS z",
         "if(label = 1, fixed.up, fixed.down) AS target",
@@ -78,9 +78,9 @@ def fit_sigmoids(rows: DataFrame, key: str, margin: str = "margin", label: str =
     """
     scored = rows.select(key, F.col(margin).alias("margin"), F.col(label).alias("label"))
     state = checkpoint(_starting_points(scored, key))
-    is_small = state.count() <= BROADCAST_ROWS.of(rows)
+    keys = state.count()
     for _ in range(MAX_STEPS):
-        state = checkpoint(_newton_step(scored, F.broadcast(state) if is_small else state, key))
+        state = checkpoint(_newton_step(scored, state, keys, key))
         if state.where(~F.col("settled")).isEmpty():
             break
     return state.selectExpr(key, "trial.a * fixed.unit AS slope", "trial.b - slope * fixed.centre AS intercept")

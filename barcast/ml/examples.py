@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barcast.cluster.passes import as_array, to_matrix
 from barcast.columns import CLASSIFICATION_INPUTS, REGRESSION_INPUTS
-from barcast.ml.moments import Moments, Scaler, grouped_moments
-from barcast.ml.passes import as_array, to_matrix
+from barcast.ml.linear import Scaler
 from barcast.ml.splits import SEED, train_fold_number
-from barcast.operators.skew import spread
+from barcast.operators.moments import Moments, grouped_moments
 
 Folds = tuple[int, ...]
 
@@ -53,6 +51,20 @@ class Batch(NamedTuple):
         return self.take(np.argsort(self.ids))
 
 
+class LabelSummary(NamedTuple):
+    """The mean and extremes of some labels, and their ``variation``: summed squared distances from the mean."""
+
+    mean: float
+    low: float
+    high: float
+    variation: float
+
+
+def row_draw() -> Column:
+    """Random bits that belong to a row, so that a repeated task draws what the lost one drew."""
+    return F.xxhash64("bar_id", F.lit(SEED))
+
+
 def uniform(draws: np.ndarray, generator: np.random.Generator) -> np.ndarray:
     """A number in [0, 1) per row that depends on the generator's state but not on which rows are drawn together."""
     multiplier = generator.integers(2**64, dtype=np.uint64) | np.uint64(1)
@@ -65,16 +77,6 @@ def sample_rows(rows: DataFrame, total: int, size: int) -> DataFrame:
     return rows.where(F.col("draw") <= (2 * share - 1) * 2.0**63).orderBy("draw").limit(size)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for a run of passes. Lost blocks are recomputed from the stored table."""
-    kept = spread(rows).persist()
-    try:
-        yield kept
-    finally:
-        kept.unpersist()
-
-
 @dataclass(frozen=True)
 class Examples:
     """Stored rows with a ``bar_id``, a ``fold``, input columns and a label."""
@@ -95,7 +97,9 @@ class Examples:
         return cls._from_split(split, CLASSIFICATION_INPUTS, "target_movement", folds, stratified)
 
     @classmethod
-    def _from_split(cls, split: DataFrame, inputs: tuple[str, ...], label: str, folds: int, stratified: bool) -> Examples:
+    def _from_split(
+        cls, split: DataFrame, inputs: tuple[str, ...], label: str, folds: int, stratified: bool
+    ) -> Examples:
         fold = F.coalesce(train_fold_number(split, folds, label if stratified else None), F.lit(TEST_FOLD))
         return cls(split.withColumn("fold", fold), inputs, label, tuple(range(1, folds + 1)))
 
@@ -108,6 +112,11 @@ class Examples:
         chosen = self.train_folds if folds is None else folds
         return Moments.combine((self._fold_moments[f] for f in chosen if f in self._fold_moments), len(self.inputs) + 1)
 
+    def label_summary(self, folds: Folds | None = None) -> LabelSummary:
+        """The labels of some folds or else of all train rows."""
+        moments = self.moments(folds)
+        return LabelSummary(*map(float, (moments.mean[-1], moments.low[-1], moments.high[-1], moments.scatter[-1, -1])))
+
     def scaler(self, folds: Folds | None = None) -> Scaler:
         """The scaler learned from some folds or else all train rows."""
         return Scaler.fit(self.inputs, self.moments(folds))
@@ -120,15 +129,19 @@ class Examples:
         """The rows of all train folds."""
         return self.rows.where(F.col("fold").isin(list(self.train_folds)))
 
-    def design(self, folds: Folds, *extra: str) -> DataFrame:
+    def test_rows(self) -> DataFrame:
+        """The rows that the split holds back."""
+        return self.rows.where(F.col("fold") == TEST_FOLD)
+
+    def design(self, folds: Folds, *extra: str, precision: str = "double") -> DataFrame:
         """The rows of some folds in the form that tasks read as a :class:`Batch`."""
         return self.rows.where(F.col("fold").isin(list(folds))).select(
             *extra,
             "bar_id",
-            F.xxhash64("bar_id", F.lit(SEED)).alias("draw"),
+            row_draw().alias("draw"),
             "fold",
             F.col(self.label).cast("double").alias("label"),
-            as_array(self.inputs).alias("inputs"),
+            as_array(self.inputs, precision).alias("inputs"),
         )
 
     def sample_inputs(self, folds: Folds, size: int) -> np.ndarray:

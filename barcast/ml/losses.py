@@ -33,7 +33,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _ramp(excess: np.ndarray, direction: np.ndarray | float, smoothing: float) -> Terms:
-    """``max(excess, 0)`` with its corner rounded by a hyperbola, where ``direction`` is the excess' slope by the margin.
+    """``max(excess, 0)`` with a hyperbola in place of its corner. ``direction`` is the excess' slope by the margin.
 
     The true curvature vanishes away from the corner, which makes Newton steps overshoot on isolated rows. A fifth of
     the curvature of the majorising parabola is kept there instead.
@@ -41,7 +41,8 @@ def _ramp(excess: np.ndarray, direction: np.ndarray | float, smoothing: float) -
     radius = np.hypot(excess, smoothing)
     side, exact = excess / radius, np.maximum(excess, 0)
     weight = (1 + side) / 2
-    return Terms(exact, (excess + radius) / 2, exact - weight * excess, weight * direction, (1 - 0.8 * side**2) / (2 * radius))
+    curvature = (1 - 0.8 * side**2) / (2 * radius)
+    return Terms(exact, (excess + radius) / 2, exact - weight * excess, weight * direction, curvature)
 
 
 def _hinge(margins: np.ndarray, labels: np.ndarray, smoothing: float) -> Terms:

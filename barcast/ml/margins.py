@@ -11,16 +11,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from barcast.ml.examples import Batch, Examples, Folds, cached
+from barcast.cluster.passes import as_array, per_row, reduce_batches
+from barcast.cluster.tasks import cached, map_in_parallel
+from barcast.ml.examples import Batch, Examples, Folds
+from barcast.ml.linear import Scaler
 from barcast.ml.losses import Loss
-from barcast.ml.moments import Scaler
-from barcast.ml.passes import as_array, in_parallel, per_row, reduce_batches
 
 LANDMARKS = 128
 MAX_PASSES = 1_000
@@ -174,7 +176,7 @@ def _bases(examples: Examples, fits: Sequence[MarginFit]) -> dict[tuple[Folds, f
     """A basis per set of folds and kernel. Scaler and landmarks come from those folds alone."""
     with_kernel = sorted({fit.folds for fit in fits if fit.gamma is not None})
     scalers = {fit.folds: examples.scaler(fit.folds) for fit in fits}
-    samples = in_parallel(examples.rows.sparkSession, [lambda f=f: examples.sample_inputs(f, LANDMARKS) for f in with_kernel])
+    samples = map_in_parallel(examples.rows.sparkSession, partial(examples.sample_inputs, size=LANDMARKS), with_kernel)
     landmarks = {folds: scalers[folds].apply(sample) for folds, sample in zip(with_kernel, samples, strict=True)}
     return {
         (folds, gamma): Basis(scalers[folds], gamma, None if gamma is None else landmarks[folds])
@@ -210,8 +212,9 @@ def fold_accuracies(examples: Examples, models: Sequence[MarginModel], folds: Se
         batch = Batch.of(rows)
         for number, (model, fold) in enumerate(judged):
             held_out = batch.within((fold,))
-            if len(held_out.ids):
-                yield number, np.array([((model.margins(held_out.inputs) > 0) == held_out.labels).sum(), len(held_out.ids)])
+            is_right = (model.basis.expand(held_out.inputs) @ model.weights > 0) == held_out.labels
+            yield number, np.array([is_right.sum(), len(is_right)])
 
     counts = reduce_batches(examples.design(tuple(set(folds))), measure)
-    return [float(counts[number][0] / counts[number][1]) if number in counts else None for number in range(len(judged))]
+    tallies = (counts.get(number, (0, 0)) for number in range(len(judged)))
+    return [float(right / rows) if rows else None for right, rows in tallies]

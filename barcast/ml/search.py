@@ -1,22 +1,26 @@
 """Cross-validated searches over model settings. Test rows influence no choice."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import batched, product
 from statistics import fmean
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.ml.boosted_trees import Boosting
-from barcast.ml.boosting import BoostingFit, held_out_r2
+from barcast.ml.classifiers import inputs_per_split
 from barcast.ml.examples import Examples, Folds
-from barcast.ml.forest import Cut, Forest, forest_predictions
 from barcast.ml.losses import HINGE_LOSS
 from barcast.ml.margins import MarginFit, MarginModel, fit_margin_models, fold_accuracies
 from barcast.ml.splits import SEED
+from barcast.ml.trees.boosting import BoostingFit, held_out_r2
+from barcast.ml.trees.boosting_steps import Boosting
+from barcast.ml.trees.crowns import Forest
+from barcast.ml.trees.forest import Cut, forest_predictions
+from barcast.operators.metrics import share
 
 Setting = dict[str, Any]
 
@@ -30,23 +34,34 @@ BOOSTING_SPACE = {
     "l1": (0.0, 0.1, 0.5),
     "l2": (1.0, 1.5, 2.0),
 }
-FOREST_SPACE = {"trees": (50, 100, 200), "depth": (0, 5, 10), "inputs_per_split": ("sqrt", "log2"), "leaf_cap": (0, 5, 10)}
+FOREST_SPACE = {
+    "trees": (50, 100, 200),
+    "depth": (0, 5, 10),
+    "inputs_per_split": ("sqrt", "log2"),
+    "leaf_cap": (0, 5, 10),
+}
 SVM_SPACE = {"c": (1.0, 10.0, 50.0, 100.0), "gamma": (1.0, 0.1, 0.01, 0.001), "kernel": ("linear", "rbf")}
 SVM_FIRST_SPACE = {"c": (1.0, 10.0), "gamma": (0.1, 0.01), "kernel": ("linear",)}
 SVM_FINAL_SPACE = {"c": (199.0, 200.0, 201.0), "gamma": (0.1, 0.01), "kernel": ("linear", "rbf")}
 
 
-def grid(space: dict[str, Sequence]) -> list[Setting]:
+def all_settings(space: dict[str, Sequence]) -> list[Setting]:
     """Every combination of a space."""
     return [dict(zip(space, values, strict=True)) for values in product(*space.values())]
 
 
-def draw(space: dict[str, Sequence], count: int, seed: int = SEED) -> list[Setting]:
+def draw_settings(space: dict[str, Sequence], count: int, seed: int = SEED) -> list[Setting]:
     """Different random combinations of a space; all of them if it has too few."""
-    settings = grid(space)
+    settings = all_settings(space)
     return [settings[place] for place in np.random.default_rng(seed).permutation(len(settings))[:count]]
 
 
+def mean_score(scores: Iterable[float | None]) -> float | None:
+    """The mean over the folds that could be scored."""
+    known = [score for score in scores if score is not None]
+    return fmean(known) if known else None
+
+
 @dataclass(frozen=True)
 class Search:
     """Candidates and their score on each fold. A fold that cannot be scored has ``None``."""
@@ -54,42 +69,43 @@ class Search:
     candidates: Sequence[Setting]
     fold_scores: Sequence[Sequence[float | None]]
 
-    @property
-    def mean_scores(self) -> list[float | None]:
-        """Each candidate's mean over its scored folds."""
-        scored = ([score for score in scores if score is not None] for scores in self.fold_scores)
-        return [fmean(scores) if scores else None for scores in scored]
-
     @property
     def best(self) -> int:
-        """The place of the first candidate with the greatest mean."""
-        return int(np.argmax([-math.inf if mean is None else mean for mean in self.mean_scores]))
+        """The place of the first candidate with the greatest mean score."""
+        return int(np.argmax([-math.inf if mean is None else mean for mean in map(mean_score, self.fold_scores)]))
 
     @property
     def winner(self) -> Setting:
         """The best candidate."""
         return self.candidates[self.best]
 
-    def rows(self, *test_scores: float | None) -> list[tuple]:
-        """Per candidate: its number, settings, fold scores, their mean, whether it won and, if so, the test scores."""
-        best, blank = self.best, (None,) * len(test_scores)
-        return [
-            (place + 1, *setting.values(), list(scores), mean, place == best, *(test_scores if place == best else blank))
-            for place, (setting, scores, mean) in enumerate(zip(self.candidates, self.fold_scores, self.mean_scores, strict=True))
-        ]
+    def records(self, measure: str, **winner_scores: float | None) -> list[dict]:
+        """A table row per candidate. The winner's also holds its scores on the test rows."""
+        records = []
+        for number, (setting, scores) in enumerate(zip(self.candidates, self.fold_scores, strict=True), start=1):
+            summary = {f"fold_{measure}": list(scores), f"mean_{measure}": mean_score(scores), "is_best": False}
+            records.append({"candidate": number} | setting | summary)
+        records[self.best] |= {"is_best": True} | {f"test_{name}": score for name, score in winner_scores.items()}
+        return records
 
 
-def search_boosting(examples: Examples, candidates: Sequence[Setting]) -> Search:
-    """Score boosted regressors by their R2 on each train fold."""
-    trials = list(product(candidates, examples.train_folds))
-    fits = [BoostingFit(Boosting(**setting), examples.without(fold)) for setting, fold in trials]
-    scores = held_out_r2(examples, fits, [fold for _, fold in trials])
-    return Search(candidates, list(batched(scores, len(examples.train_folds))))
+class Tuning(NamedTuple):
+    """What a tuning job delivers: the ``scores`` of its search, and the refitted winner's ``tested`` rows."""
+
+    scores: DataFrame
+    tested: DataFrame
 
 
-def inputs_per_split(rule: str, inputs: int) -> int:
-    """How many inputs a split may choose from under the rule ``sqrt``, ``log2`` or ``all``."""
-    return max(1, int({"sqrt": math.sqrt, "log2": math.log2, "all": float}[rule](inputs)))
+def _per_candidate(results: Sequence, examples: Examples) -> list[tuple]:
+    """Results that run through the folds of one candidate after another, grouped by candidate."""
+    return list(batched(results, len(examples.train_folds)))
+
+
+def search_boosting(examples: Examples, candidates: Sequence[Setting]) -> Search:
+    """Score boosted regressors by their R2 on each train fold."""
+    trials = product(candidates, examples.train_folds)
+    fits = [BoostingFit(Boosting(**setting), examples.without(fold), fold) for setting, fold in trials]
+    return Search(candidates, _per_candidate(held_out_r2(examples, fits), examples))
 
 
 def forest_cut(setting: Setting) -> Cut:
@@ -104,14 +120,15 @@ def search_forests(examples: Examples, candidates: Sequence[Setting]) -> Search:
     """
     cuts = sorted({forest_cut(setting) for setting in candidates})
     trials = list(product(sorted({setting["inputs_per_split"] for setting in candidates}), examples.train_folds))
-    forests = [Forest(examples.without(fold), (fold,), inputs_per_split(rule, len(examples.inputs))) for rule, fold in trials]
-    shares = forest_predictions(examples, forests, cuts).select("forest", "label", F.posexplode("predictions").alias("cut", "share"))
-    measured = shares.groupBy("forest", "cut").agg(F.expr("avg(int(int(share > 0.5) = label))"))
+    forests = [Forest(examples.without(fold), (fold,), inputs_per_split(rule, examples)) for rule, fold in trials]
+    shares = forest_predictions(examples, forests, cuts).select("*", F.posexplode("predictions").alias("cut", "share"))
+    measured = shares.groupBy("forest", "cut").agg(share((F.col("share") > 0.5) == (F.col("label") == 1)))
     accuracies = {(*trials[forest], cuts[cut]): accuracy for forest, cut, accuracy in measured.collect()}
-    return Search(
-        candidates,
-        [[accuracies.get((s["inputs_per_split"], fold, forest_cut(s))) for fold in examples.train_folds] for s in candidates],
-    )
+    scores = [
+        accuracies.get((setting["inputs_per_split"], fold, forest_cut(setting)))
+        for setting, fold in product(candidates, examples.train_folds)
+    ]
+    return Search(candidates, _per_candidate(scores, examples))
 
 
 @dataclass(frozen=True)
@@ -128,10 +145,10 @@ def _svm_fit(setting: Setting, folds: Folds) -> MarginFit:
 
 def search_svms(examples: Examples, candidates: Sequence[Setting]) -> SvmSearch:
     """Score support-vector classifiers by their accuracy on each train fold, each with a scaler of its own."""
-    folds = examples.train_folds
-    trials = list(product(candidates, folds))
+    trials = list(product(candidates, examples.train_folds))
     models = fit_margin_models(examples, [_svm_fit(setting, examples.without(fold)) for setting, fold in trials])
-    search = Search(candidates, list(batched(fold_accuracies(examples, models, [fold for _, fold in trials]), len(folds))))
-    [refitted] = fit_margin_models(examples, [_svm_fit(search.winner, folds)])
-    fold_models = dict(zip(folds, list(batched(models, len(folds)))[search.best], strict=True))
+    scores = fold_accuracies(examples, models, [fold for _, fold in trials])
+    search = Search(candidates, _per_candidate(scores, examples))
+    [refitted] = fit_margin_models(examples, [_svm_fit(search.winner, examples.train_folds)])
+    fold_models = dict(zip(examples.train_folds, _per_candidate(models, examples)[search.best], strict=True))
     return SvmSearch(candidates, search.fold_scores, refitted, fold_models)

@@ -6,7 +6,7 @@ table is never sorted or shuffled. The lookups scan their input, which should th
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
 from typing import Any
 
@@ -14,9 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.cluster.limits import BLOCK_ROWS
+from barcast.cluster.results import small_table
 from barcast.functions.times import time_literal
-from barcast.settings import BLOCK_ROWS
-from barcast.sources.tables import small_table
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
@@ -69,11 +69,15 @@ def _values_at(bucketed: DataFrame, ranks_for: Callable[[int], list[int]]) -> di
     return {stratum: [values[stratum, rank] for rank in picked] for stratum, picked in wanted.items()}
 
 
+def _cuts_below(value: Column, cuts: Iterable[Column]) -> Column:
+    return sum(((value > cut).cast("int") for cut in cuts), F.lit(0))
+
+
 def _part_number(rows: DataFrame, last_ranks: Callable[[int], list[int]], by: str | None, seed: int) -> Column:
     """The part, from 1, in which a row falls when each stratum's shuffle order is cut after the given ranks."""
     key, number = shuffle_key(seed), F.lit(None).cast("int")
     for stratum, cuts in _values_at(_hashed(rows, by, seed), last_ranks).items():
-        number = F.when(_stratum(by) == stratum, sum(((key > cut).cast("int") for cut in cuts), F.lit(1))).otherwise(number)
+        number = F.when(_stratum(by) == stratum, 1 + _cuts_below(key, map(F.lit, cuts))).otherwise(number)
     return number
 
 
@@ -118,7 +122,7 @@ def with_time_period(rows: DataFrame, folds: int = 5) -> DataFrame:
     day = F.unix_date(F.col("timestamp").cast("date"))
     times = rows.select(F.lit(0).alias("_stratum"), day.alias("_bucket"), F.col("timestamp").alias("_value")).distinct()
     cuts = _values_at(times, last_ranks).get(0, [])
-    period = sum(((F.col("timestamp") > time_literal(cut)).cast("int") for cut in cuts), F.lit(0))
+    period = _cuts_below(F.col("timestamp"), map(time_literal, cuts))
     return rows.withColumn("period", period).where(F.lit(bool(cuts)))
 
 

@@ -1,0 +1,19 @@
+"""Quantile bins, which let splits be chosen from histograms that add up across tasks."""
+
+import numpy as np
+
+BINS = 64
+
+# Bin edges are placed on this many random train rows. Every row is then counted in its bin.
+EDGE_SAMPLE_ROWS = 10_000
+
+
+def bin_edges(sample: np.ndarray) -> np.ndarray:
+    """Per input, the upper edges of ``BINS`` bins that are about equally full. The last edge is infinite."""
+    quantiles = np.quantile(sample, np.arange(1, BINS) / BINS, axis=0, method="lower")
+    return np.column_stack([quantiles.T, np.full(sample.shape[1], np.inf)])
+
+
+def to_bins(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Bin numbers, with one matrix row per input."""
+    return np.array([np.searchsorted(upper, values) for upper, values in zip(edges, inputs.T, strict=True)], np.int8)

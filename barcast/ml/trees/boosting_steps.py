@@ -1,4 +1,4 @@
-"""The steps of histogram boosting that work on one task's rows. :mod:`barcast.ml.boosting` runs them on Spark.
+"""The steps of histogram boosting that work on one task's rows.
 
 Level ``k`` of a tree has the nodes ``0`` to ``2**k - 1``. When node ``i`` splits, its heavier side keeps the number
 ``i`` and its lighter side moves to ``i + 2**k``. Only rows that have just moved need to be counted again, because the
@@ -7,7 +7,7 @@ histogram of those that stayed is the difference to their parent's.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +15,7 @@ import numpy as np
 from barcast.ml.examples import Batch, uniform
 from barcast.ml.losses import sigmoid
 from barcast.ml.splits import SEED
-
-BINS = 64
-BIN_SAMPLE_ROWS = 10_000
+from barcast.ml.trees.bins import BINS, EDGE_SAMPLE_ROWS, bin_edges, to_bins
 
 # A child must have at least this much summed curvature: one row, under squared error.
 MIN_CHILD_WEIGHT = 1.0
@@ -38,6 +36,11 @@ class Boosting(NamedTuple):
     l2: float = 1.0
     is_classifier: bool = False
 
+    @property
+    def cost(self) -> float:
+        """Roughly how long a fit takes, relative to others on the same rows."""
+        return self.trees * self.depth * self.column_sample
+
 
 class BoostedModel(NamedTuple):
     """A base margin plus trees, one per matrix row, with their splits level after level."""
@@ -55,21 +58,6 @@ class BoostedModel(NamedTuple):
             margins += leaves.take(_route(columns, list(zip(*(field.tolist() for field in splits), strict=True))))
         return margins
 
-    def squared_error(self, rows: Batch) -> float:
-        """The summed squared error on some rows."""
-        return float(((self.margins(rows.inputs) - rows.labels) ** 2).sum())
-
-
-def bin_edges(sample: np.ndarray) -> np.ndarray:
-    """Per input, the upper edges of ``BINS`` bins that are about equally full. The last edge is infinite."""
-    quantiles = np.quantile(sample, np.arange(1, BINS) / BINS, axis=0, method="lower")
-    return np.column_stack([quantiles.T, np.full(sample.shape[1], np.inf)])
-
-
-def to_bins(inputs: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Bin numbers, with one matrix row per input."""
-    return np.array([np.searchsorted(upper, values) for upper, values in zip(edges, inputs.T, strict=True)], np.int8)
-
 
 def _descend(columns: np.ndarray, nodes: np.ndarray, level: Sequence[tuple]) -> np.ndarray:
     """Move rows through the splits of one level. A node without a split names the input -1."""
@@ -196,17 +184,23 @@ class Booster:
         return BoostedModel(self.base, inputs, self.edges[inputs, bins], upper_moves.astype(bool), leaves)
 
 
-def boost(train: Batch, fits: Sequence[Boosting]) -> Iterator[BoostedModel]:
-    """Make whole fits on rows that one task holds."""
-    edges = bin_edges(train.inputs[np.argsort(train.draws.view(np.int64))[:BIN_SAMPLE_ROWS]])
-    bins = to_bins(train.inputs, edges)
-    for settings in fits:
-        booster = Booster(settings, train.labels.mean(), edges)
-        margins = np.full(len(train.labels), booster.base)
+class BinnedRows:
+    """Train rows that one task holds, binned once for any number of fits."""
+
+    def __init__(self, train: Batch):
+        self.labels, self.draws = train.labels, train.draws
+        self.edges = bin_edges(train.inputs[np.argsort(train.draws.view(np.int64))[:EDGE_SAMPLE_ROWS]])
+        self.bins = to_bins(train.inputs, self.edges)
+
+    def boost(self, settings: Boosting) -> BoostedModel:
+        """Make a whole fit."""
+        booster = Booster(settings, self.labels.mean(), self.edges)
+        margins = np.full(len(self.labels), booster.base)
         for _ in range(settings.trees):
             tree = booster.plant()
-            nodes, derivatives = tree.route(bins), tree.derivatives(margins, train.labels, train.draws)
+            nodes, derivatives = tree.route(self.bins), tree.derivatives(margins, self.labels, self.draws)
             while not tree.is_grown:
-                nodes = _descend(bins, nodes, booster.grow(tree.histogram(bins, *derivatives, nodes)))
+                level = booster.grow(tree.histogram(self.bins, *derivatives, nodes))
+                nodes = _descend(self.bins, nodes, level)
             margins += tree.leaves.take(nodes)
-        yield booster.model()
+        return booster.model()

@@ -7,8 +7,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.ml.moments import column_moments
-from barcast.sources.tables import small_table
+from barcast.cluster.results import small_table
+from barcast.operators.moments import column_moments
 
 # A column is constant if its extremes differ by no more than this share of their magnitude.
 CONSTANT_TOLERANCE = 1e-9
@@ -34,7 +34,8 @@ def correlations(rows: DataFrame, first: Sequence[str], second: Sequence[str], k
     )
     stacked = f"stack({len(pairs)}, {', '.join(coefficient(a, b) for a, b in pairs)}) AS (column_a, column_b, raw)"
     clipped = "if(abs(raw) > 1, signum(raw), raw) AS correlation"
-    return moments.selectExpr(*keys, "row_count", stacked).selectExpr(*keys, "column_a", "column_b", "row_count", clipped)
+    coefficients = moments.selectExpr(*keys, "row_count", stacked)
+    return coefficients.selectExpr(*keys, "column_a", "column_b", "row_count", clipped)
 
 
 def correlation_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -53,4 +54,5 @@ def correlation_matrix(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         return 1.0 if i == j else np.clip(moments.scatter[min(i, j), max(i, j)] / (spread[i] * spread[j]), -1, 1)
 
     cells = [(a, b, moments.count, coefficient(i, j)) for (i, a), (j, b) in product(enumerate(names), repeat=2)]
-    return small_table(rows.sparkSession, cells, "column_a string, column_b string, row_count bigint, correlation double")
+    schema = "column_a string, column_b string, row_count bigint, correlation double"
+    return small_table(rows.sparkSession, cells, schema)

@@ -6,13 +6,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.cluster.scratch import materialize
+from barcast.cluster.skew import join_summary
 from barcast.functions.candles import bar_range, rises
 from barcast.functions.numbers import equal_width_bin
 from barcast.operators.series import INDEX, LENGTH, Series, number_rows
-from barcast.operators.skew import join_summary
-from barcast.sources.scratch import materialize
 
-BINS = 50
+HISTOGRAM_BINS = 50
 
 
 def exact_median(rows: DataFrame, value: str, key: str = "symbol", row_id: str = "bar_id") -> DataFrame:
@@ -42,19 +42,21 @@ def volatility_regime(bars: DataFrame) -> DataFrame:
 
 def _with_bins(rows: DataFrame, names: Sequence[str], key: str, bins: int) -> DataFrame:
     """Add ``<name>_low`` and ``<name>_high``, the extremes within the key, and the ``<name>_bin`` between them."""
-    extremes = [bound(name).alias(f"{name}_{end}") for name in names for end, bound in (("low", F.min), ("high", F.max))]
-    bounded = join_summary(rows, rows.groupBy(key).agg(*extremes), key)
-    return bounded.withColumns(
-        {f"{name}_bin": equal_width_bin(F.col(name), F.col(f"{name}_low"), F.col(f"{name}_high"), bins) for name in names}
-    )
+    extremes, places = [], {}
+    for name in names:
+        low, high = f"{name}_low", f"{name}_high"
+        extremes += [F.min(name).alias(low), F.max(name).alias(high)]
+        places[f"{name}_bin"] = equal_width_bin(F.col(name), F.col(low), F.col(high), bins)
+    return join_summary(rows, rows.groupBy(key).agg(*extremes), key).withColumns(places)
 
 
-def histogram(rows: DataFrame, value: str, key: str = "symbol", bins: int = BINS) -> DataFrame:
+def histogram(rows: DataFrame, value: str, key: str = "symbol", bins: int = HISTOGRAM_BINS) -> DataFrame:
     """For each key, the ``count`` of its values in equal-width bins between their extremes, empty bins included."""
     values = rows.select(key, F.col(value).alias("value")).where(F.col("value").isNotNull())
     group = (key, "value_low", "value_high")
     counts = _with_bins(values, ["value"], key, bins).groupBy(*group, "value_bin").count()
-    filled = counts.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("value_bin", "count"))).alias("counts"))
+    by_bin = F.map_from_entries(F.collect_list(F.struct("value_bin", "count")))
+    filled = counts.groupBy(*group).agg(by_bin.alias("counts"))
     low, extent, place = F.col("value_low"), F.col("value_high") - F.col("value_low"), F.col("bin")
     return filled.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))).select(
         key,
@@ -65,7 +67,9 @@ def histogram(rows: DataFrame, value: str, key: str = "symbol", bins: int = BINS
     )
 
 
-def pairwise_density(rows: DataFrame, names: Sequence[str], key: str = "symbol", bins: int = BINS) -> DataFrame:
+def pairwise_density(
+    rows: DataFrame, names: Sequence[str], key: str = "symbol", bins: int = HISTOGRAM_BINS
+) -> DataFrame:
     """For each key and pair of columns, the ``count`` of rows in every non-empty cell of an equal-width grid."""
     cells = (
         F.struct(

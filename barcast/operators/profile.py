@@ -16,7 +16,7 @@ def table_profile(rows: DataFrame) -> DataFrame:
 
     def describe(position: int, field: StructField) -> Column:
         value = F.col(field.name)
-        is_missing = value.isNull() | value.isNaN() if isinstance(field.dataType, DoubleType | FloatType) else value.isNull()
+        is_missing = value.isNull() | (value.isNaN() if isinstance(field.dataType, DoubleType | FloatType) else False)
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(position).alias("position"),

@@ -64,7 +64,10 @@ def return_stats(series: Series, name: str = "return_1h", prefix: str = "return"
 def both_returns(bars: DataFrame) -> DataFrame:
     """Add forward and trailing returns side by side, each with its mean and deviation."""
     series = Series.arrange(bars, before=STAT_BARS, after=1)
-    returns = {"return_1h": bar_return(series, Returns.FORWARD), "trailing_return_1h": bar_return(series, Returns.TRAILING)}
+    returns = {
+        "return_1h": bar_return(series, Returns.FORWARD),
+        "trailing_return_1h": bar_return(series, Returns.TRAILING),
+    }
     stats = return_stats(series) | return_stats(series, "trailing_return_1h", prefix="trailing")
     return series.with_columns(returns).with_columns(stats).rows().drop(INDEX)
 

@@ -14,10 +14,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from barcast.cluster.limits import BLOCK_ROWS
+from barcast.cluster.scratch import materialize
+from barcast.cluster.skew import MAX_HEAVY_KEYS, heavy_keys, is_among
 from barcast.columns import BAR_ORDER
-from barcast.operators.skew import MAX_HEAVY_KEYS, heavy_keys, is_among
-from barcast.settings import BLOCK_ROWS
-from barcast.sources.scratch import materialize
 
 # A row's place in its series, from 1, and the number of rows in the series.
 INDEX = "_index"
@@ -32,7 +32,8 @@ def _number_by_range(rows: DataFrame, key: str, order: Sequence[str], few_keys:
     """Number rows within evenly sized ranges of the sort order, then shift each range by the rows before it."""
     ranges = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
     # Range bounds are sampled anew by every execution, so the stamps are stored before anything relies on them.
-    stamped = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_stamp": F.monotonically_increasing_id()}))
+    stamps = {"_range": F.spark_partition_id(), "_stamp": F.monotonically_increasing_id()}
+    stamped = materialize(ranges.withColumns(stamps))
     sizes = stamped.groupBy(key, "_range").agg(F.count("*").alias("_rows"), F.max("_stamp").alias("_last"))
     series = Window.partitionBy(key)
     shifts = sizes.select(

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.cluster.scratch import materialize
 from barcast.columns import BAR_IDENTITY, BAR_VALUES, DERIVED
 from barcast.operators import selection
 from barcast.operators.features import build_features
 from barcast.operators.series import INDEX, number_rows
 from barcast.sources.klines import complete_klines, parse_polls
-from barcast.sources.scratch import materialize
 from barcast.sources.tables import read_table, read_usable_bars
 
 
 def sort_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's close and its place in its series, from 1."""
-    return number_rows(read_usable_bars(spark, data_dir)).select(*BAR_IDENTITY, F.col(INDEX).alias("bar_index"), "close")
+    numbered = number_rows(read_usable_bars(spark, data_dir).select(*BAR_IDENTITY, "close"))
+    return numbered.select(*BAR_IDENTITY, F.col(INDEX).alias("bar_index"), "close")
 
 
 def first_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +44,5 @@ def live_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of each poll's chart: close, bands and averages of the feature rows made from that poll alone."""
     klines = complete_klines(materialize(parse_polls(read_table(spark, data_dir, "kline_polls"))))
     features = build_features(klines, "poll_id", ("position",), all_short=True)
-    return features.select("poll_id", "position", "symbol", "timestamp", "close", "bb_high", "bb_low", "ema_10", "ema_30")
+    lines = ("close", "bb_high", "bb_low", "ema_10", "ema_30")
+    return features.select("poll_id", "position", "symbol", "timestamp", *lines)

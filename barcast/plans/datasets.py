@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.cluster.scratch import materialize
 from barcast.columns import BAR_IDENTITY
-from barcast.jobs import model_study
 from barcast.jobs.train import training_table
-from barcast.ml import builtin, splits
+from barcast.ml import splits, structure
 from barcast.ml.examples import Examples
 from barcast.ml.neighbours import nearest_neighbours
 from barcast.operators.features import build_features
-from barcast.sources.scratch import materialize
 from barcast.sources.tables import read_table, read_usable_bars
 
 # The share of true neighbours that the approximate search aims for: nine in ten, with room for sampling error.
@@ -76,12 +75,12 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled train rows on their first two principal components, with their direction label."""
-    return model_study.pca_projection(Examples.for_direction(read_split(spark, data_dir)))
+    return structure.pca_projection(Examples.for_direction(read_split(spark, data_dir)))
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The within-cluster sum of squares of the scaled train rows for 1 to 10 clusters."""
-    return builtin.kmeans_elbow(Examples.for_direction(read_split(spark, data_dir)))
+    return structure.kmeans_elbow(Examples.for_direction(read_split(spark, data_dir)))
 
 
 def approx_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.jobs import direction_study, train
+from barcast.cluster.scratch import scratch_folder
+from barcast.jobs import direction_study, train, validation
 from barcast.jobs.reports import save_table
+from barcast.ml import classifiers
 from barcast.ml.examples import Examples
-from barcast.ml.neighbours import nearest_neighbours, running_votes
+from barcast.ml.neighbours import nearest_neighbours, running_votes, sweep_neighbour_counts
 from barcast.plans.datasets import read_split, read_training_table
-from barcast.sources.scratch import scratch_folder
 from barcast.sources.tables import read_table
 
 _LABELLED = ("bar_id", "split", "target_movement")
@@ -21,53 +22,52 @@ def _examples(spark: SparkSession, data_dir: str) -> Examples:
 
 def knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction of each test row by a vote of its nearest train rows, with the best number of neighbours."""
-    return direction_study.knn_classifier(_examples(spark, data_dir))
+    return classifiers.knn_classifier(_examples(spark, data_dir))
 
 
 def knn_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest-neighbour accuracy for every number of neighbours from 1 to 100."""
-    return direction_study.knn_sweep(running_votes(nearest_neighbours(_examples(spark, data_dir))))
+    return sweep_neighbour_counts(running_votes(nearest_neighbours(_examples(spark, data_dir))))
 
 
 def naive_bayes_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction by Gaussian naive Bayes."""
-    return direction_study.naive_bayes_classifier(_examples(spark, data_dir)).select(*_WITH_PROBABILITY)
+    return classifiers.naive_bayes_classifier(_examples(spark, data_dir)).select(*_WITH_PROBABILITY)
 
 
 def tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction by one fully grown decision tree."""
-    return direction_study.tree_classifier(_examples(spark, data_dir)).select(*_LABELLED, "prediction")
+    return classifiers.tree_classifier(_examples(spark, data_dir)).select(*_LABELLED, "prediction")
 
 
 def forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction by a random forest of 100 trees of depth 10."""
-    return direction_study.forest_classifier(_examples(spark, data_dir)).select(*_WITH_PROBABILITY)
+    return classifiers.forest_classifier(_examples(spark, data_dir)).select(*_WITH_PROBABILITY)
 
 
 def logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction and its probability by regularised logistic regression."""
-    return direction_study.logistic_classifier(_examples(spark, data_dir)).select(*_WITH_PROBABILITY)
+    return classifiers.logistic_classifier(_examples(spark, data_dir)).select(*_WITH_PROBABILITY)
 
 
 def linear_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction by a linear support-vector machine."""
-    return direction_study.svm_classifier(_examples(spark, data_dir)).select(*_WITH_MARGIN)
+    return classifiers.svm_classifier(_examples(spark, data_dir)).select(*_WITH_MARGIN)
 
 
 def rbf_svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction by a support-vector machine with a radial kernel."""
-    return direction_study.svm_classifier(_examples(spark, data_dir), c=200.0, gamma=0.01).select(*_WITH_MARGIN)
+    return classifiers.svm_classifier(_examples(spark, data_dir), c=200.0, gamma=0.01).select(*_WITH_MARGIN)
 
 
 def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The direction by gradient-boosted trees."""
-    return direction_study.boosted_classifier(_examples(spark, data_dir)).select(*_WITH_PROBABILITY)
+    return classifiers.boosted_classifier(_examples(spark, data_dir)).select(*_WITH_PROBABILITY)
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 54 forest settings under five-fold cross-validation, with the refitted winner's test accuracy."""
-    scores, _ = direction_study.tune_forest(read_split(spark, data_dir))
-    return scores
+    return direction_study.tune_forest(read_split(spark, data_dir)).scores
 
 
 def svm_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,23 +78,24 @@ def svm_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_refinement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and the final support-vector search. The final winner's report per class is saved as well."""
-    scores, tested = direction_study.refine_svm(read_split(spark, data_dir))
-    save_table(direction_study.final_svm_report(tested), scratch_folder(spark, "svm-search"), "svm_classification_report")
-    return scores
+    refinement = direction_study.refine_svm(read_split(spark, data_dir))
+    report = direction_study.final_svm_report(refinement)
+    save_table(report, scratch_folder(spark, "svm-search"), "svm_classification_report")
+    return refinement.scores
 
 
 def logistic_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of the logistic model in five shuffled folds of the whole feature table."""
-    return direction_study.cross_validate_logistic(read_training_table(spark, data_dir))
+    return validation.cross_validate_logistic(read_training_table(spark, data_dir))
 
 
 def classifier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test accuracy of seven classifiers on one hold-out split."""
     split = read_split(spark, data_dir)
-    (_, forest), (_, svm) = direction_study.tune_forest(split), direction_study.tune_svm(split, "first")
+    forest, svm = direction_study.tune_forest(split), direction_study.tune_svm(split, "first")
     return direction_study.classifier_leaderboard(Examples.for_direction(split), forest, svm)
 
 
 def label_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much direction accuracy comes from forward returns leaking the label."""
-    return direction_study.audit_label_leak(read_table(spark, data_dir, "price_bars"))
+    return validation.audit_label_leak(read_table(spark, data_dir, "price_bars"))

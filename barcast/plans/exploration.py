@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.cluster.scratch import scratch_folder
 from barcast.columns import DERIVED
 from barcast.functions.candles import bar_range
 from barcast.jobs import exploration
 from barcast.operators import distributions, profile
 from barcast.operators.features import build_features, derive_features
-from barcast.sources.scratch import scratch_folder
 from barcast.sources.tables import read_table, read_usable_bars
 
 

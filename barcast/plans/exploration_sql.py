@@ -15,7 +15,7 @@ _COLUMN_TYPES = (
 TABLE_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, {position} AS position, '{kind}' AS data_type, count(*) AS row_count,
-        count(*) FILTER ({f"coalesce(isnan({name}), true)" if kind == "double" else f"{name} IS NULL"}) AS missing_count,
+        count(*) FILTER ({name} IS NULL {f"OR isnan({name})" if kind == "double" else ""}) AS missing_count,
         row_count - missing_count AS present_count
     FROM price_bars
     """
@@ -70,7 +70,8 @@ WITH binned AS (
 ), bins AS (
     SELECT *, unnest(range(1, 51))::INT AS bin FROM (SELECT DISTINCT {key}, lo, hi FROM binned)
 )
-SELECT {key}, bin, lo + (bin - 1) * (hi - lo) / 50 AS bin_low, lo + bin * (hi - lo) / 50 AS bin_high, count(x) AS {count}
+SELECT {key}, bin, lo + (bin - 1) * (hi - lo) / 50 AS bin_low, lo + bin * (hi - lo) / 50 AS bin_high,
+    count(x) AS {count}
 FROM bins LEFT JOIN binned USING ({key}, lo, hi, bin) GROUP BY ALL
 """
 
@@ -97,7 +98,8 @@ def _correlations(rows: str, group: str, **sides: Sequence[str]) -> str:
 SELECT {group} {first_name}, {second_name}, count(*) AS row_count,
     if(max(a) - min(a) > 1e-9 * max(abs(a)) AND max(b) - min(b) > 1e-9 * max(abs(b)), corr(a, b), NULL) AS correlation
 FROM (
-    SELECT symbol, {first_name}, a, unnest({list(second)}) AS {second_name}, unnest([{", ".join(second)}]::DOUBLE[]) AS b
+    SELECT symbol, {first_name}, a,
+        unnest({list(second)}) AS {second_name}, unnest([{", ".join(second)}]::DOUBLE[]) AS b
     FROM (SELECT *, unnest({list(first)}) AS {first_name}, unnest([{", ".join(first)}]::DOUBLE[]) AS a FROM ({rows}))
 ) GROUP BY ALL
 """

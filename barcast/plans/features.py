@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.cluster.passes import as_array
 from barcast.columns import BAR_IDENTITY, CLASSIFICATION_INPUTS, REGRESSION_INPUTS
 from barcast.functions.candles import bar_range, candle_columns
 from barcast.functions.times import calendar_columns
-from barcast.ml.passes import as_array
 from barcast.operators import features, indicators, rolling
 from barcast.operators.drift import indicator_drift
 from barcast.operators.series import Series
@@ -100,7 +100,8 @@ def ema_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ema_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recursive exponential averages of the close, the form behind the technical indicators."""
-    return _indicators(spark, data_dir, **{f"ema_recursive_{span}": indicators.ema_recursive(span) for span in (10, 30)})
+    averages = {f"ema_recursive_{span}": indicators.ema_recursive(span) for span in (10, 30)}
+    return _indicators(spark, data_dir, **averages)
 
 
 def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:

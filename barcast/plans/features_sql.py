@@ -25,7 +25,8 @@ def derived_rows(bars: str, order: str = "timestamp, bar_id", key: str = "symbol
 WITH RECURSIVE numbered AS MATERIALIZED (
     SELECT *, {key} AS series, row_number() OVER w AS n, {bar_return} - 1 AS return_1h, {_CANDLE}, {_CALENDAR}
     FROM ({bars}) WINDOW w AS (PARTITION BY {key} ORDER BY {order})
-), smoothed(series, n, last_close, avg_10, avg_12, avg_26, avg_30, sum_10, weight_10, sum_30, weight_30, gain, loss) AS (
+),
+smoothed(series, n, last_close, avg_10, avg_12, avg_26, avg_30, sum_10, weight_10, sum_30, weight_30, gain, loss) AS (
     SELECT series, n, close, close, close, close, close, close, 1e0, close, 1e0, 0e0, 0e0 FROM numbered WHERE n = 1
     UNION ALL
     SELECT b.series, b.n, close,

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.cluster.scratch import materialize
+from barcast.cluster.skew import join_summary
 from barcast.functions.numbers import is_finite
 from barcast.functions.text import forecast_text
 from barcast.ml.calibration import fit_sigmoids, up_probability
 from barcast.operators import grading, metrics
 from barcast.operators.distributions import histogram
 from barcast.operators.features import build_features
-from barcast.operators.skew import join_summary
-from barcast.sources.scratch import materialize
 from barcast.sources.tables import read_table, read_usable_bars
 
 
@@ -27,7 +27,8 @@ def grade_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price errors of each model on each symbol."""
     priced = _graded(spark, data_dir).where(F.isnotnull("residual"))
-    return priced.groupBy("model", "symbol").agg(F.count("*").alias("forecasts"), *metrics.error_measures("actual_close"))
+    errors = metrics.error_measures("actual_close")
+    return priced.groupBy("model", "symbol").agg(F.count("*").alias("forecasts"), *errors)
 
 
 def direction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,8 @@ def calibrate_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     graded = _graded(spark, data_dir).where(is_finite(F.col("margin")))
     scores = materialize(graded.select("forecast_id", "model", "margin", "target_movement"))
     probability = up_probability(F.col("margin"), F.col("slope"), F.col("intercept")).alias("up_probability")
-    return join_summary(scores, fit_sigmoids(scores, "model"), "model").select(*scores.columns, "slope", "intercept", probability)
+    calibrated = join_summary(scores, fit_sigmoids(scores, "model"), "model")
+    return calibrated.select(*scores.columns, "slope", "intercept", probability)
 
 
 def format_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.cluster.scratch import materialize, scratch_folder
 from barcast.columns import BAR_VALUES
 from barcast.jobs import history, prepare, refresh
 from barcast.jobs.intake import take_in_exports, take_in_polls
 from barcast.operators.features import build_features
 from barcast.operators.resample import countable_trades, resample_bars
 from barcast.sources import exports, klines
-from barcast.sources.scratch import materialize, scratch_folder
 from barcast.sources.tables import read_table, table_path
 from barcast.streaming.runner import cut_into_loads
 

@@ -22,7 +22,7 @@ WITH lines AS (
     FROM split WHERE line_no = 1
 ), picked AS (
     SELECT *, list_transform(wanted, lambda name: fields[list_position(names, name)]) AS texts,
-        list_transform(texts[2:], lambda x: if(regexp_full_match(x, {_DECIMAL}), try_cast(x AS DOUBLE), NULL)) AS numbers,
+        [if(regexp_full_match(x, {_DECIMAL}), try_cast(x AS DOUBLE), NULL) FOR x IN texts[2:]] AS numbers,
         if(regexp_full_match(texts[1], '\d{{4}}:\d\d?:\d\d? \d\d?:\d\d?:\d\d?'),
             try_strptime(texts[1], '%Y:%m:%d %H:%M:%S'), NULL) AS timestamp
     FROM split JOIN headers USING (file_id)

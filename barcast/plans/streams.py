@@ -5,11 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barcast.cluster.scratch import scratch_folder
 from barcast.columns import BAR_VALUES
 from barcast.jobs.history import BAR_KEY, bar_table
 from barcast.operators.rolling import Returns
 from barcast.plans.forecasts import saved_models
-from barcast.sources.scratch import scratch_folder
 from barcast.sources.tables import read_table, table_path
 from barcast.streaming import bars, features, grading
 from barcast.streaming.runner import Recording, replay
@@ -27,7 +27,9 @@ ARRIVALS = {
 def _replayed(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *tables: str) -> str:
     """Replay tables through ``start(spark, *landing folders, folder)`` and return the folder that it worked in."""
     landing, folder = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
-    recordings = [Recording(read_table(spark, data_dir, name), ARRIVALS[name], table_path(landing, name)) for name in tables]
+    recordings = [
+        Recording(read_table(spark, data_dir, name), ARRIVALS[name], table_path(landing, name)) for name in tables
+    ]
     replay(recordings, lambda: start(spark, *(recording.landing_dir for recording in recordings), folder))
     return folder
 
@@ -40,12 +42,14 @@ def stream_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each completed bar of the overlapping live polls, exactly once."""
-    return bars.closed_bar_table(spark, _replayed(spark, data_dir, bars.start_closed_bar_stream, "kline_polls")).read()
+    folder = _replayed(spark, data_dir, bars.start_closed_bar_stream, "kline_polls")
+    return bars.closed_bar_table(spark, folder).read()
 
 
 def stream_latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board: each symbol's newest bar and when it was last updated."""
-    return bars.board_table(spark, _replayed(spark, data_dir, bars.start_board_stream, "kline_polls")).read().drop("position")
+    folder = _replayed(spark, data_dir, bars.start_board_stream, "kline_polls")
+    return bars.board_table(spark, folder).read().drop("position")
 
 
 def stream_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +60,8 @@ def stream_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Causal features kept current as bars arrive, with each series' whole history carried across restarts."""
-    return features.streamed_features(spark, _replayed(spark, data_dir, features.start_feature_stream, "price_bars")).read()
+    folder = _replayed(spark, data_dir, features.start_feature_stream, "price_bars")
+    return features.streamed_features(spark, folder).read()
 
 
 def stream_live_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

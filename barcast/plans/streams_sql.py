@@ -12,7 +12,7 @@ QUALIFY row_number() OVER (PARTITION BY symbol, timestamp ORDER BY fetched_at, p
 
 STREAM_LATEST_BAR = f"""
 SELECT symbol, timestamp, {VALUES}, is_closed, poll_id, fetched_at FROM ({COMPLETE_KLINES})
-QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY timestamp DESC, fetched_at DESC, poll_id DESC, position DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY (timestamp, fetched_at, poll_id, position) DESC) = 1
 """
 
 STREAM_TRADE_BARS = f"SELECT symbol, timestamp, {VALUES}, number_of_trades FROM ({RESAMPLE_TRADES})"

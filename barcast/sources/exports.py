@@ -7,10 +7,10 @@ headers, and a rejected line has to be found again, so each file is read as text
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.cluster.tasks import spread
 from barcast.columns import BAR_VALUES
 from barcast.functions.numbers import all_of, none_null, parse_decimal
 from barcast.functions.times import from_epoch_millis, parse_bar_timestamp
-from barcast.operators.skew import spread
 from barcast.sources.tables import SCHEMAS
 
 EXPORT_COLUMNS = ("timestamp", *BAR_VALUES)
@@ -21,7 +21,7 @@ DELIVERY_ORDER = ("delivered_at", "file_id", "line_no")
 # Field texts that stand for a missing value.
 NULL_TEXTS = ("", "NaN", "NA", "null")
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _FIELD_AND_COMMA = r'( *+"(?:[^"]++|"")*+" *+|[^,]*+),'
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -35,7 +35,7 @@ def read_exports(spark: SparkSession, path: str, *, streaming: bool = False) ->
     reader = spark.readStream if streaming else spark.read
     if path.rstrip("/").endswith(".parquet"):
         return reader.schema(SCHEMAS["bar_files"]).parquet(path)
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(path, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    files = reader.load(path, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv", recursiveFileLookup=True)
     symbol, name = (F.regexp_extract("path", r"([^/]+)/([^/]+)\.csv\z", group) for group in (1, 2))
     return files.select(
         F.coalesce(name.try_cast("long"), F.xxhash64(symbol, name)).alias("file_id"),
@@ -58,11 +58,12 @@ def _unwrap(field: Column) -> Column:
 
 def _numbered_lines(exports: DataFrame) -> DataFrame:
     """Line 1 and every non-empty line of each file, with what the file's header says about its layout."""
-    lines = exports.withColumn("lines", F.split(F.coalesce("content", F.lit("")), r"\r?\n"))
+    content = F.coalesce("content", F.lit(""))
+    lines = exports.withColumn("lines", F.split(content, r"\r?\n"))
     header = F.regexp_replace(F.get("lines", 0), rf"\A{_BYTE_ORDER_MARK}", "")
     named = lines.withColumn("names", F.transform(_split_fields(header), _unwrap))
     found = F.array_sort(F.filter("names", lambda name: name.isin(*EXPORT_COLUMNS)))
-    fault = F.when(F.coalesce("content", F.lit("")) == "", "empty").when(found != F.lit(sorted(EXPORT_COLUMNS)), "bad_header")
+    fault = F.when(content == "", "empty").when(found != F.lit(sorted(EXPORT_COLUMNS)), "bad_header")
     layouts = named.withColumns(
         {
             "file_fault": fault,
@@ -82,7 +83,8 @@ def parse_lines(exports: DataFrame) -> DataFrame:
     """
     lines = spread(_numbered_lines(exports)).withColumn("fields", _split_fields(F.col("text")))
     texts = {name: f"{name}_text" for name in EXPORT_COLUMNS}
-    lines = lines.withColumns({text: _unwrap(F.get("fields", F.get("places", i))) for i, text in enumerate(texts.values())})
+    fields = (_unwrap(F.get("fields", F.get("places", place))) for place in range(len(texts)))
+    lines = lines.withColumns(dict(zip(texts.values(), fields, strict=True)))
     lines = lines.withColumns(
         {name: (parse_bar_timestamp if name == "timestamp" else parse_decimal)(F.col(texts[name])) for name in texts}
     )

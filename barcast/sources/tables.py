@@ -1,11 +1,6 @@
 """The six market tables and their schemas."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from barcast.functions.candles import is_usable
 
@@ -32,9 +27,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def scan_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan Parquet files with the schema of one of the market tables."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one of the market tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Scan one of the market tables in a data folder."""
+    return scan_table(spark, table_path(data_dir, name), name)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,10 +45,3 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_usable_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``price_bars`` that make up its series: those without a null, NaN or infinite value."""
     return read_table(spark, data_dir, "price_bars").where(is_usable()).drop("loaded_at")
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A result whose size is fixed by settings, such as one row per candidate model, as a DataFrame."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

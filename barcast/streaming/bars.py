@@ -8,22 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barcast.cluster.scratch import materialize
+from barcast.cluster.skew import first_per_key
 from barcast.columns import BAR_VALUES
 from barcast.functions.times import interval_start
 from barcast.jobs.history import BAR_KEY, bar_table
 from barcast.jobs.intake import take_in_exports, take_in_polls
 from barcast.operators.resample import countable_trades, resample_bars
-from barcast.operators.skew import first_per_key
 from barcast.sources.exports import DELIVERY_ORDER, complete_bars, read_exports
 from barcast.sources.klines import POLL_ORDER, complete_klines
-from barcast.sources.scratch import materialize
 from barcast.sources.stored import KeyedTable, Ledger, TimeSpan
 from barcast.sources.tables import stream_table
 from barcast.streaming.runner import start_stream
 
 
 def start_export_stream(spark: SparkSession, input_dir: str, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep the newest exported line of each bar in :func:`bar_table`. Broken files and lines go to quarantine."""
+    """Keep the newest exported line of each bar in a stored table. Broken files and lines go to quarantine."""
 
     def process(exports: DataFrame, batch: int) -> None:
         bar_table(spark, folder).upsert(complete_bars(take_in_exports(exports, folder, batch)), DELIVERY_ORDER)
@@ -45,8 +45,10 @@ def emit_closed_bars(spark: SparkSession, polls: DataFrame, folder: str, batch:
     return emitted.write(fresh.select(*BAR_KEY, *BAR_VALUES, "close_time", "poll_id", "fetched_at"), batch, span)
 
 
-def start_closed_bar_stream(spark: SparkSession, poll_dir: str, folder: str, every: str | None = None) -> StreamingQuery:
-    """From overlapping polls, append each completed bar once to :func:`closed_bar_table`."""
+def start_closed_bar_stream(
+    spark: SparkSession, poll_dir: str, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """From overlapping polls, append each completed bar once to a stored table."""
 
     def process(polls: DataFrame, batch: int) -> None:
         emit_closed_bars(spark, polls, folder, batch)
@@ -60,18 +62,18 @@ def board_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def start_board_stream(spark: SparkSession, poll_dir: str, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep the newest version of each symbol's newest bar, finished or not, in :func:`board_table`."""
-    columns, order = (*BAR_KEY, *BAR_VALUES, "is_closed", "poll_id", "fetched_at", "position"), ("timestamp", *POLL_ORDER)
+    """Keep the newest version of each symbol's newest bar, finished or not, on a stored board."""
+    columns = (*BAR_KEY, *BAR_VALUES, "is_closed", "poll_id", "fetched_at", "position")
 
     def process(polls: DataFrame, batch: int) -> None:
         klines = complete_klines(take_in_polls(polls, folder, batch))
-        board_table(spark, folder).upsert(klines.select(*columns), order)
+        board_table(spark, folder).upsert(klines.select(*columns), order=("timestamp", *POLL_ORDER))
 
     return start_stream(stream_table(spark, poll_dir, "kline_polls"), process, folder, every)
 
 
 def start_trade_stream(spark: SparkSession, trade_dir: str, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep hourly bars in :func:`bar_table`. Each trade counts once, and a late one revises its bar."""
+    """Keep hourly bars in a stored table. Each trade counts once, and a late one revises its bar."""
     counted = Ledger(spark, f"{folder}/trades")
 
     def process(delivered: DataFrame, batch: int) -> None:

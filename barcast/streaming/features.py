@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barcast.cluster.scratch import materialize
 from barcast.columns import FEATURES
 from barcast.functions.candles import is_usable
 from barcast.jobs.intake import quarantine, unusable_bars
@@ -20,7 +21,6 @@ from barcast.operators.indicators import MEMORY
 from barcast.operators.rolling import Returns
 from barcast.operators.selection import latest_rows
 from barcast.operators.series import INDEX, Series
-from barcast.sources.scratch import materialize
 from barcast.sources.stored import AppendTable
 from barcast.sources.tables import stream_table
 from barcast.streaming.bars import emit_closed_bars
@@ -65,7 +65,7 @@ def streamed_features(spark: SparkSession, folder: str) -> AppendTable:
 
 
 def start_feature_stream(spark: SparkSession, bar_dir: str, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append the causal features of each bar to :func:`streamed_features`.
+    """Append the causal features of each bar to a stored table.
 
     An emitted row never changes, so late, repeated and corrected bars go to quarantine with the unusable ones.
     """
@@ -87,7 +87,7 @@ def streamed_forecasts(spark: SparkSession, folder: str) -> AppendTable:
 def start_forecast_stream(
     spark: SparkSession, poll_dir: str, models_dir: str, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """From overlapping polls, append one forecast per completed bar to :func:`streamed_forecasts`.
+    """From overlapping polls, append one forecast per completed bar to a stored table.
 
     The next bar does not exist yet, so models that were trained on forward returns are refused.
     """

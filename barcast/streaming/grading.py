@@ -54,7 +54,7 @@ def _grade(forecast_events: DataFrame, bar_events: DataFrame) -> DataFrame:
 def start_grading_stream(
     spark: SparkSession, forecast_dir: str, bar_dir: str, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each pair of a forecast and a usable bar one hour after it once to :func:`graded_table`."""
+    """Append each pair of a forecast and a usable bar one hour after it once to a stored table."""
     seen = Ledger(spark, f"{folder}/events", time="actual_time")
 
     def process(events: DataFrame, batch: int) -> None:

@@ -50,7 +50,8 @@ class Recording:
 
 def replay(recordings: Sequence[Recording], start: Callable[[], StreamingQuery], loads: int = REPLAY_LOADS) -> None:
     """Backfill a stream: land the recordings load by load, restarting the stream from its checkpoint for each."""
-    for load in zip(*(cut_into_loads(recording.rows, recording.arrival, loads) for recording in recordings), strict=True):
+    cut = [cut_into_loads(recording.rows, recording.arrival, loads) for recording in recordings]
+    for load in zip(*cut, strict=True):
         for recording, rows in zip(recordings, load, strict=True):
             rows.write.mode("append").parquet(recording.landing_dir)
         start().awaitTermination()

@@ -7,8 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from barcast.session import get_session
-from barcast.settings import Limit
+from barcast.cluster.limits import Limit
+from barcast.cluster.session import get_session
+from barcast.sources.tables import table_path
+from tests.market import made_up_market
+from tests.support import table
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +37,15 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def market_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder with the six tables of a small made-up market."""
+    folder = tmp_path_factory.mktemp("market")
+    for name, rows in made_up_market().items():
+        table(spark, name, rows).coalesce(2).write.parquet(table_path(str(folder), name))
+    return str(folder)
+
+
 @pytest.fixture
 def set_limit(spark: SparkSession) -> Iterator[Callable[[Limit, int], None]]:
     """Lower a size limit for one test, so that a few rows take the path meant for very many."""

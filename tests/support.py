@@ -1,5 +1,7 @@
 """Building small inputs and comparing results."""
 
+import contextlib
+import io
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -10,7 +12,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from barcast.sources.tables import SCHEMAS, small_table
+from barcast.cluster.results import small_table
+from barcast.cluster.scratch import materialize
+from barcast.ml.examples import Examples
+from barcast.sources.tables import SCHEMAS
 
 START = datetime(2024, 1, 1)
 HOUR = timedelta(hours=1)
@@ -74,3 +79,41 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(np.asarray(got), np.asarray(wanted), rtol=1e-9, atol=1e-9, err_msg=name)
         else:
             assert got.equals(wanted), name
+
+
+def examples_of(spark: SparkSession, inputs: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> Examples:
+    """Stored examples from a matrix. Row ``i`` has the id ``i``, and fold 0 holds the test rows."""
+    names = tuple(f"x{column}" for column in range(inputs.shape[1]))
+    columns = {"bar_id": np.arange(len(labels)), "fold": folds.astype(np.int32), "y": labels}
+    rows = spark.createDataFrame(pa.table(columns | dict(zip(names, inputs.T, strict=True))))
+    return Examples(materialize(rows.repartition(3)), names, "y", tuple(range(1, max(folds.max(), 1) + 1)))
+
+
+def z_scores(inputs: np.ndarray, is_train: np.ndarray) -> np.ndarray:
+    """Inputs scaled by the train rows."""
+    train = inputs[is_train]
+    return (inputs - train.mean(axis=0)) / np.where(np.ptp(train, axis=0) > 0, train.std(axis=0), 1)
+
+
+def r2(actual: np.ndarray, predicted: np.ndarray) -> float:
+    """The coefficient of determination."""
+    return 1 - np.mean((actual - predicted) ** 2) / np.var(actual)
+
+
+def logistic_probabilities(inputs: np.ndarray, labels: np.ndarray, is_train: np.ndarray) -> np.ndarray:
+    """Penalised logistic regression on z-scores, solved by many short Newton steps."""
+    terms = np.column_stack([z_scores(inputs, is_train), np.ones(len(inputs))])
+    train, penalty = terms[is_train], np.diag([1.0] * inputs.shape[1] + [0.0])
+    weights = np.zeros(len(penalty))
+    for _ in range(80):
+        chance = 1 / (1 + np.exp(-train @ weights))
+        gradient = penalty @ weights + train.T @ (chance - labels[is_train])
+        weights -= 0.5 * np.linalg.solve(penalty + (train.T * chance * (1 - chance)) @ train, gradient)
+    return 1 / (1 + np.exp(-np.clip(terms @ weights, -700, 700)))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark would start with."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
