@@ -11,7 +11,7 @@ from barcast.cluster.tasks import spread
 from barcast.columns import BAR_VALUES
 from barcast.functions.numbers import all_of, none_null, parse_decimal
 from barcast.functions.times import from_epoch_millis, parse_bar_timestamp
-from barcast.sources.tables import SCHEMAS
+from barcast.sources.tables import SCHEMAS, file_stream
 
 EXPORT_COLUMNS = ("timestamp", *BAR_VALUES)
 
@@ -32,7 +32,7 @@ def read_exports(spark: SparkSession, path: str, *, streaming: bool = False) ->
     A path ending in ``.parquet`` is an archive with those columns. Any other is a folder of ``<symbol>/<name>.csv``
     files, which count as delivered when last modified; a numeric name is the file's id, and any other is hashed.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     if path.rstrip("/").endswith(".parquet"):
         return reader.schema(SCHEMAS["bar_files"]).parquet(path)
     files = reader.load(path, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv", recursiveFileLookup=True)

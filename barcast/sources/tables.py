@@ -1,6 +1,7 @@
 """The six market tables and their schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from barcast.functions.candles import is_usable
 
@@ -37,9 +38,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan_table(spark, table_path(data_dir, name), name)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of landing files. By default Spark would skip one that was modified a week before the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Follow a folder in which Parquet files with the schema of one of the market tables land."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(folder)
 
 
 def read_usable_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def _series(symbol: str, level: float, length: int, seed: int) -> list[list]:
     opens, closes = closes[:-1] * (1 + generator.normal(0, 0.002, length)), closes[1:]
     highs, lows = np.maximum(opens, closes) * wicks[0], np.minimum(opens, closes) / wicks[1]
     volumes = generator.uniform(1, 2, length) * 1e4 / level
-    times = (START + timedelta(days=55) + int(hours) * HOUR for hours in np.cumsum(1 + (generator.random(length) < 0.02)))
+    hours = np.cumsum(1 + (generator.random(length) < 0.02)).tolist()
+    times = (START + timedelta(days=55, hours=hour) for hour in hours)
     values = np.column_stack([opens, highs, lows, closes, volumes]).round(4).tolist()
     return [[symbol, time, *five, time + HOUR] for time, five in zip(times, values, strict=True)]
 
@@ -57,7 +58,7 @@ def _bar_files(bars: list[list]) -> list[list]:
     contents = [
         export_text(bars[:60]),
         export_text(bars[119:49:-1]).replace("\n", "\r\n") + "2024-03-01 00:00:00,1,1,1,1,1\r\n",
-        "﻿" + export_text(bars[120:150]) + "2024:3:9 1:00:00,1,NA,1,1,1\n1,2\n",
+        "\ufeff" + export_text(bars[120:150]) + "2024:3:9 1:00:00,1,NA,1,1,1\n1,2\n",
         export_text(bars[:5]).title(),
         "<html>not ready</html>",
         HEADER,
@@ -69,9 +70,9 @@ def _bar_files(bars: list[list]) -> list[list]:
 
 def _kline_polls(bars: list[list]) -> list[list]:
     polls = []
-    for end in (100, 101, 130, 190, 200):
+    for end in (105, 106, 130, 190, 200):
         klines = [kline(bar[1], bar[2:7]) for bar in bars[end - 100 : end]]
-        klines[90][5] = str(end)
+        klines[0][5] = klines[90][5] = str(end)
         polls.append(["FEED-QD", bars[end - 1][1] + HOUR / 2, json.dumps(klines)])
     with_null = [kline(START + hours * HOUR) for hours in range(3)]
     with_null[2][4] = None
@@ -87,7 +88,8 @@ def _trade_ticks() -> list[list]:
         time = START + timedelta(days=68, minutes=15 * int(generator.integers(200)))
         price, quantity = round(50 + generator.normal(), 2), float(generator.integers(4))
         delay = timedelta(hours=30 if number % 17 == 0 else 0, seconds=1)
-        trades.append([number, "AB"[number % 9 == 0], time, price, quantity, (True, False, None)[number % 3], time + delay])
+        symbol, taker_buy = "AB"[number % 9 == 0], (True, False, None)[number % 3]
+        trades.append([number, symbol, time, price, quantity, taker_buy, time + delay])
     trades[3][3], trades[4][3], trades[5][4] = None, NAN, None
     return trades + trades[::23]
 

@@ -14,7 +14,7 @@ from tests.market import HEADER, export_text
 from tests.support import START, assert_same_rows, bar_rows, random_walk, run_sql, table, to_pandas
 
 MIXED = [
-    '﻿note, "close",timestamp,open,high,low,volume',
+    '\ufeffnote, "close",timestamp,open,high,low,volume',
     '"thin, ""odd"" book", 4 ,"2024:1:7 5:00:00",1,2e0,-.5, "7" ',
     "",
     "再送,NaN,2024:01:07 06:00:00,NA,null,,\"\"",
@@ -28,7 +28,8 @@ MIXED = [
     " ",
 ]
 LINE = "2024:01:07 05:00:00,1,2,3,4,5"
-CONTENTS = ["\r\n".join(MIXED), None, "", HEADER, f"\n{HEADER}", f"{HEADER},open\n{LINE},1", f"{HEADER}\n{LINE}\n{LINE}"]
+CONTENTS = ["\r\n".join(MIXED), None, "", HEADER, f"\n{HEADER}", f"{HEADER},open\n{LINE},1"]
+CONTENTS.append(f"{HEADER}\n{LINE}\n{LINE}")
 
 
 @pytest.fixture(scope="module")

@@ -86,7 +86,8 @@ def test_only_the_radial_kernel_separates_rings(spark):
 
 def test_kernel_regression_follows_a_curve(spark):
     inputs = np.random.default_rng(3).uniform(-3, 3, (500, 1))
-    got = to_pandas(regressors.kernel_regressor(examples_of(spark, inputs, np.cos(inputs[:, 0]), holdout(500))), "bar_id")
+    examples = examples_of(spark, inputs, np.cos(inputs[:, 0]), holdout(500))
+    got = to_pandas(regressors.kernel_regressor(examples), "bar_id")
     assert (got.prediction - got.y)[got.fold == 0].abs().max() < 0.15
 
 
@@ -95,7 +96,8 @@ def test_test_rows_influence_no_fit(spark):
     labels, is_test = noisy_labels(inputs), holdout(200) == 0
     spoilt = np.where(is_test[:, None], 1e6, inputs), np.where(is_test, 1 - labels, labels)
     first, second = (
-        fit_margin_model(examples_of(spark, *data, holdout(200)), HINGE_LOSS, gamma=0.1) for data in ((inputs, labels), spoilt)
+        fit_margin_model(examples_of(spark, *data, holdout(200)), HINGE_LOSS, gamma=0.1)
+        for data in ((inputs, labels), spoilt)
     )
     np.testing.assert_allclose(first.margins(inputs), second.margins(inputs), atol=1e-6)
 

@@ -5,6 +5,7 @@ import importlib
 import pytest
 
 from barcast.cluster.limits import BLOCK_ROWS, BROADCAST_ROWS
+from barcast.jobs.exploration import explore
 from barcast.jobs.reports import save_table
 from barcast.plans import browsing, datasets, exploration, features, grading, ingest, streams
 from barcast.sources.tables import read_table

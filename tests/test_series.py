@@ -35,7 +35,8 @@ def test_windows_and_running_values_cross_block_edges(rows, set_limit, monkeypat
     for module in (skew, series_module):
         monkeypatch.setattr(module, "MAX_HEAVY_KEYS", max_heavy_keys)
     series = Series.arrange(rows, before=5, after=3)
-    columns = {"back": series.lag("bar_id", 5), "ahead": series.lead("bar_id", 3), "top": F.col("x"), "held": F.col("x")}
+    columns = {"back": series.lag("bar_id", 5), "ahead": series.lead("bar_id", 3)}
+    columns |= {"top": F.col("x"), "held": F.col("x")}
     result = series.with_columns(columns).with_running_max("top").with_forward_fill("held").rows()
 
     got = to_pandas(result, "symbol", "timestamp", "bar_id")

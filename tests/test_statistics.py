@@ -70,6 +70,7 @@ def test_calibration_copes_with_separation_outliers_and_too_many_models_to_broad
     set_limit(BROADCAST_ROWS, 1)
     set_limit(BLOCK_ROWS, 100)
     rows = [("separated", 1e6 + place, int(place > 280)) for place in range(300)] + [("single", 2.0, 1)]
-    rows += [("outlier", place % 7 - 3.0, int(place % 7 > 2 + place % 2)) for place in range(60)] + [("outlier", 900.0, 1)]
+    rows += [("outlier", place % 7 - 3.0, int(place % 7 > 2 + place % 2)) for place in range(60)]
+    rows.append(("outlier", 900.0, 1))
     scores = materialize(small_table(spark, rows, "model string, margin double, target_movement int"))
     assert_platt_optimal(to_pandas(scores.join(fit_sigmoids(scores, "model"), "model"), "model"))

@@ -71,7 +71,7 @@ def test_live_bars_win_whichever_source_is_merged_first_and_however_often(spark,
     history.merge_exports(read_table(spark, market_dir, "bar_files"), str(tmp_path))
     history.merge_polls(polls.where("poll_id = 0"), str(tmp_path), load_id=1)
     expected = run_sql(ingest_sql.MERGE_LIVE_BARS, market_dir)
-    assert set(expected["action"].to_pylist()) >= {"inserted", "confirmed", "updated"}
+    assert set(expected["action"].to_pylist()) == {"inserted", "kept", "confirmed", "updated"}
     assert_same_rows(history.read_merged_history(spark, str(tmp_path)), expected)
 
 
