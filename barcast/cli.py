@@ -4,11 +4,11 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barcast.cluster.session import get_session
-from barcast.functions.candles import is_usable
+from barcast.functions.candles import IS_USABLE
 from barcast.jobs import exploration, forecast, history, model_study
 from barcast.jobs.prepare import prepare_features
 from barcast.jobs.refresh import refresh_features
@@ -24,10 +24,6 @@ from barcast.streaming.features import start_feature_stream, start_forecast_stre
 from barcast.streaming.grading import start_grading_stream
 
 
-def _deliver(rows: DataFrame, output: str) -> None:
-    rows.write.parquet(output)
-
-
 def prepare(spark: SparkSession, exports: str, output_dir: str, file_format: str = "csv") -> None:
     """Turn CSV bar exports into the saved feature table."""
     prepare_features(spark, exports, output_dir, file_format)
@@ -35,7 +31,7 @@ def prepare(spark: SparkSession, exports: str, output_dir: str, file_format: str
 
 def features(spark: SparkSession, bars: str, output_dir: str, file_format: str = "parquet") -> None:
     """Turn a table of raw bars into the saved feature table."""
-    usable = scan_table(spark, bars, "price_bars").where(is_usable()).drop("loaded_at")
+    usable = scan_table(spark, bars, "price_bars").where(IS_USABLE).drop("loaded_at")
     write_features(build_features(usable), f"{output_dir}/features", file_format)
 
 
@@ -74,31 +70,43 @@ def train(spark: SparkSession, bars: str, models_dir: str, returns: str = "forwa
 
 def score(spark: SparkSession, models_dir: str, features_path: str, output: str) -> None:
     """Forecast every row of a saved feature table."""
-    _deliver(forecast.score_bars(spark, models_dir, features_path), output)
+    forecast.score_bars(spark, models_dir, features_path).write.parquet(output)
 
 
 def backtest(spark: SparkSession, models_dir: str, features_path: str, output: str) -> None:
     """Replay a saved feature table and mark each forecast right or wrong."""
-    _deliver(forecast.backtest(spark, models_dir, features_path), output)
+    forecast.backtest(spark, models_dir, features_path).write.parquet(output)
 
 
 def live(spark: SparkSession, polls: str, models_dir: str, folder: str) -> None:
     """Answer every landed poll from its own bars."""
     answers = forecast.forecast_polls(scan_table(spark, polls, "kline_polls"), models_dir, folder)
-    _deliver(answers, f"{folder}/forecasts")
+    answers.write.parquet(f"{folder}/forecasts")
 
 
 def latest(spark: SparkSession, bars: str, models_dir: str, output: str) -> None:
     """Forecast each symbol's coming bar with models trained on trailing returns."""
-    _deliver(forecast.forecast_latest(scan_table(spark, bars, "price_bars"), models_dir), output)
+    forecast.forecast_latest(scan_table(spark, bars, "price_bars"), models_dir).write.parquet(output)
 
 
 def scenarios(spark: SparkSession, scenario_bars: str, models_dir: str, output: str) -> None:
     """Forecast hand-entered what-if bars."""
-    _deliver(forecast.score_scenarios(scan_table(spark, scenario_bars, "scenario_bars"), models_dir), output)
+    forecast.score_scenarios(scan_table(spark, scenario_bars, "scenario_bars"), models_dir).write.parquet(output)
+
+
+def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> None:
+    """Run a named query over a folder of market tables, and save its result or else print the first rows."""
+    if name not in QUERIES:
+        raise SystemExit(f"unknown query {name}; choose from: {', '.join(sorted(QUERIES))}")
+    result = QUERIES[name](spark, data_dir)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
 
 
 COMMANDS = {
+    "query": query,
     "prepare": prepare,
     "features": features,
     "upsert": upsert,

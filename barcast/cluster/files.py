@@ -69,3 +69,4 @@ class TemporaryFolder:
     def remove(self) -> None:
         """Remove the folder early, once nothing reads from it any more."""
         self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -4,6 +4,7 @@ import operator
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -43,7 +44,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def map_in_parallel(spark: SparkSession, step: Callable, items: Iterable, at_once: int = 10) -> list:
     """Run a step for each item side by side, so that one's short Spark jobs fill the gaps between another's."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item) for item in items]
         return [each.result() for each in running]
 
 

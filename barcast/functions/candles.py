@@ -1,45 +1,32 @@
 """What a single bar says by itself."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from barcast.columns import BAR_VALUES
-from barcast.functions.numbers import all_finite, none_null
+from barcast.functions.formulas import all_finite, none_null
+
+_HAS_KEY = none_null(["symbol", "timestamp"])
 
+# A usable bar has a symbol, a time and five finite values. Odd bars, such as high below low, are usable.
+IS_USABLE = f"({_HAS_KEY} AND {all_finite(BAR_VALUES)})"
 
-def is_usable() -> Column:
-    """True for a bar with a symbol, a time and five finite values. Odd bars, such as high below low, are usable."""
-    return none_null(["symbol", "timestamp"]) & all_finite(BAR_VALUES)
+UNUSABLE_REASON = f"""CASE
+    WHEN NOT {_HAS_KEY} THEN 'missing_key'
+    WHEN NOT {none_null(BAR_VALUES)} THEN 'missing_value'
+    WHEN NOT {all_finite(BAR_VALUES)} THEN 'non_finite_value'
+END"""
 
+BAR_RANGE = "(high - low)"
 
-def unusable_reason() -> Column:
-    """Why a bar is not usable, or null if it is."""
-    return (
-        F.when(~none_null(["symbol", "timestamp"]), "missing_key")
-        .when(~none_null(BAR_VALUES), "missing_value")
-        .when(~all_finite(BAR_VALUES), "non_finite_value")
-    )
+# A bar's body and range. "vol" stands for the price range, not the volume. A zero divisor gives null.
+CANDLE_FEATURES = {
+    "price_change": "close - open",
+    "close_open_diff": "close - open",
+    "vol_1h": BAR_RANGE,
+    "volatility": f"try_divide({BAR_RANGE}, open)",
+    "high_low_ratio": "try_divide(high, low)",
+    "price_volatility_interaction": f"close * try_divide({BAR_RANGE}, open)",
+}
 
 
-def rises(before: Column, after: Column) -> Column:
+def rises(before: str, after: str) -> str:
     """1 if ``after`` is strictly above ``before``. Ties and missing values give 0."""
-    return F.when(after > before, 1).otherwise(0)
-
-
-def bar_range() -> Column:
-    """High minus low."""
-    return F.col("high") - F.col("low")
-
-
-def candle_columns() -> dict[str, Column]:
-    """A bar's body and range. ``vol_1h`` is the price range, not the volume. A zero divisor gives null."""
-    body = F.col("close") - F.col("open")
-    volatility = F.try_divide(bar_range(), F.col("open"))
-    return {
-        "price_change": body,
-        "close_open_diff": body,
-        "vol_1h": bar_range(),
-        "volatility": volatility,
-        "high_low_ratio": F.try_divide("high", "low"),
-        "price_volatility_interaction": F.col("close") * volatility,
-    }
+    return f"if({after} > {before}, 1, 0)"

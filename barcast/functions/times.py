@@ -1,39 +1,20 @@
-"""Timestamp parsing and calendar features.
+"""Constant times and clock intervals.
 
 Times are UTC and typed ``timestamp_ntz``. Nothing here passes through a zoned timestamp, so the session's time zone
 never changes a result.
 """
 
-import math
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exports write year:month:day with colons. Only the year has to be zero-padded.
-EXPORT_TIME_PATTERN = r"\A(?!0000)\d{4}:\d\d?:\d\d? \d\d?:\d\d?:[0-5]?\d\z"
-
-# The first millisecond of year 1 and the last of year 9999.
-EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
-
 
 def time_literal(time: datetime) -> Column:
     """A constant time. ``F.lit`` would read it in the local time zone."""
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
-def parse_bar_timestamp(text: Column) -> Column:
-    """The time that text such as ``2024:02:29 07:00:00`` names, or null if it is malformed or impossible."""
-    parts = F.split(F.replace(text, F.lit(" "), F.lit(":")), ":")
-    fields = [F.get(parts, place).try_cast("int") for place in range(6)]
-    return F.when(text.rlike(EXPORT_TIME_PATTERN), F.try_make_timestamp_ntz(*fields))
-
-
-def from_epoch_millis(millis: Column) -> Column:
-    """The time that lies this many milliseconds after 1970."""
-    return F.timestamp_add("MILLISECOND", millis, time_literal(datetime(1970, 1, 1)))
-
-
 def interval_start(time: Column, minutes: int = 60) -> Column:
     """The start of the clock interval that holds the time. Intervals are counted from midnight."""
     if minutes < 1 or 24 * 60 % minutes:
@@ -41,25 +22,3 @@ def interval_start(time: Column, minutes: int = 60) -> Column:
     minute_of_day = F.hour(time) * 60 + F.minute(time)
     midnight = time.cast("date").cast("timestamp_ntz")
     return F.timestamp_add("MINUTE", minute_of_day - minute_of_day % minutes, midnight)
-
-
-def cyclical_encoding(value: Column, period: int) -> tuple[Column, Column]:
-    """Sine and cosine of a place in a cycle, so that the cycle's end lies next to its start."""
-    angle = 2 * math.pi * value / period
-    return F.sin(angle), F.cos(angle)
-
-
-def calendar_columns(time: Column) -> dict[str, Column]:
-    """Hour, weekday (Monday is 0) and day of month. ``day_sin`` and ``day_cos`` encode the weekday."""
-    hour, weekday = F.hour(time), F.weekday(time)
-    hour_sin, hour_cos = cyclical_encoding(hour, 24)
-    day_sin, day_cos = cyclical_encoding(weekday, 7)
-    return {
-        "hour": hour,
-        "dayofweek": weekday,
-        "day": F.dayofmonth(time),
-        "hour_sin": hour_sin,
-        "hour_cos": hour_cos,
-        "day_sin": day_sin,
-        "day_cos": day_cos,
-    }

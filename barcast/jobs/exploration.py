@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from barcast.cluster.scratch import materialize
+from barcast.cluster.scratch import materialize, scratch_scope
 from barcast.columns import BAR_IDENTITY, BAR_VALUES, DERIVED, LABELS
-from barcast.functions.candles import is_usable
+from barcast.functions.candles import IS_USABLE
 from barcast.jobs.reports import save_report
 from barcast.operators.correlation import correlation_matrix, correlations
 from barcast.operators.distributions import histogram, pairwise_density, volatility_regime
@@ -62,9 +62,10 @@ def market_correlations(explored: DataFrame) -> DataFrame:
     return correlation_matrix(explored.where(COMPLETE), NUMERIC_COLUMNS)
 
 
+@scratch_scope()
 def explore(bars: DataFrame, report_dir: str) -> DataFrame:
     """Write the nine exploration tables of raw bars, replacing earlier ones. Returns the size of each."""
-    usable = bars.where(is_usable())
+    usable = bars.where(IS_USABLE)
     explored = explored_rows(usable)
     tables = {
         "table_profile": lambda: table_profile(bars),

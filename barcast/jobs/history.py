@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.cluster.scratch import scratch_scope
 from barcast.columns import BAR_VALUES
-from barcast.functions.numbers import all_of
+from barcast.functions.formulas import with_formulas
 from barcast.jobs.intake import take_in_bars, take_in_exports, take_in_polls
 from barcast.sources.exports import DELIVERY_ORDER, complete_bars
 from barcast.sources.klines import POLL_ORDER, complete_klines
@@ -43,11 +44,13 @@ def _merge_source(bars: DataFrame, source: str, order: tuple[str, ...], folder:
     bar_table(bars.sparkSession, folder).rewrite(rows, lambda stored: stored.union(rows).groupBy(*BAR_KEY).agg(*newest))
 
 
+@scratch_scope()
 def merge_exports(exports: DataFrame, folder: str, load_id: int = 0) -> None:
     """Merge the complete lines of CSV exports into a merged history."""
     _merge_source(complete_bars(take_in_exports(exports, folder, load_id)), "exported", DELIVERY_ORDER, folder)
 
 
+@scratch_scope()
 def merge_polls(polls: DataFrame, folder: str, load_id: int = 0) -> None:
     """Merge the completed bars of live polls into a merged history. Unfinished bars never enter."""
     _merge_source(complete_klines(take_in_polls(polls, folder, load_id)).where("is_closed"), "live", POLL_ORDER, folder)
@@ -55,12 +58,11 @@ def merge_polls(polls: DataFrame, folder: str, load_id: int = 0) -> None:
 
 def read_merged_history(spark: SparkSession, folder: str) -> DataFrame:
     """The merged bars. Live values go before exported ones, and ``action`` tells what they did to the history."""
-    exported, live = F.col("exported"), F.col("live")
-    action = (
-        F.when(exported.isNull(), "inserted")
-        .when(live.isNull(), "kept")
-        .when(all_of(live[name] == exported[name] for name in BAR_VALUES), "confirmed")
-        .otherwise("updated")
-    )
-    values = (F.coalesce(live[name], exported[name]).alias(name) for name in BAR_VALUES)
-    return bar_table(spark, folder).read().select(*BAR_KEY, *values, action.alias("action"))
+    values = {name: f"coalesce(live.{name}, exported.{name})" for name in BAR_VALUES}
+    action = f"""CASE
+        WHEN exported IS NULL THEN 'inserted'
+        WHEN live IS NULL THEN 'kept'
+        WHEN {" AND ".join(f"live.{name} = exported.{name}" for name in BAR_VALUES)} THEN 'confirmed'
+        ELSE 'updated'
+    END"""
+    return with_formulas(bar_table(spark, folder).read(), values | {"action": action}).drop(*_VERSIONS)

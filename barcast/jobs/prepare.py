@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.cluster.scratch import scratch_scope
 from barcast.jobs.intake import take_in_exports
 from barcast.operators.features import build_features
 from barcast.sources.exports import complete_bars, read_exports
 from barcast.sources.feature_files import read_features, write_features
 
 
+@scratch_scope()
 def prepare_features(spark: SparkSession, input_dir: str, output_dir: str, file_format: str = "csv") -> DataFrame:
     """Save the features of all exports in ``<output_dir>/features``, replacing an earlier table, and read them back.
 

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barcast.cluster.scratch import materialize
+from barcast.cluster.scratch import materialize, scratch_scope
 from barcast.cluster.skew import join_summary, last_per_key
 from barcast.cluster.tasks import in_parallel
 from barcast.columns import BAR_VALUES, DERIVED
@@ -53,6 +53,7 @@ def _winners(bars: DataFrame) -> DataFrame:
     return last_per_key(bars, BAR_KEY, LOAD_ORDER).withColumn("affected", F.lit(True))
 
 
+@scratch_scope()
 def refresh_features(load: DataFrame, folder: str, load_id: int) -> None:
     """Apply a load of raw bars, so that the stored features equal a full rebuild from all loads so far.
 

@@ -1,12 +1,14 @@
 """From raw bars to the saved production models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.cluster.scratch import materialize
 from barcast.cluster.tasks import in_parallel
 from barcast.columns import BAR_IDENTITY, LABELS, MODEL_INPUTS
-from barcast.functions.candles import is_usable
+from barcast.functions.candles import IS_USABLE
 from barcast.ml.bundle import ModelBundle, load_models, save_models
 from barcast.ml.calibration import fit_sigmoids
 from barcast.ml.examples import Examples
@@ -21,11 +23,13 @@ SVM_CANDIDATES = 10
 SVM_FOLDS = 3
 
 
-def training_table(bars: DataFrame, returns: Returns = Returns.FORWARD) -> DataFrame:
-    """The model inputs and labels of raw bars, stored once for the many passes that training makes."""
-    usable = bars.where(is_usable())
+def training_table(
+    bars: DataFrame, returns: Returns = Returns.FORWARD, inputs: Sequence[str] = MODEL_INPUTS
+) -> DataFrame:
+    """Model inputs and labels of raw bars, stored once for the many passes that training makes."""
+    usable = bars.where(IS_USABLE)
     features = build_features(usable) if returns == Returns.FORWARD else causal_features(usable, labelled=True)
-    return materialize(features.select(*BAR_IDENTITY, *MODEL_INPUTS, *LABELS))
+    return materialize(features.selectExpr(*BAR_IDENTITY, *inputs, *LABELS))
 
 
 def production_direction_examples(features: DataFrame) -> Examples:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barcast.cluster.scratch import checkpoint
 from barcast.cluster.skew import join_counted
+from barcast.functions.formulas import aggregate
 
 MAX_STEPS = 100
 
@@ -51,7 +52,7 @@ def _newton_step(rows: DataFrame, state: DataFrame, keys: int, key: str) -> Data
         "hab": "p * (1 - p) * z",
         "hbb": "p * (1 - p) + 1e-12",
     }
-    means = scored.groupBy(*state.columns).agg(*(F.avg(F.expr(term)).alias(name) for name, term in measures.items()))
+    means = aggregate(scored, state.columns, {name: f"avg({term})" for name, term in measures.items()})
     solved = means.selectExpr(
         "*",
         "(hab * gb - hbb * ga) / (haa * hbb - hab * hab) AS da",

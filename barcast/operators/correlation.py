@@ -5,9 +5,9 @@ from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barcast.cluster.results import small_table
+from barcast.functions.formulas import aggregate
 from barcast.operators.moments import column_moments
 
 # A column is constant if its extremes differ by no more than this share of their magnitude.
@@ -16,25 +16,19 @@ CONSTANT_TOLERANCE = 1e-9
 
 def correlations(rows: DataFrame, first: Sequence[str], second: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """For each group, the correlation of every column of ``first`` with every column of ``second``, in one pass."""
-    names, pairs = list(dict.fromkeys([*first, *second])), list(product(first, second))
-
-    def deviation(name: str) -> str:
+    moments, cells = {"row_count": "count(*)"}, []
+    for name in (*first, *second):
         varies = f"max({name}) - min({name}) > {CONSTANT_TOLERANCE} * greatest(abs(max({name})), abs(min({name})))"
-        return f"if({varies}, stddev_pop({name}), null)"
-
-    def coefficient(a: str, b: str) -> str:
-        covariance = f"`{a} spread` * `{a} spread`" if a == b else f"`{min(a, b)} with {max(a, b)}`"
-        return f"'{a}', '{b}', try_divide({covariance}, `{a} spread` * `{b} spread`)"
-
-    unordered = sorted({(min(a, b), max(a, b)) for a, b in pairs if a != b})
-    moments = rows.groupBy(*keys).agg(
-        F.count("*").alias("row_count"),
-        *(F.expr(f"{deviation(name)} AS `{name} spread`") for name in names),
-        *(F.expr(f"covar_pop({a}, {b}) AS `{a} with {b}`") for a, b in unordered),
-    )
-    stacked = f"stack({len(pairs)}, {', '.join(coefficient(a, b) for a, b in pairs)}) AS (column_a, column_b, raw)"
+        moments[f"spread_of_{name}"] = f"if({varies}, stddev_pop({name}), null)"
+    for a, b in product(first, second):
+        spreads, covariance = f"spread_of_{a} * spread_of_{b}", f"{min(a, b)}_with_{max(a, b)}"
+        if a != b:
+            moments[covariance] = f"covar_pop({a}, {b})"
+        cells.append(f"'{a}', '{b}', try_divide({spreads if a == b else covariance}, {spreads})")
+
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_a, column_b, raw)"
     clipped = "if(abs(raw) > 1, signum(raw), raw) AS correlation"
-    coefficients = moments.selectExpr(*keys, "row_count", stacked)
+    coefficients = aggregate(rows, keys, moments).selectExpr(*keys, "row_count", stacked)
     return coefficients.selectExpr(*keys, "column_a", "column_b", "row_count", clipped)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from barcast.cluster.scratch import materialize
 from barcast.cluster.skew import join_summary
-from barcast.functions.candles import bar_range, rises
-from barcast.functions.numbers import equal_width_bin
+from barcast.functions.candles import BAR_RANGE, rises
+from barcast.functions.formulas import aggregate, with_formulas
 from barcast.operators.series import INDEX, LENGTH, Series, number_rows
 
 HISTOGRAM_BINS = 50
@@ -34,20 +34,24 @@ def approx_median(rows: DataFrame, value: str, key: str = "symbol", rank_error:
 def volatility_regime(bars: DataFrame) -> DataFrame:
     """Add the next bar's range, its median over the series and ``vol_regime``: 1 where it is above that median."""
     series = Series.arrange(bars, after=1)
-    ranges = materialize(series.with_columns({"vol_1h_next": series.lead(bar_range())}).rows().drop(INDEX))
+    ranges = materialize(series.with_columns({"vol_1h_next": series.lead(BAR_RANGE)}).rows().drop(INDEX))
     medians = exact_median(ranges, "vol_1h_next").withColumnRenamed("median", "median_range")
-    regime = rises(F.col("median_range"), F.col("vol_1h_next")).alias("vol_regime")
-    return join_summary(ranges, medians, "symbol", "left").select(*ranges.columns, "median_range", regime)
+    regime = f"{rises('median_range', 'vol_1h_next')} AS vol_regime"
+    return join_summary(ranges, medians, "symbol", "left").selectExpr(*ranges.columns, "median_range", regime)
 
 
 def _with_bins(rows: DataFrame, names: Sequence[str], key: str, bins: int) -> DataFrame:
-    """Add ``<name>_low`` and ``<name>_high``, the extremes within the key, and the ``<name>_bin`` between them."""
-    extremes, places = [], {}
+    """Add ``<name>_low`` and ``<name>_high``, the extremes within the key, and the ``<name>_bin`` between them.
+
+    Bins count from 1. The greatest value is in the last bin, unless all values are equal and so in the first.
+    """
+    extremes, places = {}, {}
     for name in names:
         low, high = f"{name}_low", f"{name}_high"
-        extremes += [F.min(name).alias(low), F.max(name).alias(high)]
-        places[f"{name}_bin"] = equal_width_bin(F.col(name), F.col(low), F.col(high), bins)
-    return join_summary(rows, rows.groupBy(key).agg(*extremes), key).withColumns(places)
+        extremes |= {low: f"min({name})", high: f"max({name})"}
+        place = f"1 + floor({bins} * ({name} - {low}) / ({high} - {low}))"
+        places[f"{name}_bin"] = f"int(if({high} = {low}, 1, least({place}, {bins})))"
+    return with_formulas(join_summary(rows, aggregate(rows, [key], extremes), key), places)
 
 
 def histogram(rows: DataFrame, value: str, key: str = "symbol", bins: int = HISTOGRAM_BINS) -> DataFrame:

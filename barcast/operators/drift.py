@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.operators.features import model_indicators
+from barcast.operators.features import MODEL_INDICATORS
 from barcast.operators.indicators import add_indicators
 from barcast.operators.selection import LIVE_BARS, latest_rows
 from barcast.operators.series import INDEX
@@ -11,7 +11,7 @@ from barcast.operators.series import INDEX
 
 def indicator_drift(bars: DataFrame, lookback: int = LIVE_BARS) -> DataFrame:
     """For the last bar of each warmed-up series, every indicator from the whole history and from ``lookback`` bars."""
-    full, live = ({f"{name}_{view}": value for name, value in model_indicators().items()} for view in ("full", "live"))
+    full, live = ({f"{name}_{view}": value for name, value in MODEL_INDICATORS.items()} for view in ("full", "live"))
     newest = latest_rows(add_indicators(bars, full).withColumnRenamed(INDEX, "bars"), lookback)
     last = add_indicators(newest, live, all_short=True).where((F.col("recency") == 1) & F.isnotnull("macd_full"))
     return last.select("symbol", "bar_id", "bars", *(name for pair in zip(full, live, strict=True) for name in pair))

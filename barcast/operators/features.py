@@ -2,28 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from barcast.columns import BAR_ORDER, BAR_VALUES, DERIVED, FEATURES
-from barcast.functions.candles import bar_range, candle_columns
-from barcast.functions.numbers import all_finite, none_null
-from barcast.functions.times import calendar_columns
+from barcast.columns import BAR_ORDER, BAR_VALUES, DERIVED, FEATURES, LABELS
+from barcast.functions.calendar import CALENDAR_FEATURES
+from barcast.functions.candles import CANDLE_FEATURES
+from barcast.functions.formulas import all_finite, none_null, with_formulas
 from barcast.operators import rolling
-from barcast.operators.indicators import AGE, MEMORY, Indicator, ema_adjusted, macd, reach_of, rsi, with_indicators
+from barcast.operators.indicators import AGE, MEMORY, ema_adjusted, macd, reach_of, rsi, with_indicators
 from barcast.operators.rolling import BAND_BARS, Returns
 from barcast.operators.series import Series
 
+# The exponential indicators among the features, and the bar from which all of them have a value.
+MODEL_INDICATORS = {"rsi": rsi(14), "macd": macd(12, 26), "ema_10": ema_adjusted(10), "ema_30": ema_adjusted(30)}
+FIRST_COMPLETE_BAR = max(indicator.first_bar for indicator in MODEL_INDICATORS.values())
+
 # Whether none of a row's features is null.
 COMPLETE = "is_complete"
 
 # To extend a series, put this many of its earlier bars, each with its ``MEMORY``, in front of the new ones.
 CONTEXT_BARS = BAND_BARS - 1
 
-
-def model_indicators() -> dict[str, Indicator]:
-    """The exponential indicators among the features."""
-    return {"rsi": rsi(14), "macd": macd(12, 26), "ema_10": ema_adjusted(10), "ema_30": ema_adjusted(30)}
+# Whether a hand-entered bar can be scored.
+COLD_START_STATUS = f"""CASE
+    WHEN NOT {all_finite(BAR_VALUES)} THEN 'missing_value'
+    WHEN open = 0 OR low = 0 THEN 'zero_divisor'
+    ELSE 'ok'
+END"""
+
+# What stands in for the history of a bar that has none: a market that stood still at its close.
+_STAND_INS = {
+    **dict.fromkeys(["rolling_std_close", "vol_mean_6h", "vol_std_6h", "vol_max_6h", "vol_min_6h"], "0D"),
+    **dict.fromkeys(["return_mean_6h", "return_std_6h", "macd"], "0D"),
+    **dict.fromkeys(["rolling_mean_close", "close_lag_1", "bb_high", "bb_low", "ema_10", "ema_30"], "close"),
+    "rolling_max_6h": "high",
+    "rolling_min_6h": "low",
+    "volume_lag_1": "volume",
+    "rsi": "100D",
+}
 
 
 def derive_features(
@@ -35,11 +51,10 @@ def derive_features(
     all_short: bool = False,
 ) -> DataFrame:
     """Add the 34 feature and label columns, ``COMPLETE`` and ``MEMORY`` to usable bars. No row is dropped."""
-    indicators = model_indicators()
-    series = Series.arrange(bars, key, order, before=reach_of(indicators.values()), after=1, all_short=all_short)
+    series = Series.arrange(bars, key, order, before=reach_of(MODEL_INDICATORS.values()), after=1, all_short=all_short)
     series = series.with_columns({"return_1h": rolling.bar_return(series, returns)})
     # The indicators take several passes, so they go first, while the rows are still narrow.
-    series = with_indicators(series, indicators).with_columns({"vol_1h": bar_range()})
+    series = with_indicators(series, MODEL_INDICATORS)
     series = series.with_columns(
         rolling.close_stats(series)
         | rolling.range_stats(series)
@@ -48,12 +63,12 @@ def derive_features(
         | rolling.lags(series)
         | rolling.labels(series)
     )
-    rows = series.rows().withColumns(candle_columns() | calendar_columns(F.col("timestamp")))
+    rows = with_formulas(series.rows(), CANDLE_FEATURES | CALENDAR_FEATURES)
 
     # Naming only the causes of nulls lets Spark skip every feature that the caller does not select.
-    warmed_up = F.col(AGE) >= max(indicator.first_bar for indicator in indicators.values())
-    complete = warmed_up & none_null(["volatility", "high_low_ratio", "return_mean_6h"])
-    return rows.select(*(name for name in bars.columns if name != MEMORY), *DERIVED, complete.alias(COMPLETE), MEMORY)
+    complete = f"{AGE} >= {FIRST_COMPLETE_BAR} AND {none_null(['volatility', 'high_low_ratio', 'return_mean_6h'])}"
+    own = (name for name in bars.columns if name != MEMORY)
+    return rows.selectExpr(*own, *DERIVED, f"{complete} AS {COMPLETE}", MEMORY)
 
 
 def build_features(
@@ -63,7 +78,7 @@ def build_features(
 
     A series loses its first 25 bars to the warm-up and its last for want of a label. Returns look forward.
     """
-    return derive_features(bars, key, order, all_short=all_short).where(COMPLETE).select(*bars.columns, *DERIVED)
+    return derive_features(bars, key, order, all_short=all_short).where(COMPLETE).drop(COMPLETE, MEMORY)
 
 
 def causal_features(
@@ -78,28 +93,13 @@ def causal_features(
 
     The newest bar stays, unless the rows are to be ``labelled`` for training.
     """
-    rows = derive_features(bars, key, order, returns=Returns.TRAILING, all_short=all_short).where(COMPLETE)
-    if labelled:
-        return rows.where(F.col("target_close").isNotNull()).select(*bars.columns, *DERIVED)
-    return rows.select(*bars.columns, *FEATURES)
-
-
-def cold_start_status() -> Column:
-    """Whether a hand-entered bar can be scored: ``ok``, ``missing_value`` or ``zero_divisor``."""
-    divides_by_zero = (F.col("open") == 0) | (F.col("low") == 0)
-    return F.when(~all_finite(BAR_VALUES), "missing_value").when(divides_by_zero, "zero_divisor").otherwise("ok")
+    derived = derive_features(bars, key, order, returns=Returns.TRAILING, all_short=all_short)
+    rows = derived.where(COMPLETE).drop(COMPLETE, MEMORY)
+    return rows.where("target_close IS NOT NULL") if labelled else rows.drop(*LABELS)
 
 
 def cold_start_features(bars: DataFrame) -> DataFrame:
-    """Add model inputs to bars without history, as if the market had stood still at each bar's close."""
-    dispersions = "rolling_std_close vol_mean_6h vol_std_6h vol_max_6h vol_min_6h return_mean_6h return_std_6h macd"
-    levels = "rolling_mean_close close_lag_1 bb_high bb_low ema_10 ema_30"
-    features = (
-        candle_columns()
-        | calendar_columns(F.col("timestamp"))
-        | dict.fromkeys(dispersions.split(), F.lit(0.0))
-        | dict.fromkeys(levels.split(), F.col("close"))
-        | {"rolling_max_6h": F.col("high"), "rolling_min_6h": F.col("low")}
-        | {"rsi": F.lit(100.0), "volume_lag_1": F.col("volume")}
-    )
-    return bars.withColumns({name: features[name] for name in FEATURES if name in features})
+    """The hand-entered bars that can be scored, with model inputs for want of a history."""
+    formulas = CANDLE_FEATURES | CALENDAR_FEATURES | _STAND_INS
+    in_order = {name: formulas[name] for name in FEATURES if name in formulas}
+    return with_formulas(bars.where(f"{COLD_START_STATUS} = 'ok'"), in_order)

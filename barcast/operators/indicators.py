@@ -10,10 +10,10 @@ Working on changes instead of closes keeps flat series exact: their averages equ
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from dataclasses import replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from barcast.operators.series import INDEX, Series
 
@@ -25,34 +25,28 @@ MEMORY = "memory"
 # The number of bars a series has had, counted only as far as that still changes a value.
 AGE = "_age"
 
+# The close minus the one before; 0 on a series' first bar.
 _CHANGE = "_change"
 
 
-@dataclass(frozen=True)
-class DecayedSum:
-    """A sum of impulses in which each counts ``decay`` times less with every later bar."""
+class DecayedSum(NamedTuple):
+    """A column that sums an ``impulse`` formula, in which each bar counts ``decay`` times less with every later one."""
 
     name: str
-    impulse: Column
+    impulse: str
     decay: float
 
-    @property
-    def total(self) -> Column:
-        """The sum at each bar."""
-        return F.col(self.name)
-
     @property
     def reach(self) -> int:
         """Bars after which an impulse is negligible, as a power of four so that similar decays share their windows."""
         return 4 ** math.ceil(math.log(math.log(NEGLIGIBLE) / math.log(self.decay), 4))
 
 
-@dataclass(frozen=True)
-class Indicator:
-    """A value computed from decayed sums and shown from ``first_bar`` on. A ``held`` value persists through nulls."""
+class Indicator(NamedTuple):
+    """A formula over decayed sums that is shown from ``first_bar`` on. A ``held`` value persists through nulls."""
 
     sums: tuple[DecayedSum, ...]
-    value: Column
+    value: str
     first_bar: int = 1
     held: bool = False
 
@@ -66,27 +60,27 @@ def _span_decay(span: int) -> float:
 def _lead_over_average(span: int) -> DecayedSum:
     """How far the close is above its recursive average."""
     decay = _span_decay(span)
-    return DecayedSum(f"_lead_{span}", F.col(_CHANGE) * decay, decay)
+    return DecayedSum(f"_lead_{span}", f"{_CHANGE} * {decay}D", decay)
 
 
 def ema_recursive(span: int) -> Indicator:
     """The average that starts at the first close and moves ``2 / (span + 1)`` of the way to each later one."""
     lead = _lead_over_average(span)
-    return Indicator((lead,), F.col("close") - lead.total, first_bar=span)
+    return Indicator((lead,), f"close - {lead.name}", first_bar=span)
 
 
 def ema_adjusted(span: int) -> Indicator:
     """The mean of all closes so far under exponentially falling weights, which favours no starting value."""
-    decay, age = _span_decay(span), F.col(AGE)
-    remaining = F.pow(decay, age)
-    lead = DecayedSum(f"_weighted_lead_{span}", F.col(_CHANGE) * (decay - remaining), decay)
-    return Indicator((lead,), F.col("close") - lead.total / (1 - remaining))
+    decay = _span_decay(span)
+    missing_weight = f"pow({decay}D, {AGE})"
+    lead = DecayedSum(f"_weighted_lead_{span}", f"{_CHANGE} * ({decay}D - {missing_weight})", decay)
+    return Indicator((lead,), f"close - {lead.name} / (1 - {missing_weight})")
 
 
 def macd(fast: int = 12, slow: int = 26) -> Indicator:
     """The fast recursive average minus the slow one."""
     over_fast, over_slow = _lead_over_average(fast), _lead_over_average(slow)
-    return Indicator((over_fast, over_slow), over_slow.total - over_fast.total, first_bar=slow)
+    return Indicator((over_fast, over_slow), f"{over_slow.name} - {over_fast.name}", first_bar=slow)
 
 
 def rsi(bars: int = 14) -> Indicator:
@@ -95,11 +89,11 @@ def rsi(bars: int = 14) -> Indicator:
     An unchanged close shrinks gains and losses alike, so the index is held through a halt of any length instead of
     being recomputed from two vanishing sums.
     """
-    decay, change = _span_decay(2 * bars - 1), F.col(_CHANGE)
-    gain = DecayedSum(f"_gain_{bars}", F.greatest(change, F.lit(0.0)), decay)
-    loss = DecayedSum(f"_loss_{bars}", F.greatest(-change, F.lit(0.0)), decay)
-    strength = F.when(loss.total == 0, 100.0).otherwise(100 - 100 / (1 + gain.total / loss.total))
-    return Indicator((gain, loss), F.when((change != 0) | (F.col(AGE) == 1), strength), first_bar=bars, held=True)
+    decay = _span_decay(2 * bars - 1)
+    gain = DecayedSum(f"_gain_{bars}", f"greatest({_CHANGE}, 0D)", decay)
+    loss = DecayedSum(f"_loss_{bars}", f"greatest(-{_CHANGE}, 0D)", decay)
+    strength = f"if({loss.name} = 0, 100D, 100 - 100 / (1 + {gain.name} / {loss.name}))"
+    return Indicator((gain, loss), f"if({_CHANGE} != 0 OR {AGE} = 1, {strength}, null)", first_bar=bars, held=True)
 
 
 def reach_of(indicators: Iterable[Indicator]) -> int:
@@ -109,52 +103,48 @@ def reach_of(indicators: Iterable[Indicator]) -> int:
 
 def _with_decayed_sums(series: Series, sums: list[DecayedSum], reach: int) -> Series:
     """Add the sums that share one stretch length, in two window passes over the same sort."""
-    stretch, step = f"_stretch_{reach}", (F.col(INDEX) - 1) % reach
-    growth = {decayed.decay: f"{decayed.name}_growth" for decayed in sums}
-    series = series.with_columns(
-        {stretch: F.floor((F.col(INDEX) - 1) / reach)} | {name: F.pow(decay, -step) for decay, name in growth.items()}
-    )
-    series = replace(series, order=(stretch, INDEX))
-
-    within = Window.partitionBy(*series.partition, stretch).orderBy(INDEX).rowsBetween(Window.unboundedPreceding, 0)
-    series = series.with_columns({s.name: F.sum(s.impulse * F.col(growth[s.decay])).over(within) for s in sums})
+    stretch, step = f"_stretch_{reach}", f"(({INDEX} - 1) % {reach})"
+    growth = {decay: f"{name}_growth" for name, _, decay in sums}
+    powers = {name: f"pow({decay}D, -{step})" for decay, name in growth.items()}
+    series = replace(series.with_columns({stretch: f"({INDEX} - 1) DIV {reach}"} | powers), order=(stretch, INDEX))
 
-    earlier, ends_stretch = series.window.rowsBetween(Window.unboundedPreceding, -1), step == reach - 1
+    in_stretch = f"PARTITION BY {', '.join(series.partition)}, {stretch} ORDER BY {INDEX} ROWS UNBOUNDED PRECEDING"
+    grown = {name: f"sum(({impulse}) * {growth[decay]}) OVER ({in_stretch})" for name, impulse, decay in sums}
 
-    def decayed_total(decayed: DecayedSum) -> Column:
-        taken_over = F.last(F.when(ends_stretch, decayed.total), ignorenulls=True).over(earlier)
-        grown = decayed.total + F.coalesce(taken_over, F.lit(0.0)) * decayed.decay**reach
-        return grown / F.col(growth[decayed.decay])
+    def shrunk(name: str, decay: float) -> str:
+        earlier = f"{series.window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        stretch_before = f"last(if({step} = {reach - 1}, {name}, null), true) OVER ({earlier})"
+        return f"({name} + coalesce({stretch_before}, 0D) * {decay**reach}D) / {growth[decay]}"
 
-    return series.with_columns({decayed.name: decayed_total(decayed) for decayed in sums})
+    return series.with_columns(grown).with_columns({name: shrunk(name, decay) for name, _, decay in sums})
 
 
 def with_indicators(series: Series, indicators: dict[str, Indicator]) -> Series:
     """Add indicators of the close under the given names, and the ``MEMORY`` from which a later run can go on."""
-    reach = reach_of(indicators.values())
+    reach, resumes = reach_of(indicators.values()), MEMORY in series.frame.columns
     series.require_reach(before=reach)
-    resumes, index = MEMORY in series.frame.columns, F.col(INDEX)
 
-    def remembered(name: str, otherwise: Column) -> Column:
-        return F.coalesce(F.when(index == 1, F.col(MEMORY)[name]), otherwise) if resumes else otherwise
+    def remembered(name: str, otherwise: str) -> str:
+        return f"coalesce(if({INDEX} = 1, {MEMORY}.{name}, null), {otherwise})" if resumes else otherwise
 
-    so_far = series.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    age = index - 1 + F.first(remembered(AGE, F.lit(1))).over(so_far) if resumes else index
-    change = F.coalesce(F.col("close") - series.lag("close"), F.lit(0.0))
-    series = series.with_columns({_CHANGE: change, AGE: F.least(age, F.lit(reach))})
+    age_at_start = series.so_far(f"first({remembered(AGE, '1')})") if resumes else "1"
+    series = series.with_columns({_CHANGE: f"coalesce(close - {series.lag('close')}, 0D)"})
+    series = series.with_columns({AGE: f"least({INDEX} - 1 + {age_at_start}, {reach})"})
 
-    sums = {s.name: replace(s, impulse=remembered(s.name, s.impulse)) for i in indicators.values() for s in i.sums}
+    sums = {
+        name: DecayedSum(name, remembered(name, impulse), decay)
+        for indicator in indicators.values()
+        for name, impulse, decay in indicator.sums
+    }
     for length in sorted({decayed.reach for decayed in sums.values()}):
         series = _with_decayed_sums(series, [decayed for decayed in sums.values() if decayed.reach == length], length)
 
-    held = [name for name, indicator in indicators.items() if indicator.held]
-    series = series.with_columns(
-        {name: remembered(name, i.value) if i.held else i.value for name, i in indicators.items()}
-    )
+    held = {name: remembered(name, indicator.value) for name, indicator in indicators.items() if indicator.held}
+    series = series.with_columns({name: indicator.value for name, indicator in indicators.items()} | held)
     for name in held:
         series = series.with_forward_fill(name)
-    shown = {name: F.when(F.col(AGE) >= i.first_bar, F.col(name)) for name, i in indicators.items()}
-    return series.with_columns({MEMORY: F.struct(AGE, *sums, *held)} | shown)
+    shown = {name: f"if({AGE} >= {indicator.first_bar}, {name}, null)" for name, indicator in indicators.items()}
+    return series.with_columns({MEMORY: f"struct({', '.join([AGE, *sums, *held])})"} | shown)
 
 
 def add_indicators(bars: DataFrame, indicators: dict[str, Indicator], *, all_short: bool = False) -> DataFrame:

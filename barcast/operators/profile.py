@@ -1,13 +1,13 @@
 """Data-quality summaries: missing values, repeats and gaps."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from barcast.functions.candles import is_usable
+from barcast.functions.candles import IS_USABLE
+from barcast.functions.formulas import aggregate
 from barcast.operators.series import Series
 
 
@@ -32,7 +32,7 @@ def table_profile(rows: DataFrame) -> DataFrame:
 
 def null_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per named column with its number of nulls, from a single scan."""
-    counts = rows.agg(F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in names))
+    counts = aggregate(rows, [], {"row_count": "count(*)"} | {name: f"count({name})" for name in names})
     present = counts.unpivot("row_count", list(names), "column_name", "present")
     return present.select("column_name", (F.col("row_count") - F.col("present")).alias("null_count"), "row_count")
 
@@ -47,24 +47,19 @@ def duplicate_count(rows: DataFrame, values: Sequence[str], keys: Sequence[str]
     )
 
 
-def series_continuity(bars: DataFrame, expected_step: timedelta = timedelta(hours=1)) -> DataFrame:
+def series_continuity(bars: DataFrame, step_seconds: int = 3600) -> DataFrame:
     """For each symbol, where counting bars differs from counting time: gaps, repeated times and unusable rows."""
     # Unusable rows gather under a null time, which sorts first and so makes no step.
-    time = F.when(is_usable(), F.col("timestamp")).alias("time")
-    times = bars.where(F.col("symbol").isNotNull()).select("symbol", time, "bar_id")
-    series = Series.arrange(times, order=("time", "bar_id"), before=1)
-    steps = series.with_columns({"step": F.col("time") - series.lag("time")}).rows()
-    step = F.col("step")
-    return steps.groupBy("symbol").agg(
-        F.count("time").alias("bars"),
-        F.count_if(F.isnull("time")).alias("unusable_rows"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
-        F.count_if(step == _duration(timedelta(0))).alias("repeated_times"),
-        F.count_if(step > _duration(expected_step)).alias("gaps"),
-        F.max(F.when(step > _duration(timedelta(0)), step)).cast("long").alias("longest_step_seconds"),
-    )
-
-
-def _duration(length: timedelta) -> Column:
-    return F.make_dt_interval(secs=F.lit(length.total_seconds()))
+    times = bars.selectExpr("bar_id", "symbol", f"if({IS_USABLE}, timestamp, null) AS timestamp")
+    series = Series.arrange(times.where("symbol IS NOT NULL"), before=1)
+    steps = series.with_columns({"step": f"timestamp - {series.lag('timestamp')}"}).rows()
+    report = {
+        "bars": "count(timestamp)",
+        "unusable_rows": "count_if(timestamp IS NULL)",
+        "first_time": "min(timestamp)",
+        "last_time": "max(timestamp)",
+        "repeated_times": "count_if(step = INTERVAL 0 SECONDS)",
+        "gaps": f"count_if(step > INTERVAL {step_seconds} SECONDS)",
+        "longest_step_seconds": "bigint(max(step) FILTER (WHERE step > INTERVAL 0 SECONDS))",
+    }
+    return aggregate(steps, ["symbol"], report)

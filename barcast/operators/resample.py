@@ -1,11 +1,24 @@
 """From single trades to bars."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.functions.numbers import all_finite
+from barcast.functions.formulas import aggregate, all_finite
 from barcast.functions.times import interval_start
 
+# Every field is a partial aggregate, so even the busiest hour is reduced where its trades lie.
+BAR_FIELDS = {
+    "open": "min_by(price, struct(traded_at, trade_id))",
+    "high": "max(price)",
+    "low": "min(price)",
+    "close": "max_by(price, struct(traded_at, trade_id))",
+    "volume": "sum(quantity)",
+    "quote_asset_volume": "sum(price * quantity)",
+    "number_of_trades": "count(*)",
+    "taker_buy_base_asset_volume": "sum(if(taker_buy, quantity, 0D))",
+    "taker_buy_quote_asset_volume": "sum(if(taker_buy, price * quantity, 0D))",
+}
+
 
 def countable_trades(trades: DataFrame) -> DataFrame:
     """Each trade with a finite price and quantity, once. Repeated deliveries are equal in every column."""
@@ -14,24 +27,6 @@ def countable_trades(trades: DataFrame) -> DataFrame:
 
 
 def resample_bars(trades: DataFrame, minutes: int = 60) -> DataFrame:
-    """One bar per symbol and clock interval with a trade, from :func:`countable_trades`.
-
-    Every field is a partial aggregate, so even the busiest hour is reduced where its trades lie.
-    """
-    sequence, quantity = F.struct("traded_at", "trade_id"), F.col("quantity")
-    turnover = F.col("price") * quantity
-
-    def bought(amount: Column) -> Column:
-        return F.sum(F.when(F.col("taker_buy"), amount).otherwise(0.0))
-
-    return trades.groupBy("symbol", interval_start(F.col("traded_at"), minutes).alias("timestamp")).agg(
-        F.min_by("price", sequence).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", sequence).alias("close"),
-        F.sum(quantity).alias("volume"),
-        F.sum(turnover).alias("quote_asset_volume"),
-        F.count("*").alias("number_of_trades"),
-        bought(quantity).alias("taker_buy_base_asset_volume"),
-        bought(turnover).alias("taker_buy_quote_asset_volume"),
-    )
+    """One bar per symbol and clock interval with a trade, from :func:`countable_trades`."""
+    timed = trades.withColumn("timestamp", interval_start(F.col("traded_at"), minutes))
+    return aggregate(timed, ["symbol", "timestamp"], BAR_FIELDS)

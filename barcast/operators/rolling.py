@@ -1,12 +1,12 @@
 """Statistics over a fixed number of neighbouring bars. Each is null until its window is full."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from barcast.functions.candles import rises
+from barcast.functions.candles import BAR_RANGE, rises
+from barcast.functions.formulas import Formulas
 from barcast.operators.series import INDEX, Series
 
 CLOSE_BARS = 5
@@ -25,39 +25,44 @@ class Returns(StrEnum):
     TRAILING = "trailing"
 
 
-def rolling(series: Series, name: str, bars: int, **aggregates: Callable[[str], Column]) -> dict[str, Column]:
-    """Named aggregates of a column without nulls over each bar and those before it."""
-    frame, is_full = series.trailing(bars), F.col(INDEX) >= bars
-    return {alias: F.when(is_full, aggregate(name).over(frame)) for alias, aggregate in aggregates.items()}
+def rolling(series: Series, aggregate: str, bars: int) -> str:
+    """An aggregate of columns without nulls, such as ``avg(close)``, over each bar and those before it."""
+    return f"if({INDEX} >= {bars}, {series.trailing(aggregate, bars)}, null)"
 
 
-def close_stats(series: Series) -> dict[str, Column]:
+def close_stats(series: Series) -> Formulas:
     """Mean and sample deviation of the last five closes, and the extremes of the last six."""
-    moments = rolling(series, "close", CLOSE_BARS, rolling_mean_close=F.avg, rolling_std_close=F.stddev_samp)
-    return moments | rolling(series, "close", STAT_BARS, rolling_max_6h=F.max, rolling_min_6h=F.min)
+    return {
+        "rolling_mean_close": rolling(series, "avg(close)", CLOSE_BARS),
+        "rolling_std_close": rolling(series, "stddev_samp(close)", CLOSE_BARS),
+        "rolling_max_6h": rolling(series, "max(close)", STAT_BARS),
+        "rolling_min_6h": rolling(series, "min(close)", STAT_BARS),
+    }
 
 
-def range_stats(series: Series) -> dict[str, Column]:
-    """Mean, sample deviation and extremes of the last six values of ``vol_1h``."""
-    return rolling(
-        series, "vol_1h", STAT_BARS, vol_mean_6h=F.avg, vol_std_6h=F.stddev_samp, vol_max_6h=F.max, vol_min_6h=F.min
-    )
+def range_stats(series: Series) -> Formulas:
+    """Mean, sample deviation and extremes of the last six bars' ranges."""
+    return {
+        "vol_mean_6h": rolling(series, f"avg({BAR_RANGE})", STAT_BARS),
+        "vol_std_6h": rolling(series, f"stddev_samp({BAR_RANGE})", STAT_BARS),
+        "vol_max_6h": rolling(series, f"max({BAR_RANGE})", STAT_BARS),
+        "vol_min_6h": rolling(series, f"min({BAR_RANGE})", STAT_BARS),
+    }
 
 
-def bar_return(series: Series, returns: Returns) -> Column:
+def bar_return(series: Series, returns: Returns) -> str:
     """The relative change of the close to the next bar or from the previous one; null where it starts from 0."""
     if Returns(returns) is Returns.FORWARD:
-        return F.try_divide(series.lead("close"), F.col("close")) - 1
-    return F.try_divide(F.col("close"), series.lag("close")) - 1
+        return f"try_divide({series.lead('close')}, close) - 1"
+    return f"try_divide(close, {series.lag('close')}) - 1"
 
 
-def return_stats(series: Series, name: str = "return_1h", prefix: str = "return") -> dict[str, Column]:
+def return_stats(series: Series, name: str = "return_1h", prefix: str = "return") -> Formulas:
     """Mean and sample deviation of the last six returns, null unless all six exist."""
-    frame = series.trailing(STAT_BARS)
-    is_full = F.count(name).over(frame) == STAT_BARS
+    count, mean, deviation = (series.trailing(f"{each}({name})", STAT_BARS) for each in ("count", "avg", "stddev_samp"))
     return {
-        f"{prefix}_mean_6h": F.when(is_full, F.avg(name).over(frame)),
-        f"{prefix}_std_6h": F.when(is_full, F.stddev_samp(name).over(frame)),
+        f"{prefix}_mean_6h": f"if({count} = {STAT_BARS}, {mean}, null)",
+        f"{prefix}_std_6h": f"if({count} = {STAT_BARS}, {deviation}, null)",
     }
 
 
@@ -72,18 +77,18 @@ def both_returns(bars: DataFrame) -> DataFrame:
     return series.with_columns(returns).with_columns(stats).rows().drop(INDEX)
 
 
-def bollinger_bands(series: Series, bars: int = BAND_BARS, width: float = 2.0) -> dict[str, Column]:
+def bollinger_bands(series: Series, bars: int = BAND_BARS, width: float = 2.0) -> Formulas:
     """The moving mean of the close plus and minus ``width`` population deviations."""
-    stats = rolling(series, "close", bars, mean=F.avg, deviation=F.stddev_pop)
-    return {"bb_high": stats["mean"] + width * stats["deviation"], "bb_low": stats["mean"] - width * stats["deviation"]}
+    mean, deviation = rolling(series, "avg(close)", bars), rolling(series, "stddev_pop(close)", bars)
+    return {"bb_high": f"{mean} + {width}D * {deviation}", "bb_low": f"{mean} - {width}D * {deviation}"}
 
 
-def lags(series: Series, names: tuple[str, ...] = ("close", "volume"), bars: int = 1) -> dict[str, Column]:
+def lags(series: Series, names: Sequence[str] = ("close", "volume"), bars: int = 1) -> Formulas:
     """The values of an earlier bar."""
     return {f"{name}_lag_{bars}": series.lag(name, bars) for name in names}
 
 
-def labels(series: Series) -> dict[str, Column]:
+def labels(series: Series) -> Formulas:
     """The next close, and whether it is higher. The last bar has no next close and counts as not higher."""
     next_close = series.lead("close")
-    return {"target_close": next_close, "target_movement": rises(F.col("close"), next_close)}
+    return {"target_close": next_close, "target_movement": rises("close", next_close)}

@@ -7,17 +7,17 @@ that its windows reach. Both kinds then pass through the same window expressions
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.cluster.limits import BLOCK_ROWS
 from barcast.cluster.scratch import materialize
 from barcast.cluster.skew import MAX_HEAVY_KEYS, heavy_keys, is_among
 from barcast.columns import BAR_ORDER
+from barcast.functions.formulas import Formulas, aggregate, with_formulas
 
 # A row's place in its series, from 1, and the number of rows in the series.
 INDEX = "_index"
@@ -60,9 +60,9 @@ def _separate(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFram
 def number_rows(rows: DataFrame, key: str = "symbol", order: Sequence[str] = BAR_ORDER) -> DataFrame:
     """Add ``INDEX`` and ``LENGTH``. The key must not be null, and ``order`` must tell a series' rows apart."""
     short, long = _separate(rows, key, order)
-    window = Window.partitionBy(key).orderBy(*order)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    short = short.withColumns({INDEX: F.row_number().over(window).cast("long"), LENGTH: F.count("*").over(whole)})
+    window = f"PARTITION BY {key} ORDER BY {', '.join(order)}"
+    whole = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    short = with_formulas(short, {INDEX: f"bigint(row_number() OVER ({window}))", LENGTH: f"count(*) OVER ({whole})"})
     return short if long is None else short.unionByName(long)
 
 
@@ -70,13 +70,12 @@ def _cut_into_blocks(numbered: DataFrame, before: int, after: int) -> DataFrame:
     """Send each row to its own block and to every block whose windows reach it."""
     size = BLOCK_ROWS.of(numbered)
 
-    def block_of(index: Column) -> Column:
-        return F.floor((index - 1) / size)
+    def block_of(index: str) -> str:
+        return f"({index} - 1) DIV {size}"
 
-    index = F.col(INDEX)
-    reached = F.sequence(block_of(F.greatest(index - after, F.lit(1))), block_of(F.least(index + before, LENGTH)))
-    copies = numbered.withColumn(_BLOCK, F.explode(reached)).drop(LENGTH)
-    return copies.withColumn(_BORROWED, F.col(_BLOCK) != block_of(index))
+    first, last = block_of(f"greatest({INDEX} - {after}, 1)"), block_of(f"least({INDEX} + {before}, {LENGTH})")
+    copies = with_formulas(numbered, {_BLOCK: f"explode(sequence({first}, {last}))"}).drop(LENGTH)
+    return with_formulas(copies, {_BORROWED: f"{_BLOCK} != {block_of(INDEX)}"})
 
 
 @dataclass(frozen=True)
@@ -112,11 +111,11 @@ class Series:
         short, long = (rows, None) if all_short else _separate(rows, key, order)
         if long is None:
             series = cls(short, key, tuple(order), before, after)
-            return series.with_columns({INDEX: F.row_number().over(series.window).cast("long")})
-        uncut = short.withColumns({_BLOCK: F.lit(_UNCUT), _BORROWED: F.lit(False)})
+            return series.with_columns({INDEX: f"bigint(row_number() OVER ({series.window}))"})
+        uncut = with_formulas(short, {_BLOCK: f"{_UNCUT}L", _BORROWED: "false"})
         frame = uncut.unionByName(_cut_into_blocks(long, before, after), allowMissingColumns=True)
         series = cls(frame, key, tuple(order), before, after, is_cut=True)
-        return series.with_columns({INDEX: F.coalesce(INDEX, F.row_number().over(series.window))})
+        return series.with_columns({INDEX: f"coalesce({INDEX}, row_number() OVER ({series.window}))"})
 
     @property
     def partition(self) -> tuple[str, ...]:
@@ -124,54 +123,57 @@ class Series:
         return (self.key, _BLOCK) if self.is_cut else (self.key,)
 
     @property
-    def window(self) -> WindowSpec:
+    def window(self) -> str:
         """The ordered window that all steps share, so that they need only one shuffle."""
-        return Window.partitionBy(*self.partition).orderBy(*self.order)
+        return f"PARTITION BY {', '.join(self.partition)} ORDER BY {', '.join(self.order)}"
 
     def require_reach(self, before: int = 0, after: int = 0) -> None:
         """Refuse a computation that would look past the rows a block has borrowed."""
         if before > self.before or after > self.after:
             raise ValueError(f"needs a reach of ({before}, {after}) rows, arranged for ({self.before}, {self.after})")
 
-    def lag(self, value: Column | str, rows: int = 1) -> Column:
+    def lag(self, value: str, rows: int = 1) -> str:
         """The value some rows earlier."""
         self.require_reach(before=rows)
-        return F.lag(value, rows).over(self.window)
+        return f"lag({value}, {rows}) OVER ({self.window})"
 
-    def lead(self, value: Column | str, rows: int = 1) -> Column:
+    def lead(self, value: str, rows: int = 1) -> str:
         """The value some rows later."""
         self.require_reach(after=rows)
-        return F.lead(value, rows).over(self.window)
+        return f"lead({value}, {rows}) OVER ({self.window})"
 
-    def trailing(self, rows: int) -> WindowSpec:
-        """The frame of that many rows ending with the current one."""
+    def trailing(self, call: str, rows: int) -> str:
+        """An aggregate, such as ``avg(close)``, of that many rows ending with the current one."""
         self.require_reach(before=rows - 1)
-        return self.window.rowsBetween(1 - rows, Window.currentRow)
+        return f"{call} OVER ({self.window} ROWS {rows - 1} PRECEDING)"
 
-    def with_columns(self, columns: dict[str, Column]) -> Series:
+    def so_far(self, call: str) -> str:
+        """An aggregate of the rows up to the current one, but in a long series only of those that its block holds."""
+        return f"{call} OVER ({self.window} ROWS UNBOUNDED PRECEDING)"
+
+    def with_columns(self, formulas: Formulas) -> Series:
         """Add or replace columns."""
-        return replace(self, frame=self.frame.withColumns(columns))
+        return replace(self, frame=with_formulas(self.frame, formulas))
 
     def with_running_max(self, name: str) -> Series:
         """Replace a column by its greatest value so far in the series."""
-        return self._with_running(name, F.max, F.greatest)
+        return self._with_running(name, "max({})", "greatest")
 
     def with_forward_fill(self, name: str) -> Series:
         """Replace a column's nulls by its latest earlier value in the series, however far back that is."""
-        return self._with_running(name, partial(F.last, ignorenulls=True), F.coalesce)
+        return self._with_running(name, "last({}, true)", "coalesce")
 
-    def _with_running(self, name: str, aggregate: Callable, combine: Callable) -> Series:
+    def _with_running(self, name: str, call: str, combine: str) -> Series:
         """Run an aggregate within each block, then combine it with what one-row summaries of earlier blocks give."""
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         if not self.is_cut:
-            return self.with_columns({name: aggregate(name).over(so_far)})
-        frame = self.frame.withColumn(name, aggregate(F.when(~F.col(_BORROWED), F.col(name))).over(so_far))
-        ends = frame.where(F.col(_BLOCK) != _UNCUT).groupBy(*self.partition).agg(F.max_by(name, INDEX).alias(name))
-        earlier = Window.partitionBy(self.key).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        carried = ends.select(*self.partition, aggregate(name).over(earlier).alias("_carried"))
+            return self.with_columns({name: self.so_far(call.format(name))})
+        frame = with_formulas(self.frame, {name: self.so_far(call.format(f"if({_BORROWED}, null, {name})"))})
+        ends = aggregate(frame.where(f"{_BLOCK} != {_UNCUT}"), self.partition, {name: f"max_by({name}, {INDEX})"})
+        earlier = f"PARTITION BY {self.key} ORDER BY {_BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        carried = ends.selectExpr(*self.partition, f"{call.format(name)} OVER ({earlier}) AS _carried")
         joined = frame.join(carried, list(self.partition), "left")
-        return replace(self, frame=joined.withColumn(name, combine(name, "_carried")).drop("_carried"))
+        return replace(self, frame=with_formulas(joined, {name: f"{combine}({name}, _carried)"}).drop("_carried"))
 
     def rows(self) -> DataFrame:
         """Every input row once, with its ``INDEX`` and the added columns."""
-        return self.frame.where(~F.col(_BORROWED)).drop(_BLOCK, _BORROWED) if self.is_cut else self.frame
+        return self.frame.where(f"NOT {_BORROWED}").drop(_BLOCK, _BORROWED) if self.is_cut else self.frame

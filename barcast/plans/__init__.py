@@ -1,5 +1,5 @@
 """Named queries over a folder of market tables.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. Where SQL can state a query's result,
+Every query takes ``(spark, data_dir)`` and returns a DataFrame. Where SQL can state a query's result,
 the ``*_sql`` module beside it holds that statement in DuckDB's dialect, and the tests hold the query to it.
 """

@@ -1,10 +1,13 @@
 """Queries that split and scale the feature rows and look at their shape."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.cluster.scratch import materialize
-from barcast.columns import BAR_IDENTITY
+from barcast.cluster.tasks import in_parallel
+from barcast.columns import BAR_IDENTITY, MODEL_INPUTS
 from barcast.jobs.train import training_table
 from barcast.ml import splits, structure
 from barcast.ml.examples import Examples
@@ -16,14 +19,14 @@ from barcast.sources.tables import read_table, read_usable_bars
 NEIGHBOUR_RECALL = 0.95
 
 
-def read_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_training_table(spark: SparkSession, data_dir: str, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """The inputs and labels of all feature rows."""
-    return training_table(read_table(spark, data_dir, "price_bars"))
+    return training_table(read_table(spark, data_dir, "price_bars"), inputs=inputs)
 
 
-def read_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_split(spark: SparkSession, data_dir: str, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """The inputs and labels of all feature rows with their random ``split``."""
-    return splits.with_split(read_training_table(spark, data_dir))
+    return splits.with_split(read_training_table(spark, data_dir, inputs))
 
 
 def _labelled_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +49,14 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validation_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain and stratified folds that cross-validation and the searches use."""
     rows = splits.with_split(_labelled_bars(spark, data_dir))
-    return rows.select(
-        "bar_id",
-        "target_movement",
-        splits.fold_number(rows, 5).alias("fold"),
-        splits.train_fold_number(rows, 5).alias("train_fold"),
-        splits.train_fold_number(rows, 3, by="target_movement").alias("stratified_fold_3"),
-        splits.train_fold_number(rows, 5, by="target_movement").alias("stratified_fold_5"),
+    folds = in_parallel(
+        spark,
+        lambda: splits.fold_number(rows, 5).alias("fold"),
+        lambda: splits.train_fold_number(rows, 5).alias("train_fold"),
+        lambda: splits.train_fold_number(rows, 3, by="target_movement").alias("stratified_fold_3"),
+        lambda: splits.train_fold_number(rows, 5, by="target_movement").alias("stratified_fold_5"),
     )
+    return rows.select("bar_id", "target_movement", *folds)
 
 
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.cluster.scratch import scratch_folder
 from barcast.columns import DERIVED
-from barcast.functions.candles import bar_range
+from barcast.functions.candles import BAR_RANGE
+from barcast.functions.formulas import with_formulas
 from barcast.jobs import exploration
 from barcast.operators import distributions, profile
 from barcast.operators.features import build_features, derive_features
@@ -44,14 +45,14 @@ def volatility_regime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_median_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' exact median bar range."""
-    ranges = read_usable_bars(spark, data_dir).withColumn("range", bar_range())
-    return distributions.exact_median(ranges, "range").withColumnRenamed("median", "median_range")
+    ranges = with_formulas(read_usable_bars(spark, data_dir), {"vol_1h": BAR_RANGE})
+    return distributions.exact_median(ranges, "vol_1h").withColumnRenamed("median", "median_range")
 
 
 def approx_median_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' median bar range, estimated in a single pass."""
-    ranges = read_usable_bars(spark, data_dir).withColumn("range", bar_range())
-    return distributions.approx_median(ranges, "range").withColumnsRenamed({"values": "bars", "median": "median_range"})
+    ranges = with_formulas(read_usable_bars(spark, data_dir), {"vol_1h": BAR_RANGE})
+    return distributions.approx_median(ranges, "vol_1h").toDF("symbol", "bars", "median_range")
 
 
 def close_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from barcast.cluster.passes import as_array
 from barcast.columns import BAR_IDENTITY, CLASSIFICATION_INPUTS, REGRESSION_INPUTS
-from barcast.functions.candles import bar_range, candle_columns
-from barcast.functions.times import calendar_columns
+from barcast.functions.calendar import CALENDAR_FEATURES
+from barcast.functions.candles import BAR_RANGE, CANDLE_FEATURES
+from barcast.functions.formulas import Formulas, with_formulas
 from barcast.operators import features, indicators, rolling
 from barcast.operators.drift import indicator_drift
 from barcast.operators.series import Series
@@ -25,7 +26,7 @@ def causal_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs for the hand-entered bars that can be scored."""
-    scenarios = read_table(spark, data_dir, "scenario_bars").where(features.cold_start_status() == "ok")
+    scenarios = read_table(spark, data_dir, "scenario_bars")
     return features.cold_start_features(scenarios).drop("symbol", "timestamp", "open", "high", "low", "close")
 
 
@@ -42,17 +43,16 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable bar's body and range."""
-    columns = candle_columns()
-    return read_usable_bars(spark, data_dir).withColumns(columns).select(*BAR_IDENTITY, *columns)
+    return with_formulas(read_usable_bars(spark, data_dir), CANDLE_FEATURES).select(*BAR_IDENTITY, *CANDLE_FEATURES)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour, weekday and day of month of every bar that has a time, with cyclical encodings."""
     bars = read_table(spark, data_dir, "price_bars").select(*BAR_IDENTITY).where(F.isnotnull("timestamp"))
-    return bars.withColumns(calendar_columns(F.col("timestamp")))
+    return with_formulas(bars, CALENDAR_FEATURES)
 
 
-def _identified(series: Series, columns: dict) -> DataFrame:
+def _identified(series: Series, columns: Formulas) -> DataFrame:
     return series.with_columns(columns).rows().select(*BAR_IDENTITY, *columns)
 
 
@@ -64,9 +64,8 @@ def rolling_close_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's range, summarised over its series' last six bars."""
-    bars = read_usable_bars(spark, data_dir).withColumn("vol_1h", bar_range())
-    series = Series.arrange(bars, before=rolling.STAT_BARS - 1)
-    return _identified(series, {"vol_1h": F.col("vol_1h")} | rolling.range_stats(series))
+    series = Series.arrange(read_usable_bars(spark, data_dir), before=rolling.STAT_BARS - 1)
+    return _identified(series, {"vol_1h": BAR_RANGE} | rolling.range_stats(series))
 
 
 def rolling_return_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barcast.cluster.scratch import materialize
 from barcast.cluster.skew import join_summary
-from barcast.functions.numbers import is_finite
+from barcast.functions.formulas import all_finite
 from barcast.functions.text import forecast_text
 from barcast.ml.calibration import fit_sigmoids, up_probability
 from barcast.operators import grading, metrics
@@ -50,7 +50,7 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's logged raw scores as probabilities that the next close is higher."""
-    graded = _graded(spark, data_dir).where(is_finite(F.col("margin")))
+    graded = _graded(spark, data_dir).where(all_finite(["margin"]))
     scores = materialize(graded.select("forecast_id", "model", "margin", "target_movement"))
     probability = up_probability(F.col("margin"), F.col("slope"), F.col("intercept")).alias("up_probability")
     calibrated = join_summary(scores, fit_sigmoids(scores, "model"), "model")

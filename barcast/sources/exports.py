@@ -4,13 +4,15 @@ Spark's CSV reader binds all files of a scan to one column order and cannot tell
 headers, and a rejected line has to be found again, so each file is read as text and taken apart by column expressions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.cluster.tasks import spread
 from barcast.columns import BAR_VALUES
-from barcast.functions.numbers import all_of, none_null, parse_decimal
-from barcast.functions.times import from_epoch_millis, parse_bar_timestamp
+from barcast.functions.formulas import aggregate, none_null, with_formulas
+from barcast.functions.parsing import from_epoch_millis, parse_bar_timestamp, parse_decimal
 from barcast.sources.tables import SCHEMAS, file_stream
 
 EXPORT_COLUMNS = ("timestamp", *BAR_VALUES)
@@ -21,7 +23,8 @@ DELIVERY_ORDER = ("delivered_at", "file_id", "line_no")
 # Field texts that stand for a missing value.
 NULL_TEXTS = ("", "NaN", "NA", "null")
 
-_BYTE_ORDER_MARK = "\ufeff"
+_IS_ACCEPTED = "(reason IS NULL AND line_no > 1)"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _FIELD_AND_COMMA = r'( *+"(?:[^"]++|"")*+" *+|[^,]*+),'
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -40,39 +43,40 @@ def read_exports(spark: SparkSession, path: str, *, streaming: bool = False) ->
     return files.select(
         F.coalesce(name.try_cast("long"), F.xxhash64(symbol, name)).alias("file_id"),
         symbol.alias("symbol"),
-        from_epoch_millis(F.unix_millis("modificationTime")).alias("delivered_at"),
+        F.expr(from_epoch_millis("unix_millis(modificationTime)")).alias("delivered_at"),
         F.col("content").cast("string"),
     )
 
 
-def _split_fields(line: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+def _split_fields(line: str) -> str:
+    quoted = f"regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}', 1)"
+    return f"""if(contains({line}, '"'), {quoted}, split({line}, ','))"""
 
 
-def _unwrap(field: Column) -> Column:
+def _unwrap(field: str) -> str:
     """A field without its quotes and surrounding spaces."""
-    trimmed = F.trim(field)
-    return F.when(trimmed.like('"%"'), F.trim(F.substring(trimmed, 2, F.length(trimmed) - 2))).otherwise(trimmed)
+    trimmed = f"trim({field})"
+    return f"""if({trimmed} LIKE '"%"', trim(substr({trimmed}, 2, length({trimmed}) - 2)), {trimmed})"""
 
 
 def _numbered_lines(exports: DataFrame) -> DataFrame:
     """Line 1 and every non-empty line of each file, with what the file's header says about its layout."""
-    content = F.coalesce("content", F.lit(""))
-    lines = exports.withColumn("lines", F.split(content, r"\r?\n"))
-    header = F.regexp_replace(F.get("lines", 0), rf"\A{_BYTE_ORDER_MARK}", "")
-    named = lines.withColumn("names", F.transform(_split_fields(header), _unwrap))
-    found = F.array_sort(F.filter("names", lambda name: name.isin(*EXPORT_COLUMNS)))
-    fault = F.when(content == "", "empty").when(found != F.lit(sorted(EXPORT_COLUMNS)), "bad_header")
-    layouts = named.withColumns(
-        {
-            "file_fault": fault,
-            "width": F.size("names"),
-            "places": F.array(*(F.array_position("names", name).cast("int") - 1 for name in EXPORT_COLUMNS)),
-        }
+    rows = with_formulas(exports, {"lines": r"split(coalesce(content, ''), r'\r?\n')"})
+    rows = with_formulas(rows, {"header": f"regexp_replace(lines[0], r'{_BYTE_ORDER_MARK}', '')"})
+    rows = with_formulas(rows, {"names": f"transform({_split_fields('header')}, name -> {_unwrap('name')})"})
+    found = f"array_sort(filter(names, name -> name IN {EXPORT_COLUMNS}))"
+    layout = {
+        "file_fault": f"""CASE
+            WHEN coalesce(content, '') = '' THEN 'empty'
+            WHEN {found} != array_sort(array{EXPORT_COLUMNS}) THEN 'bad_header'
+        END""",
+        "width": "size(names)",
+        "places": f"transform(array{EXPORT_COLUMNS}, name -> int(array_position(names, name)) - 1)",
+    }
+    lines = with_formulas(rows, layout).selectExpr(
+        "file_id", "symbol", "delivered_at", *layout, "posexplode(lines) AS (line_no, text)"
     )
-    exploded = layouts.select("*", F.posexplode("lines").alias("line_no", "text")).drop("content", "lines", "names")
-    return exploded.withColumn("line_no", F.col("line_no") + 1).where("line_no = 1 OR text != ''")
+    return with_formulas(lines, {"line_no": "line_no + 1"}).where("line_no = 1 OR text != ''")
 
 
 def parse_lines(exports: DataFrame) -> DataFrame:
@@ -81,35 +85,32 @@ def parse_lines(exports: DataFrame) -> DataFrame:
     A header must name each of the six columns once, in any order, or it rejects the whole file. A file without content
     appears as a rejected line 1.
     """
-    lines = spread(_numbered_lines(exports)).withColumn("fields", _split_fields(F.col("text")))
-    texts = {name: f"{name}_text" for name in EXPORT_COLUMNS}
-    fields = (_unwrap(F.get("fields", F.get("places", place))) for place in range(len(texts)))
-    lines = lines.withColumns(dict(zip(texts.values(), fields, strict=True)))
-    lines = lines.withColumns(
-        {name: (parse_bar_timestamp if name == "timestamp" else parse_decimal)(F.col(texts[name])) for name in texts}
-    )
 
-    def readable(name: str) -> Column:
-        return F.col(name).isNotNull() | F.col(texts[name]).isin(*NULL_TEXTS)
-
-    line_fault = (
-        F.when(F.col("line_no") == 1, None)
-        .when(F.size("fields") != F.col("width"), "bad_field_count")
-        .when(~readable("timestamp"), "bad_timestamp")
-        .when(~all_of(map(readable, BAR_VALUES)), "bad_number")
-    )
-    judged = lines.withColumn("reason", F.coalesce("file_fault", line_fault))
-    rejected_text = F.when(F.col("reason").isNotNull(), F.col("text")).alias("text")
-    return judged.select("file_id", "line_no", "symbol", *EXPORT_COLUMNS, "delivered_at", "reason", rejected_text)
-
-
-def _is_accepted() -> Column:
-    return F.col("reason").isNull() & (F.col("line_no") > 1)
+    def unreadable(name: str) -> str:
+        return f"({name} IS NULL AND {name}_text NOT IN {NULL_TEXTS})"
+
+    texts = {f"{name}_text": _unwrap(f"get(fields, places[{place}])") for place, name in enumerate(EXPORT_COLUMNS)}
+    numbers = {name: parse_decimal(f"{name}_text") for name in BAR_VALUES}
+    reason = f"""CASE
+        WHEN file_fault IS NOT NULL OR line_no = 1 THEN file_fault
+        WHEN size(fields) != width THEN 'bad_field_count'
+        WHEN {unreadable("timestamp")} THEN 'bad_timestamp'
+        WHEN {" OR ".join(map(unreadable, BAR_VALUES))} THEN 'bad_number'
+    END"""
+    steps = [
+        {"fields": _split_fields("text")},
+        texts,
+        {"timestamp": parse_bar_timestamp("timestamp_text")} | numbers,
+        {"reason": reason},
+        {"text": "if(reason IS NULL, null, text)"},
+    ]
+    judged = reduce(with_formulas, steps, spread(_numbered_lines(exports)))
+    return judged.selectExpr("file_id", "line_no", "symbol", *EXPORT_COLUMNS, "delivered_at", "reason", "text")
 
 
 def accepted_bars(lines: DataFrame) -> DataFrame:
     """The accepted data lines of :func:`parse_lines`. Their missing fields are null."""
-    return lines.where(_is_accepted()).drop("reason", "text")
+    return lines.where(_IS_ACCEPTED).drop("reason", "text")
 
 
 def complete_bars(lines: DataFrame) -> DataFrame:
@@ -119,21 +120,24 @@ def complete_bars(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """What belongs in quarantine: every rejected file and line, with its text and the reason."""
-    return lines.where(F.col("reason").isNotNull()).select("file_id", "symbol", "line_no", "text", "reason")
+    return lines.where("reason IS NOT NULL").select("file_id", "symbol", "line_no", "text", "reason")
 
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
     """For each file, whether it loads, where it first goes wrong and what time it covers."""
-    is_data = F.col("line_no") > 1
-    is_rejected = is_data & F.col("reason").isNotNull()
-    accepted_time = F.when(_is_accepted(), F.col("timestamp"))
-    file_fault = F.max(F.when(~is_data, F.col("reason")))
-    return lines.groupBy("file_id", "symbol").agg(
-        F.coalesce(file_fault, F.when(F.bool_or(is_rejected), "bad_lines").otherwise("ok")).alias("status"),
-        F.count_if(is_data).alias("data_lines"),
-        F.count_if(is_rejected).alias("rejected_lines"),
-        F.min(F.when(is_rejected, F.col("line_no"))).alias("first_rejected_line"),
-        F.count_if(_is_accepted() & ~none_null(EXPORT_COLUMNS)).alias("incomplete_lines"),
-        F.min(accepted_time).alias("first_time"),
-        F.max(accepted_time).alias("last_time"),
-    )
+    is_rejected = "line_no > 1 AND reason IS NOT NULL"
+    verdict = {
+        "status": f"""CASE
+            WHEN any(reason = 'empty') THEN 'empty'
+            WHEN any(reason = 'bad_header') THEN 'bad_header'
+            WHEN any({is_rejected}) THEN 'bad_lines'
+            ELSE 'ok'
+        END""",
+        "data_lines": "count_if(line_no > 1)",
+        "rejected_lines": f"count_if({is_rejected})",
+        "first_rejected_line": f"min(line_no) FILTER (WHERE {is_rejected})",
+        "incomplete_lines": f"count_if({_IS_ACCEPTED} AND NOT {none_null(EXPORT_COLUMNS)})",
+        "first_time": f"min(timestamp) FILTER (WHERE {_IS_ACCEPTED})",
+        "last_time": f"max(timestamp) FILTER (WHERE {_IS_ACCEPTED})",
+    }
+    return aggregate(lines, ["file_id", "symbol"], verdict)

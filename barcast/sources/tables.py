@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from barcast.functions.candles import is_usable
+from barcast.functions.candles import IS_USABLE
 
 _BAR = "symbol string, timestamp timestamp_ntz, open double, high double, low double, close double, volume double"
 
@@ -50,4 +50,4 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_usable_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of ``price_bars`` that make up its series: those without a null, NaN or infinite value."""
-    return read_table(spark, data_dir, "price_bars").where(is_usable()).drop("loaded_at")
+    return read_table(spark, data_dir, "price_bars").where(IS_USABLE).drop("loaded_at")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barcast.cluster.scratch import materialize
 from barcast.columns import FEATURES
-from barcast.functions.candles import is_usable
+from barcast.functions.candles import IS_USABLE
 from barcast.jobs.intake import quarantine, unusable_bars
 from barcast.ml.bundle import FORECAST_COLUMNS, load_models
 from barcast.operators.features import COMPLETE, CONTEXT_BARS, derive_features
@@ -36,9 +36,11 @@ def _judge_arrivals(rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """Give a ``reason`` to each new bar that is not later than all bars of its symbol that arrived before it."""
     series = Series.arrange(rows, order=("is_new", *arrival), before=1)
     series = series.with_columns({"newest_seen": series.lag("timestamp")}).with_running_max("newest_seen")
-    time, newest_seen = F.col("timestamp"), F.col("newest_seen")
-    reason = F.when(~F.col("is_new"), None).when(time == newest_seen, "repeated").when(time < newest_seen, "late")
-    return series.rows().withColumn("reason", reason).drop("newest_seen", INDEX)
+    reason = """CASE
+        WHEN is_new AND timestamp = newest_seen THEN 'repeated'
+        WHEN is_new AND timestamp < newest_seen THEN 'late'
+    END"""
+    return series.with_columns({"reason": reason}).rows().drop("newest_seen", INDEX)
 
 
 def extend_series(
@@ -72,7 +74,7 @@ def start_feature_stream(spark: SparkSession, bar_dir: str, folder: str, every:
 
     def process(bars: DataFrame, batch: int) -> None:
         arrival = ("loaded_at", "timestamp", "bar_id")
-        features, skipped = extend_series(spark, bars.where(is_usable()), arrival, folder, batch)
+        features, skipped = extend_series(spark, bars.where(IS_USABLE), arrival, folder, batch)
         quarantine(spark, folder, "bars").write(skipped.unionByName(unusable_bars(bars)), batch)
         streamed_features(spark, folder).write(features.drop("loaded_at"), batch)
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barcast.functions.candles import is_usable, rises
-from barcast.operators.grading import logged_movement, logged_residual
+from barcast.functions.candles import IS_USABLE, rises
+from barcast.functions.formulas import with_formulas
+from barcast.operators.grading import LOGGED_MOVEMENT, LOGGED_RESIDUAL
 from barcast.sources.stored import AppendTable, Ledger, TimeSpan
 from barcast.sources.tables import stream_table
 from barcast.streaming.runner import start_stream
@@ -22,15 +23,11 @@ def graded_table(spark: SparkSession, folder: str) -> AppendTable:
 
 def _events(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     """Both feeds as one, keyed by the time of the bar that is, or is awaited as, the outcome."""
-    awaited = F.timestamp_add("HOUR", F.lit(1), "timestamp").alias("actual_time")
-    guesses = forecasts.select("symbol", awaited, "forecast_id", "model", "timestamp", "price", "movement")
-    outcomes = bars.where(is_usable()).select(
-        "symbol",
-        F.col("timestamp").alias("actual_time"),
-        "bar_id",
-        F.col("close").alias("actual_close"),
-        rises(F.col("open"), F.col("close")).alias("actual_movement"),
+    guesses = forecasts.selectExpr(
+        "symbol", "timestamp + INTERVAL 1 HOUR AS actual_time", "forecast_id", "model", "timestamp", "price", "movement"
     )
+    outcome = {"actual_time": "timestamp", "actual_close": "close", "actual_movement": rises("open", "close")}
+    outcomes = with_formulas(bars.where(IS_USABLE), outcome).select("symbol", "bar_id", *outcome)
     return guesses.unionByName(outcomes, allowMissingColumns=True)
 
 
@@ -38,16 +35,16 @@ def _grade(forecast_events: DataFrame, bar_events: DataFrame) -> DataFrame:
     outcome = ("bar_id", "actual_close", "actual_movement")
     forecasts = forecast_events.where(F.isnotnull("forecast_id")).drop(*outcome)
     bars = bar_events.where(F.isnotnull("bar_id")).select("symbol", "actual_time", *outcome)
-    return forecasts.join(bars, ["symbol", "actual_time"]).select(
+    return forecasts.join(bars, ["symbol", "actual_time"]).selectExpr(
         "forecast_id",
         "bar_id",
         "model",
         "symbol",
         "timestamp",
         "actual_close",
-        logged_residual().alias("residual"),
+        f"{LOGGED_RESIDUAL} AS residual",
         "actual_movement",
-        (logged_movement() == F.col("actual_movement")).alias("correct"),
+        f"{LOGGED_MOVEMENT} = actual_movement AS correct",
     )
 
 

@@ -8,24 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barcast.cluster.scratch import scratch_scope
 from barcast.functions.times import time_literal
 
 REPLAY_LOADS = 3
 
 
 def start_stream(
-    stream: DataFrame,
-    process: Callable[[DataFrame, int], None],
-    folder: str,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, process: Callable[[DataFrame, int], None], folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Hand each batch of a stream to ``process``, keeping the checkpoint in ``folder``.
 
     With an interval such as ``"60 seconds"`` the query keeps running; without, it stops when it has caught up. After a
     failure Spark repeats the open batch with the same rows and number, which ``process`` has to tolerate.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
+    writer = stream.writeStream.foreachBatch(scratch_scope()(process))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 

@@ -17,9 +17,10 @@ from tests.support import table
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[*]",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.master": "local[4]",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with a half-hour offset and daylight saving shows up any result that depends on the zone.

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.cluster import passes
+from barcast.cluster import files, passes
 from barcast.cluster.limits import BLOCK_ROWS
-from barcast.cluster.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from barcast.cluster.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder, scratch_scope, shared_folder
+from barcast.cluster.tasks import in_parallel
 from barcast.operators.moments import grouped_moments
 
 
@@ -31,6 +32,15 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_within_it(spark):
+    outside = materialize(spark.range(5))
+    with scratch_scope():
+        inside = in_parallel(spark, lambda: scratch_folder(spark, "a"), lambda: scratch_folder(spark, "b"))
+        assert all(files.exists(spark, folder) for folder in inside)
+    assert not any(files.exists(spark, folder) for folder in inside)
+    assert outside.count() == 5
+
+
 def test_a_limit_must_be_positive(spark, set_limit):
     set_limit(BLOCK_ROWS, 0)
     with pytest.raises(ValueError, match=BLOCK_ROWS.key):

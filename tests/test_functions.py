@@ -9,9 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from barcast.cluster.results import small_table
-from barcast.functions.numbers import parse_decimal
+from barcast.functions.parsing import (
+    FIRST_EPOCH_MILLI,
+    LAST_EPOCH_MILLI,
+    parse_bar_timestamp,
+    parse_decimal,
+    parse_epoch_millis,
+)
 from barcast.functions.text import movement_text, price_text
-from barcast.functions.times import EPOCH_MILLIS_RANGE, from_epoch_millis, interval_start, parse_bar_timestamp
+from barcast.functions.times import interval_start
 
 
 def evaluate(spark, function, values, kind):
@@ -19,6 +25,10 @@ def evaluate(spark, function, values, kind):
     return [row.result for row in rows.orderBy("place").select(function(F.col("value")).alias("result")).collect()]
 
 
+def parse(spark, parser, texts):
+    return evaluate(spark, lambda _: F.expr(parser("value")), texts, "string")
+
+
 def test_price_text_shows_the_exact_binary_value_to_the_nearest_cent(spark):
     generator = np.random.default_rng(0)
     near_halves = np.concatenate([np.arange(3000) / 100 + 0.005, np.arange(64) / 8, 1e12 + np.arange(200) * 0.005])
@@ -41,17 +51,19 @@ def test_export_times_need_colons_and_a_real_date(spark):
     good = {"2024:02:29 07:00:00": datetime(2024, 2, 29, 7), "2024:3:10 2:5:9": datetime(2024, 3, 10, 2, 5, 9)}
     bad = ["2024-01-07 05:00:00", "2023:02:29 00:00:00", "24:1:1 0:0:0", "0000:1:1 0:0:0", "2024:1:1 24:00:00"]
     bad += ["2024:1:1 0:0:60", "2024:1:1", "2024:1:1  0:0:0", "2024:1:1 0:0:0\r", "2024:1:1 0:0:0.5", "", None]
-    assert evaluate(spark, parse_bar_timestamp, [*good, *bad], "string") == [*good.values()] + [None] * len(bad)
+    assert parse(spark, parse_bar_timestamp, [*good, *bad]) == [*good.values()] + [None] * len(bad)
 
 
 def test_only_finite_decimal_text_is_a_number(spark):
     good = {"1": 1.0, "-.5": -0.5, "+2.": 2.0, "1.5E-3": 0.0015}
-    bad = ["1e999", "Infinity", "nan", "0x1p3", "1d", "1,5", "1.2.3", "e5", ".", "١", "1\n", ""]
-    assert evaluate(spark, parse_decimal, [*good, *bad], "string") == [*good.values()] + [None] * len(bad)
+    bad = ["1e999", "9" * 400, "Infinity", "nan", "0x1p3", "1d", "1,5", "1.2.3", "e5", ".", "١", "1\n", ""]
+    assert parse(spark, parse_decimal, [*good, *bad]) == [*good.values()] + [None] * len(bad)
 
 
 def test_epoch_times_cover_years_1_to_9999(spark):
-    times = evaluate(spark, from_epoch_millis, [*EPOCH_MILLIS_RANGE, -1], "bigint")
+    outside = [FIRST_EPOCH_MILLI - 1, LAST_EPOCH_MILLI + 1, 2**63, 1.5]
+    assert parse(spark, parse_epoch_millis, map(str, outside)) == [None] * len(outside)
+    times = parse(spark, parse_epoch_millis, map(str, [FIRST_EPOCH_MILLI, LAST_EPOCH_MILLI, -1]))
     last_millisecond = timedelta(days=1, milliseconds=-1)
     assert times == [datetime.min, datetime(9999, 12, 31) + last_millisecond, datetime(1969, 12, 31) + last_millisecond]
 

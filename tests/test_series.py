@@ -35,8 +35,7 @@ def test_windows_and_running_values_cross_block_edges(rows, set_limit, monkeypat
     for module in (skew, series_module):
         monkeypatch.setattr(module, "MAX_HEAVY_KEYS", max_heavy_keys)
     series = Series.arrange(rows, before=5, after=3)
-    columns = {"back": series.lag("bar_id", 5), "ahead": series.lead("bar_id", 3)}
-    columns |= {"top": F.col("x"), "held": F.col("x")}
+    columns = {"back": series.lag("bar_id", 5), "ahead": series.lead("bar_id", 3), "top": "x", "held": "x"}
     result = series.with_columns(columns).with_running_max("top").with_forward_fill("held").rows()
 
     got = to_pandas(result, "symbol", "timestamp", "bar_id")
@@ -66,7 +65,7 @@ def test_numbering_gives_place_and_length(rows, set_limit):
 
 def test_a_window_may_not_reach_past_the_borrowed_rows(rows):
     series = Series.arrange(rows, before=2, all_short=True)
-    for too_far in (lambda: series.lag("x", 3), lambda: series.lead("x"), lambda: series.trailing(4)):
+    for too_far in (lambda: series.lag("x", 3), lambda: series.lead("x"), lambda: series.trailing("max(x)", 4)):
         with pytest.raises(ValueError, match="reach"):
             too_far()
 
