@@ -68,12 +68,12 @@ def reduce_batches(
     rows: DataFrame,
     measure: Callable[[pa.RecordBatch], Iterable[tuple[int, Any]]],
     merge: Callable[[Any, Any], Any] = operator.add,
-    finish: Callable[[Any], Any] | None = None,
+    finish: Callable[[int, Any], Any] | None = None,
 ) -> dict[int, Any]:
     """Measure every batch of stored or cached rows and merge the results per key, in one pass.
 
     Results are NumPy values whose size depends on the model, not on the data. Each task merges its own, and shuffles
-    merge those of many tasks ``FAN_IN`` at a time. ``finish`` shrinks each total on an executor before it is fetched.
+    merge those of many tasks ``FAN_IN`` at a time. ``finish(key, total)`` shrinks a total before it is fetched.
     """
 
     def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +83,7 @@ def reduce_batches(
     def merge_level(partials: DataFrame, is_last: bool) -> DataFrame:
         def merge_group(group: pa.Table) -> pa.Table:
             [(key, total)] = _merged(_unpacked(group), merge).items()
-            result = finish(total) if finish and is_last else total
+            result = finish(key, total) if finish and is_last else total
             return pa.Table.from_batches([_packed(key, group["source"][0].as_py(), result)])
 
         gathered = partials.withColumn("source", F.floor(F.col("source") / FAN_IN))

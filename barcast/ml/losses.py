@@ -20,7 +20,7 @@ class Terms(NamedTuple):
 
 
 class Loss(NamedTuple):
-    """A loss, the best margin when all labels are equal, and the relative gain below which a fit stops."""
+    """A loss, the best margin when all labels are equal, and the relative gain below which a linear fit stops."""
 
     terms: Callable[[np.ndarray, np.ndarray, float], Terms]
     constant_margin: Callable[[float], float]
@@ -60,6 +60,6 @@ def _logistic(margins: np.ndarray, labels: np.ndarray, _smoothing: float) -> Ter
     return Terms(loss, loss, np.zeros_like(loss), probability - labels, probability * (1 - probability))
 
 
-HINGE_LOSS = Loss(_hinge, lambda label: 2 * label - 1, tolerance=5e-4)
-TUBE_LOSS = Loss(_tube, lambda label: label, tolerance=5e-4)
+HINGE_LOSS = Loss(_hinge, lambda label: 2 * label - 1, tolerance=3e-5)
+TUBE_LOSS = Loss(_tube, lambda label: label, tolerance=3e-5)
 LOG_LOSS = Loss(_logistic, lambda label: np.inf if label else -np.inf, tolerance=1e-7)

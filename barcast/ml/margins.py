@@ -9,9 +9,10 @@ kernel is approximated by its values at a sample of train rows (Williams and See
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,9 +28,15 @@ from barcast.ml.losses import Loss
 LANDMARKS = 128
 MAX_PASSES = 1_000
 
-# A fit goes on until its objective is provably within about this share of the least possible.
+# A loss is sharpened until the duality gap that its smoothing leaves is at most this share of the objective.
 GAP_TOLERANCE = 0.004
 
+# The relative gain below which a kernel fit stops. The kernel is approximate, so more precision would be wasted.
+KERNEL_TOLERANCE = 5e-4
+
+# The factor by which the smoothing is sharpened, and by which a step that overshot is shortened.
+_SHRINK = 0.3
+
 logger = logging.getLogger(__name__)
 
 
@@ -58,6 +65,7 @@ class Basis:
             terms = self._kernel(terms, products)
         return np.column_stack([terms, np.ones(len(terms))])
 
+    @cached_property
     def whitening(self) -> np.ndarray:
         """The map to term weights from coordinates in which the penalty is the plain squared length."""
         if self.gamma is None:
@@ -112,64 +120,74 @@ class MarginModel:
 
 
 class _Descent:
-    """The progress of one fit between passes."""
+    """The progress of one fit. Its ``point`` is in whitened coordinates, with the unpenalised intercept last."""
 
     def __init__(self, fit: MarginFit, basis: Basis, examples: Examples):
-        self.fit, self.basis, self.whitening = fit, basis, basis.whitening()
-        moments = examples.moments(fit.folds)
-        self.point = np.zeros(self.whitening.shape[1])
+        labels, rows = examples.label_summary(fit.folds), examples.moments(fit.folds).count
+        self.fit, self.basis = fit, basis
+        self.point = np.zeros(basis.whitening.shape[1])
         self.previous_point, self.previous_objective = self.point, np.inf
-        self.smoothing = max(1.0, np.sqrt(moments.scatter[-1, -1] / max(moments.count, 1)))
-        self.is_done = not moments.low[-1] < moments.high[-1]
+        self.smoothing = max(1.0, math.sqrt(labels.variation / max(rows, 1)))
+        self.is_done = not labels.variation
         if self.is_done:
-            self.point[-1] = fit.loss.constant_margin(moments.mean[-1])
-
-    def model(self) -> MarginModel:
-        return MarginModel(self.basis, np.append(self.whitening[:-1, :-1] @ self.point[:-1], self.point[-1]))
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Step on from the sums of :func:`_sum_terms` at the current point, or back if that was no improvement."""
-        size, sums = len(self.whitening), self.fit.c * sums
-        penalised = np.append(self.point[:-1], 0)
-        (exact, smoothed), gap = sums[:2] + penalised @ penalised / 2, sums[2]
+            self.point[-1] = fit.loss.constant_margin(labels.mean)
+
+    def weights(self) -> np.ndarray:
+        """The point as weights of the basis' terms."""
+        return np.append((self.basis.whitening[:-1, :-1] * self.point[:-1]).sum(axis=1), self.point[-1])
+
+    def measure(self, terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Exact loss, smoothed loss, gap, gradient and Hessian of some rows, as one vector that adds up over tasks."""
+        rows = self.fit.loss.terms(terms @ self.weights(), labels, self.smoothing)
+        bent = terms * np.sqrt(rows.curvature)[:, None]
+        totals = [rows.exact.sum(), rows.smoothed.sum(), rows.gap.sum()]
+        return self.fit.c * np.concatenate([totals, rows.slope @ terms, (bent.T @ bent).ravel()])
+
+    def solve(self, sums: np.ndarray) -> tuple[float, float, float, float, np.ndarray]:
+        """From the sums over all rows: both objectives, the gap, and the Newton step with the gain it promises."""
+        whitening, penalised = self.basis.whitening, np.append(self.point[:-1], 0)
+        (exact, smoothed, gap), slopes, curvatures = np.split(sums, [3, 3 + len(whitening)])
+        gradient = penalised + whitening.T @ slopes
+        hessian = whitening.T @ curvatures.reshape(len(whitening), -1) @ whitening
+        step = np.linalg.solve(hessian + np.diag([1.0] * (len(hessian) - 1) + [1e-12]), -gradient)
+        penalty = penalised @ penalised / 2
+        return exact + penalty, smoothed + penalty, gap, -gradient @ step, step
+
+    def advance(self, exact: float, smoothed: float, gap: float, gain: float, step: np.ndarray) -> None:
+        """Stop, step on, or go back if the current point was no improvement."""
         if smoothed > self.previous_objective:
-            self.point = self.previous_point + 0.3 * (self.point - self.previous_point)
+            self.point = self.previous_point + _SHRINK * (self.point - self.previous_point)
             return
-        gradient = penalised + self.whitening.T @ sums[3 : 3 + size]
-        hessian = self.whitening.T @ sums[3 + size :].reshape(size, size) @ self.whitening
-        step = np.linalg.solve(hessian + np.diag(np.append(np.ones(len(hessian) - 1), 1e-12)), -gradient)
-        gain, is_sharp = -gradient @ step, gap <= GAP_TOLERANCE * exact + 1e-12
-        self.is_done = is_sharp and gain <= self.fit.loss.tolerance * exact + 1e-12
+        tolerance = self.fit.loss.tolerance if self.fit.gamma is None else KERNEL_TOLERANCE
+        is_sharp = gap <= GAP_TOLERANCE * exact + 1e-12
+        self.is_done = is_sharp and gain <= tolerance * exact + 1e-12
         if self.is_done:
             return
         if not is_sharp and gain < 2 * gap:
-            self.smoothing *= 0.3
+            self.smoothing *= _SHRINK
         self.previous_point, self.previous_objective, self.point = self.point, smoothed, self.point + step
 
 
-def _sum_terms(terms: np.ndarray, labels: np.ndarray, weights: np.ndarray, loss: Loss, smoothing: float) -> np.ndarray:
-    """Exact loss, smoothed loss, gap, gradient and Hessian of some rows, as one vector that adds up across tasks."""
-    rows = loss.terms(terms @ weights, labels, smoothing)
-    bent = terms * np.sqrt(rows.curvature)[:, None]
-    totals = [rows.exact.sum(), rows.smoothed.sum(), rows.gap.sum()]
-    return np.concatenate([totals, rows.slope @ terms, (bent.T @ bent).ravel()])
-
-
 def _newton_pass(design: DataFrame, descents: list[_Descent]) -> None:
-    trials = {}
+    """Advance all fits by one pass. Those on the same folds and kernel share the expansion of each batch."""
+    sharing = {}
     for number, descent in enumerate(descents):
-        trial = (number, descent.model().weights, descent.fit.loss, descent.smoothing)
-        trials.setdefault((descent.fit.folds, descent.basis), []).append(trial)
+        sharing.setdefault((descent.fit.folds, descent.basis), []).append(number)
 
     def measure(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         batch = Batch.of(rows)
-        for (folds, basis), sharing in trials.items():
+        for (folds, basis), numbers in sharing.items():
             train = batch.within(folds)
             terms = basis.expand(train.inputs)
-            yield from ((number, _sum_terms(terms, train.labels, *trial)) for number, *trial in sharing)
-
-    for number, sums in reduce_batches(design, measure).items():
-        descents[number].advance(sums)
+            yield from ((number, descents[number].measure(terms, train.labels)) for number in numbers)
+
+    # The Hessian of a kernel model is large enough to be worth a shuffle, so that only its step is fetched.
+    if any(descent.fit.gamma is not None for descent in descents):
+        solved = reduce_batches(design, measure, finish=lambda number, sums: descents[number].solve(sums))
+    else:
+        solved = {number: descents[number].solve(sums) for number, sums in reduce_batches(design, measure).items()}
+    for number, solution in solved.items():
+        descents[number].advance(*solution)
 
 
 def _bases(examples: Examples, fits: Sequence[MarginFit]) -> dict[tuple[Folds, float | None], Basis]:

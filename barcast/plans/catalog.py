@@ -1,9 +1,6 @@
-"""All named queries, for the command line."""
+"""All queries by name: the public functions of the query modules that take just a session and a data folder."""
 
 import inspect
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
 
 from barcast.plans import (
     browsing,
@@ -21,7 +18,7 @@ from barcast.plans import (
 _DATA_AREAS = (ingest, features, browsing, exploration, grading, streams)
 _MODEL_AREAS = (datasets, price_models, direction_models, forecasts)
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+QUERIES = {
     name: function
     for area in _DATA_AREAS + _MODEL_AREAS
     for name, function in inspect.getmembers(area, inspect.isfunction)

@@ -13,10 +13,11 @@ from barcast.jobs.model_study import StudyScope, run_study
 from barcast.jobs.reports import save_table
 from barcast.ml import regressors
 from barcast.ml.search import BOOSTING_SPACE, FOREST_SPACE, all_settings, draw_settings
+from barcast.ml.structure import kmeans_elbow
 from barcast.ml.trees.boosting_steps import Boosting
 from barcast.plans import datasets, datasets_sql, direction_models, features_sql, price_models
 from barcast.sources.tables import read_table
-from tests.support import logistic_probabilities, r2, run_sql, to_pandas, z_scores
+from tests.support import examples_of, logistic_probabilities, r2, run_sql, to_pandas, z_scores
 
 
 @pytest.fixture(scope="module")
@@ -231,6 +232,13 @@ def test_the_projection_follows_the_singular_vectors(study, rows):
     np.testing.assert_allclose(study("pca_projection", "bar_id")[["pc1", "pc2"]], scores @ axes.T, atol=1e-8)
 
 
+def test_there_are_no_more_centres_than_distinct_rows(spark):
+    examples = examples_of(spark, np.eye(31)[[0, 0, 1, 2, 2]], np.zeros(5), np.ones(5, int))
+    elbow = to_pandas(kmeans_elbow(examples, counts=[1, 3, 10]), "k")
+    assert list(elbow.centres.map(len)) == [1, 3, 3]
+    np.testing.assert_allclose(elbow.inertia, [5 * 3, 0, 0], atol=1e-12)
+
+
 def test_cluster_centres_have_settled(study, rows):
     scores = scores_of(rows)[rows.is_train]
     for k, train_rows, inertia, centres in study("kmeans_elbow", "k").itertuples(index=False):
