@@ -33,7 +33,7 @@ def prepare(spark: SparkSession, exports: str, output_dir: str, file_format: str
 def features(spark: SparkSession, bars: str, output_dir: str, file_format: str = "parquet") -> None:
     """Turn a table of raw bars into the saved feature table."""
     usable = scan_table(spark, bars, "price_bars").where(IS_USABLE).drop("loaded_at")
-    write_features(build_features(usable), f"{output_dir}/features", file_format)
+    write_features(build_features(usable), output_dir, file_format)
 
 
 def upsert(spark: SparkSession, bars: str, folder: str, load_id: int) -> None:
@@ -69,14 +69,14 @@ def train(spark: SparkSession, bars: str, models_dir: str, returns: str = "forwa
     train_models(scan_table(spark, bars, "price_bars"), models_dir, Returns(returns), trees)
 
 
-def score(spark: SparkSession, models_dir: str, features_path: str, output: str) -> None:
+def score(spark: SparkSession, models_dir: str, features_dir: str, output: str) -> None:
     """Forecast every row of a saved feature table."""
-    forecast.score_bars(spark, models_dir, features_path).write.parquet(output)
+    forecast.score_bars(spark, models_dir, features_dir).write.parquet(output)
 
 
-def backtest(spark: SparkSession, models_dir: str, features_path: str, output: str) -> None:
+def backtest(spark: SparkSession, models_dir: str, features_dir: str, output: str) -> None:
     """Replay a saved feature table and mark each forecast right or wrong."""
-    forecast.backtest(spark, models_dir, features_path).write.parquet(output)
+    forecast.backtest(spark, models_dir, features_dir).write.parquet(output)
 
 
 def live(spark: SparkSession, polls: str, models_dir: str, folder: str) -> None:

@@ -16,6 +16,5 @@ def prepare_features(spark: SparkSession, input_dir: str, output_dir: str, file_
     A symbol's series runs on across its files, and lines that repeat a time stay separate rows.
     """
     bars = complete_bars(take_in_exports(read_exports(spark, input_dir), output_dir)).drop("delivered_at")
-    path = f"{output_dir}/features"
-    write_features(build_features(bars, order=("timestamp", "file_id", "line_no")), path, file_format)
-    return read_features(spark, path)
+    write_features(build_features(bars, order=("timestamp", "file_id", "line_no")), output_dir, file_format)
+    return read_features(spark, output_dir)

@@ -34,6 +34,10 @@ def with_symbol_split(features: DataFrame) -> DataFrame:
     return numbered.where(F.col(LENGTH) > 1).select(*features.columns, split)
 
 
+def _table_path(models_dir: str) -> str:
+    return f"{models_dir}/symbol_models"
+
+
 def _to_record(symbol: str, model: BoostedModel) -> dict:
     return {"symbol": symbol} | {name: np.asarray(value).tolist() for name, value in model._asdict().items()}
 
@@ -42,7 +46,7 @@ def _from_record(record: dict) -> BoostedModel:
     return BoostedModel(record["base"], *(np.array(record[name]) for name in BoostedModel._fields[1:]))
 
 
-def train_symbol_models(train: DataFrame, path: str, settings: Boosting | None = None) -> None:
+def train_symbol_models(train: DataFrame, models_dir: str, settings: Boosting | None = None) -> None:
     """Fit a model on each symbol's stored feature rows and save them all, replacing earlier ones.
 
     Most symbols are fitted side by side, one per group. Those too long for a task are boosted across the cluster.
@@ -66,23 +70,23 @@ def train_symbol_models(train: DataFrame, path: str, settings: Boosting | None =
     short = examples_of(train.where(~F.col("symbol").isin(long_symbols))).design((1,), "symbol")
     models = short.repartition(task_count(short), "symbol").groupBy("symbol").applyInArrow(fit_group, MODEL_SCHEMA)
     long_models = map_in_parallel(spark, fit_long, long_symbols)
-    reduce(DataFrame.union, long_models, models).write.mode("overwrite").parquet(path)
+    reduce(DataFrame.union, long_models, models).write.mode("overwrite").parquet(_table_path(models_dir))
 
 
-def _read_models(spark: SparkSession, path: str) -> DataFrame:
-    files.require(spark, path)
-    return spark.read.schema(MODEL_SCHEMA).parquet(path)
+def _read_models(spark: SparkSession, models_dir: str) -> DataFrame:
+    files.require(spark, _table_path(models_dir))
+    return spark.read.schema(MODEL_SCHEMA).parquet(_table_path(models_dir))
 
 
-def load_symbol_model(spark: SparkSession, path: str, symbol: str) -> BoostedModel:
+def load_symbol_model(spark: SparkSession, models_dir: str, symbol: str) -> BoostedModel:
     """One symbol's saved model."""
-    record = _read_models(spark, path).where(F.col("symbol") == symbol).first()
+    record = _read_models(spark, models_dir).where(F.col("symbol") == symbol).first()
     if record is None:
-        raise KeyError(f"{path} holds no model for {symbol!r}")
+        raise KeyError(f"{models_dir} holds no model for {symbol!r}")
     return _from_record(record.asDict())
 
 
-def predict_by_symbol(features: DataFrame, path: str, keep: tuple[str, ...]) -> DataFrame:
+def predict_by_symbol(features: DataFrame, models_dir: str, keep: tuple[str, ...]) -> DataFrame:
     """The columns to ``keep`` and the ``prediction`` of each row whose symbol has a saved model.
 
     A symbol's rows are dealt into lanes of bounded size, and its model travels once per lane, not once per row.
@@ -90,7 +94,7 @@ def predict_by_symbol(features: DataFrame, path: str, keep: tuple[str, ...]) ->
     rows = features.select(*dict.fromkeys((*keep, "symbol", "bar_id")), as_array(REGRESSION_INPUTS).alias("values"))
     lanes = rows.groupBy("symbol").agg(F.ceil(F.count("*") / BLOCK_ROWS.of(rows)).alias("lanes"))
     dealt = join_summary(rows, lanes, "symbol").withColumn("lane", F.pmod(F.xxhash64("bar_id"), F.col("lanes")))
-    models = _read_models(features.sparkSession, path).join(lanes, "symbol")
+    models = _read_models(features.sparkSession, models_dir).join(lanes, "symbol")
     copies = models.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
 
     def predict(lane: pa.Table, saved: pa.Table) -> pa.Table:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
+from threading import Lock
 from typing import NamedTuple
 
 import numpy as np
@@ -85,6 +86,7 @@ class Examples:
     inputs: tuple[str, ...]
     label: str
     train_folds: Folds = (1,)
+    _measuring: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @classmethod
     def for_price(cls, split: DataFrame, folds: int = 1) -> Examples:
@@ -110,7 +112,10 @@ class Examples:
     def moments(self, folds: Folds | None = None) -> Moments:
         """The moments of the inputs, followed by the label, over some folds or else all train rows."""
         chosen = self.train_folds if folds is None else folds
-        return Moments.combine((self._fold_moments[f] for f in chosen if f in self._fold_moments), len(self.inputs) + 1)
+        # Models that are fitted side by side share the one pass that measures all folds.
+        with self._measuring:
+            measured = self._fold_moments
+        return Moments.combine((measured[fold] for fold in chosen if fold in measured), len(self.inputs) + 1)
 
     def label_summary(self, folds: Folds | None = None) -> LabelSummary:
         """The labels of some folds or else of all train rows."""

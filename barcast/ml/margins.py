@@ -214,7 +214,7 @@ def fit_margin_models(examples: Examples, fits: Sequence[MarginFit]) -> list[Mar
             _newton_pass(design, unfinished)
         else:
             logger.warning("%d margin models had not settled after %d passes", len(unfinished), MAX_PASSES)
-    return [descents[fit].model() for fit in fits]
+    return [MarginModel(descents[fit].basis, descents[fit].weights()) for fit in fits]
 
 
 def fit_margin_model(examples: Examples, loss: Loss, c: float = 1.0, gamma: float | None = None) -> MarginModel:

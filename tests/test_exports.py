@@ -81,5 +81,5 @@ def test_saving_features_changes_no_value(spark, tmp_path, file_format):
     symbols = ["a ", " a", "A‐B", 'say "x", twice', "back\\slash", "two\nlines", "#1", "null", ""]
     rows = [(symbol, START + timedelta(microseconds=place), 0.1 * 7.0**-place) for place, symbol in enumerate(symbols)]
     features = small_table(spark, rows, "symbol string, timestamp timestamp_ntz, close double")
-    write_features(features, str(tmp_path / "features"), file_format)
-    assert sorted(map(tuple, read_features(spark, str(tmp_path / "features")).collect())) == sorted(rows)
+    write_features(features, str(tmp_path), file_format)
+    assert sorted(map(tuple, read_features(spark, str(tmp_path)).collect())) == sorted(rows)

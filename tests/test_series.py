@@ -10,7 +10,7 @@ from barcast.cluster.results import small_table
 from barcast.cluster.scratch import materialize
 from barcast.cluster.skew import join_summary
 from barcast.operators import series as series_module
-from barcast.operators.selection import slice_rows
+from barcast.operators.selection import head_rows, latest_rows, slice_rows
 from barcast.operators.series import INDEX, LENGTH, Series, number_rows
 from tests.support import HOUR, START, assert_same_rows, to_pandas
 
@@ -63,6 +63,12 @@ def test_numbering_gives_place_and_length(rows, set_limit):
     assert list(sliced.bar_id) == list(got[got[INDEX].between(6, 60)].bar_id)
 
 
+@pytest.mark.parametrize(("pick", "place"), [(head_rows, "position < 20"), (latest_rows, "recency <= 20")])
+def test_large_and_small_limits_pick_the_same_rows(rows, set_limit, pick, place):
+    set_limit(BLOCK_ROWS, 50)
+    assert_same_rows(pick(rows, 5000).where(place), pick(rows, 20))
+
+
 def test_a_window_may_not_reach_past_the_borrowed_rows(rows):
     series = Series.arrange(rows, before=2, all_short=True)
     for too_far in (lambda: series.lag("x", 3), lambda: series.lead("x"), lambda: series.trailing("max(x)", 4)):
