@@ -1,7 +1,7 @@
 """Building blocks that keep one very common key from landing in one task."""
 
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,20 @@ from barcast.cluster.scratch import materialize
 MAX_HEAVY_KEYS = 1_000
 
 
-def heavy_keys(rows: DataFrame, key: str, more_than: int) -> list[Any]:
-    """The keys that have more than the given number of rows: the ``MAX_HEAVY_KEYS`` largest, if there are more."""
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > more_than)
-    return [row[key] for row in sizes.orderBy(F.desc("_rows")).limit(MAX_HEAVY_KEYS).collect()]
+class Census(NamedTuple):
+    """A table's number of rows, and its keys with more than ``BLOCK_ROWS``: at most the ``MAX_HEAVY_KEYS`` largest."""
+
+    rows: int
+    heavy_keys: list[Any]
+
+
+def take_census(rows: DataFrame, key: str) -> Census:
+    """Count a table's rows and find its heavy keys in one scan."""
+    sizes = rows.groupBy(key).agg(F.expr("count(*) AS _rows"))
+    with_total = sizes.rollup(key).agg(F.expr("sum(_rows) AS _rows"), F.expr(f"grouping({key}) = 1 AS _is_total"))
+    notable = with_total.where(f"_is_total OR _rows > {BLOCK_ROWS.of(rows)}")
+    found = notable.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(1 + MAX_HEAVY_KEYS).collect()
+    return Census(found[0]["_rows"] if found else 0, [row[key] for row in found[1:]])
 
 
 def is_among(key: str, values: Sequence[Any]) -> Column:
@@ -38,7 +48,7 @@ def join_counted(rows: DataFrame, summary: DataFrame, size: int, key: str, how:
     """
     if size <= BROADCAST_ROWS.of(rows):
         return rows.join(F.broadcast(summary), key, how)
-    heavy = is_among(key, heavy_keys(rows, key, BLOCK_ROWS.of(rows)))
+    heavy = is_among(key, take_census(rows, key).heavy_keys)
     in_place = rows.where(heavy).join(F.broadcast(summary.where(heavy)), key, how)
     return rows.where(~heavy).join(summary, key, how).unionByName(in_place)
 

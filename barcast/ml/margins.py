@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 
 from barcast.cluster.passes import as_array, per_row, reduce_batches
 from barcast.cluster.tasks import cached, map_in_parallel
+from barcast.ml.distances import distance_factors
 from barcast.ml.examples import Batch, Examples, Folds
 from barcast.ml.linear import Scaler
 from barcast.ml.losses import Loss
@@ -37,6 +38,9 @@ KERNEL_TOLERANCE = 5e-4
 # The factor by which the smoothing is sharpened, and by which a step that overshot is shortened.
 _SHRINK = 0.3
 
+# Rows are expanded in chunks that stay in the processor's cache.
+_CHUNK_ROWS = 1_024
+
 logger = logging.getLogger(__name__)
 
 
@@ -59,27 +63,29 @@ class Basis:
 
     def expand(self, inputs: np.ndarray, *, row_by_row: bool = False) -> np.ndarray:
         """The terms of each row. Worked out ``row_by_row``, equal rows agree to the last bit wherever they stand."""
-        terms = self.scaler.apply(inputs)
-        if self.gamma is not None:
-            products = np.einsum("ij,kj->ik", terms, self.landmarks) if row_by_row else terms @ self.landmarks.T
-            terms = self._kernel(terms, products)
-        return np.column_stack([terms, np.ones(len(terms))])
+        scores = self.scaler.apply(inputs)
+        if self.gamma is None:
+            return np.column_stack([scores, np.ones(len(scores))])
+        return self._kernel_terms(scores, row_by_row)
 
     @cached_property
     def whitening(self) -> np.ndarray:
         """The map to term weights from coordinates in which the penalty is the plain squared length."""
         if self.gamma is None:
             return np.eye(len(self.scaler.names) + 1)
-        strengths, directions = np.linalg.eigh(self._kernel(self.landmarks, self.landmarks @ self.landmarks.T))
+        strengths, directions = np.linalg.eigh(self._kernel_terms(self.landmarks, row_by_row=True)[:, :-1])
         matters = strengths > 1e-9 * strengths.max(initial=0)
         whitening = np.pad(directions[:, matters] / np.sqrt(strengths[matters]), (0, 1))
         whitening[-1, -1] = 1
         return whitening
 
-    def _kernel(self, scores: np.ndarray, products: np.ndarray) -> np.ndarray:
-        distances = (scores**2).sum(axis=1)[:, None] + (self.landmarks**2).sum(axis=1) - 2 * products
+    def _kernel_terms(self, scores: np.ndarray, row_by_row: bool) -> np.ndarray:
+        # An extra landmark of zeros has the exponent 0 and so gives the constant term.
+        left, right = distance_factors(scores, self.landmarks)
+        right = np.pad(-self.gamma * right, ((0, 1), (0, 0)))
+        exponents = np.einsum("ij,kj->ik", left, right) if row_by_row else left @ right.T
         # The floor keeps products of two kernel values away from subnormal numbers, which are very slow.
-        return np.exp(np.maximum(-self.gamma * distances, -100))
+        return np.exp(exponents.clip(-100, 0, out=exponents), out=exponents)
 
 
 @dataclass(frozen=True, eq=False)
@@ -175,11 +181,12 @@ def _newton_pass(design: DataFrame, descents: list[_Descent]) -> None:
         sharing.setdefault((descent.fit.folds, descent.basis), []).append(number)
 
     def measure(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        batch = Batch.of(rows)
-        for (folds, basis), numbers in sharing.items():
-            train = batch.within(folds)
-            terms = basis.expand(train.inputs)
-            yield from ((number, descents[number].measure(terms, train.labels)) for number in numbers)
+        for start in range(0, len(rows), _CHUNK_ROWS):
+            chunk = Batch.of(rows.slice(start, _CHUNK_ROWS))
+            for (folds, basis), numbers in sharing.items():
+                train = chunk.within(folds)
+                terms = basis.expand(train.inputs)
+                yield from ((number, descents[number].measure(terms, train.labels)) for number in numbers)
 
     # The Hessian of a kernel model is large enough to be worth a shuffle, so that only its step is fetched.
     if any(descent.fit.gamma is not None for descent in descents):

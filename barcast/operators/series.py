@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from barcast.cluster.limits import BLOCK_ROWS
 from barcast.cluster.scratch import materialize
-from barcast.cluster.skew import MAX_HEAVY_KEYS, heavy_keys, is_among
+from barcast.cluster.skew import MAX_HEAVY_KEYS, is_among, take_census
+from barcast.cluster.tasks import task_count
 from barcast.columns import BAR_ORDER
 from barcast.functions.formulas import Formulas, aggregate, with_formulas
 
@@ -27,6 +28,9 @@ _BLOCK = "_block"
 _BORROWED = "_borrowed"
 _UNCUT = -1
 
+# Windows cost much per byte, so a small table is worth more tasks than adaptive execution would give it.
+_MIN_TASK_ROWS = 8_000
+
 
 def _number_by_range(rows: DataFrame, key: str, order: Sequence[str], few_keys: bool) -> DataFrame:
     """Number rows within evenly sized ranges of the sort order, then shift each range by the rows before it."""
@@ -47,9 +51,11 @@ def _number_by_range(rows: DataFrame, key: str, order: Sequence[str], few_keys:
     return joined.select(*rows.columns, (F.col("_stamp") + F.col("_shift")).alias(INDEX), LENGTH)
 
 
-def _separate(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of short series as they are, and those of long series, if there are any, numbered."""
-    long_keys = heavy_keys(rows, key, BLOCK_ROWS.of(rows))
+def _separate(rows: DataFrame, key: str, order: Sequence[str], long_keys: list) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of short series as they are, and those of long series, if there are any, numbered.
+
+    With too many long series to list, all are treated as long.
+    """
     if not long_keys:
         return rows, None
     few_keys = len(long_keys) < MAX_HEAVY_KEYS
@@ -59,7 +65,7 @@ def _separate(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFram
 
 def number_rows(rows: DataFrame, key: str = "symbol", order: Sequence[str] = BAR_ORDER) -> DataFrame:
     """Add ``INDEX`` and ``LENGTH``. The key must not be null, and ``order`` must tell a series' rows apart."""
-    short, long = _separate(rows, key, order)
+    short, long = _separate(rows, key, order, take_census(rows, key).heavy_keys)
     window = f"PARTITION BY {key} ORDER BY {', '.join(order)}"
     whole = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     short = with_formulas(short, {INDEX: f"bigint(row_number() OVER ({window}))", LENGTH: f"count(*) OVER ({whole})"})
@@ -108,14 +114,17 @@ class Series:
         This runs one counting job to find the long series, unless the caller knows that they are ``all_short``.
         The key must not be null, and ``order`` must tell a series' rows apart.
         """
-        short, long = (rows, None) if all_short else _separate(rows, key, order)
-        if long is None:
-            series = cls(short, key, tuple(order), before, after)
-            return series.with_columns({INDEX: f"bigint(row_number() OVER ({series.window}))"})
-        uncut = with_formulas(short, {_BLOCK: f"{_UNCUT}L", _BORROWED: "false"})
-        frame = uncut.unionByName(_cut_into_blocks(long, before, after), allowMissingColumns=True)
-        series = cls(frame, key, tuple(order), before, after, is_cut=True)
-        return series.with_columns({INDEX: f"coalesce({INDEX}, row_number() OVER ({series.window}))"})
+        census = None if all_short else take_census(rows, key)
+        frame, long = _separate(rows, key, order, census.heavy_keys if census else [])
+        if long is not None:
+            uncut = with_formulas(frame, {_BLOCK: f"{_UNCUT}L", _BORROWED: "false"})
+            frame = uncut.unionByName(_cut_into_blocks(long, before, after), allowMissingColumns=True)
+        series = cls(frame, key, tuple(order), before, after, is_cut=long is not None)
+        if census:
+            tasks = min(task_count(rows), 1 + census.rows // _MIN_TASK_ROWS)
+            series = replace(series, frame=frame.repartition(tasks, *series.partition))
+        place = f"bigint(row_number() OVER ({series.window}))"
+        return series.with_columns({INDEX: f"coalesce({INDEX}, {place})" if series.is_cut else place})
 
     @property
     def partition(self) -> tuple[str, ...]:
