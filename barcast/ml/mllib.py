@@ -15,6 +15,10 @@ PRICE_TREES = 100
 
 _ASSEMBLED, _SCALED = "_inputs", "_scaled"
 
+# Partitions are small until there are 64 of them, and then grow to the large size before there are more.
+_SMALL_PARTITION_ROWS = 50_000
+_LARGE_PARTITION_ROWS = 1_000_000
+
 
 def _in_fixed_layout(train: DataFrame) -> DataFrame:
     """The rows in partitions that depend only on the rows themselves.
@@ -22,7 +26,7 @@ def _in_fixed_layout(train: DataFrame) -> DataFrame:
     MLlib samples per partition, so this is what makes it fit the same model on any cluster.
     """
     rows = train.count()
-    partitions = 1 + max(min(rows // 20_000, 63), rows // 1_000_000)
+    partitions = 2 + max(min(rows // _SMALL_PARTITION_ROWS, 62), rows // _LARGE_PARTITION_ROWS)
     return train.repartition(partitions, "bar_id").sortWithinPartitions("bar_id")
 
 

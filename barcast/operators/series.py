@@ -121,7 +121,7 @@ class Series:
             frame = uncut.unionByName(_cut_into_blocks(long, before, after), allowMissingColumns=True)
         series = cls(frame, key, tuple(order), before, after, is_cut=long is not None)
         if census:
-            tasks = min(task_count(rows), 1 + census.rows // _MIN_TASK_ROWS)
+            tasks = min(task_count(rows), 2 + census.rows // _MIN_TASK_ROWS)
             series = replace(series, frame=frame.repartition(tasks, *series.partition))
         place = f"bigint(row_number() OVER ({series.window}))"
         return series.with_columns({INDEX: f"coalesce({INDEX}, {place})" if series.is_cut else place})

@@ -4,13 +4,17 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 
+from barcast.jobs.validation import score_folds
 from barcast.ml import classifiers, regressors
 from barcast.ml.linear import least_squares
 from barcast.ml.losses import HINGE_LOSS
 from barcast.ml.margins import MarginModel, fit_margin_model
+from barcast.ml.mllib import apply_pipeline, fit_pipeline
 from barcast.ml.search import all_settings, search_svms
-from tests.support import examples_of, logistic_probabilities, to_pandas, z_scores
+from barcast.operators.metrics import error_measures
+from tests.support import examples_of, logistic_probabilities, r2, to_pandas, z_scores
 
 
 def holdout(count):
@@ -43,6 +47,22 @@ def test_least_squares_takes_the_smallest_of_equally_good_coefficients(spark, sc
     np.testing.assert_allclose(to_pandas(examples.rows.withColumn("p", prediction), "bar_id").p, expected, atol=1e-7)
 
 
+def test_any_learner_can_be_judged_fold_by_fold(spark):
+    inputs, folds = dependent_inputs(90)[:, :3], np.arange(90) // 30
+    labels = inputs @ [2, -1, 0.5] + np.sin(np.arange(90))
+    examples, pasts = examples_of(spark, inputs, labels, folds), {1: (0,), 2: (0, 1)}
+
+    def mllib_plane(holdout):
+        return apply_pipeline(fit_pipeline(holdout, LinearRegression()), holdout.rows)
+
+    terms = np.column_stack([inputs, np.ones(90)])
+    planes = {fold: terms @ np.linalg.lstsq(terms[folds < fold], labels[folds < fold])[0] for fold in pasts}
+    expected = [r2(labels[folds == fold], plane[folds == fold]) for fold, plane in planes.items()]
+    for learner in (mllib_plane, regressors.linear_regressor):
+        scores = to_pandas(score_folds(examples, learner, pasts, error_measures("y")), "fold")
+        np.testing.assert_allclose(scores.r2, expected)
+
+
 def test_logistic_regression_finds_the_exact_minimiser(spark):
     inputs = dependent_inputs(300)
     labels = noisy_labels(inputs)

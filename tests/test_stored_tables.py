@@ -11,10 +11,10 @@ from barcast.cluster import files
 from barcast.jobs import history, refresh
 from barcast.jobs.intake import quarantine
 from barcast.plans import ingest_sql
-from barcast.sources.stored import KeyedTable
+from barcast.sources.stored import KeyedTable, Ledger, TimeSpan
 from barcast.sources.tables import read_table
 from barcast.streaming.runner import cut_into_loads
-from tests.support import HOUR, START, assert_same_rows, bar_rows, random_walk, run_sql, table
+from tests.support import HOUR, START, assert_same_rows, bar_rows, random_walk, run_sql, table, to_pandas
 
 
 @contextmanager
@@ -65,6 +65,18 @@ def test_a_change_rewrites_only_the_periods_that_it_touches(spark, tmp_path):
     assert stored.read(since=date(2024, 1, 2)).count() == 16
 
 
+def test_a_ledger_lookup_sees_only_earlier_batches_within_its_span(spark, tmp_path):
+    ledger, bars = Ledger(spark, str(tmp_path)), table(spark, "price_bars", bar_rows("A", random_walk(72)))
+    span = TimeSpan(START + 20 * HOUR, START + 60 * HOUR)
+    (tmp_path / "last_day=2024-01-01" / "batch=0" / "_temporary").mkdir(parents=True)
+    assert ledger.before(0, span, like=bars).isEmpty()
+
+    for batch, condition in enumerate(["bar_id <= 24", "false", "bar_id BETWEEN 25 AND 50", "bar_id > 50"]):
+        ledger.write(bars.where(condition), batch, TimeSpan.of(bars.where(condition), "timestamp"))
+    assert list(to_pandas(ledger.before(3, span, like=bars), "bar_id").bar_id) == list(range(21, 51))
+    assert_same_rows(ledger.read(), bars)
+
+
 def test_live_bars_win_whichever_source_is_merged_first_and_however_often(spark, market_dir, tmp_path):
     polls = read_table(spark, market_dir, "kline_polls")
     history.merge_polls(polls, str(tmp_path))
