@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from bisect import bisect_left
+from dataclasses import dataclass
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -57,6 +59,39 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
         raise FileExistsError(f"another writer has already published {path}")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a uniquely named folder that this process has written."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
+@dataclass(frozen=True)
+class Versions:
+    """A folder of small JSON records whose ``number`` counts up from 1. The newest one is in force."""
+
+    spark: SparkSession
+    path: str
+
+    def exists(self, number: int = 1) -> bool:
+        """Whether a version, by default any, has been published."""
+        return exists(self.spark, self._file(number))
+
+    def newest(self) -> dict | None:
+        """The version in force. Numbers have no gaps, so it is found without listing them all."""
+        beyond = 1
+        while self.exists(beyond):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=lambda number: not self.exists(number))
+        return read_json(self.spark, self._file(number)) if number else None
+
+    def publish(self, version: dict) -> None:
+        """Put a version in force, in one step."""
+        publish_json(self.spark, self._file(version["number"]), version)
+
+    def _file(self, number: int) -> str:
+        return f"{self.path}/{number:012d}.json"
+
+
 class TemporaryFolder:
     """A new, uniquely named folder that is removed when the Spark application ends."""
 

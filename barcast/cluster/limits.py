@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -14,7 +14,11 @@ class Limit:
 
     def of(self, rows: DataFrame) -> int:
         """The limit in force in the session that owns ``rows``."""
-        value = int(rows.sparkSession.conf.get(self.key, str(self.default)))
+        return self.in_session(rows.sparkSession)
+
+    def in_session(self, spark: SparkSession) -> int:
+        """The limit in force in a session."""
+        value = int(spark.conf.get(self.key, str(self.default)))
         if value < 1:
             raise ValueError(f"{self.key} must be positive, got {value}")
         return value
@@ -26,8 +30,17 @@ BLOCK_ROWS = Limit("spark.barcast.blockRows", 32_768)
 # A per-key summary is broadcast only if it has been counted and has at most this many rows.
 BROADCAST_ROWS = Limit("spark.barcast.broadcastRows", 500_000)
 
-# The most rows one task holds to grow trees. Above it, splits come from histograms summed across the cluster.
-TREE_TASK_ROWS = Limit("spark.barcast.treeTaskRows", 2_000_000)
+# Tree nodes with more rows than this are split from histograms summed across the cluster. The splits are the same.
+TREE_TASK_ROWS = Limit("spark.barcast.treeTaskRows", 65_536)
+
+# The boosting of many fits at once deals the train rows into shards of about this size, and into at least four.
+BOOSTING_SHARD_ROWS = Limit("spark.barcast.boostingShardRows", 16_384)
 
 # The number of rows the neighbour search aims to put into one cell of its index.
 NEIGHBOUR_CELL_ROWS = Limit("spark.barcast.neighbourCellRows", 4_096)
+
+# The train rows at which a radial kernel is evaluated. More are more accurate, at a cost in the square of their number.
+KERNEL_LANDMARKS = Limit("spark.barcast.kernelLandmarks", 128)
+
+# The symbol buckets of a new stored table. A change rewrites only the buckets that it touches, period by period.
+TABLE_BUCKETS = Limit("spark.barcast.tableBuckets", 8)

@@ -20,9 +20,9 @@ FAN_IN = 32
 _PARTIALS = "key bigint, source bigint, value binary"
 
 
-def as_array(names: Sequence[str], precision: str = "double") -> Column:
-    """Numeric columns as one array of ``double`` or ``float``."""
-    return F.expr(f"array({', '.join(f'{precision}(`{name}`)' for name in names)})")
+def as_array(names: Sequence[str]) -> Column:
+    """Numeric columns as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in names)})")
 
 
 def to_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,9 @@ from barcast.cluster.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_cleanup = RLock()
+
 _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -50,6 +54,18 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each query's shuffle files as soon as it ends, and not at some later garbage collection."""
+    with _changing_cleanup:
+        setting = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, setting)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a shared Parquet table and return a scan of it.
 

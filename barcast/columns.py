@@ -44,3 +44,16 @@ CLASSIFICATION_INPUTS = tuple(
 )
 
 MODEL_INPUTS = tuple(dict.fromkeys(REGRESSION_INPUTS + CLASSIFICATION_INPUTS))
+
+# Where in the CSV exports a bar comes from.
+EXPORT_LINE = ("file_id", "line_no")
+
+
+def row_key(columns: list[str]) -> tuple[str, ...]:
+    """What tells a table's rows apart for good: file and line if they come from CSV exports, else the bar number."""
+    return EXPORT_LINE if "file_id" in columns else ("bar_id",)
+
+
+def identity(columns: list[str]) -> tuple[str, ...]:
+    """The columns that a result about a table's bars carries along."""
+    return tuple(dict.fromkeys((*BAR_IDENTITY, *row_key(columns))))

@@ -1,34 +1,38 @@
 """A boosted price model of its own for every symbol, saved as one table row each."""
 
+import math
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.cluster import files
-from barcast.cluster.limits import BLOCK_ROWS, TREE_TASK_ROWS
+from barcast.cluster.limits import BLOCK_ROWS, BOOSTING_SHARD_ROWS
 from barcast.cluster.passes import as_array, to_matrix
 from barcast.cluster.results import small_table
-from barcast.cluster.skew import join_summary
+from barcast.cluster.scratch import materialize, scratch_folder, scratch_scope
+from barcast.cluster.skew import join_counted, join_summary
 from barcast.cluster.tasks import map_in_parallel, task_count
 from barcast.columns import REGRESSION_INPUTS
 from barcast.ml.examples import Batch, Examples
 from barcast.ml.splits import TEST_SHARE, shuffle_key
-from barcast.ml.trees.boosting import BoostingFit, fit_boosted
-from barcast.ml.trees.boosting_steps import BinnedRows, BoostedModel, Boosting
+from barcast.ml.trees.boosting import Team, boost_teams
+from barcast.ml.trees.boosting_steps import BoostedModel, Boosting, Shard
 from barcast.operators.series import INDEX, LENGTH, number_rows
 
 MODEL_SCHEMA = (
     "symbol string, base double, inputs array<array<bigint>>, thresholds array<array<double>>, "
-    "upper_moves array<array<boolean>>, leaves array<array<double>>"
+    "leaves array<array<double>>"
 )
 
+# About this many symbols of several shards share their passes, which bounds the models that are in memory at once.
+SYMBOLS_PER_WAVE = 2_000
+
 
 def with_symbol_split(features: DataFrame) -> DataFrame:
     """Add a ``split`` that holds back the usual share of each symbol's rows. Symbols with a single row are left out."""
-    numbered = number_rows(features.withColumn("_shuffled", shuffle_key()), "symbol", ("_shuffled", "bar_id"))
+    numbered = number_rows(features.withColumn("_shuffled", shuffle_key(features)), "symbol", ("_shuffled", "bar_id"))
     is_test = (F.col(INDEX) - 1) * TEST_SHARE.denominator < F.col(LENGTH) * TEST_SHARE.numerator
     split = F.when(is_test, "test").otherwise("train").alias("split")
     return numbered.where(F.col(LENGTH) > 1).select(*features.columns, split)
@@ -38,39 +42,46 @@ def _table_path(models_dir: str) -> str:
     return f"{models_dir}/symbol_models"
 
 
-def _to_record(symbol: str, model: BoostedModel) -> dict:
-    return {"symbol": symbol} | {name: np.asarray(value).tolist() for name, value in model._asdict().items()}
-
-
-def _from_record(record: dict) -> BoostedModel:
-    return BoostedModel(record["base"], *(np.array(record[name]) for name in BoostedModel._fields[1:]))
+def _boost_wave(design: DataFrame, sizes: DataFrame, settings: Boosting) -> DataFrame:
+    """The stored models of one wave's symbols, whose sums are keyed by symbol in every pass."""
+    spark, symbols = design.sparkSession, sizes.orderBy("symbol").collect()
+    numbers = small_table(spark, [(row.symbol, team) for team, row in enumerate(symbols)], "symbol string, team int")
+    teams = [Team(row.size, row.mean_label, [settings]) for row in symbols]
+    models = boost_teams(design.join(F.broadcast(numbers), "symbol"), teams) if teams else []
+    records = [{"symbol": row.symbol} | model.to_json() for row, [model] in zip(symbols, models, strict=True)]
+    return materialize(small_table(spark, records, MODEL_SCHEMA))
 
 
+@scratch_scope()
 def train_symbol_models(train: DataFrame, models_dir: str, settings: Boosting | None = None) -> None:
     """Fit a model on each symbol's stored feature rows and save them all, replacing earlier ones.
 
-    Most symbols are fitted side by side, one per group. Those too long for a task are boosted across the cluster.
+    No task holds more than a shard of a symbol. Symbols of a single shard need no passes and are fitted side by side.
     """
     spark, settings = train.sparkSession, settings or Boosting()
+    design = Examples(train.withColumn("fold", F.lit(1)), REGRESSION_INPUTS, "target_close").design((1,), "symbol")
+    sizes = materialize(design.groupBy("symbol").agg(F.count("*").alias("size"), F.avg("label").alias("mean_label")))
+    is_sharded = F.col("size") > BOOSTING_SHARD_ROWS.of(train)
+    symbol_count, sharded_count = sizes.agg(F.count("*"), F.count_if(is_sharded)).first()
+    sized = join_counted(design, sizes, symbol_count, "symbol")
 
-    def examples_of(rows: DataFrame) -> Examples:
-        return Examples(rows.withColumn("fold", F.lit(1)), REGRESSION_INPUTS, "target_close")
+    def fit_single(rows: pa.Table) -> pa.Table:
+        model = Shard.of(Batch.of(rows).in_id_order()).boost(settings)
+        return pa.Table.from_pylist([{"symbol": rows["symbol"][0].as_py()} | model.to_json()])
 
-    def fit_group(rows: pa.Table) -> pa.Table:
-        model = BinnedRows(Batch.of(rows).in_id_order()).boost(settings)
-        return pa.Table.from_pylist([_to_record(rows["symbol"][0].as_py(), model)])
+    single = sized.where(~is_sharded).repartition(task_count(design), "symbol")
+    models = [single.groupBy("symbol").applyInArrow(fit_single, MODEL_SCHEMA)]
+    if waves := math.ceil(sharded_count / SYMBOLS_PER_WAVE):
+        wave, path = F.pmod(F.xxhash64("symbol"), F.lit(waves)), f"{scratch_folder(spark, 'symbols')}/rows"
+        sized.where(is_sharded).withColumn("wave", wave).write.partitionBy("wave").parquet(path)
+        filed = spark.read.parquet(path)
 
-    def fit_long(symbol: str) -> DataFrame:
-        [model] = fit_boosted(examples_of(train.where(F.col("symbol") == symbol)), [BoostingFit(settings, (1,))])
-        return small_table(spark, [_to_record(symbol, model)], MODEL_SCHEMA)
+        def fit_wave(number: int) -> DataFrame:
+            members = sizes.where(is_sharded & (wave == number))
+            return _boost_wave(filed.where(F.col("wave") == number), members, settings)
 
-    # At most one name per TREE_TASK_ROWS rows.
-    long = train.groupBy("symbol").count().where(F.col("count") > TREE_TASK_ROWS.of(train))
-    long_symbols = [row.symbol for row in long.collect()]
-    short = examples_of(train.where(~F.col("symbol").isin(long_symbols))).design((1,), "symbol")
-    models = short.repartition(task_count(short), "symbol").groupBy("symbol").applyInArrow(fit_group, MODEL_SCHEMA)
-    long_models = map_in_parallel(spark, fit_long, long_symbols)
-    reduce(DataFrame.union, long_models, models).write.mode("overwrite").parquet(_table_path(models_dir))
+        models += map_in_parallel(spark, fit_wave, range(waves), at_once=2)
+    reduce(DataFrame.union, models).write.mode("overwrite").parquet(_table_path(models_dir))
 
 
 def _read_models(spark: SparkSession, models_dir: str) -> DataFrame:
@@ -83,7 +94,7 @@ def load_symbol_model(spark: SparkSession, models_dir: str, symbol: str) -> Boos
     record = _read_models(spark, models_dir).where(F.col("symbol") == symbol).first()
     if record is None:
         raise KeyError(f"{models_dir} holds no model for {symbol!r}")
-    return _from_record(record.asDict())
+    return BoostedModel.from_json(record.asDict())
 
 
 def predict_by_symbol(features: DataFrame, models_dir: str, keep: tuple[str, ...]) -> DataFrame:
@@ -100,7 +111,7 @@ def predict_by_symbol(features: DataFrame, models_dir: str, keep: tuple[str, ...
     def predict(lane: pa.Table, saved: pa.Table) -> pa.Table:
         if not len(lane) or not len(saved):
             return pa.table({})
-        predictions = _from_record(saved.to_pylist()[0]).margins(to_matrix(lane["values"]))
+        predictions = BoostedModel.from_json(saved.to_pylist()[0]).margins(to_matrix(lane["values"]))
         return lane.select(keep).append_column("prediction", pa.array(predictions))
 
     schema = f"{features.select(*keep).schema.toDDL()}, prediction double"

@@ -138,7 +138,7 @@ class Examples:
         """The rows that the split holds back."""
         return self.rows.where(F.col("fold") == TEST_FOLD)
 
-    def design(self, folds: Folds, *extra: str, precision: str = "double") -> DataFrame:
+    def design(self, folds: Folds, *extra: str) -> DataFrame:
         """The rows of some folds in the form that tasks read as a :class:`Batch`."""
         return self.rows.where(F.col("fold").isin(list(folds))).select(
             *extra,
@@ -146,10 +146,10 @@ class Examples:
             row_draw().alias("draw"),
             "fold",
             F.col(self.label).cast("double").alias("label"),
-            as_array(self.inputs, precision).alias("inputs"),
+            as_array(self.inputs).alias("inputs"),
         )
 
     def sample_inputs(self, folds: Folds, size: int) -> np.ndarray:
-        """The inputs of at most ``size`` random rows, for placing bin edges or kernel landmarks."""
+        """The inputs of at most ``size`` random rows, for placing kernel landmarks."""
         chosen = sample_rows(self.design(folds), self.moments(folds).count, size).select("inputs")
         return to_matrix(chosen.toArrow()["inputs"]).reshape(-1, len(self.inputs))

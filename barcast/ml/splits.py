@@ -16,18 +16,19 @@ from pyspark.sql import functions as F
 
 from barcast.cluster.limits import BLOCK_ROWS
 from barcast.cluster.results import small_table
+from barcast.columns import row_key
 from barcast.functions.times import time_literal
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
 
-# Hashes are bucketed by their first digits: never more than about a million buckets.
-_BUCKET_DIGITS = range(2, 6)
+# Hashes are bucketed by their first digits: never more than 65,536 buckets, whose offsets are broadcast.
+_BUCKET_DIGITS = range(2, 5)
 
 
-def shuffle_key(seed: int = SEED) -> Column:
+def shuffle_key(rows: DataFrame, seed: int = SEED) -> Column:
     """The text by which rows are put in shuffle order."""
-    return F.md5(F.concat(F.lit(f"{seed}:"), F.col("bar_id").cast("string")))
+    return F.md5(F.concat_ws(":", F.lit(seed), *row_key(rows.columns)))
 
 
 def _stratum(by: str | None) -> Column:
@@ -38,7 +39,7 @@ def _hashed(rows: DataFrame, by: str | None, seed: int) -> DataFrame:
     """Add the ``_stratum``, the ``_value`` to order by, and a ``_bucket`` that preserves that order."""
     blocks = rows.count() / BLOCK_ROWS.of(rows)
     digits = next((digits for digits in _BUCKET_DIGITS if 16**digits >= blocks), _BUCKET_DIGITS[-1])
-    keyed = rows.withColumns({"_stratum": _stratum(by), "_value": shuffle_key(seed)})
+    keyed = rows.withColumns({"_stratum": _stratum(by), "_value": shuffle_key(rows, seed)})
     return keyed.withColumn("_bucket", F.conv(F.substring("_value", 1, digits), 16, 10).cast("int"))
 
 
@@ -75,7 +76,7 @@ def _cuts_below(value: Column, cuts: Iterable[Column]) -> Column:
 
 def _part_number(rows: DataFrame, last_ranks: Callable[[int], list[int]], by: str | None, seed: int) -> Column:
     """The part, from 1, in which a row falls when each stratum's shuffle order is cut after the given ranks."""
-    key, number = shuffle_key(seed), F.lit(None).cast("int")
+    key, number = shuffle_key(rows, seed), F.lit(None).cast("int")
     for stratum, cuts in _values_at(_hashed(rows, by, seed), last_ranks).items():
         number = F.when(_stratum(by) == stratum, 1 + _cuts_below(key, map(F.lit, cuts))).otherwise(number)
     return number

@@ -1,9 +1,4 @@
-"""The steps of histogram boosting that work on one task's rows.
-
-Level ``k`` of a tree has the nodes ``0`` to ``2**k - 1``. When node ``i`` splits, its heavier side keeps the number
-``i`` and its lighter side moves to ``i + 2**k``. Only rows that have just moved need to be counted again, because the
-histogram of those that stayed is the difference to their parent's.
-"""
+"""The steps of gradient boosting that work on one shard of the train rows."""
 
 from __future__ import annotations
 
@@ -15,13 +10,15 @@ import numpy as np
 from barcast.ml.examples import Batch, uniform
 from barcast.ml.losses import sigmoid
 from barcast.ml.splits import SEED
-from barcast.ml.trees.bins import BINS, EDGE_SAMPLE_ROWS, bin_edges, to_bins
+
+# A shard looks for splits at this many of its quantiles.
+BINS = 64
 
 # A child must have at least this much summed curvature: one row, under squared error.
 MIN_CHILD_WEIGHT = 1.0
 
-# Rows are summed in chunks that stay in the processor's cache.
-_CHUNK_ROWS = 32_768
+# Splits this close to the best count as equal, so that rounding cannot decide between them; the first one wins.
+_NEARLY = 1 - 1e-10
 
 
 class Boosting(NamedTuple):
@@ -36,171 +33,134 @@ class Boosting(NamedTuple):
     l2: float = 1.0
     is_classifier: bool = False
 
-    @property
-    def cost(self) -> float:
-        """Roughly how long a fit takes, relative to others on the same rows."""
-        return self.trees * self.depth * self.column_sample
+    def base(self, mean_label: float) -> float:
+        """The margin before the first tree."""
+        share = np.clip(mean_label, 1e-6, 1 - 1e-6)
+        return float(np.log(share / (1 - share)) if self.is_classifier else mean_label)
+
+    def leaves(self, sums: np.ndarray) -> np.ndarray:
+        """The penalised Newton steps for summed slopes and curvatures."""
+        return -self.learning_rate * (sums[0] - sums[0].clip(-self.l1, self.l1)) / (sums[1] + max(self.l2, 1e-9))
+
+    def worth(self, sums: np.ndarray) -> np.ndarray:
+        """How much loss those steps save."""
+        return (sums[0] - sums[0].clip(-self.l1, self.l1)) ** 2 / (sums[1] + max(self.l2, 1e-9))
+
+
+class Shape(NamedTuple):
+    """A tree's splits, level after level. A node that does not split has an infinite threshold."""
+
+    inputs: np.ndarray
+    thresholds: np.ndarray
+
+    @classmethod
+    def unsplit(cls, depth: int) -> Shape:
+        """A tree that sends all rows to its first leaf."""
+        return cls(np.zeros(2**depth - 1, np.int64), np.full(2**depth - 1, np.inf))
+
+    def route(self, columns: np.ndarray) -> np.ndarray:
+        """The leaf of each row of a matrix that has one line per input."""
+        starts, rows = self.inputs * columns.shape[1], np.arange(columns.shape[1])
+        nodes = 1 + (columns[self.inputs[0]] > self.thresholds[0])
+        for _ in range(len(self.inputs).bit_length() - 1):
+            goes_right = columns.take(starts.take(nodes) + rows) > self.thresholds.take(nodes)
+            nodes += nodes + 1 + goes_right
+        return nodes - len(self.inputs)
 
 
 class BoostedModel(NamedTuple):
-    """A base margin plus trees, one per matrix row, with their splits level after level."""
+    """A base margin plus trees, one per matrix row."""
 
     base: float
     inputs: np.ndarray
     thresholds: np.ndarray
-    upper_moves: np.ndarray
     leaves: np.ndarray
 
+    @classmethod
+    def of(cls, base: float, trees: Sequence[tuple[Shape, np.ndarray]]) -> BoostedModel:
+        """The model of some shapes with their leaf values."""
+        return cls(base, *map(np.array, zip(*((*shape, leaves) for shape, leaves in trees), strict=True)))
+
     def margins(self, inputs: np.ndarray) -> np.ndarray:
         """The prediction, or the log-odds of a classifier, for each row."""
         columns, margins = np.ascontiguousarray(inputs.T), np.full(len(inputs), self.base)
         for *splits, leaves in zip(*self[1:], strict=True):
-            margins += leaves.take(_route(columns, list(zip(*(field.tolist() for field in splits), strict=True))))
+            margins += leaves.take(Shape(*splits).route(columns))
         return margins
 
-
-def _descend(columns: np.ndarray, nodes: np.ndarray, level: Sequence[tuple]) -> np.ndarray:
-    """Move rows through the splits of one level. A node without a split names the input -1."""
-    moves = np.zeros(len(nodes), bool)
-    for node, (column, threshold, upper_moves) in enumerate(level):
-        if column >= 0:
-            moves |= (nodes == node) & (columns[column] > threshold if upper_moves else columns[column] <= threshold)
-    return nodes + moves * np.min_scalar_type(len(level)).type(len(level))
-
-
-def _route(columns: np.ndarray, splits: Sequence[tuple]) -> np.ndarray:
-    nodes = np.zeros(columns.shape[1], np.uint8)
-    for level in range(len(splits).bit_length()):
-        nodes = _descend(columns, nodes, splits[2**level - 1 : 2 ** (level + 1) - 1])
-    return nodes
-
-
-class Tree:
-    """A tree over bins that grows one level at a time, on its own sample of the rows and inputs."""
-
-    def __init__(self, settings: Boosting, number: int, width: int):
-        self.settings, self.number = settings, number
-        shuffled = np.random.default_rng([SEED, number]).permutation(width)
-        self.columns = np.sort(shuffled[: max(1, int(settings.column_sample * width))])
-        self.splits: list[tuple[int, int, bool]] = []
-        self.leaves: np.ndarray | None = None
-
-    @property
-    def is_grown(self) -> bool:
-        """Whether the tree has all its levels."""
-        return len(self.splits) == 2**self.settings.depth - 1
-
-    def route(self, bins: np.ndarray) -> np.ndarray:
-        """Each row's node below the levels grown so far."""
-        return _route(bins, self.splits)
-
-    def derivatives(self, margins: np.ndarray, labels: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's loss slope and curvature as one complex number, which one addition sums, and whether it counts."""
-        both = np.empty(len(labels), complex)
-        if self.settings.is_classifier:
-            probability = sigmoid(margins)
-            both.real, both.imag = probability - labels, probability * (1 - probability)
-        else:
-            both.real, both.imag = margins - labels, 1
-        if self.settings.row_sample == 1:
-            return both, np.ones(len(labels), bool)
-        return both, uniform(draws, np.random.default_rng([SEED, self.number, 1])) < self.settings.row_sample
-
-    def histogram(self, bins: np.ndarray, derivatives: np.ndarray, counts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Summed derivatives by node, input and bin: of the root, or of the rows that moved in the last level."""
-        first_moved, stride = (len(self.splits) + 1) // 2, len(self.columns) * BINS
-        sums = np.zeros(max(first_moved, 1) * stride, complex)
-        targets = [(sums[place * BINS :], bins[column]) for place, column in enumerate(self.columns.tolist())]
-        if first_moved:
-            moved = np.flatnonzero((nodes >= first_moved) & counts)
-            for start in range(0, len(moved), _CHUNK_ROWS):
-                rows = moved[start : start + _CHUNK_ROWS]
-                offsets, values = (nodes.take(rows) - first_moved).astype(np.intp) * stride, derivatives.take(rows)
-                for cells, column in targets:
-                    np.add.at(cells, offsets + column.take(rows), values)
-        else:
-            for start in range(0, len(nodes), _CHUNK_ROWS):
-                rows = slice(start, start + _CHUNK_ROWS)
-                values = derivatives[rows] * counts[rows]
-                for cells, column in targets:
-                    np.add.at(cells, column[rows].astype(np.intp), values)
-        return sums.reshape(-1, len(self.columns), BINS)
-
-
-class Booster:
-    """One fit in progress: it turns summed histograms into splits and leaves."""
-
-    def __init__(self, settings: Boosting, mean_label: float, edges: np.ndarray):
-        share = np.clip(mean_label, 1e-6, 1 - 1e-6)
-        self.base = float(np.log(share / (1 - share)) if settings.is_classifier else mean_label)
-        self.settings, self.edges, self.trees = settings, edges, []
-        # Slope and curvature, at or below and above every candidate threshold, for each node of the current level.
-        cells = len(Tree(settings, 0, len(edges)).columns) * BINS
-        self._sums, self._work = np.empty((2, 2, 2 ** (settings.depth - 1), cells)), np.empty((2, 2, 8, cells))
-
-    def plant(self) -> Tree:
-        """Start the next tree."""
-        self.trees.append(Tree(self.settings, len(self.trees), len(self.edges)))
-        return self.trees[-1]
-
-    def grow(self, histogram: np.ndarray) -> list[tuple]:
-        """Add a level to the newest tree, given its :meth:`Tree.histogram` over all train rows, and return it."""
-        tree, measured = self.trees[-1], histogram.cumsum(axis=2).reshape(len(histogram), -1)
-        width = len(tree.splits) + 1
-        sums, stayed = self._sums[:, :, :width], width // 2
-        sums[0, 0, stayed:], sums[1, 0, stayed:] = measured.real, measured.imag
-        if stayed:
-            sums[:, 0, :stayed] -= sums[:, 0, stayed:]
-
-        group = self._work.shape[2]
-        best = np.concatenate([self._best_cells(sums[:, :, start : start + group]) for start in range(0, width, group)])
-        slope, curvature = sums[:, :, np.arange(width), best]
-        upper_moves = curvature[1] <= curvature[0]
-        inputs = np.where(best < 0, -1, tree.columns[best // BINS])
-        tree.splits += zip(inputs.tolist(), (best % BINS).tolist(), upper_moves.tolist(), strict=True)
-        if tree.is_grown:
-            pull = np.sign(slope) * np.maximum(np.abs(slope) - self.settings.l1, 0)
-            steps = -self.settings.learning_rate * pull / (curvature + max(self.settings.l2, 1e-9))
-            tree.leaves = np.where(upper_moves, steps, steps[::-1]).ravel()
-        return tree.splits[width - 1 :]
-
-    def _best_cells(self, sums: np.ndarray) -> np.ndarray:
-        """For a few nodes, the threshold that saves the most penalised loss, or -1 if none beats having no split."""
-        np.subtract(sums[:, 0, :, -1:], sums[:, 0], out=sums[:, 1])
-        (slope, curvature), (worth, damped) = sums, self._work[:, :, : sums.shape[2]]
-        np.subtract(slope, slope.clip(-self.settings.l1, self.settings.l1, out=worth), out=worth)
-        worth *= worth
-        worth /= np.add(curvature, max(self.settings.l2, 1e-9), out=damped)
-        both_sides = np.add(*worth, out=worth[0])
-        unsplit = both_sides[:, -1] * (1 + 1e-12)
-        np.copyto(both_sides, 0, where=np.minimum(*curvature, out=damped[0]) < MIN_CHILD_WEIGHT)
-        best = both_sides.argmax(axis=1)
-        return np.where(both_sides[np.arange(len(best)), best] > unsplit, best, -1)
-
-    def model(self) -> BoostedModel:
-        """The trees so far, with thresholds on the raw inputs."""
-        inputs, bins, upper_moves = np.array([tree.splits for tree in self.trees]).transpose(2, 0, 1)
-        leaves = np.array([tree.leaves for tree in self.trees])
-        return BoostedModel(self.base, inputs, self.edges[inputs, bins], upper_moves.astype(bool), leaves)
-
-
-class BinnedRows:
-    """Train rows that one task holds, binned once for any number of fits."""
-
-    def __init__(self, train: Batch):
-        self.labels, self.draws = train.labels, train.draws
-        self.edges = bin_edges(train.inputs[np.argsort(train.draws.view(np.int64))[:EDGE_SAMPLE_ROWS]])
-        self.bins = to_bins(train.inputs, self.edges)
+    def to_json(self) -> dict:
+        """The model as plain values."""
+        return {name: np.asarray(value).tolist() for name, value in self._asdict().items()}
+
+    @classmethod
+    def from_json(cls, saved: dict) -> BoostedModel:
+        """The inverse of :meth:`to_json`."""
+        return cls(saved["base"], *(np.array(saved[name]) for name in cls._fields[1:]))
+
+
+class Shard(NamedTuple):
+    """A random part of the train rows, with one line per input, and their bins between its own quantiles."""
+
+    draws: np.ndarray
+    labels: np.ndarray
+    columns: np.ndarray
+    edges: np.ndarray
+    bins: np.ndarray
+
+    @classmethod
+    def of(cls, train: Batch) -> Shard:
+        """Bin some rows, once for any number of fits."""
+        columns = np.ascontiguousarray(train.inputs.T)
+        quantiles = np.quantile(columns, np.arange(1, BINS) / BINS, axis=1, method="lower")
+        edges = np.column_stack([quantiles.T, np.full(len(columns), np.inf)])
+        bins = np.array([np.searchsorted(*pair) for pair in zip(edges, columns, strict=True)], np.uint8)
+        return cls(train.draws, train.labels, columns, edges, bins)
+
+    def _derivatives(self, settings: Boosting, number: int, margins: np.ndarray) -> np.ndarray:
+        """Each row's loss slope and curvature, or zeros if the tree's row sample leaves it out."""
+        answers = sigmoid(margins) if settings.is_classifier else margins
+        curvature = answers * (1 - answers) if settings.is_classifier else np.ones(len(answers))
+        both = np.array([answers - self.labels, curvature])
+        if settings.row_sample < 1:
+            both *= uniform(self.draws, np.random.default_rng([SEED, number, 1])) < settings.row_sample
+        return both
+
+    def leaf_sums(self, settings: Boosting, number: int, margins: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """The summed slopes and curvatures of the rows in each leaf."""
+        derivatives = self._derivatives(settings, number, margins)
+        return np.array([np.bincount(leaves, values, 2**settings.depth) for values in derivatives])
+
+    def propose(self, settings: Boosting, number: int, margins: np.ndarray) -> Shape:
+        """The splits, on the tree's sample of the inputs, that save the most penalised loss on these rows."""
+        shuffled = np.random.default_rng([SEED, number]).permutation(len(self.columns))
+        tried = np.sort(shuffled[: max(1, int(settings.column_sample * len(shuffled)))])
+        derivatives = self._derivatives(settings, number, margins)
+        counted = np.flatnonzero(derivatives[1])
+        cells = self.bins[tried].take(counted, axis=1) + BINS * np.arange(len(tried))[:, None]
+        weights, stride = np.tile(derivatives.take(counted, axis=1), len(tried)), len(tried) * BINS
+
+        shape, nodes = Shape.unsplit(settings.depth), np.zeros(len(counted), np.int64)
+        for width in (2**level for level in range(settings.depth)):
+            places = (cells + nodes * stride).ravel()
+            left = np.array([np.bincount(places, values, width * stride) for values in weights], float)
+            left = left.reshape(2, width, -1, BINS).cumsum(axis=3).reshape(2, width, stride)
+            right = left[..., -1:] - left
+            worth = (settings.worth(left) + settings.worth(right)) * (np.minimum(left[1], right[1]) >= MIN_CHILD_WEIGHT)
+            good = worth.max(axis=1) * _NEARLY
+            best = np.where(good > settings.worth(left[..., -1]), (worth >= good[:, None]).argmax(axis=1), stride - 1)
+            level = slice(width - 1, 2 * width - 1)
+            shape.inputs[level], shape.thresholds[level] = tried[best // BINS], self.edges[tried].take(best)
+            own_cells = cells.take((best // BINS * len(nodes)).take(nodes) + np.arange(len(nodes)))
+            nodes += nodes + (own_cells > best.take(nodes))
+        return shape
 
     def boost(self, settings: Boosting) -> BoostedModel:
-        """Make a whole fit."""
-        booster = Booster(settings, self.labels.mean(), self.edges)
-        margins = np.full(len(self.labels), booster.base)
-        for _ in range(settings.trees):
-            tree = booster.plant()
-            nodes, derivatives = tree.route(self.bins), tree.derivatives(margins, self.labels, self.draws)
-            while not tree.is_grown:
-                level = booster.grow(tree.histogram(self.bins, *derivatives, nodes))
-                nodes = _descend(self.bins, nodes, level)
-            margins += tree.leaves.take(nodes)
-        return booster.model()
+        """The whole fit, if this shard is the only one and so has no sums to exchange."""
+        base, trees = settings.base(self.labels.mean()), []
+        margins = np.full(len(self.labels), base)
+        for number in range(settings.trees):
+            shape = self.propose(settings, number, margins)
+            leaves = shape.route(self.columns)
+            trees.append((shape, settings.leaves(self.leaf_sums(settings, number, margins, leaves))))
+            margins += trees[-1][1].take(leaves)
+        return BoostedModel.of(base, trees)

@@ -1,18 +1,17 @@
-"""Tree learners against plain recursive versions, and their two ways of spreading work against each other."""
+"""Tree learners against plain recursive versions, and their independence of how the work is spread."""
 
 import numpy as np
 import pytest
 
 from barcast.cluster.limits import TREE_TASK_ROWS
 from barcast.ml import classifiers, regressors
-from barcast.ml.examples import Batch
+from barcast.ml.examples import Batch, Examples
 from barcast.ml.losses import sigmoid
-from barcast.ml.trees import boosting, crowns
-from barcast.ml.trees.boosting import BoostingFit, held_out_r2
-from barcast.ml.trees.boosting_steps import BinnedRows, Boosting
-from barcast.ml.trees.crowns import Forest
+from barcast.ml.trees import boosting, crowns, forest
+from barcast.ml.trees.boosting import BoostingFit, fit_boosted, held_out_r2
+from barcast.ml.trees.boosting_steps import Boosting, Shape, Shard
+from barcast.ml.trees.crowns import Coding, Forest
 from barcast.ml.trees.forest import Cut, forest_predictions
-from barcast.ml.trees.forest_steps import SubtreeGrower, open_nodes, root_only, route
 from tests.support import examples_of, r2, to_pandas
 
 
@@ -30,27 +29,28 @@ def best_side(inputs, thresholds, rows, worth):
     return max(((worth(left) + worth(rows & ~left) - worth(rows), left) for left in sides), key=lambda pair: pair[0])
 
 
-@pytest.mark.parametrize(("depth", "leaf_cap"), [(3, 0), (0, 5), (2, 10), (0, 0)])
-def test_a_cut_of_a_deep_tree_is_the_tree_that_best_first_growth_makes(depth, leaf_cap):
+def test_every_cut_of_a_deep_tree_is_the_tree_that_best_first_growth_makes(spark):
     inputs, labels = hilly(70)
-    weights = np.random.default_rng(1).poisson(1, 70).astype(float)
+    own = examples_of(spark, inputs, labels, np.ones(70, int))
+    codes, cuts = Coding.fit(own, (1,)).codes(inputs), [Cut(1, 3, 0), Cut(1, 0, 5), Cut(1, 2, 10), Cut(1)]
+    got = to_pandas(forest_predictions(own, [Forest((1,), (1,), 4, bootstrap=False)], cuts), "bar_id")
 
     def worth(rows):
-        return (weights @ (labels * rows)) ** 2 / (weights @ rows) if rows.any() else -np.inf
+        return labels[rows].sum() ** 2 / rows.sum() if rows.any() else -np.inf
 
-    def leaf(rows, level):
-        gain, left = best_side(inputs, inputs[rows].T, rows, worth)
+    def leaf(rows, level, depth):
+        bin_ends = [values | (1 << max(int(np.ptp(values)).bit_length() - 6, 0)) - 1 for values in codes[rows].T]
+        gain, left = best_side(codes, bin_ends, rows, worth)
         return (gain if level < (depth or np.inf) else 0, left, rows, level)
 
-    leaves = [leaf(weights > 0, 0)]
-    while len(leaves) != leaf_cap and leaves[-1][0] > 1e-9:
-        _, left, rows, level = leaves.pop()
-        leaves = sorted([*leaves, leaf(left, level + 1), leaf(rows & ~left, level + 1)], key=lambda each: each[0])
-
-    tree = SubtreeGrower(inputs, labels, 4, np.inf).grow(root_only(), 0, weights, np.random.default_rng(2))
-    answers = tree["value"][route(tree, inputs, open_nodes(tree, depth, leaf_cap))]
-    for *_, rows, _ in leaves:
-        np.testing.assert_allclose(answers[rows], np.average(labels[rows], weights=weights[rows]))
+    for answers, (_, depth, leaf_cap) in zip(np.stack(got.predictions).T, cuts, strict=True):
+        leaves = [leaf(np.ones(70, bool), 0, depth)]
+        while len(leaves) != leaf_cap and leaves[-1][0] > 1e-9:
+            _, left, rows, level = leaves.pop()
+            leaves += [leaf(side, level + 1, depth) for side in (left, rows & ~left)]
+            leaves.sort(key=lambda each: each[0])
+        for *_, rows, _ in leaves:
+            np.testing.assert_allclose(answers[rows], labels[rows].mean())
 
 
 def plain_boosted_tree(inputs, edges, slope, curvature, settings):
@@ -74,7 +74,7 @@ def test_boosting_takes_the_penalised_newton_steps(is_classifier):
     inputs, labels = hilly(300)
     labels = sigmoid(labels - 2) if is_classifier else labels
     settings = Boosting(trees=4, depth=3, learning_rate=0.5, l1=0.5, l2=1.5, is_classifier=is_classifier)
-    train = BinnedRows(Batch(np.arange(300), np.arange(300, dtype=np.uint64), np.ones(300), labels, inputs))
+    train = Shard.of(Batch(np.arange(300), np.arange(300, dtype=np.uint64), np.ones(300), labels, inputs))
 
     margins = np.full(300, np.log(labels.mean() / (1 - labels.mean())) if is_classifier else labels.mean())
     for _ in range(settings.trees):
@@ -89,14 +89,27 @@ def examples(spark):
     return examples_of(spark, *hilly(1500), np.arange(1500) % 4)
 
 
-def test_spreading_the_rows_boosts_the_same_trees_as_spreading_the_fits(examples, set_limit, monkeypatch):
+def test_boosted_leaves_are_fitted_on_the_rows_of_all_shards(examples):
+    inputs, labels = (values[np.arange(1500) % 4 > 0] for values in hilly(1500))
+    [model] = fit_boosted(examples, [BoostingFit(Boosting(trees=13, depth=3, learning_rate=0.5), (1, 2, 3))])
+    margins = np.full(len(labels), labels.mean())
+    for *splits, values in zip(*model[1:], strict=True):
+        leaves = Shape(*splits).route(np.ascontiguousarray(inputs.T))
+        expected = 0.5 * np.bincount(leaves, labels - margins, 8) / (np.bincount(leaves, minlength=8) + 1)
+        np.testing.assert_allclose(values, expected, atol=1e-12)
+        margins += values[leaves]
+    assert r2(labels, margins) > 0.9
+
+
+def test_a_boosted_fit_depends_neither_on_its_company_nor_on_the_layout(examples, monkeypatch):
     sampled = Boosting(trees=5, depth=2, learning_rate=0.5, row_sample=0.6, column_sample=0.8, l1=0.1)
-    fits = [BoostingFit(sampled, (1, 2), held_out=3), BoostingFit(Boosting(3, 3, 0.5), (1, 2), held_out=3)]
-    in_tasks = held_out_r2(examples, fits)
-    set_limit(TREE_TASK_ROWS, 100)
-    monkeypatch.setattr(boosting, "TREES_PER_SNAPSHOT", 2)
-    assert held_out_r2(examples, fits) == pytest.approx(in_tasks, rel=1e-9)
-    assert min(in_tasks) > 0.3
+    settings = (sampled, Boosting(3, 3, 0.5))
+    fits = [BoostingFit(each, examples.without(fold), fold) for each in settings for fold in (3, 1)]
+    [alone] = held_out_r2(examples, fits[:1])
+    monkeypatch.setattr(boosting, "_MOST_PASSES_PER_SNAPSHOT", 1)
+    together = held_out_r2(Examples(examples.rows.repartition(7), examples.inputs, "y", (1, 2, 3)), fits)
+    assert together[0] == pytest.approx(alone, rel=1e-9)
+    assert min(together) > 0.3
 
 
 @pytest.mark.parametrize("task_rows", [1_000_000, 100])
@@ -111,21 +124,27 @@ def test_a_fully_grown_tree_predicts_the_mean_of_each_leaf(examples, set_limit,
     assert r2(test.y, test.prediction) > 0.85
 
 
-def test_a_forest_with_crowns_is_as_good_as_one_without(examples, set_limit, monkeypatch):
-    cuts = [Cut(18), Cut(6, depth=4), Cut(18, leaf_cap=4), Cut(1, leaf_cap=4)]
+def test_forest_predictions_do_not_depend_on_any_size_limit(examples, set_limit, monkeypatch):
+    cuts = [Cut(10), Cut(6, depth=4), Cut(10, leaf_cap=4), Cut(1, leaf_cap=4)]
+    forests = [Forest((1, 2, 3), (0,), 4), Forest((1, 2), (3,), 2)]
+    usual = to_pandas(forest_predictions(examples, forests, cuts), "forest", "bar_id")
+    assert list(usual.bar_id) == [*range(0, 1500, 4), *range(3, 1500, 4)]
+    answers = np.stack(usual.predictions[:375]).T
+    assert len(set(answers[3])) == 4
+    assert np.all(np.diff([r2(usual.label[:375], each) for each in answers[:3]]) < 0)
+
+    set_limit(TREE_TASK_ROWS, 40)
+    monkeypatch.setattr(crowns, "NODES_PER_PASS", 100)
+    monkeypatch.setattr(forest, "_WAVE_ROWS", 15 * 1500)
+    limited = to_pandas(forest_predictions(examples, forests, cuts), "forest", "bar_id")
+    np.testing.assert_allclose(np.stack(limited.predictions), np.stack(usual.predictions), atol=1e-12)
 
-    def scores():
-        got = to_pandas(forest_predictions(examples, [Forest((1, 2, 3), (0,), 4)], cuts), "bar_id")
-        predictions = np.stack(got.predictions).T
-        assert list(got.bar_id) == list(range(0, 1500, 4))
-        assert len(set(predictions[3])) == 4
-        return [r2(got.label, answers) for answers in predictions[:3]]
 
-    without_crowns = scores()
-    assert without_crowns == sorted(without_crowns, reverse=True)
-    set_limit(TREE_TASK_ROWS, 300)
-    monkeypatch.setattr(crowns, "NODES_PER_PASS", 50)
-    assert scores() == pytest.approx(without_crowns, abs=0.05)
+def test_a_large_node_is_split_at_a_thin_lower_tail(spark):
+    inputs = np.concatenate([-np.linspace(0.01, 4, 400), np.zeros(39_600)])
+    own = examples_of(spark, inputs[:, None], np.sin(inputs), np.ones(40_000, int))
+    got = to_pandas(regressors.tree_regressor(own), "bar_id")
+    np.testing.assert_allclose(got.prediction, np.sin(inputs), atol=1e-12)
 
 
 def test_a_mass_of_equal_rows_ends_in_the_crown(spark, set_limit):
