@@ -2,12 +2,12 @@
 
 Beside the features, the job stores every winning bar with the indicators' memory at that bar, and how many bars each
 symbol has in each month. A load therefore derives each of its series again only from the earliest time it touches, and
-reads only the months that this takes.
+reads and writes only the symbol buckets and months that this takes.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.cluster.scratch import materialize, scratch_scope
@@ -30,14 +30,14 @@ def feature_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/features", BAR_KEY)
 
 
-def _first_month_needed(starts: DataFrame, month_sizes: DataFrame) -> date:
-    """The month from which the stored bars hold every series' changes and the bars that lead up to them."""
+def _first_months(starts: DataFrame, month_sizes: DataFrame, bucket: Column) -> dict[int, date]:
+    """Per touched bucket, the month from which it holds its series' changes and the bars that lead up to them."""
     changed = starts.select("symbol", F.trunc("since", "month").alias("changed"))
     earlier = month_sizes.join(changed, "symbol").where("month < changed")
     later_months = Window.partitionBy("symbol").orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
     found_later = F.coalesce(F.sum("count").over(later_months), F.lit(0))
     needed = earlier.withColumn("found_later", found_later).where(F.col("found_later") < _EARLIER_BARS)
-    return needed.select("month").union(changed.select("changed")).agg(F.min("month")).first()[0] or date.max
+    return dict(needed.select("symbol", "month").union(changed).groupBy(bucket).agg(F.min("month")).collect())
 
 
 def _bars_to_derive(load: DataFrame, starts: DataFrame, stored: DataFrame) -> DataFrame:
@@ -64,10 +64,10 @@ def refresh_features(load: DataFrame, folder: str, load_id: int) -> None:
     usable = take_in_bars(load, folder, load_id).select(*BAR_KEY, "bar_id", *BAR_VALUES, "loaded_at")
     if month_sizes.exists():
         starts = usable.groupBy("symbol").agg(F.min("timestamp").alias("since"))
-        first_month = _first_month_needed(starts, month_sizes.read())
-        pending = _bars_to_derive(usable, starts, bars.read(first_month))
+        since = _first_months(starts, month_sizes.read(), bars.bucket())
+        pending = _bars_to_derive(usable, starts, bars.read(since))
     else:
-        first_month, pending = date.min, _winners(usable)
+        since, pending = None, _winners(usable)
     derived = materialize(derive_features(materialize(pending)).where("affected"))
 
     columns = (*BAR_KEY, "bar_id", *BAR_VALUES, *DERIVED)
@@ -77,4 +77,4 @@ def refresh_features(load: DataFrame, folder: str, load_id: int) -> None:
         lambda: feature_table(spark, folder).replace(complete, outdated),
         lambda: bars.replace(derived.select(*usable.columns, MEMORY)),
     )
-    month_sizes.replace(bars.read(first_month).groupBy("symbol", F.trunc("timestamp", "month").alias("month")).count())
+    month_sizes.replace(bars.read(since).groupBy("symbol", F.trunc("timestamp", "month").alias("month")).count())

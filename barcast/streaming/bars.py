@@ -1,7 +1,7 @@
 """Streams that turn exports, polls and trades into stored bars.
 
 None of them has a watermark, because no row may be lost for being late. What they must remember without limit lies in
-Parquet tables, of which a batch reads only the stretch of time it touches, rather than in Spark's state store.
+Parquet tables, of which a batch reads only the days it touches, rather than in Spark's state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from barcast.jobs.intake import take_in_exports, take_in_polls
 from barcast.operators.resample import countable_trades, resample_bars
 from barcast.sources.exports import DELIVERY_ORDER, complete_bars, read_exports
 from barcast.sources.klines import POLL_ORDER, complete_klines
-from barcast.sources.stored import KeyedTable, Ledger, TimeSpan
+from barcast.sources.stored import KeyedTable, Ledger
 from barcast.sources.tables import stream_table
 from barcast.streaming.runner import start_stream
 
@@ -40,9 +40,10 @@ def emit_closed_bars(spark: SparkSession, polls: DataFrame, folder: str, batch:
     """Append and return the bars that a batch of polls shows completed for the first time, as first seen."""
     klines = complete_klines(take_in_polls(polls, folder, batch)).where("is_closed")
     bars = first_per_key(klines.select(*BAR_KEY, *BAR_VALUES, "close_time", *POLL_ORDER), BAR_KEY, POLL_ORDER)
-    emitted, span = closed_bar_table(spark, folder), TimeSpan.of(klines, "timestamp")
-    fresh = bars.join(emitted.before(batch, span, like=bars.select(*BAR_KEY)), list(BAR_KEY), "anti")
-    return emitted.write(fresh.select(*BAR_KEY, *BAR_VALUES, "close_time", "poll_id", "fetched_at"), batch, span)
+    bars, emitted = materialize(bars.drop("position")), closed_bar_table(spark, folder)
+    fresh = materialize(bars.join(emitted.before(batch, bars.select(*BAR_KEY)), list(BAR_KEY), "anti"))
+    emitted.write(fresh, batch)
+    return fresh
 
 
 def start_closed_bar_stream(
@@ -78,11 +79,10 @@ def start_trade_stream(spark: SparkSession, trade_dir: str, folder: str, every:
 
     def process(delivered: DataFrame, batch: int) -> None:
         trades = materialize(countable_trades(delivered).withColumn("timestamp", interval_start(F.col("traded_at"))))
-        span = TimeSpan.of(trades, "timestamp")
-        earlier = counted.before(batch, span, like=trades)
-        fresh = counted.write(trades.join(earlier, "trade_id", "anti"), batch, span)
-        bars = resample_bars(earlier.unionByName(fresh))
-        revised = bars.join(fresh.select(*BAR_KEY).distinct(), list(BAR_KEY), "semi")
-        bar_table(spark, folder).replace(materialize(revised))
+        earlier = counted.before(batch, trades)
+        fresh = materialize(trades.join(earlier, "trade_id", "anti"))
+        counted.write(fresh, batch)
+        revised = earlier.join(fresh.select(*BAR_KEY).distinct(), list(BAR_KEY), "semi").unionByName(fresh)
+        bar_table(spark, folder).replace(materialize(resample_bars(revised)))
 
     return start_stream(stream_table(spark, trade_dir, "trade_ticks"), process, folder, every)

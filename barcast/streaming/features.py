@@ -6,6 +6,7 @@ is cut into blocks like any long series.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,16 +48,18 @@ def extend_series(
     spark: SparkSession, bars: DataFrame, arrival: Sequence[str], folder: str, batch: int
 ) -> tuple[DataFrame, DataFrame]:
     """Advance the stored series by a batch of usable bars. Returns the new feature rows and the skipped bars."""
-    rows = bars.withColumn("is_new", F.lit(True))
+    rows, idle = bars.withColumn("is_new", F.lit(True)), []
     if batch > 0:
-        state = spark.read.parquet(_state_path(folder, batch - 1)).withColumn("is_new", F.lit(False))
-        rows = state.unionByName(rows, allowMissingColumns=True)
+        state, symbols = spark.read.parquet(_state_path(folder, batch - 1)), bars.select("symbol").distinct()
+        active = state.join(symbols, "symbol", "semi").withColumn("is_new", F.lit(False))
+        rows, idle = active.unionByName(rows, allowMissingColumns=True), [state.join(symbols, "symbol", "anti")]
     judged = materialize(_judge_arrivals(rows, arrival))
     accepted = judged.where(F.col("reason").isNull()).drop("reason")
     derived = materialize(derive_features(accepted, order=("timestamp",), returns=Returns.TRAILING))
 
     newest = latest_rows(derived.select(*bars.columns, MEMORY), CONTEXT_BARS, order=("timestamp",))
-    newest.drop("recency").write.mode("overwrite").parquet(_state_path(folder, batch))
+    next_state = reduce(DataFrame.unionByName, idle, newest.drop("recency"))
+    next_state.write.mode("overwrite").parquet(_state_path(folder, batch))
     features = derived.where(F.col("is_new") & F.col(COMPLETE)).select(*bars.columns, *FEATURES)
     return features, judged.where(F.col("reason").isNotNull()).select(*bars.columns, "reason")
 

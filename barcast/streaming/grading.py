@@ -1,17 +1,18 @@
 """A stream that grades each logged forecast as soon as the bar of the following hour is known.
 
 Either side may arrive first, however late, so a stream-to-stream join could never release its state. Both sides are
-kept in a ledger instead, and each batch is joined with only the stretch of it that the batch is about.
+kept in a ledger instead, and each batch is joined with only the days of it that the batch is about.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barcast.cluster.scratch import materialize
 from barcast.functions.candles import IS_USABLE, rises
 from barcast.functions.formulas import with_formulas
 from barcast.operators.grading import LOGGED_MOVEMENT, LOGGED_RESIDUAL
-from barcast.sources.stored import AppendTable, Ledger, TimeSpan
+from barcast.sources.stored import AppendTable, Ledger
 from barcast.sources.tables import stream_table
 from barcast.streaming.runner import start_stream
 
@@ -55,9 +56,9 @@ def start_grading_stream(
     seen = Ledger(spark, f"{folder}/events", time="actual_time")
 
     def process(events: DataFrame, batch: int) -> None:
-        span = TimeSpan.of(events, "actual_time")
-        new = seen.write(events, batch, span)
-        old = seen.before(batch, span, like=new)
+        new = materialize(events.where("actual_time IS NOT NULL"))
+        old = seen.before(batch, new)
+        seen.write(new, batch)
         graded_table(spark, folder).write(_grade(new, old.union(new)).union(_grade(old, new)), batch)
 
     feeds = stream_table(spark, forecast_dir, "forecast_log"), stream_table(spark, bar_dir, "price_bars")

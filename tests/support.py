@@ -10,8 +10,10 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from barcast.cluster import files
 from barcast.cluster.results import small_table
 from barcast.cluster.scratch import materialize
 from barcast.ml.examples import Examples
@@ -117,3 +119,18 @@ def physical_plan(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue()
+
+
+@contextlib.contextmanager
+def interrupted(monkeypatch, table_name):
+    """Stop a job after it has written a table's new files but before it publishes them."""
+    publish = files.publish_json
+
+    def fail(spark, path, content):
+        if f"/{table_name}/" in path:
+            raise OSError("interrupted")
+        publish(spark, path, content)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
+        patch.setattr(files, "publish_json", fail)
+        yield

@@ -1,35 +1,19 @@
 """Stored histories and features survive reruns, interruptions and any cut into loads."""
 
-from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 
 import pytest
 from pyspark.sql import DataFrame
 
-from barcast.cluster import files
 from barcast.jobs import history, refresh
 from barcast.jobs.intake import quarantine
 from barcast.plans import ingest_sql
-from barcast.sources.stored import KeyedTable, Ledger, TimeSpan
+from barcast.sources import stored as stored_tables
+from barcast.sources.stored import KeyedTable, Ledger
 from barcast.sources.tables import read_table
 from barcast.streaming.runner import cut_into_loads
-from tests.support import HOUR, START, assert_same_rows, bar_rows, random_walk, run_sql, table, to_pandas
-
-
-@contextmanager
-def interrupted(monkeypatch, table_name):
-    """Stop a job after it has written a table's new files but before it publishes them."""
-    publish = files.publish_json
-
-    def fail(spark, path, content):
-        if f"/{table_name}/" in path:
-            raise OSError("interrupted")
-        publish(spark, path, content)
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
-        patch.setattr(files, "publish_json", fail)
-        yield
+from tests.support import HOUR, START, assert_same_rows, bar_rows, interrupted, random_walk, run_sql, table
 
 
 def test_upserts_do_not_depend_on_order_repeats_or_interruptions(spark, market_dir, tmp_path, monkeypatch):
@@ -62,21 +46,46 @@ def test_a_change_rewrites_only_the_periods_that_it_touches(spark, tmp_path):
     stored.replace(bars.limit(0), outdated=bars.where("bar_id > 40"))
     assert len(before & set(stored.read().inputFiles())) == 1
     assert stored.read().count() == 40
-    assert stored.read(since=date(2024, 1, 2)).count() == 16
+    assert stored.read(since=dict.fromkeys(range(8), date(2024, 1, 2))).count() == 16
 
 
-def test_a_ledger_lookup_sees_only_earlier_batches_within_its_span(spark, tmp_path):
-    ledger, bars = Ledger(spark, str(tmp_path)), table(spark, "price_bars", bar_rows("A", random_walk(72)))
-    span = TimeSpan(START + 20 * HOUR, START + 60 * HOUR)
-    (tmp_path / "last_day=2024-01-01" / "batch=0" / "_temporary").mkdir(parents=True)
-    assert ledger.before(0, span, like=bars).isEmpty()
+def test_a_ledger_lookup_sees_only_earlier_batches_and_a_late_row_adds_only_its_day(spark, tmp_path, monkeypatch):
+    ledger, bars = Ledger(spark, str(tmp_path)), table(spark, "price_bars", bar_rows("A", random_walk(96)))
+    with interrupted(monkeypatch, "versions"):
+        ledger.write(bars, 0)
+    assert ledger.before(0, bars).isEmpty()
 
-    for batch, condition in enumerate(["bar_id <= 24", "false", "bar_id BETWEEN 25 AND 50", "bar_id > 50"]):
-        ledger.write(bars.where(condition), batch, TimeSpan.of(bars.where(condition), "timestamp"))
-    assert list(to_pandas(ledger.before(3, span, like=bars), "bar_id").bar_id) == list(range(21, 51))
+    for batch, condition in [*enumerate(["bar_id <= 24", "false", "bar_id BETWEEN 25 AND 80", "bar_id > 80"])] * 2:
+        ledger.write(bars.where(condition), batch)
+    seen = ledger.before(3, bars.where("bar_id IN (3, 90)"))
+    assert sorted(row.bar_id for row in seen.collect()) == [*range(1, 25), *range(73, 81)]
+    assert len(seen.inputFiles()) == 3
     assert_same_rows(ledger.read(), bars)
 
 
+def test_a_ledger_merges_small_folders_and_removes_its_own_once_they_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MERGED_FOLDERS", 3)
+    monkeypatch.setattr(stored_tables, "RETAINED_VERSIONS", 1)
+    (tmp_path / "data" / "earlier-run" / "part=0").mkdir(parents=True)
+    ledger, bars = Ledger(spark, str(tmp_path)), table(spark, "price_bars", bar_rows("A", random_walk(10)))
+    for batch in range(10):
+        ledger.write(bars.where(f"bar_id = {batch + 1}"), batch)
+    assert len(ledger.read().inputFiles()) == 2 and ledger.before(8, bars).count() == 8
+    assert len(list(tmp_path.glob("data/*/part=*"))) == 3
+    assert_same_rows(ledger.read(), bars)
+
+
+def test_a_correction_leaves_the_files_of_other_buckets_alone(spark, tmp_path):
+    history_rows = [row for number in range(24) for row in bar_rows(f"S{number}", random_walk(40), 100 * number)]
+    correction = [(9000, "S3", START + 30 * HOUR, 1.0, 2.0, 0.5, 1.5, 1.0, START.replace(month=9))]
+    tables = [refresh.feature_table(spark, str(tmp_path)), history.bar_table(spark, str(tmp_path))]
+    refresh.refresh_features(table(spark, "price_bars", history_rows), str(tmp_path), 0)
+    before = [set(stored.read().inputFiles()) for stored in tables]
+    refresh.refresh_features(table(spark, "price_bars", correction), str(tmp_path), 1)
+    for stored, old in zip(tables, before, strict=True):
+        assert len(old) > 5 and len(old - set(stored.read().inputFiles())) == 1
+
+
 def test_live_bars_win_whichever_source_is_merged_first_and_however_often(spark, market_dir, tmp_path):
     polls = read_table(spark, market_dir, "kline_polls")
     history.merge_polls(polls, str(tmp_path))
