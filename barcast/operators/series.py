@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barcast.cluster.limits import BLOCK_ROWS
+from barcast.cluster.limits import BLOCK_ROWS, BROADCAST_ROWS
 from barcast.cluster.scratch import materialize
 from barcast.cluster.skew import MAX_HEAVY_KEYS, is_among, take_census
 from barcast.cluster.tasks import task_count
@@ -173,14 +173,19 @@ class Series:
         return self._with_running(name, "last({}, true)", "coalesce")
 
     def _with_running(self, name: str, call: str, combine: str) -> Series:
-        """Run an aggregate within each block, then combine it with what one-row summaries of earlier blocks give."""
+        """Run an aggregate within each block, then combine it with what one-row summaries of earlier blocks give.
+
+        The summaries are stored first, from only the long series and the columns that they need.
+        """
         if not self.is_cut:
             return self.with_columns({name: self.so_far(call.format(name))})
         frame = with_formulas(self.frame, {name: self.so_far(call.format(f"if({_BORROWED}, null, {name})"))})
         ends = aggregate(frame.where(f"{_BLOCK} != {_UNCUT}"), self.partition, {name: f"max_by({name}, {INDEX})"})
         earlier = f"PARTITION BY {self.key} ORDER BY {_BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         carried = ends.selectExpr(*self.partition, f"{call.format(name)} OVER ({earlier}) AS _carried")
-        joined = frame.join(carried, list(self.partition), "left")
+        carried = materialize(carried)
+        is_small = carried.count() <= BROADCAST_ROWS.of(carried)
+        joined = frame.join(F.broadcast(carried) if is_small else carried, list(self.partition), "left")
         return replace(self, frame=with_formulas(joined, {name: f"{combine}({name}, _carried)"}).drop("_carried"))
 
     def rows(self) -> DataFrame:

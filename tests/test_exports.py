@@ -78,8 +78,16 @@ def test_a_folder_of_csv_files_becomes_one_series_and_a_rerun_replaces_the_table
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_saving_features_changes_no_value(spark, tmp_path, file_format):
-    symbols = ["a ", " a", "A‐B", 'say "x", twice', "back\\slash", "two\nlines", "#1", "null", ""]
+    symbols = ["a ", " a", "A‐B", 'say "x", twice', "back\\slash", "two\r\nlines", "%0A", "#1", "null", ""]
     rows = [(symbol, START + timedelta(microseconds=place), 0.1 * 7.0**-place) for place, symbol in enumerate(symbols)]
     features = small_table(spark, rows, "symbol string, timestamp timestamp_ntz, close double")
     write_features(features, str(tmp_path), file_format)
     assert sorted(map(tuple, read_features(spark, str(tmp_path)).collect())) == sorted(rows)
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    features = spark.range(0, 200_000, 1, 1).selectExpr("id", "repeat('line\n', 10) AS symbol")
+    write_features(features, str(tmp_path), "csv")
+    saved = read_features(spark, str(tmp_path))
+    assert len(saved.inputFiles()) == 1 < saved.selectExpr("spark_partition_id()").distinct().count()
+    assert saved.count() == 200_000

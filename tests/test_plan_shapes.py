@@ -36,6 +36,15 @@ def test_a_long_series_is_windowed_by_block(spark, market_dir, set_limit):
     assert "SinglePartition" not in plan
 
 
+def test_long_series_are_shuffled_and_windowed_once_and_not_joined_to_themselves(spark, market_dir, set_limit):
+    uncut = physical_plan(features.build_features(spark, market_dir))
+    set_limit(BLOCK_ROWS, 500)
+    plan = physical_plan(features.build_features(spark, market_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, _block", plan)) == 1
+    assert plan.count("Window [") <= uncut.count("Window [") + 3
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 2
+
+
 def test_parsing_stays_in_the_jvm(spark, market_dir):
     for query in (ingest.validate_bar_files, ingest.validate_kline_polls):
         assert not re.search("Python|Arrow|Pandas", physical_plan(query(spark, market_dir)))
