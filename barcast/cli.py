@@ -4,16 +4,19 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barcast.cluster.session import get_session
 from barcast.functions.candles import IS_USABLE
 from barcast.jobs import exploration, forecast, history, model_study
-from barcast.jobs.prepare import prepare_features
+from barcast.jobs.prepare import exported_bars, prepare_features
+from barcast.jobs.price_study import BOOSTING_CANDIDATES
 from barcast.jobs.refresh import refresh_features
-from barcast.jobs.train import train_models
+from barcast.jobs.train import train_models, training_table
 from barcast.ml.mllib import PRICE_TREES
+from barcast.ml.search import BOOSTING_SPACE, draw_settings
+from barcast.ml.splits import with_split
 from barcast.operators.features import build_features
 from barcast.operators.rolling import Returns
 from barcast.plans.catalog import QUERIES
@@ -54,19 +57,51 @@ def merge(spark: SparkSession, folder: str, load_id: int, exports: str = "", pol
         history.merge_polls(scan_table(spark, polls, "kline_polls"), folder, load_id)
 
 
-def explore(spark: SparkSession, bars: str, report_dir: str) -> None:
-    """Write the profile, distribution and correlation tables of raw bars."""
-    exploration.explore(scan_table(spark, bars, "price_bars"), report_dir).show(truncate=False)
+def _raw_bars(spark: SparkSession, path: str, source: str, folder: str) -> DataFrame:
+    if source not in ("table", "exports"):
+        raise SystemExit(f"unknown source {source}; choose from: table, exports")
+    return exported_bars(spark, path, folder) if source == "exports" else scan_table(spark, path, "price_bars")
 
 
-def study(spark: SparkSession, bars: str, report_dir: str) -> None:
-    """Compare and tune all models on raw bars, and print the winners."""
-    model_study.run_study(scan_table(spark, bars, "price_bars"), report_dir).show(truncate=False)
+def explore(spark: SparkSession, bars: str, report_dir: str, source: str = "table") -> None:
+    """Write the profile, distribution and correlation tables of raw bars, or with --source exports of CSV exports."""
+    exploration.explore(_raw_bars(spark, bars, source, report_dir), report_dir).show(truncate=False)
 
 
-def train(spark: SparkSession, bars: str, models_dir: str, returns: str = "forward", trees: int = PRICE_TREES) -> None:
-    """Train and save the production models, on forward or on trailing returns."""
-    train_models(scan_table(spark, bars, "price_bars"), models_dir, Returns(returns), trees)
+def study(spark: SparkSession, bars: str, report_dir: str, source: str = "table") -> None:
+    """Compare and tune all models on raw bars, or with --source exports on CSV exports, and print the winners."""
+    model_study.run_study(_raw_bars(spark, bars, source, report_dir), report_dir).show(truncate=False)
+
+
+def tune_price(
+    spark: SparkSession, bars: str, report_dir: str, source: str = "table", candidates: int = BOOSTING_CANDIDATES
+) -> None:
+    """Search the price model's settings, and save their scores and the winner's test predictions and residuals."""
+    split = with_split(training_table(_raw_bars(spark, bars, source, report_dir)))
+    model_study.save_price_tuning(split, report_dir, draw_settings(BOOSTING_SPACE, candidates))
+
+
+def tune_direction(spark: SparkSession, bars: str, report_dir: str, source: str = "table") -> None:
+    """Run both support-vector searches, and save their scores and the final winner's report per class."""
+    model_study.save_svm_tuning(with_split(training_table(_raw_bars(spark, bars, source, report_dir))), report_dir)
+
+
+def train(
+    spark: SparkSession,
+    bars: str,
+    models_dir: str,
+    source: str = "table",
+    returns: str = "forward",
+    trees: int = PRICE_TREES,
+    tuned: str = "",
+) -> None:
+    """Train and save the production models, on forward or on trailing returns.
+
+    With --source exports, the bars are a folder of CSV exports. With --tuned, the price model takes the winning
+    settings from that report folder of tune-price or study.
+    """
+    settings = model_study.tuned_settings(spark, tuned) if tuned else None
+    train_models(_raw_bars(spark, bars, source, models_dir), models_dir, Returns(returns), trees, settings)
 
 
 def score(spark: SparkSession, models_dir: str, features_dir: str, output: str) -> None:
@@ -115,6 +150,8 @@ COMMANDS = {
     "merge": merge,
     "explore": explore,
     "study": study,
+    "tune-price": tune_price,
+    "tune-direction": tune_direction,
     "train": train,
     "score": score,
     "backtest": backtest,

@@ -1,11 +1,15 @@
-"""From raw CSV exports to the saved feature table."""
+"""From raw CSV exports to the saved feature table, or to bars that the other jobs take."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barcast.cluster.scratch import scratch_scope
+from barcast.cluster.scratch import materialize, scratch_scope
+from barcast.cluster.skew import join_summary
+from barcast.columns import BAR_VALUES, EXPORT_LINE
 from barcast.jobs.intake import take_in_exports
 from barcast.operators.features import build_features
-from barcast.sources.exports import complete_bars, read_exports
+from barcast.operators.series import INDEX, number_rows
+from barcast.sources.exports import accepted_bars, complete_bars, read_exports
 from barcast.sources.feature_files import read_features, write_features
 
 
@@ -18,3 +22,15 @@ def prepare_features(spark: SparkSession, input_dir: str, output_dir: str, file_
     bars = complete_bars(take_in_exports(read_exports(spark, input_dir), output_dir)).drop("delivered_at")
     write_features(build_features(bars, order=("timestamp", "file_id", "line_no")), output_dir, file_format)
     return read_features(spark, output_dir)
+
+
+def exported_bars(spark: SparkSession, input_dir: str, folder: str) -> DataFrame:
+    """The accepted lines of CSV exports as raw bars, with their file and line. The rest is quarantined in ``folder``.
+
+    A bar's number is made of its file's rank and its line, so it is unique and keeps their order however they are read.
+    """
+    lines = accepted_bars(take_in_exports(read_exports(spark, input_dir), folder))
+    file_ids = materialize(lines.select(F.lit(0).alias("all"), "file_id").distinct())
+    numbered = join_summary(lines, number_rows(file_ids, "all", ["file_id"]).select("file_id", INDEX), "file_id")
+    bar_id = f"shiftleft({INDEX}, 31) + line_no AS bar_id"
+    return numbered.selectExpr(bar_id, "symbol", "timestamp", *BAR_VALUES, "delivered_at AS loaded_at", *EXPORT_LINE)

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.cluster.scratch import materialize
 from barcast.cluster.tasks import in_parallel
-from barcast.columns import BAR_IDENTITY, LABELS, MODEL_INPUTS
+from barcast.columns import LABELS, MODEL_INPUTS, identity, row_key
 from barcast.functions.candles import IS_USABLE
 from barcast.ml.bundle import ModelBundle, load_models, save_models
 from barcast.ml.calibration import fit_sigmoids
@@ -16,6 +17,8 @@ from barcast.ml.margins import MarginModel
 from barcast.ml.mllib import PRICE_TREES, fit_price_pipeline
 from barcast.ml.search import SVM_SPACE, SvmSearch, draw_settings, search_svms
 from barcast.ml.splits import with_split
+from barcast.ml.trees.boosting import BoostingFit, fit_boosted
+from barcast.ml.trees.boosting_steps import BoostedModel, Boosting
 from barcast.operators.features import build_features, causal_features
 from barcast.operators.rolling import Returns
 
@@ -29,7 +32,7 @@ def training_table(
     """Model inputs and labels of raw bars, stored once for the many passes that training makes."""
     usable = bars.where(IS_USABLE)
     features = build_features(usable) if returns == Returns.FORWARD else causal_features(usable, labelled=True)
-    return materialize(features.selectExpr(*BAR_IDENTITY, *inputs, *LABELS))
+    return materialize(features.selectExpr(*identity(bars.columns), *inputs, *LABELS))
 
 
 def production_direction_examples(features: DataFrame) -> Examples:
@@ -51,11 +54,22 @@ def _fit_direction(examples: Examples) -> tuple[MarginModel, float, float]:
     return search.model, sigmoid.slope, sigmoid.intercept
 
 
+def _fit_price(examples: Examples, trees: int, tuned: Boosting | None) -> PipelineModel | BoostedModel:
+    if tuned is None:
+        return fit_price_pipeline(examples, trees)
+    return fit_boosted(examples, [BoostingFit(tuned, examples.train_folds)])[0]
+
+
 def train_models(
-    bars: DataFrame, models_dir: str, returns: Returns = Returns.FORWARD, trees: int = PRICE_TREES
+    bars: DataFrame,
+    models_dir: str,
+    returns: Returns = Returns.FORWARD,
+    trees: int = PRICE_TREES,
+    tuned: Boosting | None = None,
 ) -> DataFrame:
     """Train both production models on raw bars, all symbols pooled, and save them in ``models_dir``.
 
+    With ``tuned``, the winning settings of a search, the price model is fitted just as that search fitted them.
     Returns the feature rows with the ``price_split`` and ``direction_split`` that each was in.
     """
     spark, split = bars.sparkSession, with_split(training_table(bars, returns))
@@ -63,7 +77,7 @@ def train_models(
     if not direction.moments().count:
         raise ValueError("the bars give too few feature rows to train on")
     price_model, direction_model = in_parallel(
-        spark, lambda: fit_price_pipeline(Examples.for_price(split), trees), lambda: _fit_direction(direction)
+        spark, lambda: _fit_price(Examples.for_price(split), trees, tuned), lambda: _fit_direction(direction)
     )
     save_models(spark, ModelBundle(price_model, *direction_model, Returns(returns)), models_dir)
     return direction.rows.drop("fold").withColumnRenamed("split", "direction_split")
@@ -74,4 +88,5 @@ def train_and_score(bars: DataFrame, models_dir: str, trees: int = PRICE_TREES)
     rows = train_models(bars, models_dir, trees=trees)
     answers = ("predicted_close", "margin", "predicted_movement", "up_probability")
     scored = load_models(bars.sparkSession, models_dir).score(rows)
-    return scored.select(*BAR_IDENTITY, "price_split", "direction_split", *LABELS, *answers)
+    shown = (*row_key(bars.columns), "symbol", "timestamp", "price_split", "direction_split")
+    return scored.select(*shown, *LABELS, *answers)

@@ -75,13 +75,14 @@ def fit_sigmoids(rows: DataFrame, key: str, margin: str = "margin", label: str =
     """For each key of stored rows, the ``slope`` and ``intercept`` of :func:`up_probability`.
 
     They minimise the cross-entropy against targets pulled slightly away from 0 and 1, so they stay finite even where
-    the margin separates the labels. All keys advance together, by one aggregation per step.
+    the margin separates the labels. All keys advance together, by one aggregation per step. A fit that has not
+    settled after ``MAX_STEPS`` is an error.
     """
     scored = rows.select(key, F.col(margin).alias("margin"), F.col(label).alias("label"))
     state = checkpoint(_starting_points(scored, key))
     keys = state.count()
     for _ in range(MAX_STEPS):
         state = checkpoint(_newton_step(scored, state, keys, key))
-        if state.where(~F.col("settled")).isEmpty():
-            break
-    return state.selectExpr(key, "trial.a * fixed.unit AS slope", "trial.b - slope * fixed.centre AS intercept")
+        if (unsettled := state.where(~F.col("settled")).select(key).first()) is None:
+            return state.selectExpr(key, "trial.a * fixed.unit AS slope", "trial.b - slope * fixed.centre AS intercept")
+    raise ArithmeticError(f"the sigmoid of {key} {unsettled[key]!r} has not settled after {MAX_STEPS} steps")

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.cluster.scratch import materialize
+from barcast.ml.bayes import naive_bayes
 from barcast.ml.calibration import up_probability
 from barcast.ml.examples import Examples
 from barcast.ml.losses import HINGE_LOSS, LOG_LOSS
 from barcast.ml.margins import MarginModel, fit_margin_model
-from barcast.ml.mllib import naive_bayes
 from barcast.ml.neighbours import nearest_neighbours, running_votes, sweep_neighbour_counts
 from barcast.ml.trees.boosting import boosted_margin
 from barcast.ml.trees.boosting_steps import Boosting

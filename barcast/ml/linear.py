@@ -37,14 +37,15 @@ class Scaler(NamedTuple):
 
     def scaled(self) -> Column:
         """The z-scores of each row as an array."""
-        return F.expr(f"array({', '.join(self._terms())})")
+        return F.expr(f"array({', '.join(self.terms())})")
 
     def linear(self, weights: np.ndarray, intercept: float = 0.0) -> Column:
         """A linear function of each row's z-scores."""
-        products = (f"{term} * {weight}D" for term, weight in zip(self._terms(), weights.tolist(), strict=True))
+        products = (f"{term} * {weight}D" for term, weight in zip(self.terms(), weights.tolist(), strict=True))
         return F.expr(" + ".join(products)) + float(intercept)
 
-    def _terms(self) -> list[str]:
+    def terms(self) -> list[str]:
+        """The formula of each z-score."""
         figures = zip(self.names, self.mean.tolist(), self.scale.tolist(), strict=True)
         return [f"(`{name}` - {mean}D) / {scale}D" for name, mean, scale in figures]
 

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
+from barcast.cluster.limits import KERNEL_LANDMARKS
 from barcast.cluster.passes import as_array, per_row, reduce_batches
 from barcast.cluster.tasks import cached, map_in_parallel
 from barcast.ml.distances import distance_factors
@@ -26,7 +27,6 @@ from barcast.ml.examples import Batch, Examples, Folds
 from barcast.ml.linear import Scaler
 from barcast.ml.losses import Loss
 
-LANDMARKS = 128
 MAX_PASSES = 1_000
 
 # A loss is sharpened until the duality gap that its smoothing leaves is at most this share of the objective.
@@ -201,7 +201,8 @@ def _bases(examples: Examples, fits: Sequence[MarginFit]) -> dict[tuple[Folds, f
     """A basis per set of folds and kernel. Scaler and landmarks come from those folds alone."""
     with_kernel = sorted({fit.folds for fit in fits if fit.gamma is not None})
     scalers = {fit.folds: examples.scaler(fit.folds) for fit in fits}
-    samples = map_in_parallel(examples.rows.sparkSession, partial(examples.sample_inputs, size=LANDMARKS), with_kernel)
+    draw = partial(examples.sample_inputs, size=KERNEL_LANDMARKS.of(examples.rows))
+    samples = map_in_parallel(examples.rows.sparkSession, draw, with_kernel)
     landmarks = {folds: scalers[folds].apply(sample) for folds, sample in zip(with_kernel, samples, strict=True)}
     return {
         (folds, gamma): Basis(scalers[folds], gamma, None if gamma is None else landmarks[folds])

@@ -1,9 +1,7 @@
-"""Fitting MLlib's own estimators on examples: the production price model, naive Bayes, or any other."""
+"""Fitting MLlib's own estimators on examples: the production price model, or any other."""
 
 from pyspark.ml import Pipeline, PipelineModel, Predictor
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,16 +47,3 @@ def apply_pipeline(model: PipelineModel, rows: DataFrame, name: str = "predictio
 def fit_price_pipeline(examples: Examples, trees: int = PRICE_TREES) -> PipelineModel:
     """Fit the production price model: gradient-boosted trees for squared error."""
     return fit_pipeline(examples, GBTRegressor(maxIter=trees, maxDepth=5, stepSize=0.1, seed=SEED))
-
-
-def naive_bayes(examples: Examples) -> DataFrame:
-    """Add ``up_probability`` under Gaussian naive Bayes on the z-scores."""
-    labels = examples.label_summary()
-    # With one class, or with nothing to tell the classes apart by, the answer is the prior. MLlib fails on both.
-    if not labels.variation or not examples.moments().scatter[:-1, :-1].any():
-        return examples.rows.withColumn("up_probability", F.lit(labels.mean))
-    vectors = array_to_vector(examples.scaler().scaled())
-    estimator = NaiveBayes(modelType="gaussian", labelCol=examples.label, predictionCol="", rawPredictionCol="")
-    model = estimator.fit(examples.train_rows().withColumn("features", vectors))
-    scored = model.transform(examples.rows.withColumn("features", vectors))
-    return scored.select(*examples.rows.columns, vector_to_array("probability")[1].alias("up_probability"))

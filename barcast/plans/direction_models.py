@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.cluster.scratch import scratch_folder
 from barcast.jobs import direction_study, train, validation
-from barcast.jobs.reports import save_table
+from barcast.jobs.model_study import save_svm_tuning
 from barcast.ml import classifiers
 from barcast.ml.examples import Examples
 from barcast.ml.neighbours import nearest_neighbours, running_votes, sweep_neighbour_counts
@@ -78,10 +78,12 @@ def svm_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_refinement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and the final support-vector search. The final winner's report per class is saved as well."""
-    refinement = direction_study.refine_svm(read_split(spark, data_dir))
-    report = direction_study.final_svm_report(refinement)
-    save_table(report, scratch_folder(spark, "svm-search"), "svm_classification_report")
-    return refinement.scores
+    return save_svm_tuning(read_split(spark, data_dir), scratch_folder(spark, "svm-search")).scores
+
+
+def svm_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final support-vector winner's setting, and its precision, recall and F1 per direction on the test rows."""
+    return direction_study.final_svm_report(direction_study.tune_svm(read_split(spark, data_dir), "final"))
 
 
 def logistic_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ def _forecast_log(bars: list[list]) -> list[list]:
 
 
 def _scenario_bars() -> list[list]:
-    usual = (68000.0, 68500.0, 67500.0, 68200.0, 1500.0)
+    usual = (2000.0, 2040.0, 1990.0, 2010.0, 7.0)
     entries = (usual, usual, (1.0, 0.5, 2.0, 1.0, 0.0), (0.0, *usual[1:]), (*usual[:4], NAN), (None, *usual[1:]))
     return [[number, ("BUSY-QD", None)[number % 2], START + 6 * HOUR, *bar] for number, bar in enumerate(entries)]
 

@@ -89,8 +89,8 @@ def test_later_bars_never_change_causal_features(spark):
 
 
 def test_a_bar_without_history_stands_in_for_it(spark):
-    scenario = table(spark, "scenario_bars", [(1, None, START + 6 * HOUR, 68000.0, 68500.0, 67500.0, 68200.0, 1500.0)])
+    scenario = table(spark, "scenario_bars", [(1, None, START + 6 * HOUR, 2000.0, 2040.0, 1990.0, 2010.0, 7.0)])
     row = cold_start_features(scenario).first()
-    assert (row.price_change, row.vol_1h, row.hour, row.dayofweek, row.rsi, row.macd) == (200, 1000, 6, 0, 100, 0)
-    assert (row.bb_low, row.ema_30, row.rolling_max_6h, row.volume_lag_1) == (68200, 68200, 68500, 1500)
-    assert row.price_volatility_interaction == pytest.approx(1002.941176)
+    assert (row.price_change, row.vol_1h, row.hour, row.dayofweek, row.rsi, row.macd) == (10, 50, 6, 0, 100, 0)
+    assert (row.bb_low, row.ema_30, row.rolling_max_6h, row.volume_lag_1) == (2010, 2010, 2040, 7)
+    assert row.price_volatility_interaction == pytest.approx(50.25)

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import LinearRegression
 
-from barcast.jobs.validation import score_folds
+from barcast.cluster.limits import KERNEL_LANDMARKS
+from barcast.jobs.validation import Contestant, cross_validate, score_folds
 from barcast.ml import classifiers, regressors
 from barcast.ml.linear import least_squares
 from barcast.ml.losses import HINGE_LOSS
@@ -128,3 +129,24 @@ def test_a_single_train_label_is_predicted_with_certainty(spark, classifier, lab
     labels = np.where(holdout(20) > 0, label, 1 - label).astype(np.int32)
     scored = classifier(examples_of(spark, dependent_inputs(20), labels, holdout(20)))
     assert scored.select("up_probability", "prediction").distinct().collect() == [(label, label)]
+
+
+def test_the_number_of_kernel_landmarks_is_a_setting(spark, set_limit):
+    inputs = np.random.default_rng(0).normal(size=(200, 2))
+    examples = examples_of(spark, inputs, (inputs[:, 0] > 0).astype(np.int32), holdout(200))
+    set_limit(KERNEL_LANDMARKS, 9)
+    assert len(fit_margin_model(examples, HINGE_LOSS, gamma=1.0).basis.landmarks) == 9
+
+
+def test_naive_bayes_gives_far_outliers_to_the_wider_class(spark):
+    inputs = np.array([[-9, 1], [9, 1], [-1, 1], [1, 1], [1e160, 1], [-1.7e308, 1.7e308], [0, 1]])
+    examples = examples_of(spark, inputs, np.int32([0, 0, 1, 1, 0, 0, 0]), np.array([1, 1, 1, 1, 0, 0, 0]))
+    got = to_pandas(classifiers.naive_bayes_classifier(examples), "bar_id")[4:]
+    assert (list(got.up_probability), list(got.prediction)) == ([0, 0, pytest.approx(0.9)], [0, 0, 1])
+
+
+def test_an_mllib_estimator_is_cross_validated_and_too_few_rows_give_nothing(spark):
+    rows = examples_of(spark, np.arange(12.0)[:, None], 3 * np.arange(12.0), np.ones(12, int)).rows
+    models = {"line": Contestant(LinearRegression(), ["x0"], "y", "r2")}
+    assert [row.mean_score for row in cross_validate(rows, models, folds=2).collect()] == pytest.approx([1, 1])
+    assert cross_validate(rows.where("bar_id < 4"), models).isEmpty()

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barcast.cluster.limits import BLOCK_ROWS, NEIGHBOUR_CELL_ROWS, TREE_TASK_ROWS
+from barcast.cluster.limits import BLOCK_ROWS, BOOSTING_SHARD_ROWS, NEIGHBOUR_CELL_ROWS
 from barcast.columns import CLASSIFICATION_INPUTS, REGRESSION_INPUTS
 from barcast.jobs import symbol_models
 from barcast.jobs.model_study import StudyScope, run_study
@@ -66,14 +66,33 @@ def test_linear_regressor_is_least_squares(spark, market_dir, rows):
     np.testing.assert_allclose(got.prediction, expected, atol=1e-6)
 
 
-def test_naive_bayes_gives_the_posterior(spark, market_dir, rows):
-    scores, evidence = scores_of(rows), []
+def bayes_posterior(rows, is_train):
+    scores, evidence = z_scores(inputs_of(rows), is_train), []
     for label in (0, 1):
-        own = scores[rows.is_train & (rows.target_movement == label)]
+        own = scores[is_train & (rows.target_movement == label)]
         variance = own.var(axis=0) + 1e-9
         evidence.append(np.log(len(own)) - (np.log(variance) + (scores - own.mean(axis=0)) ** 2 / variance).sum(1) / 2)
+    return np.exp(evidence[1] - np.logaddexp(*evidence))
+
+
+def test_naive_bayes_gives_the_posterior(spark, market_dir, rows):
     got = to_pandas(direction_models.naive_bayes_classifier(spark, market_dir), "bar_id")
-    np.testing.assert_allclose(got.up_probability, np.exp(evidence[1] - np.logaddexp(*evidence)), atol=1e-7)
+    np.testing.assert_allclose(got.up_probability, bayes_posterior(rows, rows.is_train), atol=1e-7)
+
+
+def test_supplied_models_are_fitted_anew_on_the_same_folds(spark, market_dir, rows):
+    got = to_pandas(price_models.cross_validate_models(spark, market_dir), "model", "fold")
+    assert list(got.fold) == [1, 2, 3, 4, 5] * 2
+    np.testing.assert_allclose(got.mean_score, got.groupby("model").score.transform("mean"))
+    for result in got.itertuples():
+        is_train = rows.fold != result.fold
+        if result.measure == "r2":
+            predicted = plane(scores_of(rows, REGRESSION_INPUTS), rows.target_close, is_train)
+            expected = r2(rows.target_close[~is_train], predicted[~is_train])
+        else:
+            expected = ((bayes_posterior(rows, is_train) > 0.5) == rows.target_movement)[~is_train].mean()
+        assert (result.train_rows, result.test_rows) == (is_train.sum(), (~is_train).sum())
+        assert result.score == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
@@ -135,10 +154,10 @@ def test_each_symbol_gets_a_model_of_its_own(spark, market_dir, rows, set_limit)
     assert all(r2(own.target_close, own.prediction) > 0.8 for _, own in got[got.split == "train"].groupby("symbol"))
 
 
-def test_a_symbol_too_long_for_a_task_gets_the_same_saved_model(spark, market_dir, rows, tmp_path, set_limit):
+def test_symbols_of_several_shards_share_passes_but_not_models(spark, market_dir, rows, tmp_path, set_limit):
     features, settings = datasets.read_training_table(spark, market_dir), Boosting(trees=2, depth=2)
+    set_limit(BOOSTING_SHARD_ROWS, 200)
     symbol_models.train_symbol_models(features.where("symbol = 'BUSY-QD'"), str(tmp_path / "alone"), settings)
-    set_limit(TREE_TASK_ROWS, 500)
     symbol_models.train_symbol_models(features, str(tmp_path / "all"), settings)
 
     alone = symbol_models.load_symbol_model(spark, str(tmp_path / "alone"), "BUSY-QD")
@@ -204,7 +223,10 @@ def test_each_search_marks_and_tests_one_winner(study):
     assert study("tuned_residual_histogram", "bin")["count"].sum() == len(residuals)
     assert list(study("tuned_prediction_sample", "position").position) == list(range(20, 70))
     winners = study("winners", "contest").set_index("contest")
-    assert winners.score["svm_refinement"] == pytest.approx(study("svm_classification_report", "label").accuracy[0])
+    report, setting = study("svm_classification_report", "label"), ["c", "gamma", "kernel"]
+    assert list(report.label) == ["0", "1", "macro avg", "weighted avg"]
+    assert [report.accuracy[0], report.recall[3]] == pytest.approx([winners.score["svm_refinement"]] * 2)
+    assert (report[setting] == svms[svms.is_best & (svms.stage == "final")][setting].iloc[0]).all(axis=None)
 
 
 def test_walk_forward_fits_each_fold_on_its_past(study, rows):

@@ -6,6 +6,7 @@ import pytest
 from barcast.cluster.limits import BLOCK_ROWS, BROADCAST_ROWS
 from barcast.cluster.results import small_table
 from barcast.cluster.scratch import materialize
+from barcast.ml import calibration
 from barcast.ml.calibration import fit_sigmoids
 from barcast.ml.losses import sigmoid
 from barcast.operators.correlation import correlation_matrix, correlations
@@ -74,3 +75,11 @@ def test_calibration_copes_with_separation_outliers_and_too_many_models_to_broad
     rows.append(("outlier", 900.0, 1))
     scores = materialize(small_table(spark, rows, "model string, margin double, target_movement int"))
     assert_platt_optimal(to_pandas(scores.join(fit_sigmoids(scores, "model"), "model"), "model"))
+
+
+def test_a_calibration_that_has_not_settled_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(calibration, "MAX_STEPS", 1)
+    rows = [("slow", 1.0, 1), ("slow", -1.0, 0)]
+    scores = small_table(spark, rows, "model string, margin double, target_movement int")
+    with pytest.raises(ArithmeticError, match="slow"):
+        fit_sigmoids(scores, "model")
