@@ -1 +1 @@
-"""Preparing text corpora for language-model training: extraction, filters, deduplication, search, mixing and packing."""
+"""Preparing text corpora for language models: extraction, filters, deduplication, search, mixing and packing."""

@@ -30,11 +30,11 @@ _MOST_SCORES = 1 << 22
 class PivotIndex:
     """The shape of the index.
 
-    A vector is described by its ``ranked`` nearest pivots and filed under the first ``listed``. Two vectors are compared
-    if they share a list and ``min_shared`` ranked pivots. The pivots are seeded random directions, so the chance of
-    finding a pair depends on its angle alone: about 0.98 at a cosine of 0.9 with the defaults, and more above. Their
-    number grows with the root of the table's size, up to ``max_pivots``. Longer lists than ``tile_rows`` are cut into
-    parts, and each pair of parts is a task's unit of work.
+    A vector is described by its ``ranked`` nearest pivots and filed under the first ``listed``. Two vectors are
+    compared if they share a list and ``min_shared`` ranked pivots. The pivots are seeded random directions, so the
+    chance of finding a pair depends on its angle alone: about 0.98 at a cosine of 0.9 with the defaults, and more
+    above. Their number grows with the root of the table's size, up to ``max_pivots``. Longer lists than ``tile_rows``
+    are cut into parts, and each pair of parts is a task's unit of work.
     """
 
     ranked: int = 20
@@ -133,9 +133,9 @@ def link_similar_vectors(
     links lead to) and ``kept`` (it is its own). No link is false; :class:`PivotIndex` says how many can be missed.
     Equal vectors are indexed once, and tasks report link counts and spanning trees instead of pairs.
 
-    A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing, and neither do vectors
-    of different lengths. Rows with a null id are left out. Rows with one id are one vector, the greatest of them. Other
-    columns are ignored, and an empty table gives no rows.
+    A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing, and neither do
+    vectors of different lengths. Rows with a null id are left out. Rows with one id are one vector, the greatest of
+    them. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")

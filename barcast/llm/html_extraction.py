@@ -47,10 +47,14 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe widget
     """.split()
 )
+_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
+# Dense text counts this many times over in the element that also holds the page's headline.
+_HEADLINE_PULL = 5
+
 
 @dataclass(eq=False, slots=True)
 class _Element:
@@ -118,7 +122,7 @@ class _LineReader(HTMLParser):
             return
 
         given = {name: value or "" for name, value in attrs}
-        names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
+        names = _DESCRIBING_NAME.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role")))
         is_named = tag not in ("html", "body", "main") and any(
             word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names)
         )
@@ -133,7 +137,7 @@ class _LineReader(HTMLParser):
             self._block.children.append(element)
             self.blocks.append(element)
             self._block = element
-        elif is_named and not self._open_tags["pre"] and not self._open_tags["code"] and self._block.tag not in _HEADINGS:
+        elif is_named and not (self._open_tags["pre"] or self._open_tags["code"] or self._block.tag in _HEADINGS):
             element.is_unseen = True
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -199,17 +203,22 @@ def _content_region(root: _Element, dense: np.ndarray, prose: np.ndarray) -> _El
     def amount(before: list[int], element: _Element) -> int:
         return before[element.end_line] - before[element.first_line]
 
+    def pull(element: _Element) -> int:
+        return amount(dense_before, element) * (_HEADLINE_PULL if element.has_headline else 1)
+
     def continues(other: _Element, best: _Element) -> bool:
         if other.tag in _PROSE:
-            return other.parent.tag not in ("", "body") and amount(prose_before, other) > 0
-        is_series = best.tag == "section" or bool(best.style)
+            counted = dense_before if best.has_headline else prose_before
+            return other.parent.tag not in ("", "body") and amount(counted, other) > 0
         is_alike = (other.tag, other.style) == (best.tag, best.style)
-        return is_alike and amount(prose_before if is_series else dense_before, other) > 0
+        if best.tag == "section" or best.style:
+            return is_alike and amount(prose_before, other) > 0
+        return is_alike and not best.has_headline and amount(dense_before, other) > 0
 
     region = root
     while region.children and region.tag != "article":
-        best = max(region.children, key=lambda child: amount(dense_before, child))
-        if best.tag in _PROSE or 3 * amount(dense_before, best) < 2 * amount(dense_before, region):
+        best = max(region.children, key=pull)
+        if best.tag in _PROSE or pull(best) < 2 * (amount(dense_before, region) - amount(dense_before, best)):
             break
         if best.tag != "article" and any(continues(other, best) for other in region.children if other is not best):
             break
@@ -235,7 +244,8 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
 
     def belongs(place: int) -> bool:
         block = page.lines[place].block
-        return core[0] <= place <= core[-1] or block.in_article or block.tag in _PROSE or (block.tag, block.style) in looks
+        reads_like_text = block.in_article or block.tag in _PROSE or (block.tag, block.style) in looks
+        return core[0] <= place <= core[-1] or reads_like_text
 
     return "\n".join(page.lines[place].text for place in inside if belongs(place))
 

@@ -111,7 +111,8 @@ class _Blocks:
         shifts = F.ceil(F.sum("weight") / (_VISITOR_BLOCKS * self._block_bytes)).alias("shifts")
         loads = broadcast_if_few(store(visits.groupBy("block").agg(shifts)))
         columns = ("id", "place", "block")
-        visitors = visits.join(loads, "block").selectExpr(*columns, "pmod(xxhash64(id), shifts) AS shift", "true AS guest")
+        own_shift = "pmod(xxhash64(id), shifts) AS shift"
+        visitors = visits.join(loads, "block").selectExpr(*columns, own_shift, "true AS guest")
         residents = self._seats.join(loads, "block").selectExpr(*columns, "explode(sequence(0L, shifts - 1))", "false")
         roles = [F.expr("bool_or(guest) AS is_visitor"), F.expr("bool_or(NOT guest) AS is_resident")]
         members = visitors.union(residents).groupBy(*columns, "shift").agg(*roles)
@@ -131,7 +132,7 @@ def _link_texts(texts: DataFrame, similarity: Similarity, count_links: bool, blo
         return blocks.verify(blocks.open_visits(), similarity)
 
     known = connected_components(blocks.verify(blocks.first_visits(), similarity))
-    labelled = nodes.join(known.toDF("id", "component"), "id", "left").withColumn("label", F.coalesce("component", "id"))
+    labelled = nodes.join(known.toDF("id", "root"), "id", "left").withColumn("label", F.coalesce("root", "id"))
     blocks = _Blocks(texts, index, labelled, block_bytes)
     return blocks.verify(blocks.open_visits(), similarity).union(known.withColumn("links", F.lit(0)))
 
@@ -142,9 +143,9 @@ def link_similar_documents(
     """Group documents (``doc_id``, ``text``) that chains of similar ones connect. No link is missed or false.
 
     Words are parted by ASCII white space and A to Z are put in lower case. A document's set is its distinct runs of
-    ``width`` words, or the whole sequence if it is shorter. Two documents link if the Jaccard similarity of their sets is
-    at least ``threshold``, a tie included. Returns one row per id: ``doc_id``, ``n_shingles`` and ``component_id``, the
-    smallest id that links lead to.
+    ``width`` words, or the whole sequence if it is shorter. Two documents link if the Jaccard similarity of their sets
+    is at least ``threshold``, a tie included. Returns one row per id: ``doc_id``, ``n_shingles`` and ``component_id``,
+    the smallest id that links lead to.
 
     Equal texts are indexed once, and texts that are already connected are not compared again. ``count_links`` adds
     ``n_links``, the documents linked directly; that takes time in the square of the largest group of distinct near

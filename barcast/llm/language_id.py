@@ -1,4 +1,4 @@
-"""Language identification by character n-gram models with interpolated Kneser-Ney smoothing (Chen and Goodman, 1998)."""
+"""Language identification by character n-grams with interpolated Kneser-Ney smoothing (Chen and Goodman, 1998)."""
 
 import math
 import unicodedata
@@ -37,7 +37,8 @@ class LanguageModels:
     """One model per language, in the order of ``languages``.
 
     P(c | context) = ``grams``[context + c] + ``contexts``[context] * P(c | context without its first character), down
-    to a uniform choice from ``alphabet`` characters. A text is rejected above its language's limit, in bits a character.
+    to a uniform choice from ``alphabet`` characters. A text is rejected above its language's limit, in bits a
+    character.
     """
 
     order: int
@@ -51,7 +52,8 @@ class LanguageModels:
 def _characters(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The lower-case letters of some texts in a row, with one space after each word, and each text's offset.
 
-    Every text is led by ``order - 1`` spaces as the context of its first letter, and has only these if it has no letter.
+    Every text is led by ``order - 1`` spaces as the context of its first letter, and has only these if it has no
+    letter.
     """
     lowered = pc.utf8_lower(texts.fill_null(""))
     points = np.frombuffer((" ".join(lowered.to_pylist()) + " ").encode("utf-32-le"), np.uint32)
@@ -107,7 +109,8 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
                 for part in text_slices(texts):
                     for _, grams, codes in _windows(_characters(texts[part], order)[0], order):
                         found = {"gram": grams.view(f"<U{order}").ravel(), "count": np.bincount(codes)}
-                        pending.append(pa.table({"lang": pa.repeat(language, len(grams))} | found).filter(_is_text(grams)))
+                        labels = {"lang": pa.repeat(language, len(grams))}
+                        pending.append(pa.table(labels | found).filter(_is_text(grams)))
                     if sum(map(len, pending)) > _MOST_PENDING:
                         yield from totals(pending)
                         pending = []
@@ -186,7 +189,7 @@ def cross_entropies(models: LanguageModels, texts: pa.Array) -> np.ndarray:
 
 
 def _verdicts(models: LanguageModels, texts: pa.Array) -> pa.StructArray:
-    # The last column stands for no language at all. It is the runner-up if there is only one, and wins if there is none.
+    # The last column stands for no language at all, and wins if none was learned.
     entropies = np.column_stack([cross_entropies(models, texts), np.full(len(texts), np.inf)])
     best = np.where(np.isnan(entropies[:, 0]), len(models.languages), entropies.argmin(axis=1))
     is_unknown = best == len(models.languages)
@@ -216,7 +219,7 @@ def _verdict(spark: SparkSession, models: LanguageModels) -> Column:
 
 
 def _rejection_limits(models: LanguageModels, withheld: DataFrame, false_rejections: float) -> list[float]:
-    """Per language, the cross-entropy beyond which a text is both rare for it and nearer to foreign text than to its own.
+    """Per language, the cross-entropy from which a text is both rare for it and more like foreign text than its own.
 
     The runner-up's cross-entropy shows what a text scores when its language has no model.
     """
@@ -267,7 +270,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     Every row comes back once, repeated ones too, and an empty table gives no rows.
     """
     judged = wrap(spread(docs), verdict=_verdict(docs.sparkSession, models))
-    return unwrap(judged, **{name: judged.verdict[name] for name in ("lang_pred", "score", "cross_entropy", "rejected")})
+    shown = ("lang_pred", "score", "cross_entropy", "rejected")
+    return unwrap(judged, **{name: judged.verdict[name] for name in shown})
 
 
 def drop_rejected(docs: DataFrame, models: LanguageModels) -> DataFrame:

@@ -105,7 +105,8 @@ def place_pieces(pieces: DataFrame, *, capacity: int = CAPACITY, lane_sequences:
     columns travel along, except that those named like the results are replaced.
     """
     stored = store(pieces.drop("sequence_id", "offset"))
-    count, tokens, shortest, longest = stored.selectExpr("count(*)", "sum(length)", "min(length)", "max(length)").first()
+    summary = stored.selectExpr("count(*)", "sum(length)", "min(length)", "max(length)")
+    count, tokens, shortest, longest = summary.first()
     if count and not 1 <= shortest <= longest <= capacity:
         raise ValueError(f"pieces must have 1 to {capacity} tokens, got {shortest} to {longest}")
     lanes = math.ceil(max((tokens or 1) / (lane_sequences * capacity), count / _MOST_LANE_PIECES))

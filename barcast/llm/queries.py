@@ -22,7 +22,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A mix as large as the corpus, with sources flattened to 95% of the highest entropy and read at most four times."""
+    """A mix as large as the corpus, its sources flattened to 95% of the highest entropy and read at most four times."""
     docs = read_corpus_table(spark, data_dir, "documents")
     counted = store(docs.select("doc_id", "source", word_count(F.col("text")).alias("tokens")))
     return mix_sources(counted, tokens=F.col("tokens"))
@@ -32,7 +32,9 @@ def kd_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in eight shards of near-equal bytes, with the checksum of its text."""
     checksum = F.crc32(F.coalesce("text", F.lit("")))
     placed = assign_shards(read_corpus_table(spark, data_dir, "documents"), shards=8, carry={"text_crc32": checksum})
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +78,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def labelled(field: str, wanted: list[str]) -> Column:
         chosen = F.filter("findings", lambda found: found[field].isin(wanted))
-        return F.transform(
-            chosen, lambda found: F.struct(found[field].alias("kind"), found.start.alias("start"), found.end.alias("end"))
-        )
+        return F.transform(chosen, lambda found: found.withField("kind", found[field]))
 
     matches = labelled("kind", formats)
     return scan_secrets(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")).select(

@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.cluster.limits import BROADCAST_ROWS
-from barcast.cluster.scratch import scratch_folder, scratch_scope
-
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from barcast.cluster.scratch import freeing_shuffles, scratch_folder, scratch_scope
 
 
 def wrap(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -32,12 +30,8 @@ def broadcast_if_few(table: DataFrame, row_count: int | None = None) -> DataFram
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    setting = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with freeing_shuffles(spark):
         rows.write.option("parquet.block.size", 16 << 20).parquet(f"{folder}/rows")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, setting)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -130,7 +130,7 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     cuts = F.concat(F.array(F.lit(0)), F.array_compact(outer), F.array(F.length(text)))
 
     def kept_parts(given: Column) -> Column:
-        # UTF-32 is cut without counting from the start. Decoding drops one leading byte-order mark, so each part gets one.
+        # UTF-32 is cut without counting from the start. Decoding drops one byte-order mark, so each part gets one.
         def part(place: Column) -> Column:
             start, end = given.cuts[place], given.cuts[place + 1]
             units = F.substring(given.units, 4 * start + 1, 4 * (end - start))

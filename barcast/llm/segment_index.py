@@ -2,7 +2,8 @@
 
 Items are hashed into segments. If two sets differ in at most H items and H + 1 units are allocated to the segments, at
 most two each, then some segment differs in fewer items than it has units: it is equal, or one deletion away. So a set
-finds all its partners in the inverted lists of those segments, and it may choose the allocation with the shortest lists.
+finds all its partners in the inverted lists of those segments, and it may choose the allocation with the shortest
+lists.
 """
 
 from collections.abc import Iterator
@@ -101,8 +102,8 @@ def _priced_entries(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def build_index(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The inverted lists that distinct texts must probe, and the texts that are on those lists.
 
-    Returns ``id``, ``list``, ``is_probe``, and for a probe the ``leader``, the smallest id with that signature. A text is
-    indexed in its own size band: its segments under their signatures, and their deletions under the complements.
+    Returns ``id``, ``list``, ``is_probe``, and for a probe the ``leader``, the smallest id with that signature. A text
+    is indexed in its own size band: its segments under their signatures, and their deletions under the complements.
     """
     priced = store(_priced_entries(spread(texts.select("id", "text")), similarity))
 
@@ -127,7 +128,7 @@ def build_index(texts: DataFrame, similarity: Similarity) -> DataFrame:
             F.collect_list(F.struct("unit", "list", "leader")).alias("options"),
         )
     )
-    # A second unit needs the first, so if it is the cheaper one both get their mean price. The dearest units are spared.
+    # A second unit needs the first, so if it is cheaper both get their mean price. The dearest units are spared.
     units = segments.selectExpr("*", "explode(if(first_cost > 0, array(1, 2), array(2))) AS unit")
     mean = "(first_cost + second_cost) / 2"
     price = F.expr(f"if(unit = 1, least(first_cost, {mean}), greatest(second_cost, {mean}))")

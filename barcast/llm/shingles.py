@@ -38,7 +38,8 @@ def shingle_sets(texts: pa.Array, width: int, *, numbered: bool = False) -> Sets
     if numbered:
         values = np.arange(1, len(words.vocabulary) + 1, dtype=np.uint64)
     else:
-        values = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary.cast(pa.binary()).to_numpy(False)), np.uint64)
+        spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        values = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
     padded = np.insert(values[words.codes], words.offsets[1:].repeat(width - 1), 0)
     runs = padded
     for step in range(1, width):

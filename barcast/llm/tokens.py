@@ -52,7 +52,8 @@ class TextEncoder:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = vocabulary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        learned = [self._ids_of(new[at : at + _WORDS_PER_CALL].to_pylist()) for at in range(0, len(new), _WORDS_PER_CALL)]
+        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+        learned = [self._ids_of(words.to_pylist()) for words in calls]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learned])
         return self._ids.take(places)
 

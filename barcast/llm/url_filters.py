@@ -77,10 +77,9 @@ def _filed_by_time(intervals: DataFrame) -> DataFrame:
 def _covering_rules(captures: DataFrame, most_labels: int, most_segments: int) -> DataFrame:
     """Each capture with every parent domain and leading path that a rule could name."""
     parts = captures.select("capture", "time", _labels("url").alias("labels"), _segments("url").alias("segments"))
-    hosts = parts.where("size(labels) > 0").withColumn(
-        "label_count", F.explode(F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(most_labels))))
-    )
-    paths = hosts.withColumn("depth", F.explode(F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(most_segments)))))
+    named = parts.where("size(labels) > 0")
+    hosts = named.withColumn("label_count", F.expr(f"explode(sequence(1, least(size(labels), {most_labels})))"))
+    paths = hosts.withColumn("depth", F.expr(f"explode(sequence(0, least(size(segments), {most_segments})))"))
     rule = _rule(F.expr("slice(labels, -label_count, label_count)"), F.expr("slice(segments, 1, depth)"))
     return paths.select("capture", "time", rule.alias("rule"))
 

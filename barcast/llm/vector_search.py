@@ -61,7 +61,7 @@ def _in_cells(vectors: DataFrame, centres: Broadcast, grid: _Grid) -> DataFrame:
                 distances = np.linalg.norm(points - centres.value[cells], axis=1)
                 yield rows.append_column("cell", pa.array(cells)).append_column("distance", pa.array(distances))
 
-    return vectors.mapInArrow(assign, vectors.selectExpr("*", "bigint(NULL) AS cell", "double(NULL) AS distance").schema)
+    return vectors.mapInArrow(assign, f"{vectors.schema.toDDL()}, cell bigint, distance double")
 
 
 def _with_open_cells(queries: DataFrame, centres: Broadcast, radii: dict[int, float], grid: _Grid) -> DataFrame:
@@ -77,7 +77,7 @@ def _with_open_cells(queries: DataFrame, centres: Broadcast, radii: dict[int, fl
                 yield batch.take(group.members).append_column("cells", visited)
 
     together = queries.repartition("cell", "home").sortWithinPartitions("cell")
-    return together.mapInArrow(route, queries.withColumn("cells", F.lit(None).cast("array<bigint>")).schema)
+    return together.mapInArrow(route, f"{queries.schema.toDDL()}, cells array<bigint>")
 
 
 def _search_blocks(
@@ -128,13 +128,14 @@ def top_k_inner_products(
     blocks of about ``block_rows``, so a large group of equal vectors is spread over tasks like any other.
 
     Vectors that are null or hold a null or non-finite value take no part, nor do rows with a null id. Rows with one id
-    are one vector, the greatest of them. A shorter vector counts as padded with zeros. A query has fewer than ``k`` rows
-    if there are fewer candidates, and an empty table gives none. Other columns are ignored.
+    are one vector, the greatest of them. A shorter vector counts as padded with zeros. A query has fewer than ``k``
+    rows if there are fewer candidates, and an empty table gives none. Other columns are ignored.
     """
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")
     spark = data.sparkSession
-    queries, data = (store(one_vector_per_id(rows, id_column, vector_column).where(IS_FINITE)) for rows in (queries, data))
+    queries = store(one_vector_per_id(queries, id_column, vector_column).where(IS_FINITE))
+    data = store(one_vector_per_id(data, id_column, vector_column).where(IS_FINITE))
     row_count = data.count()
     grid = _Grid(data.union(queries).agg(F.max(F.size("vector"))).first()[0] or 1, scale)
     cell_count = min(math.ceil(max(row_count, 1) / block_rows), max_cells)
@@ -150,7 +151,7 @@ def top_k_inner_products(
 
     at_home = queries.withColumns({"block": F.col("home"), "floor": F.lit(LOWEST)})
     first_hits = store(_search_blocks(at_home, data, grid, k, skip_own, block_rows))
-    kth = first_hits.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    kth = first_hits.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score"))).toDF("id", "floor")
     bounded = queries.join(kth, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(LOWEST)))
     away = (
         store(_with_open_cells(bounded, centres, {cell: radius for cell, _, radius in cells}, grid))

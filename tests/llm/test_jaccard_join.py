@@ -25,7 +25,8 @@ def all_links(texts: dict, width: int, threshold: str) -> list[tuple[int, int]]:
 
 
 def varied_texts() -> dict:
-    texts = [None, None, "", " \t\n", "one", "ONE\x0b", "one two", "one two three", "É x", "é x", "a\xa0b", "a b", "ha " * 900]
+    texts = [None, None, "", " \t\n", "one", "ONE\x0b", "one two", "one two three"]
+    texts += ["É x", "é x", "a\xa0b", "a b", "ha " * 900]
     numbered = [f"n{number}" for number in range(300)]
     texts += [" ".join(numbered[:length]) for length in (19, 20, 23, 24)]
     texts += [" ".join(numbered[start : start + 100]) for start in range(40, 200, 7)]
@@ -55,7 +56,8 @@ def test_allocation_avoids_the_lists_of_a_common_passage(spark):
     texts = {number: f"{common} {prose(60, number)}" for number in range(100)}
     texts[100] = edited(texts[0], 3, "copy")
     rows = documents(spark, texts.items()).selectExpr("doc_id AS id", "text")
-    assert {row.id for row in build_index(rows, Similarity(4, Fraction("0.85"))).where("is_probe").collect()} == {0, 100}
+    probes = build_index(rows, Similarity(4, Fraction("0.85"))).where("is_probe")
+    assert {row.id for row in probes.collect()} == {0, 100}
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

@@ -91,5 +91,6 @@ def test_odd_rows(spark, models):
 
 def test_ties_go_to_the_first_name_and_nothing_learned_means_undetermined(spark):
     twins = documents(spark, [(1, "kaki", "second"), (2, "kaki", "first")])
-    assert {row.lang_pred for row in identify_languages(twins, train_language_models(twins)).collect()} == {"first"}
-    assert {row.lang_pred for row in identify_languages(twins, train_language_models(twins.limit(0))).collect()} == {"und"}
+    for training, expected in ((twins, "first"), (twins.limit(0), "und")):
+        found = identify_languages(twins, train_language_models(training))
+        assert {row.lang_pred for row in found.collect()} == {expected}

@@ -49,7 +49,8 @@ def test_sequences_hold_every_documents_ids_exactly_once(spark):
         assert piece.start == len(rebuilt[piece.doc_id])
         rebuilt[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
     tokenizer = Tokenizer.from_file(tokens.default_tokenizer_path())
-    assert rebuilt == {key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for key, text in texts.items()}
+    encoded = {key: tokenizer.encode(text or "", add_special_tokens=False).ids for key, text in texts.items()}
+    assert rebuilt == {key: [*ids, 2] for key, ids in encoded.items()}
     for row in rows:
         filled = sum(row.lengths)
         assert sequences[row.sequence_id][filled:] == ([] if filled.bit_count() == 1 else [7] * (256 - filled))
@@ -57,10 +58,11 @@ def test_sequences_hold_every_documents_ids_exactly_once(spark):
 
 def test_classes_fill_their_sequences_with_a_fixed_count_and_little_padding(spark):
     draw = random.Random(0)
-    lengths = [length for _ in range(4000) for length in piece_lengths(int(draw.lognormvariate(6.5, 1.2)) + 1, 4096, 0.03)]
+    totals = [int(draw.lognormvariate(6.5, 1.2)) + 1 for _ in range(4000)]
+    lengths = [length for total in totals for length in piece_lengths(total, 4096, 0.03)]
     pieces = small_table(spark, [(key, 0, n) for key, n in enumerate(lengths)], "doc_id long, start long, length long")
     sequences = defaultdict(list)
-    for piece in sorted(place_pieces(with_clashing_columns(pieces, "offset")).collect(), key=lambda piece: piece.offset):
+    for piece in place_pieces(with_clashing_columns(pieces, "offset")).orderBy("offset").collect():
         assert piece.offset == sum(sequences[piece.sequence_id])
         sequences[piece.sequence_id].append(piece.length)
     harmonic = [held for held in sequences.values() if {4096 // length for length in held} == {len(held)}]
@@ -74,5 +76,6 @@ def test_only_overlong_documents_are_cut_when_any_slack_is_allowed():
 
 
 def test_repeated_rows_are_each_packed_and_an_empty_table_gives_no_rows(spark):
-    assert [piece.offset for piece in place_pieces(cut_documents(documents(spark, [(1, "a")] * 3))).collect()] == [0, 2, 4]
+    placed = place_pieces(cut_documents(documents(spark, [(1, "a")] * 3)))
+    assert [piece.offset for piece in placed.collect()] == [0, 2, 4]
     assert place_pieces(cut_documents(documents(spark, []))).count() == 0

@@ -21,6 +21,7 @@ def test_query_matches_its_sql(spark, data_root, query, sql, table):
 
 def test_held_out_languages_are_right(spark, data_root):
     folder = str(data_root / "sf0.01")
-    judged = queries.document_languages(spark, folder).join(queries.read_corpus_table(spark, folder, "documents"), "doc_id")
+    labels = queries.read_corpus_table(spark, folder, "documents")
+    judged = queries.document_languages(spark, folder).join(labels, "doc_id")
     right, rejected = judged.where("held_out").selectExpr("avg(int(lang = lang_pred))", "avg(int(rejected))").first()
     assert right > 0.98 and rejected < 0.02

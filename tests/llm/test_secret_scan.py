@@ -25,7 +25,8 @@ def expected_spans(text: str | None) -> list[str]:
 
 
 def test_spans_equal_pythons_on_random_and_very_long_texts(spark, tmp_path):
-    parts = ["token", "API_KEY", "Passwd", "ſecret", ":", "=", " ", '"', "\n", "😀", "é", "abc", "0123456789ab", "AKIA", "Q" * 8]
+    parts = ["token", "API_KEY", "Passwd", "ſecret", ":", "=", " ", '"', "\n", "😀", "é"]
+    parts += ["abc", "0123456789ab", "AKIA", "Q" * 8]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(400)]
     texts += [None, "", "token: token: abcdefgh", f"😀 secret = '{'ab12' * 8}' " * 20_000]
@@ -41,7 +42,8 @@ def owned_documents(spark):
     rows = [(key, f"see {EXAMPLE_KEY} and {RANDOM_KEY}0", None, f"owner{key % 6}") for key in range(12)]
     rows += [(key, "password=fork-of-one", None, "forker") for key in range(20, 40)]
     rows += [(40, "token: between-two", None, "one"), (41, "token: between-two", None, None)]
-    rows += [(42, f"\N{BOM}😀 {RANDOM_KEY}\N{BOM} token={'a1' * 12}.end é")] * 2 + [(43, None), (None, "secret=no-id-here")]
+    rows += [(42, f"\N{BOM}😀 {RANDOM_KEY}\N{BOM} token={'a1' * 12}.end é")] * 2
+    rows += [(43, None), (None, "secret=no-id-here")]
     return with_clashing_columns(documents(spark, rows), "findings", "owner", "repository", "digest")
 
 

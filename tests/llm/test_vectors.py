@@ -36,9 +36,9 @@ def test_a_large_group_is_counted_exactly_across_tiles_beside_odd_vectors(spark)
     odd = UNUSABLE | {9004: [], 9005: [0.0] * 32, 9006: [0.0] * 32, 9007: near[0, :31].tolist()}
     rows = [*enumerate(vectors.tolist()), *odd.items(), (None, near[0].tolist()), (3, near[3].tolist())]
     found = by_key(link_similar_vectors(embeddings(spark, rows), index=PivotIndex(tile_rows=40)), "vec_id")
-    assert {key: row["n_links"] for key, row in found.items()} == {key: 190 * (key <= 190) for key in [*range(291), *odd]}
-    expected = components_of(found, [(0, member) for member in range(191)])
-    assert all((row["component_id"], row["kept"]) == (expected[key], expected[key] == key) for key, row in found.items())
+    roots = components_of([*range(291), *odd], [(0, member) for member in range(191)])
+    expected = {key: (key, 190 * (root == 0), root, root == key) for key, root in roots.items()}
+    assert {key: tuple(row.values()) for key, row in found.items()} == expected
 
 
 def best_by_brute_force(vectors: dict, query: int, k: int) -> list[tuple]:
@@ -62,7 +62,8 @@ def test_top_k_equals_brute_force(spark, count, block_rows):
 
 def test_the_dual_tree_prunes_most_pairs_of_clustered_points(monkeypatch):
     draw = np.random.default_rng(3)
-    data = np.floor(1024 * draw.standard_normal((40, 16))[draw.integers(40, size=20_000)] + draw.normal(0, 30, (20_000, 16)))
+    centres = 1024 * draw.standard_normal((40, 16))
+    data = np.floor(centres[draw.integers(40, size=20_000)] + draw.normal(0, 30, (20_000, 16)))
     queries, compared, score = data[:1000], [], cover_tree.exact_scores
     monkeypatch.setattr(cover_tree, "exact_scores", lambda a, b: compared.append(len(a) * len(b)) or score(a, b))
     _, _, scores = cover_tree.dual_tree_search(queries, data, 5, np.full(1000, cover_tree.LOWEST), np.full(1000, -1))
