@@ -33,7 +33,7 @@ BROADCAST_ROWS = Limit("spark.barcast.broadcastRows", 500_000)
 # Tree nodes with more rows than this are split from histograms summed across the cluster. The splits are the same.
 TREE_TASK_ROWS = Limit("spark.barcast.treeTaskRows", 65_536)
 
-# The boosting of many fits at once deals the train rows into shards of about this size, and into at least four.
+# The boosting of many fits at once deals the train rows into at least two shards of at most about this size.
 BOOSTING_SHARD_ROWS = Limit("spark.barcast.boostingShardRows", 16_384)
 
 # The number of rows the neighbour search aims to put into one cell of its index.

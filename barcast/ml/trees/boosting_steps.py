@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -38,13 +38,16 @@ class Boosting(NamedTuple):
         share = np.clip(mean_label, 1e-6, 1 - 1e-6)
         return float(np.log(share / (1 - share)) if self.is_classifier else mean_label)
 
+    def _pull(self, sums: np.ndarray) -> np.ndarray:
+        return sums.real - np.minimum(np.maximum(sums.real, -self.l1), self.l1) if self.l1 else sums.real
+
     def leaves(self, sums: np.ndarray) -> np.ndarray:
-        """The penalised Newton steps for summed slopes and curvatures."""
-        return -self.learning_rate * (sums[0] - sums[0].clip(-self.l1, self.l1)) / (sums[1] + max(self.l2, 1e-9))
+        """The penalised Newton steps for summed slopes and, as ``j``, curvatures."""
+        return -self.learning_rate * self._pull(sums) / (sums.imag + max(self.l2, 1e-9))
 
     def worth(self, sums: np.ndarray) -> np.ndarray:
         """How much loss those steps save."""
-        return (sums[0] - sums[0].clip(-self.l1, self.l1)) ** 2 / (sums[1] + max(self.l2, 1e-9))
+        return self._pull(sums) ** 2 / (sums.imag + max(self.l2, 1e-9))
 
 
 class Shape(NamedTuple):
@@ -116,51 +119,60 @@ class Shard(NamedTuple):
         bins = np.array([np.searchsorted(*pair) for pair in zip(edges, columns, strict=True)], np.uint8)
         return cls(train.draws, train.labels, columns, edges, bins)
 
-    def _derivatives(self, settings: Boosting, number: int, margins: np.ndarray) -> np.ndarray:
-        """Each row's loss slope and curvature, or zeros if the tree's row sample leaves it out."""
-        answers = sigmoid(margins) if settings.is_classifier else margins
-        curvature = answers * (1 - answers) if settings.is_classifier else np.ones(len(answers))
-        both = np.array([answers - self.labels, curvature])
+    def derivatives(self, settings: Boosting, number: int, margins: np.ndarray) -> np.ndarray:
+        """Each row's loss slope and curvature as one complex number; 0 if the tree's row sample leaves it out."""
+        answers, both = sigmoid(margins) if settings.is_classifier else margins, np.empty(len(margins), complex)
+        both.real, both.imag = answers - self.labels, answers * (1 - answers) if settings.is_classifier else 1
         if settings.row_sample < 1:
             both *= uniform(self.draws, np.random.default_rng([SEED, number, 1])) < settings.row_sample
         return both
 
-    def leaf_sums(self, settings: Boosting, number: int, margins: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        """The summed slopes and curvatures of the rows in each leaf."""
-        derivatives = self._derivatives(settings, number, margins)
-        return np.array([np.bincount(leaves, values, 2**settings.depth) for values in derivatives])
+    def step(self, settings: Boosting, shape: Shape, derivatives: np.ndarray, margins: np.ndarray) -> np.ndarray:
+        """Sum the derivatives per leaf, and move the margins by the leaf values that these rows alone would give."""
+        leaves, sums = shape.route(self.columns), np.zeros(2**settings.depth, complex)
+        np.add.at(sums, leaves, derivatives)
+        margins += settings.leaves(sums).take(leaves)
+        return sums
 
-    def propose(self, settings: Boosting, number: int, margins: np.ndarray) -> Shape:
+    def _best_shape(self, settings: Boosting, number: int, derivatives: np.ndarray) -> Shape:
         """The splits, on the tree's sample of the inputs, that save the most penalised loss on these rows."""
         shuffled = np.random.default_rng([SEED, number]).permutation(len(self.columns))
         tried = np.sort(shuffled[: max(1, int(settings.column_sample * len(shuffled)))])
-        derivatives = self._derivatives(settings, number, margins)
-        counted = np.flatnonzero(derivatives[1])
+        counted, edges, stride = np.flatnonzero(derivatives.imag), self.edges[tried], len(tried) * BINS
+        # A row's cells are its bins of the tried inputs within its node's histogram. Finished rows share a spare one.
         cells = self.bins[tried].take(counted, axis=1) + BINS * np.arange(len(tried))[:, None]
-        weights, stride = np.tile(derivatives.take(counted, axis=1), len(tried)), len(tried) * BINS
-
-        shape, nodes = Shape.unsplit(settings.depth), np.zeros(len(counted), np.int64)
-        for width in (2**level for level in range(settings.depth)):
-            places = (cells + nodes * stride).ravel()
-            left = np.array([np.bincount(places, values, width * stride) for values in weights], float)
-            left = left.reshape(2, width, -1, BINS).cumsum(axis=3).reshape(2, width, stride)
-            right = left[..., -1:] - left
-            worth = (settings.worth(left) + settings.worth(right)) * (np.minimum(left[1], right[1]) >= MIN_CHILD_WEIGHT)
+        weights, rows = np.tile(derivatives.take(counted), len(tried)), np.arange(len(counted))
+
+        shape, alive, slots = Shape.unsplit(settings.depth), np.zeros(1, np.int64), np.zeros(len(counted), np.int64)
+        for _ in range(settings.depth):
+            sums = np.zeros((len(alive) + 1, len(tried), BINS), complex)
+            np.add.at(sums.ravel(), cells.ravel(), weights)
+            left = np.cumsum(sums, axis=2, out=sums).reshape(-1, stride)
+            right = left[:, -1:] - left
+            worth = settings.worth(left) + settings.worth(right)
+            worth *= np.minimum(left.imag, right.imag) >= MIN_CHILD_WEIGHT
             good = worth.max(axis=1) * _NEARLY
-            best = np.where(good > settings.worth(left[..., -1]), (worth >= good[:, None]).argmax(axis=1), stride - 1)
-            level = slice(width - 1, 2 * width - 1)
-            shape.inputs[level], shape.thresholds[level] = tried[best // BINS], self.edges[tried].take(best)
-            own_cells = cells.take((best // BINS * len(nodes)).take(nodes) + np.arange(len(nodes)))
-            nodes += nodes + (own_cells > best.take(nodes))
+            helps, best = good > settings.worth(left[:, -1]), (worth >= good[:, None]).argmax(axis=1)
+            helps[-1] = False
+            parents = alive[helps[:-1]]
+            shape.inputs[parents], shape.thresholds[parents] = tried[best[helps] // BINS], edges.take(best[helps])
+
+            goes_right = cells.take((best // BINS * len(rows)).take(slots) + rows) > best.take(slots) + slots * stride
+            children = np.where(helps.repeat(2), np.cumsum(helps.repeat(2)) - 1, 2 * len(parents))
+            moved, alive = children.take(2 * slots + goes_right), (2 * parents[:, None] + (1, 2)).ravel()
+            cells += (moved - slots) * stride
+            slots = moved
         return shape
 
+    def grow(self, settings: Boosting, numbers: range, margins: np.ndarray) -> Iterator[tuple[Shape, np.ndarray]]:
+        """Boost on from the margins with these rows alone. Yields each tree's shape and leaf sums."""
+        for number in numbers:
+            derivatives = self.derivatives(settings, number, margins)
+            shape = self._best_shape(settings, number, derivatives)
+            yield shape, self.step(settings, shape, derivatives, margins)
+
     def boost(self, settings: Boosting) -> BoostedModel:
         """The whole fit, if this shard is the only one and so has no sums to exchange."""
-        base, trees = settings.base(self.labels.mean()), []
-        margins = np.full(len(self.labels), base)
-        for number in range(settings.trees):
-            shape = self.propose(settings, number, margins)
-            leaves = shape.route(self.columns)
-            trees.append((shape, settings.leaves(self.leaf_sums(settings, number, margins, leaves))))
-            margins += trees[-1][1].take(leaves)
-        return BoostedModel.of(base, trees)
+        base = settings.base(self.labels.mean())
+        grown = self.grow(settings, range(settings.trees), np.full(len(self.labels), base))
+        return BoostedModel.of(base, [(shape, settings.leaves(sums)) for shape, sums in grown])

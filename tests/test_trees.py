@@ -101,12 +101,21 @@ def test_boosted_leaves_are_fitted_on_the_rows_of_all_shards(examples):
     assert r2(labels, margins) > 0.9
 
 
+def test_shards_of_thousands_of_rows_boost_nearly_as_well_as_one_machine(spark):
+    inputs, labels = hilly(20_000)
+    folds, settings = np.arange(20_000) % 4, Boosting(trees=42, depth=3)
+    [spread] = fit_boosted(examples_of(spark, inputs, labels, folds), [BoostingFit(settings, (1, 2, 3))])
+    alone = Shard.of(Batch(folds, folds.astype(np.uint64), folds, labels, inputs).within((1, 2, 3))).boost(settings)
+    scores = [r2(labels[folds == 0], model.margins(inputs[folds == 0])) for model in (spread, alone)]
+    assert len(spread.leaves) == 42 and scores[0] > scores[1] - 0.01
+
+
 def test_a_boosted_fit_depends_neither_on_its_company_nor_on_the_layout(examples, monkeypatch):
     sampled = Boosting(trees=5, depth=2, learning_rate=0.5, row_sample=0.6, column_sample=0.8, l1=0.1)
     settings = (sampled, Boosting(3, 3, 0.5))
     fits = [BoostingFit(each, examples.without(fold), fold) for each in settings for fold in (3, 1)]
     [alone] = held_out_r2(examples, fits[:1])
-    monkeypatch.setattr(boosting, "_MOST_PASSES_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(boosting, "_MOST_REPLAYED_TREES", 1)
     together = held_out_r2(Examples(examples.rows.repartition(7), examples.inputs, "y", (1, 2, 3)), fits)
     assert together[0] == pytest.approx(alone, rel=1e-9)
     assert min(together) > 0.3
