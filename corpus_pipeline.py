@@ -4,9 +4,12 @@ Every stage takes ``(spark, docs, sf_dir)``, works on ``docs`` alone and gives n
 last return the columns that they were given, extra ones included.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.cluster.session import get_session
 from barcast.llm.jaccard_join import drop_near_duplicates
 from barcast.llm.language_id import drop_rejected, train_language_models
 from barcast.llm.mixing import mix_sources
@@ -77,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store_step(spark, lambda stage=stage, given=docs: stage(spark, given, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mask, mix and pack a text corpus.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(get_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
