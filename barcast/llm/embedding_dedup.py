@@ -14,17 +14,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barcast.cluster.passes import to_arrays, to_matrix
+from barcast.cluster.passes import reduce_batches, to_arrays, to_matrix
 from barcast.cluster.skew import join_summary
 from barcast.cluster.tasks import task_count
 from barcast.llm.arrays import ranges
 from barcast.llm.components import LINK_SUMMARY, connected_components, summarise_links
-from barcast.llm.rows import broadcast_if_few, store
+from barcast.llm.rows import broadcast_if_few, store, store_step
 from barcast.llm.vectors import IS_FINITE, one_vector_per_id
 
 # The most similarities to pivots that a task holds at once.
 _MOST_SCORES = 1 << 22
 
+# So many of the longest lists are looked at for tight groups. Groups elsewhere are compared in tiles like any vectors.
+_MOST_BALLS = 1_024
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -55,24 +58,73 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _directions(vectors: pa.Array) -> np.ndarray:
+    matrix = _scaled(vectors)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _by_width(batch: pa.RecordBatch, scores_each: int) -> Iterator[tuple[int, list[pa.RecordBatch]]]:
+    """A batch's vectors of each length, in runs whose scores fit in memory."""
+    step = max(_MOST_SCORES // max(scores_each, 1), 1)
+    for width in batch["width"].unique():
+        alike = batch.filter(pc.equal(batch["width"], width))
+        yield width.as_py(), [alike[start : start + step] for start in range(0, len(alike), step)]
+
+
 def _with_rankings(points: DataFrame, pivot_count: int, index: PivotIndex) -> DataFrame:
     """Add ``ranking``, the nearest pivots in order. Every task derives the same pivots from the seed."""
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(_MOST_SCORES // pivot_count, 1)
-        for batch in batches:
-            for width in batch["width"].unique():
-                pivots = np.random.default_rng(index.seed).standard_normal((width.as_py(), pivot_count), np.float32)
-                pivots /= np.linalg.norm(pivots, axis=0)
-                alike = batch.filter(pc.equal(batch["width"], width))
-                for rows in (alike[start : start + step] for start in range(0, len(alike), step)):
-                    distances = -_scaled(rows["vector"]).astype(np.float32) @ pivots
-                    nearest = np.argpartition(distances, index.ranked, axis=1)[:, : index.ranked]
-                    order = np.lexsort((nearest, np.take_along_axis(distances, nearest, axis=1)))
-                    ranking = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
-                    yield rows.append_column("ranking", to_arrays(ranking))
-
-    return points.mapInArrow(rank, points.withColumn("ranking", F.lit(None).cast("array<int>")).schema)
+        for width, runs in (each for batch in batches for each in _by_width(batch, pivot_count)):
+            pivots = np.random.default_rng(index.seed).standard_normal((width, pivot_count), np.float32)
+            pivots /= np.linalg.norm(pivots, axis=0)
+            for rows in runs:
+                distances = -_scaled(rows["vector"]).astype(np.float32) @ pivots
+                nearest = np.argpartition(distances, index.ranked, axis=1)[:, : index.ranked]
+                order = np.lexsort((nearest, np.take_along_axis(distances, nearest, axis=1)))
+                ranking = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
+                yield rows.append_column("ranking", to_arrays(ranking))
+
+    return points.mapInArrow(rank, f"{points.schema.toDDL()}, ranking array<int>")
+
+
+def _postings(points: DataFrame, index: PivotIndex) -> DataFrame:
+    return points.drop("digest").withColumn("pivot", F.explode(F.slice("ranking", 1, index.listed)))
+
+
+def _with_balls(points: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """Add ``ball``: the crowded list whose mean lies within half the threshold's angle of the vector, if any.
+
+    All vectors of a ball link with one another, so a huge group of near copies need not be compared pair by pair.
+    """
+    postings = _postings(points, index)
+    sizes = postings.groupBy("width", "pivot").count().where(F.col("count") > index.tile_rows)
+    crowded = store(sizes.orderBy(F.desc("count"), "width", "pivot").limit(_MOST_BALLS))
+
+    def add_up(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for width, runs in _by_width(batch, 1):
+            for rows in runs:
+                counted = np.column_stack([_directions(rows["vector"]), np.ones(len(rows))])
+                pivots, places = np.unique(rows["pivot"], return_inverse=True)
+                sums = np.column_stack([np.bincount(places, column) for column in counted.T])
+                yield from ((width << 32 | pivot, total) for pivot, total in zip(pivots.tolist(), sums))
+
+    members = postings.join(F.broadcast(crowded), ["width", "pivot"]).select("width", "pivot", "vector")
+    means = {key: total[:-1] / total[-1] for key, total in reduce_batches(members, add_up).items()}
+    tightest_first = sorted((-np.linalg.norm(mean), key, mean) for key, mean in means.items() if mean.any())
+    centres = points.sparkSession.sparkContext.broadcast([mean / -length for length, _, mean in tightest_first])
+    least_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for width, runs in (each for batch in batches for each in _by_width(batch, len(centres.value))):
+            balls = np.array([ball for ball, centre in enumerate(centres.value) if len(centre) == width] + [-1])
+            matrix = np.reshape([centres.value[ball] for ball in balls[:-1]], (-1, width))
+            for rows in runs:
+                is_inside = _directions(rows["vector"]) @ matrix.T >= least_cosine
+                first = balls[np.column_stack([is_inside, np.ones(len(rows), bool)]).argmax(axis=1)]
+                yield rows.append_column("ball", pa.array(first, mask=first < 0))
+
+    return points.mapInArrow(assign, f"{points.schema.toDDL()}, ball bigint")
 
 
 def shared_pivots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -87,24 +139,38 @@ def shared_pivots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _link_summaries(points: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """Search all inverted lists. A pair that shares several is verified in the one of the smallest pivot."""
-    postings = points.drop("digest").withColumn("pivot", F.explode(F.slice("ranking", 1, index.listed)))
-    lists = store(postings.groupBy("width", "pivot").agg(F.ceil(F.count("*") / index.tile_rows).alias("parts")))
-    tiles = (
-        postings.join(broadcast_if_few(lists), ["width", "pivot"])
-        .withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-        .withColumn("other", F.expr("explode(sequence(0L, parts - 1))"))
+def _tiles(points: DataFrame, index: PivotIndex) -> DataFrame:
+    """Cut each list into parts, and send a vector to the pairs of parts, ``low`` and ``high``, that include its own.
+
+    The list's most common ball gets the last parts, which are not paired with each other.
+    """
+    postings, keys = _postings(points, index), ["width", "pivot"]
+    per_ball = postings.groupBy(*keys, "ball").count().withColumn("inside", F.expr("if(ball IS NULL, 0, count)"))
+    lists = per_ball.groupBy(*keys).agg(
+        F.max_by("ball", "inside").alias("usual_ball"),
+        F.ceil((F.sum("count") - F.max("inside")) / index.tile_rows).alias("loose"),
+        F.ceil(F.max("inside") / index.tile_rows).alias("tight"),
+    )
+    return (
+        postings.join(broadcast_if_few(store(lists.where("loose > 0"))), keys)
+        .withColumn("part", F.expr("if(ball = usual_ball, loose + pmod(hash(id), tight), pmod(hash(id), loose))"))
+        .withColumn("other", F.expr("explode(sequence(0L, if(part < loose, loose + tight, loose) - 1))"))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("parts", "other")
+        .drop("usual_ball", "loose", "tight", "other")
     )
 
+
+def _link_summaries(points: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """The links within balls, and those found in the lists. A pair is verified in the first list that it shares."""
+
     def verify(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         _, pivot, low, high = (value.as_py() for value in key)
         left, right = (np.flatnonzero(tile["part"].to_numpy() == part) for part in (low, high))
         rankings, vectors = to_matrix(tile["ranking"]), _scaled(tile["vector"])
         listed = rankings[:, : index.listed]
         is_candidate = shared_pivots(np.where(listed[left] < pivot, listed[left], -1), listed[right]) == 0
+        balls = tile["ball"].fill_null(-1).to_numpy()
+        is_candidate &= (balls[left, None] != balls[right]) | (balls[right] < 0)
         if low == high:
             is_candidate = np.triu(is_candidate, 1)
         left, is_candidate = left[is_candidate.any(axis=1)], is_candidate[is_candidate.any(axis=1)]
@@ -116,7 +182,10 @@ def _link_summaries(points: DataFrame, threshold: float, index: PivotIndex) -> D
         return summarise_links(tile["id"].to_numpy(), tile["copies"].to_numpy(), left[rows], right[columns])
 
     keys = ["width", "pivot", "low", "high"]
-    return tiles.repartition(task_count(tiles), *keys).groupBy(*keys).applyInArrow(verify, LINK_SUMMARY)
+    tiles = _tiles(points, index).repartition(task_count(points), *keys).groupBy(*keys)
+    totals = points.groupBy("ball").agg(F.min("id").alias("first"), F.sum("copies").alias("total"))
+    within_balls = points.join(F.broadcast(totals), "ball").selectExpr("id", "first", "total - copies")
+    return tiles.applyInArrow(verify, LINK_SUMMARY).union(within_balls)
 
 
 def link_similar_vectors(
@@ -131,7 +200,8 @@ def link_similar_vectors(
 
     Returns one row per id: the id, ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id that
     links lead to) and ``kept`` (it is its own). No link is false; :class:`PivotIndex` says how many can be missed.
-    Equal vectors are indexed once, and tasks report link counts and spanning trees instead of pairs.
+    Equal vectors are indexed once, large tight groups are linked without comparing their members, and tasks report link
+    counts and spanning trees instead of pairs.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing, and neither do
     vectors of different lengths. Rows with a null id are left out. Rows with one id are one vector, the greatest of
@@ -145,8 +215,12 @@ def link_similar_vectors(
     distinct = usable.groupBy("digest", F.size("vector").alias("width")).agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     )
-    points = store(_with_rankings(distinct, index.pivot_count(usable.count()), index))
 
+    def describe() -> DataFrame:
+        ranked = store(_with_rankings(distinct, index.pivot_count(usable.count()), index))
+        return _with_balls(ranked, threshold, index)
+
+    points = store_step(rows.sparkSession, describe)
     summaries = store(_link_summaries(points, threshold, index))
     classes = (
         points.selectExpr("id AS node", "digest", "copies")

@@ -41,6 +41,16 @@ def test_a_large_group_is_counted_exactly_across_tiles_beside_odd_vectors(spark)
     assert {key: tuple(row.values()) for key, row in found.items()} == expected
 
 
+def test_a_loose_crowd_is_linked_like_all_pairs_inside_and_around_its_ball(spark):
+    draw = np.random.default_rng(4)
+    vectors = np.ones(32) + draw.uniform(0.05, 0.45, (400, 1)) * draw.standard_normal((400, 32))
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true_links = (directions @ directions.T >= 0.9).sum(axis=1) - 1
+    linked = link_similar_vectors(embeddings(spark, enumerate(vectors.tolist())), index=PivotIndex(tile_rows=90))
+    found = np.array([row.n_links for row in linked.orderBy("vec_id").collect()])
+    assert (found <= true_links).all() and found.sum() > 0.999 * true_links.sum()
+
+
 def best_by_brute_force(vectors: dict, query: int, k: int) -> list[tuple]:
     points = {key: [math.floor(1024 * value) for value in vector] for key, vector in vectors.items()}
     scores = {key: sum(a * b for a, b in zip(points[query], point)) for key, point in points.items() if key != query}
