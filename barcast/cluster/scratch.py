@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="barcast-"))
+    context.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir(), "barcast").path)
     return context.getCheckpointDir()
 
 
