@@ -40,7 +40,8 @@ def emit_closed_bars(spark: SparkSession, polls: DataFrame, folder: str, batch:
     """Append and return the bars that a batch of polls shows completed for the first time, as first seen."""
     klines = complete_klines(take_in_polls(polls, folder, batch)).where("is_closed")
     bars = first_per_key(klines.select(*BAR_KEY, *BAR_VALUES, "close_time", *POLL_ORDER), BAR_KEY, POLL_ORDER)
-    bars, emitted = materialize(bars.drop("position")), closed_bar_table(spark, folder)
+    bars = materialize(bars.select(*BAR_KEY, *BAR_VALUES, "close_time", "poll_id", "fetched_at"))
+    emitted = closed_bar_table(spark, folder)
     fresh = materialize(bars.join(emitted.before(batch, bars.select(*BAR_KEY)), list(BAR_KEY), "anti"))
     emitted.write(fresh, batch)
     return fresh
