@@ -195,8 +195,10 @@ def _verdicts(models: LanguageModels, texts: pa.Array) -> pa.StructArray:
     is_unknown = best == len(models.languages)
     ranked = np.sort(np.where(is_unknown[:, None], 0, entropies), axis=1)
     limits = np.array([*models.limits, np.inf])[best]
-    rivals = np.exp2(ranked[:, :1] - np.column_stack([ranked, limits])).sum(axis=1)
-    runner_up = ranked[:, 1] if len(models.languages) > 1 else np.full(len(texts), 2 * math.log2(models.alphabet))
+    # Characters are far from independent, so a text counts as the logarithm of its length in pieces of evidence.
+    evidence = np.log2(2 + pc.utf8_length(texts).fill_null(0).to_numpy())[:, None]
+    rivals = np.exp2(np.minimum(evidence * (ranked[:, :1] - np.column_stack([ranked, limits])), 500)).sum(axis=1)
+    runner_up = ranked[:, 1] if len(models.languages) > 1 else np.zeros(len(texts))
     verdicts = {
         "lang_pred": pa.array([*models.languages, UNDETERMINED]).take(best),
         "score": np.where(is_unknown, 0, 1 / rivals),
@@ -221,10 +223,12 @@ def _verdict(spark: SparkSession, models: LanguageModels) -> Column:
 def _rejection_limits(models: LanguageModels, withheld: DataFrame, false_rejections: float) -> list[float]:
     """Per language, the cross-entropy from which a text is both rare for it and more like foreign text than its own.
 
-    The runner-up's cross-entropy shows what a text scores when its language has no model.
+    The runner-up shows what a text scores when its language has no model. Quotations in the training texts make that
+    look too good, so foreign text is taken to cost at least as much as guessing each character.
     """
     scored = withheld.select(_verdict(withheld.sparkSession, models).alias("verdict")).select("verdict.*")
-    own, foreign = F.round("cross_entropy", 2), F.round("runner_up", 2)
+    own = F.round("cross_entropy", 2)
+    foreign = F.round(F.greatest("runner_up", F.lit(math.log2(models.alphabet))), 2)
     limit = F.greatest(F.percentile(own + 0.01, 1 - false_rejections), (F.median(own) + F.median(foreign)) / 2)
     limits = dict(scored.groupBy("lang_pred").agg(limit.alias("limit")).dropna().collect())
     return [limits.get(language, max(limits.values(), default=math.inf)) for language in models.languages]
@@ -264,7 +268,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     The prediction is the language under which the whole ``text`` costs the fewest bits a character; a tie goes to the
     first by name. ``rejected`` says that even this exceeds the language's calibrated limit. The score, from 0 to 1, is
-    the winner's share of the likelihood a character, among all languages and the limit.
+    the winner's tempered share of the likelihood among all languages and that limit, and is below 0.5 if rejected.
 
     A text that is null or has no letter, or any text if no language was learned, is ``und`` with score 0 and rejected.
     Every row comes back once, repeated ones too, and an empty table gives no rows.

@@ -75,7 +75,7 @@ def test_held_out_texts_are_identified_and_foreign_ones_rejected(spark, models):
     assert models.languages == KNOWN
     assert all(found[key]["lang_pred"] == KNOWN[key % 3] and not found[key]["rejected"] for key in range(300))
     assert all(found[key]["rejected"] and found[key]["lang_pred"] in KNOWN for key in (300, 301))
-    assert all(0 < row["score"] < 1 and (row["score"] < 0.5) == row["rejected"] for row in found.values())
+    assert all(0 <= row["score"] < 0.1 if row["rejected"] else 0.9 < row["score"] <= 1 for row in found.values())
 
 
 def test_odd_rows(spark, models):
