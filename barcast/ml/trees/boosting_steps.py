@@ -101,6 +101,22 @@ class BoostedModel(NamedTuple):
         return cls(saved["base"], *(np.array(saved[name]) for name in cls._fields[1:]))
 
 
+def _best_cells(settings: Boosting, histograms: np.ndarray) -> np.ndarray:
+    """Per node, the input and bin after which a split saves the most penalised loss, or -1 if none saves any."""
+    stride, is_tried = histograms[0].size, histograms.imag != 0
+    is_tried[:, -1, -1] = True
+    cells, running = np.flatnonzero(is_tried), np.cumsum(histograms, axis=2, out=histograms)
+    bounds, totals = np.searchsorted(cells, np.arange(0, histograms.size + 1, stride)), running[:, -1, -1]
+    starts, counts = bounds[:-1], bounds[1:] - bounds[:-1]
+    left = running.take(cells)
+    right = totals.repeat(counts) - left
+    worth = settings.worth(left) + settings.worth(right)
+    worth *= np.minimum(left.imag, right.imag) >= MIN_CHILD_WEIGHT
+    good = np.maximum.reduceat(worth, starts) * _NEARLY
+    winners = np.flatnonzero(worth >= good.repeat(counts))
+    return np.where(good > settings.worth(totals), cells[winners[np.searchsorted(winners, starts)]] % stride, -1)
+
+
 class Shard(NamedTuple):
     """A random part of the train rows, with one line per input, and their bins between its own quantiles."""
 
@@ -147,12 +163,8 @@ class Shard(NamedTuple):
         for _ in range(settings.depth):
             sums = np.zeros((len(alive) + 1, len(tried), BINS), complex)
             np.add.at(sums.ravel(), cells.ravel(), weights)
-            left = np.cumsum(sums, axis=2, out=sums).reshape(-1, stride)
-            right = left[:, -1:] - left
-            worth = settings.worth(left) + settings.worth(right)
-            worth *= np.minimum(left.imag, right.imag) >= MIN_CHILD_WEIGHT
-            good = worth.max(axis=1) * _NEARLY
-            helps, best = good > settings.worth(left[:, -1]), (worth >= good[:, None]).argmax(axis=1)
+            best = _best_cells(settings, sums)
+            helps = best >= 0
             helps[-1] = False
             parents = alive[helps[:-1]]
             shape.inputs[parents], shape.thresholds[parents] = tried[best[helps] // BINS], edges.take(best[helps])
