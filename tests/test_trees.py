@@ -163,3 +163,12 @@ def test_a_mass_of_equal_rows_ends_in_the_crown(spark, set_limit):
     got = to_pandas(classifiers.tree_classifier(examples_of(spark, inputs, labels, np.ones(400, int))), "bar_id")
     assert list(got.up_probability) == [0.5] * 300 + [1] * 100
     assert list(got.prediction) == [0] * 300 + [1] * 100
+
+
+@pytest.mark.parametrize("folds", [[0], [0, 1]], ids=["no train row", "one train row"])
+def test_tree_learners_answer_even_with_next_to_nothing_to_learn_from(spark, folds):
+    own = examples_of(spark, np.arange(len(folds), dtype=float)[:, None], np.full(len(folds), 7.0), np.array(folds))
+    boosted = own.rows.withColumn("prediction", boosting.boosted_margin(own, Boosting(trees=7, depth=2)))
+    for predicted in (regressors.forest_regressor(own, trees=5), boosted):
+        answers = to_pandas(predicted, "bar_id").prediction
+        assert len(answers) == len(folds) and np.isfinite(answers).all()
