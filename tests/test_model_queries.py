@@ -8,7 +8,7 @@ import pytest
 
 from barcast.cluster.limits import BLOCK_ROWS, BOOSTING_SHARD_ROWS, NEIGHBOUR_CELL_ROWS
 from barcast.columns import CLASSIFICATION_INPUTS, REGRESSION_INPUTS
-from barcast.jobs import symbol_models
+from barcast.jobs import price_study, symbol_models
 from barcast.jobs.model_study import StudyScope, run_study
 from barcast.jobs.reports import save_table
 from barcast.ml import regressors
@@ -168,6 +168,15 @@ def test_symbols_of_several_shards_share_passes_but_not_models(spark, market_dir
         symbol_models.load_symbol_model(spark, str(tmp_path / "alone"), "MID-QD")
 
 
+def test_the_tuned_sample_has_every_test_row_in_shuffle_order(spark, market_dir, rows, monkeypatch):
+    monkeypatch.setattr(price_study, "BOOSTING_CANDIDATES", 2)
+    monkeypatch.setitem(BOOSTING_SPACE, "trees", (5,))
+    got = to_pandas(price_models.tuned_prediction_sample(spark, market_dir), "bar_id")
+    assert list(got.columns) == ["bar_id", "position", "symbol", "timestamp", "target_close", "prediction", "residual"]
+    assert list(got.position + 1) == list(rows.shuffle_rank[~rows.is_train])
+    assert list(got.residual) == list(got.target_close - got.prediction)
+
+
 def assert_one_winner(search, measure, folds):
     scores = np.stack(search[f"fold_{measure}"])
     assert scores.shape == (len(search), folds)
