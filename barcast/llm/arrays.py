@@ -29,10 +29,10 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts with about ``SLICE_BYTES`` each."""
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts with about ``size`` bytes each."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    bounds = [*np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1)).tolist(), len(texts)]
+    bounds = [*np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist(), len(texts)]
     return map(slice, bounds, bounds[1:])
 
 

@@ -106,7 +106,7 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
         for batch in batches:
             for language in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
-                for part in text_slices(texts):
+                for part in text_slices(texts, _WINDOW):
                     for _, grams, codes in _windows(_characters(texts[part], order)[0], order):
                         found = {"gram": grams.view(f"<U{order}").ravel(), "count": np.bincount(codes)}
                         labels = {"lang": pa.repeat(language, len(grams))}
@@ -115,6 +115,8 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
                         yield from totals(pending)
                         pending = []
         yield from totals(pending) if pending else ()
+        pending.clear()
+        pa.default_memory_pool().release_unused()
 
     counts = spread(labelled).mapInArrow(count, "lang string, gram string, count bigint")
     return counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
@@ -215,7 +217,7 @@ def _verdict(spark: SparkSession, models: LanguageModels) -> Column:
     @F.arrow_udf("lang_pred string, score double, cross_entropy double, runner_up double, rejected boolean")
     def judge(texts: pa.Array) -> pa.Array:
         unpacked = LanguageModels(**shipped.value)
-        return pa.concat_arrays([_verdicts(unpacked, texts[part]) for part in text_slices(texts)])
+        return pa.concat_arrays([_verdicts(unpacked, texts[part]) for part in text_slices(texts, _WINDOW)])
 
     return judge("text")
 
