@@ -1,6 +1,7 @@
 """Token ids for whole corpora, with each distinct word put through the tokenizer only once per worker."""
 
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +40,23 @@ class TextEncoder:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
         probe = " It's a  test,\tof\r\n1 2\x0b-\x0c- "
         self._goes_by_words = self._ids_of([probe]).flatten() == self._ids_of(probe.split()).flatten()
+        plain = [string.ascii_lowercase, "a", "the"]
+        self._keeps_plain_words = self._goes_by_words and self._ids_of(plain) == self._model_ids_of(plain)
 
     def _ids_of(self, texts: list[str]) -> pa.ListArray:
         return pa.array([each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)], _IDS)
 
+    def _model_ids_of(self, words: list[str]) -> pa.ListArray:
+        """The ids of words that need neither normalising nor splitting, which takes a third of the time."""
+        tokenize = self._tokenizer.model.tokenize
+        return pa.array([[token.id for token in tokenize(word)] for word in words], _IDS)
+
+    def _learn(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.and_(pc.match_substring_regex(words, "^[a-z]+$"), self._keeps_plain_words).to_numpy(False)
+        others, plain = words.filter(~is_plain).to_pylist(), words.filter(is_plain).to_pylist()
+        ids = pa.concat_arrays([self._ids_of(others), self._model_ids_of(plain)])
+        return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
     def _recall(self, vocabulary: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the new ones are tokenized."""
         if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
@@ -52,8 +66,7 @@ class TextEncoder:
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = vocabulary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-        learned = [self._ids_of(words.to_pylist()) for words in calls]
+        learned = [self._learn(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL)]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learned])
         return self._ids.take(places)
 
