@@ -123,10 +123,10 @@ def place_pieces(pieces: DataFrame, *, capacity: int = CAPACITY, lane_sequences:
         }
         return pa.table(dict(zip(lane.column_names, lane.columns)) | placed)
 
-    # A lane goes by the id of its first sequence, and its later ones follow in steps of the number of lanes.
-    dealt = stored.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "start"), F.lit(lanes)))
-    schema = dealt.withColumn("offset", F.col("sequence_id")).schema
-    return dealt.groupBy("sequence_id").applyInArrow(pack_lane, schema)
+    # A lane is one task. It goes by the id of its first sequence, and later ones follow in steps of the lane count.
+    dealt = stored.withColumn("sequence_id", F.pmod(F.hash("doc_id", "start", "length"), F.lit(lanes)))
+    schema = f"{stored.schema.toDDL()}, sequence_id bigint, offset bigint"
+    return dealt.repartitionById(lanes, "sequence_id").groupBy("sequence_id").applyInArrow(pack_lane, schema)
 
 
 def build_sequences(placed: DataFrame, *, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
