@@ -54,13 +54,19 @@ def _number_by_range(rows: DataFrame, key: str, order: Sequence[str], few_keys:
 def _separate(rows: DataFrame, key: str, order: Sequence[str], long_keys: list) -> tuple[DataFrame, DataFrame | None]:
     """The rows of short series as they are, and those of long series, if there are any, numbered.
 
-    With too many long series to list, all are treated as long.
+    A few long series are picked out by a filter and many by a join. If their keys are too many to broadcast, all
+    series are treated as long.
     """
     if not long_keys:
         return rows, None
-    few_keys = len(long_keys) < MAX_HEAVY_KEYS
-    is_long = is_among(key, long_keys) if few_keys else F.lit(True)
-    return rows.where(~is_long), _number_by_range(rows.where(is_long), key, order, few_keys)
+    if len(long_keys) < MAX_HEAVY_KEYS:
+        is_long = is_among(key, long_keys)
+        return rows.where(~is_long), _number_by_range(rows.where(is_long), key, order, few_keys=True)
+    keys = materialize(rows.groupBy(key).count().where(F.col("count") > BLOCK_ROWS.of(rows)).select(key))
+    if keys.count() > BROADCAST_ROWS.of(rows):
+        return rows.where(F.lit(False)), _number_by_range(rows, key, order, few_keys=False)
+    short, long = (rows.join(F.broadcast(keys), key, how).select(*rows.columns) for how in ("anti", "semi"))
+    return short, _number_by_range(long, key, order, few_keys=True)
 
 
 def number_rows(rows: DataFrame, key: str = "symbol", order: Sequence[str] = BAR_ORDER) -> DataFrame:

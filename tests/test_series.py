@@ -1,5 +1,7 @@
 """Cutting long series into blocks changes no result and leaves no task with a whole series."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +56,20 @@ def test_blocks_stay_small_even_where_rows_share_one_time(rows, set_limit):
     assert series.frame.groupBy(*series.partition).count().agg(F.max("count")).first()[0] == 50 + 5 + 3
 
 
+@pytest.mark.parametrize(("broadcast_rows", "ranged_rows"), [(2, 730), (1, 737)])
+def test_short_series_skip_the_range_shuffle_while_the_long_keys_can_be_broadcast(
+    rows, set_limit, monkeypatch, broadcast_rows, ranged_rows
+):
+    expected, by_range = number_rows(rows), Mock(wraps=series_module._number_by_range)
+    set_limit(BLOCK_ROWS, 50)
+    set_limit(BROADCAST_ROWS, broadcast_rows)
+    for module in (skew, series_module):
+        monkeypatch.setattr(module, "MAX_HEAVY_KEYS", 1)
+    monkeypatch.setattr(series_module, "_number_by_range", by_range)
+    assert_same_rows(number_rows(rows), expected)
+    assert by_range.call_args.args[0].count() == ranged_rows
+
+
 def test_numbering_gives_place_and_length(rows, set_limit):
     set_limit(BLOCK_ROWS, 50)
     got = to_pandas(number_rows(rows), "symbol", "timestamp", "bar_id")
