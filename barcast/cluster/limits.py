@@ -39,6 +39,9 @@ BOOSTING_SHARD_ROWS = Limit("spark.barcast.boostingShardRows", 16_384)
 # The number of rows the neighbour search aims to put into one cell of its index.
 NEIGHBOUR_CELL_ROWS = Limit("spark.barcast.neighbourCellRows", 4_096)
 
+# The cells into which each level of that index cuts a cell of the level above. Larger tables get more levels.
+NEIGHBOUR_FAN_OUT = Limit("spark.barcast.neighbourFanOut", 4_096)
+
 # The train rows at which a radial kernel is evaluated. More are more accurate, at a cost in the square of their number.
 KERNEL_LANDMARKS = Limit("spark.barcast.kernelLandmarks", 128)
 
