@@ -22,17 +22,12 @@ from barcast.operators.indicators import MEMORY
 from barcast.operators.rolling import Returns
 from barcast.operators.selection import latest_rows
 from barcast.operators.series import INDEX, Series
-from barcast.sources.stored import AppendTable
+from barcast.sources.stored import AppendTable, StateTable
 from barcast.sources.tables import stream_table
 from barcast.streaming.bars import emit_closed_bars
 from barcast.streaming.runner import start_stream
 
 
-def _state_path(folder: str, batch: int) -> str:
-    """Batches take turns with two folders: a batch that is repeated still finds the state it started from."""
-    return f"{folder}/state/{batch % 2}"
-
-
 def _judge_arrivals(rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """Give a ``reason`` to each new bar that is not later than all bars of its symbol that arrived before it."""
     series = Series.arrange(rows, order=("is_new", *arrival), before=1)
@@ -48,9 +43,11 @@ def extend_series(
     spark: SparkSession, bars: DataFrame, arrival: Sequence[str], folder: str, batch: int
 ) -> tuple[DataFrame, DataFrame]:
     """Advance the stored series by a batch of usable bars. Returns the new feature rows and the skipped bars."""
+    memory, symbols = StateTable(spark, f"{folder}/state"), bars.select("symbol").distinct()
+    if batch > 0 and not memory.exists():
+        raise FileNotFoundError(f"the stream cannot resume without its state in {memory.path}")
     rows, idle = bars.withColumn("is_new", F.lit(True)), []
-    if batch > 0:
-        state, symbols = spark.read.parquet(_state_path(folder, batch - 1)), bars.select("symbol").distinct()
+    if (state := memory.before(batch, bars)) is not None:
         active = state.join(symbols, "symbol", "semi").withColumn("is_new", F.lit(False))
         rows, idle = active.unionByName(rows, allowMissingColumns=True), [state.join(symbols, "symbol", "anti")]
     judged = materialize(_judge_arrivals(rows, arrival))
@@ -58,8 +55,7 @@ def extend_series(
     derived = materialize(derive_features(accepted, order=("timestamp",), returns=Returns.TRAILING))
 
     newest = latest_rows(derived.select(*bars.columns, MEMORY), CONTEXT_BARS, order=("timestamp",))
-    next_state = reduce(DataFrame.unionByName, idle, newest.drop("recency"))
-    next_state.write.mode("overwrite").parquet(_state_path(folder, batch))
+    memory.write(materialize(reduce(DataFrame.unionByName, idle, newest.drop("recency"))), batch)
     features = derived.where(F.col("is_new") & F.col(COMPLETE)).select(*bars.columns, *FEATURES)
     return features, judged.where(F.col("reason").isNotNull()).select(*bars.columns, "reason")
 

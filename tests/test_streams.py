@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from barcast.jobs.history import bar_table
 from barcast.plans import streams, streams_sql
+from barcast.sources.stored import StateTable
 from barcast.sources.tables import read_table
 from barcast.streaming import bars, features, grading, runner
 from tests.market import export_text
@@ -47,6 +48,19 @@ def test_a_repeated_batch_changes_nothing(spark, market_dir, name):
     assert_same_rows(getattr(streams, name)(spark, market_dir), run_sql(getattr(streams_sql, name.upper()), market_dir))
 
 
+def test_a_batch_reads_and_rewrites_only_the_state_of_its_own_buckets(spark, tmp_path):
+    memory = StateTable(spark, str(tmp_path))
+    market = spark.range(80).selectExpr("string(id) AS symbol", "0 AS seen")
+    memory.write(market, 0)
+    written, one = set(tmp_path.rglob("*.parquet")), market.where("symbol = '7'")
+    for _ in range(2):
+        bucket = memory.before(1, one)
+        assert {row.seen for row in bucket.collect()} == {0} and bucket.count() < 20
+        memory.write(bucket.selectExpr("symbol", "seen + 1 AS seen"), 1)
+    assert len(set(tmp_path.rglob("*.parquet")) - written) == 1
+    assert memory.before(2, market).selectExpr("count(*)", "sum(seen)").first() == (80, bucket.count())
+
+
 def test_an_older_csv_file_that_lands_late_replaces_nothing_newer(spark, tmp_path):
     (tmp_path / "in" / "A").mkdir(parents=True)
     now = datetime.now().timestamp()
