@@ -1,7 +1,8 @@
 """Near-duplicate vectors through a pivot-permutation index (after Amato and Savino, 2008).
 
 Close vectors rank a set of reference points alike. Each vector is filed in the inverted lists of its nearest pivots,
-and two members of a list are compared if their rankings share enough pivots.
+and two members of a list are compared if their rankings share enough pivots. The lists hold sketches of one byte a
+component; only vectors whose sketches leave room for a link are sent after them, for the exact cosine.
 """
 
 import math
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from barcast.cluster.passes import reduce_batches, to_arrays, to_matrix
@@ -28,6 +29,9 @@ _MOST_SCORES = 1 << 22
 # So many of the longest lists are looked at for tight groups. Groups elsewhere are compared in tiles like any vectors.
 _MOST_BALLS = 1_024
 
+# A tile's vector width, its pivot, and the two parts of that pivot's list that meet in it.
+TileKey = tuple[pa.Scalar, ...]
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -51,6 +55,11 @@ class PivotIndex:
         """The number that balances ranking the pivots against searching their lists."""
         return max(min(8 * math.isqrt(vectors), self.max_pivots), 4 * self.ranked)
 
+    def sketch_layout(self, width: int) -> np.dtype:
+        """What a list holds of a vector: its ranking, and its components rounded to bytes."""
+        pivot_type = np.min_scalar_type(max(self.max_pivots, 4 * self.ranked) - 1)
+        return np.dtype([("ranking", pivot_type, (self.ranked,)), ("codes", np.int8, (width,))])
+
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors times a power of two, which changes no cosine and keeps their squares within range."""
@@ -63,6 +72,22 @@ def _directions(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def to_codes(vectors: np.ndarray) -> np.ndarray:
+    """Vectors stretched to fill a signed byte, and rounded."""
+    return np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
+
+
+def cosine_ceilings(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For two sets of :func:`to_codes`, values that the cosines of the original vectors cannot exceed.
+
+    Rounding moves each component by at most a half, which bounds the angle by which it turns a vector, and a cosine
+    changes by no more than its angle does.
+    """
+    lengths = [np.linalg.norm(codes, axis=1) for codes in (left, right)]
+    turns = [np.arcsin(np.minimum(0.501 * math.sqrt(left.shape[1]) / length, 1)) for length in lengths]
+    return (left / lengths[0][:, None]) @ (right.T / lengths[1]) + np.add.outer(*turns)
+
+
 def _by_width(batch: pa.RecordBatch, scores_each: int) -> Iterator[tuple[int, list[pa.RecordBatch]]]:
     """A batch's vectors of each length, in runs whose scores fit in memory."""
     step = max(_MOST_SCORES // max(scores_each, 1), 1)
@@ -72,24 +97,27 @@ def _by_width(batch: pa.RecordBatch, scores_each: int) -> Iterator[tuple[int, li
 
 
 def _with_rankings(points: DataFrame, pivot_count: int, index: PivotIndex) -> DataFrame:
-    """Add ``ranking``, the nearest pivots in order. Every task derives the same pivots from the seed."""
+    """Add ``pivots``, the lists to join, and the ``sketch``. Every task derives the same pivots from the seed."""
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for width, runs in (each for batch in batches for each in _by_width(batch, pivot_count)):
             pivots = np.random.default_rng(index.seed).standard_normal((width, pivot_count), np.float32)
             pivots /= np.linalg.norm(pivots, axis=0)
             for rows in runs:
-                distances = -_scaled(rows["vector"]).astype(np.float32) @ pivots
+                vectors, sketches = _scaled(rows["vector"]), np.empty(len(rows), index.sketch_layout(width))
+                distances = -vectors.astype(np.float32) @ pivots
                 nearest = np.argpartition(distances, index.ranked, axis=1)[:, : index.ranked]
                 order = np.lexsort((nearest, np.take_along_axis(distances, nearest, axis=1)))
                 ranking = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
-                yield rows.append_column("ranking", to_arrays(ranking))
+                sketches["ranking"], sketches["codes"] = ranking, to_codes(vectors)
+                listed = rows.append_column("pivots", to_arrays(ranking[:, : index.listed]))
+                yield listed.append_column("sketch", pa.array(sketches.view(f"V{sketches.itemsize}").tolist()))
 
-    return points.mapInArrow(rank, f"{points.schema.toDDL()}, ranking array<int>")
+    return points.mapInArrow(rank, f"{points.schema.toDDL()}, pivots array<int>, sketch binary")
 
 
-def _postings(points: DataFrame, index: PivotIndex) -> DataFrame:
-    return points.drop("digest").withColumn("pivot", F.explode(F.slice("ranking", 1, index.listed)))
+def _postings(points: DataFrame, *columns: str) -> DataFrame:
+    return points.select("width", F.explode("pivots").alias("pivot"), *columns)
 
 
 def _with_balls(points: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
@@ -97,7 +125,7 @@ def _with_balls(points: DataFrame, threshold: float, index: PivotIndex) -> DataF
 
     All vectors of a ball link with one another, so a huge group of near copies need not be compared pair by pair.
     """
-    postings = _postings(points, index)
+    postings = _postings(points, "vector")
     sizes = postings.groupBy("width", "pivot").count().where(F.col("count") > index.tile_rows)
     crowded = store(sizes.orderBy(F.desc("count"), "width", "pivot").limit(_MOST_BALLS))
 
@@ -139,50 +167,75 @@ def shared_pivots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _tiles(points: DataFrame, index: PivotIndex) -> DataFrame:
+def _tiles(postings: DataFrame, index: PivotIndex) -> GroupedData:
     """Cut each list into parts, and send a vector to the pairs of parts, ``low`` and ``high``, that include its own.
 
     The list's most common ball gets the last parts, which are not paired with each other.
     """
-    postings, keys = _postings(points, index), ["width", "pivot"]
+    keys = ["width", "pivot"]
     per_ball = postings.groupBy(*keys, "ball").count().withColumn("inside", F.expr("if(ball IS NULL, 0, count)"))
     lists = per_ball.groupBy(*keys).agg(
         F.max_by("ball", "inside").alias("usual_ball"),
         F.ceil((F.sum("count") - F.max("inside")) / index.tile_rows).alias("loose"),
         F.ceil(F.max("inside") / index.tile_rows).alias("tight"),
     )
-    return (
+    copies = (
         postings.join(broadcast_if_few(store(lists.where("loose > 0"))), keys)
         .withColumn("part", F.expr("if(ball = usual_ball, loose + pmod(hash(id), tight), pmod(hash(id), loose))"))
         .withColumn("other", F.expr("explode(sequence(0L, if(part < loose, loose + tight, loose) - 1))"))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
         .drop("usual_ball", "loose", "tight", "other")
     )
+    return copies.repartition(task_count(postings), *keys, "low", "high").groupBy(*keys, "low", "high")
+
+
+def _sketches(key: TileKey, tile: pa.Table, index: PivotIndex) -> np.ndarray:
+    return np.frombuffer(b"".join(tile["sketch"].to_numpy()), index.sketch_layout(key[0].as_py()))
+
+
+def _candidates(key: TileKey, tile: pa.Table, index: PivotIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of a tile's two parts, and which pairs of them share enough pivots but no earlier list and no ball."""
+    _, pivot, low, high = (value.as_py() for value in key)
+    left, right = (np.flatnonzero(tile["part"].to_numpy() == part) for part in (low, high))
+    rankings = _sketches(key, tile, index)["ranking"].astype(np.int32)
+    listed = rankings[:, : index.listed]
+    is_candidate = shared_pivots(np.where(listed[left] < pivot, listed[left], -1), listed[right]) == 0
+    balls = tile["ball"].fill_null(-1).to_numpy()
+    is_candidate &= (balls[left, None] != balls[right]) | (balls[right] < 0)
+    if low == high:
+        is_candidate = np.triu(is_candidate, 1)
+    left, is_candidate = left[is_candidate.any(axis=1)], is_candidate[is_candidate.any(axis=1)]
+    # All members share the list's own pivot, so only the others need counting.
+    others = np.where(rankings[left] == pivot, -1, rankings[left])
+    return left, right, is_candidate & (1 + shared_pivots(others, rankings[right]) >= index.min_shared)
+
+
+def _suspects(points: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+    """The ``id`` of each vector with a candidate that the sketches cannot rule out, and the ``pivots`` of its lists."""
+
+    def screen(key: TileKey, tile: pa.Table) -> pa.Table:
+        left, right, is_open = _candidates(key, tile, index)
+        codes = _sketches(key, tile, index)["codes"]
+        is_open &= cosine_ceilings(codes[left], codes[right]) >= threshold
+        return tile.select(["id", "pivot"]).take(np.union1d(left[is_open.any(axis=1)], right[is_open.any(axis=0)]))
+
+    flagged = _tiles(_postings(points, "id", "ball", "sketch"), index).applyInArrow(screen, "id bigint, pivot int")
+    return store(flagged.groupBy("id").agg(F.collect_set("pivot").alias("pivots")))
 
 
 def _link_summaries(points: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """The links within balls, and those found in the lists. A pair is verified in the first list that it shares."""
 
-    def verify(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        _, pivot, low, high = (value.as_py() for value in key)
-        left, right = (np.flatnonzero(tile["part"].to_numpy() == part) for part in (low, high))
-        rankings, vectors = to_matrix(tile["ranking"]), _scaled(tile["vector"])
-        listed = rankings[:, : index.listed]
-        is_candidate = shared_pivots(np.where(listed[left] < pivot, listed[left], -1), listed[right]) == 0
-        balls = tile["ball"].fill_null(-1).to_numpy()
-        is_candidate &= (balls[left, None] != balls[right]) | (balls[right] < 0)
-        if low == high:
-            is_candidate = np.triu(is_candidate, 1)
-        left, is_candidate = left[is_candidate.any(axis=1)], is_candidate[is_candidate.any(axis=1)]
-        is_candidate &= shared_pivots(rankings[left], rankings[right]) >= index.min_shared
-
+    def verify(key: TileKey, tile: pa.Table) -> pa.Table:
+        left, right, is_candidate = _candidates(key, tile, index)
+        vectors = _scaled(tile["vector"])
         norms = np.linalg.norm(vectors, axis=1)
         cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
         rows, columns = np.nonzero(is_candidate & (cosines >= threshold))
         return summarise_links(tile["id"].to_numpy(), tile["copies"].to_numpy(), left[rows], right[columns])
 
-    keys = ["width", "pivot", "low", "high"]
-    tiles = _tiles(points, index).repartition(task_count(points), *keys).groupBy(*keys)
+    suspects = store(points.drop("pivots").join(broadcast_if_few(_suspects(points, threshold, index)), "id"))
+    tiles = _tiles(_postings(suspects, "id", "ball", "sketch", "vector", "copies"), index)
     totals = points.groupBy("ball").agg(F.min("id").alias("first"), F.sum("copies").alias("total"))
     within_balls = points.join(F.broadcast(totals), "ball").selectExpr("id", "first", "total - copies")
     return tiles.applyInArrow(verify, LINK_SUMMARY).union(within_balls)

@@ -7,7 +7,7 @@ import pytest
 
 from barcast.cluster.results import small_table
 from barcast.llm import cover_tree
-from barcast.llm.embedding_dedup import PivotIndex, link_similar_vectors
+from barcast.llm.embedding_dedup import PivotIndex, cosine_ceilings, link_similar_vectors, to_codes
 from barcast.llm.vector_search import top_k_inner_products
 from tests.llm.corpus import by_key, components_of, with_clashing_columns
 
@@ -29,6 +29,15 @@ def test_pairs_right_at_the_threshold_are_recalled_and_none_below_it(spark):
     assert all(found[pair]["n_links"] <= (pair < 1000) for pair in range(1200))
 
 
+@pytest.mark.parametrize("width", [1, 2, 64, 1536])
+def test_sketches_never_rule_out_a_true_link(width):
+    draw = np.random.default_rng(width)
+    vectors = np.vstack([draw.standard_normal((100, width)), draw.standard_cauchy((100, width))])
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    slack = cosine_ceilings(to_codes(vectors), to_codes(vectors)) - directions @ directions.T
+    assert slack.min() >= 0 and slack[:100, :100].max() < 0.05
+
+
 def test_a_large_group_is_counted_exactly_across_tiles_beside_odd_vectors(spark):
     draw = np.random.default_rng(1)
     near = draw.standard_normal(32) + 0.03 * draw.standard_normal((150, 32))
