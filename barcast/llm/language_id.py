@@ -2,6 +2,7 @@
 
 import math
 import unicodedata
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barcast.cluster.results import small_table
 from barcast.cluster.scratch import scratch_scope
 from barcast.cluster.tasks import spread
 from barcast.llm.arrays import offsets_of, text_slices
@@ -122,25 +124,51 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
     return counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
+def _lowest_ranks(grams: DataFrame, max_grams: int) -> DataFrame:
+    """Per language, the ``lowest`` rank of the longer n-grams that fit into its share of ``max_grams``, or null.
+
+    Single characters are paid for first. The rest is shared equally, and what a language has no use for goes to others.
+    """
+    ranks, room = defaultdict(Counter), max_grams
+    for language, size, rank, number in grams.groupBy("lang", "size", "rank").count().collect():
+        ranks[language][rank] += number if size > 1 else 0
+        room -= number if size == 1 else 0
+
+    needs = sorted((numbers.total() for numbers in ranks.values()), reverse=True)
+    while needs and needs[-1] * len(needs) <= room:
+        room -= needs.pop()
+    share = room // len(needs) if needs else max_grams
+
+    def lowest(numbers: Counter) -> int | None:
+        ordered = sorted(numbers, reverse=True)
+        fitting = np.count_nonzero(np.cumsum([numbers[rank] for rank in ordered]) <= share)
+        return ordered[fitting - 1] if fitting else None
+
+    rows = [(language, lowest(numbers)) for language, numbers in ranks.items()]
+    return small_table(grams.sparkSession, rows, "lang string, lowest bigint")
+
+
 def _discounted(counts: DataFrame, order: int, max_grams: int) -> DataFrame:
-    """The discounted probability of the most frequent n-grams of all orders, at most ``max_grams`` of them.
+    """The discounted probability of each language's characters and of its most frequent longer n-grams.
 
-    Below the highest order, an n-gram counts once for each distinct character that it has followed.
+    Below the highest order, an n-gram counts once for each distinct character that it has followed. All orders are
+    ranked by how often they occur, though, the shorter first, so a kept n-gram's suffixes are kept too.
     """
-    level = grams = counts
+    level = grams = counts.withColumn("frequency", F.col("count"))
     for _ in range(order - 1):
-        level = level.groupBy("lang", F.expr("substring(gram, 2) AS gram")).count()
+        suffixes = level.groupBy("lang", F.expr("substring(gram, 2) AS gram"))
+        level = suffixes.agg(F.count("*").alias("count"), F.sum("frequency").alias("frequency"))
         grams = grams.unionByName(level)
-    grams = store(grams.withColumns({"size": F.length("gram"), "tier": F.floor(8 * F.log2("count"))}))
+    rank = F.floor(8 * F.log2("frequency")) * order - F.length("gram")
+    grams = store(grams.withColumns({"size": F.length("gram"), "rank": rank}))
 
-    tiers = sorted(grams.groupBy("tier").count().collect(), reverse=True)
-    fitting = np.count_nonzero(np.cumsum([number for _, number in tiers]) <= max_grams)
-    is_kept = F.col("tier") >= tiers[fitting - 1].tier if fitting else F.lit(False)
+    lowest = F.broadcast(_lowest_ranks(grams, max_grams))
+    is_kept = (F.col("size") == 1) | (F.col("rank") >= F.col("lowest"))
 
     once, twice = F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
     discounts = grams.groupBy("lang", "size").agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
     total = F.sum("count").over(Window.partitionBy("lang", F.expr("left(gram, size - 1)")))
-    kept = grams.withColumn("total", total).where(is_kept).join(discounts, ["lang", "size"])
+    kept = grams.withColumn("total", total).join(lowest, "lang").where(is_kept).join(discounts, ["lang", "size"])
     return kept.selectExpr("lang", "gram", "(count - discount) / total AS probability")
 
 
@@ -242,9 +270,12 @@ def train_language_models(
     """Learn a model of each ``lang`` from the letters of ``text``, in lower case.
 
     Spark counts the n-grams of nine texts in ten, chosen by their hash, and derives the smoothed probabilities. The
-    most frequent ``max_grams`` are kept, which bounds the models' size; the others' mass goes to the lower orders. The
     tenth text calibrates rejection, which at most ``false_rejections`` of such texts meet.
 
+    ``max_grams`` bounds the models' size. Beyond it, each language keeps its most frequent n-grams within an equal
+    share, and the others' mass goes to the lower orders. Every language keeps all its single characters, even if these
+    alone exceed the bound, so neither a language nor a letter is ever lost.
+
     Rows with a null language or without a letter teach nothing, and repeated rows count each time. A language whose
     texts were all chosen for calibration is learned from these. With nothing to learn from, there are no languages.
     """
@@ -252,7 +283,7 @@ def train_language_models(
         raise ValueError(f"order must be at least 2, got {order}")
     labelled = docs.selectExpr("string(lang) AS lang", "text").where(F.col("text").rlike(r"\p{L}")).dropna()
     is_withheld = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_EVERY)) == 0
-    scarce = labelled.groupBy("lang").agg(F.bool_and(is_withheld).alias("scarce")).where("scarce").limit(max_grams)
+    scarce = labelled.groupBy("lang").agg(F.bool_and(is_withheld).alias("scarce")).where("scarce")
     is_withheld &= ~F.col("lang").isin([row.lang for row in scarce.collect()])
     with scratch_scope():
         grams = _discounted(store(_count_grams(labelled.where(~is_withheld), order)), order, max_grams).toArrow()

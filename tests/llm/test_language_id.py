@@ -67,6 +67,31 @@ def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(labelled):
         assert found[:, :-1].sum(axis=1) + (pruned.alphabet - len(letters)) * found[:, -1] == pytest.approx(1, abs=1e-5)
 
 
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """Made-up texts: one language in 200 copies of each, and two small languages."""
+    hot = documents(spark, [(key, prose(80, key), "ka") for key in range(100)]).crossJoin(spark.range(200)).drop("id")
+    small = [(key, prose(30, key, lang), lang) for key, lang in enumerate(["br", "él"] * 30)]
+    return hot.union(documents(spark, small))
+
+
+def test_a_hot_language_leaves_the_small_ones_their_share(spark, skewed):
+    pruned = train_language_models(skewed, max_grams=900)
+    assert pruned.languages == KNOWN and all(200 < len(keys) <= 320 for keys, _ in pruned.grams)
+    rows = [(key, prose(30, ("new", key), KNOWN[key % 3])) for key in range(90)]
+    found = by_key(identify_languages(documents(spark, [*rows, (90, prose(40, 0, "zv"))]), pruned))
+    assert all(found[key]["lang_pred"] == KNOWN[key % 3] and not found[key]["rejected"] for key in range(90))
+    assert found[90]["rejected"]
+
+
+@pytest.mark.parametrize("max_grams", [1, 900])
+def test_pruning_keeps_every_letter_and_the_suffixes_of_what_it_keeps(skewed, max_grams):
+    grams = language_id._discounted(language_id._count_grams(skewed, 5), 5, max_grams)
+    kept = {(row.lang, row.gram) for row in grams.collect()}
+    assert kept >= {(lang, letter) for lang in KNOWN for letter in prose(99, 0, lang)}
+    assert all((lang, gram[1:]) in kept for lang, gram in kept if len(gram) > 1)
+
+
 def test_held_out_texts_are_identified_and_foreign_ones_rejected(spark, models):
     draw = random.Random(0)
     rows = [(key, prose(4 + key % 40, ("new", key), KNOWN[key % 3]).title(), "wrong") for key in range(300)]
