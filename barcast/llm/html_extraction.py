@@ -55,6 +55,9 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 # Dense text counts this many times over in the element that also holds the page's headline.
 _HEADLINE_PULL = 5
 
+# And this many times over if it is marked up as an article or as the page's main part.
+_ARTICLE_PULL = 2
+
 
 @dataclass(eq=False, slots=True)
 class _Element:
@@ -164,7 +167,7 @@ class _LineReader(HTMLParser):
 
 
 def _prose_lengths(page: _LineReader) -> np.ndarray:
-    """The characters of each line that can be article text: none in furniture, or beside a marked-up article."""
+    """The characters of each line that can be article text: none in furniture or menu entries."""
     lengths = np.array([len(line.text) for line in page.lines])
     before = [0, *np.cumsum(lengths).tolist()]
     for block in page.blocks[1:]:
@@ -176,9 +179,7 @@ def _prose_lengths(page: _LineReader) -> np.ndarray:
     def is_menu_entry(line: _Line) -> bool:
         return line.linked > 0.7 * len(line.text) and line.block.tag != "p" and line.block.tag not in _HEADINGS
 
-    lengths *= [not line.block.is_furniture and not is_menu_entry(line) for line in page.lines]
-    in_article = lengths * [line.block.in_article for line in page.lines]
-    return in_article if in_article.any() else lengths
+    return lengths * [not line.block.is_furniture and not is_menu_entry(line) for line in page.lines]
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -210,7 +211,7 @@ def _content_region(root: _Element, dense: np.ndarray, prose: np.ndarray) -> _El
         if other.tag in _PROSE:
             counted = dense_before if best.has_headline else prose_before
             return other.parent.tag not in ("", "body") and amount(counted, other) > 0
-        is_alike = (other.tag, other.style) == (best.tag, best.style)
+        is_alike = best.tag != "article" and (other.tag, other.style) == (best.tag, best.style)
         if best.tag == "section" or best.style:
             return is_alike and amount(prose_before, other) > 0
         return is_alike and not best.has_headline and amount(dense_before, other) > 0
@@ -220,7 +221,7 @@ def _content_region(root: _Element, dense: np.ndarray, prose: np.ndarray) -> _El
         best = max(region.children, key=pull)
         if best.tag in _PROSE or pull(best) < 2 * (amount(dense_before, region) - amount(dense_before, best)):
             break
-        if best.tag != "article" and any(continues(other, best) for other in region.children if other is not best):
+        if any(continues(other, best) for other in region.children if other is not best):
             break
         region = best
     return region
@@ -235,7 +236,8 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
         return ""
     smoothed = smooth(prose / [max(line.tags, 1) for line in page.lines], sigma)
     is_dense = (prose > 0) & (smoothed >= cluster_threshold(smoothed[prose > 0]))
-    region = _content_region(page.blocks[0], prose * is_dense, prose)
+    weights = [_ARTICLE_PULL if line.block.in_article else 1 for line in page.lines]
+    region = _content_region(page.blocks[0], prose * is_dense * weights, prose)
 
     # Headings and short paragraphs are sparse, so the region keeps them for their place or their markup.
     inside = [place for place in range(region.first_line, region.end_line) if prose[place]]
@@ -244,7 +246,7 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
 
     def belongs(place: int) -> bool:
         block = page.lines[place].block
-        reads_like_text = block.in_article or block.tag in _PROSE or (block.tag, block.style) in looks
+        reads_like_text = block.tag in _PROSE or (block.tag, block.style) in looks
         return core[0] <= place <= core[-1] or reads_like_text
 
     return "\n".join(page.lines[place].text for place in inside if belongs(place))
