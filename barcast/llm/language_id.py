@@ -30,6 +30,9 @@ _MOST_PENDING = 1 << 20
 # One labelled text in so many is withheld from the counts to calibrate rejection.
 _CALIBRATION_EVERY = 10
 
+# A language's own alphabet is its most frequent characters that make up this share of its text.
+_ALPHABET_COVERAGE = 0.999
+
 # Sorted hashes and the value of each.
 HashTable = tuple[np.ndarray, np.ndarray]
 
@@ -169,7 +172,7 @@ def _discounted(counts: DataFrame, order: int, max_grams: int) -> DataFrame:
     discounts = grams.groupBy("lang", "size").agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
     total = F.sum("count").over(Window.partitionBy("lang", F.expr("left(gram, size - 1)")))
     kept = grams.withColumn("total", total).join(lowest, "lang").where(is_kept).join(discounts, ["lang", "size"])
-    return kept.selectExpr("lang", "gram", "(count - discount) / total AS probability")
+    return kept.selectExpr("lang", "gram", "frequency", "(count - discount) / total AS probability")
 
 
 def _hash_tables(grams: pa.Table) -> tuple[HashTable, HashTable]:
@@ -224,9 +227,11 @@ def _verdicts(models: LanguageModels, texts: pa.Array) -> pa.StructArray:
     best = np.where(np.isnan(entropies[:, 0]), len(models.languages), entropies.argmin(axis=1))
     is_unknown = best == len(models.languages)
     ranked = np.sort(np.where(is_unknown[:, None], 0, entropies), axis=1)
-    limits = np.array([*models.limits, np.inf])[best]
+    lengths = pc.utf8_length(texts).fill_null(0).to_numpy()
+    # A text may cost the bits of one character more than it has, so that one rare letter does not reject a short one.
+    limits = np.array([*models.limits, np.inf])[best] * (1 + 1 / np.maximum(lengths, 1))
     # Characters are far from independent, so a text counts as the logarithm of its length in pieces of evidence.
-    evidence = np.log2(2 + pc.utf8_length(texts).fill_null(0).to_numpy())[:, None]
+    evidence = np.log2(2 + lengths)[:, None]
     rivals = np.exp2(np.minimum(evidence * (ranked[:, :1] - np.column_stack([ranked, limits])), 500)).sum(axis=1)
     runner_up = ranked[:, 1] if len(models.languages) > 1 else np.zeros(len(texts))
     verdicts = {
@@ -250,15 +255,27 @@ def _verdict(spark: SparkSession, models: LanguageModels) -> Column:
     return judge("text")
 
 
-def _rejection_limits(models: LanguageModels, withheld: DataFrame, false_rejections: float) -> list[float]:
+def _chance_level(frequencies: np.ndarray) -> float:
+    """The bits that it costs to guess a character of a language's own alphabet, from how often each occurs."""
+    covered = np.cumsum(np.sort(frequencies)[::-1])
+    return math.log2(1 + np.searchsorted(covered, _ALPHABET_COVERAGE * covered[-1]))
+
+
+def _rejection_limits(
+    models: LanguageModels, chance_levels: list[float], withheld: DataFrame, false_rejections: float
+) -> list[float]:
     """Per language, the cross-entropy from which a text is both rare for it and more like foreign text than its own.
 
     The runner-up shows what a text scores when its language has no model. Quotations in the training texts make that
-    look too good, so foreign text is taken to cost at least as much as guessing each character.
+    look too good, and a runner-up in another script too bad. So foreign text is taken to cost at least the language's
+    chance level, and at most that much more than its own text.
     """
-    scored = withheld.select(_verdict(withheld.sparkSession, models).alias("verdict")).select("verdict.*")
+    spark = withheld.sparkSession
+    chances = small_table(spark, zip(models.languages, chance_levels, strict=True), "lang_pred string, chance double")
+    scored = withheld.select(_verdict(spark, models).alias("verdict")).select("verdict.*")
+    scored = scored.join(F.broadcast(chances), "lang_pred", "left")
     own = F.round("cross_entropy", 2)
-    foreign = F.round(F.greatest("runner_up", F.lit(math.log2(models.alphabet))), 2)
+    foreign = F.round(F.least(F.greatest("runner_up", "chance"), own + F.col("chance")), 2)
     limit = F.greatest(F.percentile(own + 0.01, 1 - false_rejections), (F.median(own) + F.median(foreign)) / 2)
     limits = dict(scored.groupBy("lang_pred").agg(limit.alias("limit")).dropna().collect())
     return [limits.get(language, max(limits.values(), default=math.inf)) for language in models.languages]
@@ -290,10 +307,12 @@ def train_language_models(
 
     languages = sorted(grams["lang"].unique().to_pylist())
     tables = [_hash_tables(grams.filter(pc.field("lang") == language)) for language in languages]
-    alphabet = 1 + len(grams.filter(pc.utf8_length(pc.field("gram")) == 1)["gram"].unique())
+    letters = grams.filter(pc.utf8_length(pc.field("gram")) == 1)
+    alphabet = 1 + len(letters["gram"].unique())
+    chances = [_chance_level(letters.filter(pc.field("lang") == each)["frequency"].to_numpy()) for each in languages]
     unlimited = [math.inf] * len(languages)
     models = LanguageModels(order, alphabet, languages, [t[0] for t in tables], [t[1] for t in tables], unlimited)
-    return replace(models, limits=_rejection_limits(models, labelled.where(is_withheld), false_rejections))
+    return replace(models, limits=_rejection_limits(models, chances, labelled.where(is_withheld), false_rejections))
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import re
 import string
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,30 @@ def test_held_out_texts_are_identified_and_foreign_ones_rejected(spark, models):
     assert all(0 <= row["score"] < 0.1 if row["rejected"] else 0.9 < row["score"] <= 1 for row in found.values())
 
 
+@pytest.mark.parametrize("latin", [["ka"], KNOWN])
+def test_a_large_alphabet_does_not_loosen_the_limits_of_other_languages(spark, latin):
+    # A made-up language of 4,000 ideographs, and made-up junk: texts with the letters of every third word shuffled.
+    draw, ideographs = random.Random(0), [chr(0x4E00 + place) for place in range(4000)]
+    rows = [(key, prose(60, key, lang), lang) for key, lang in enumerate(latin * 100)]
+    rows += [(1000 + key, "".join(draw.choices(ideographs, k=200)), "zh") for key in range(100)]
+    mixed = train_language_models(documents(spark, rows))
+    assert all(limit < math.log2(27) for lang, limit in zip(mixed.languages, mixed.limits) if lang != "zh")
+
+    words = prose(300, "junk").split()
+    junk = " ".join(word if place % 3 else "".join(draw.sample(word, len(word))) for place, word in enumerate(words))
+    texts = [junk, prose(40, "new"), "".join(draw.choices(ideographs, k=200))]
+    found = by_key(identify_languages(documents(spark, enumerate(texts)), mixed))
+    assert [found[key]["lang_pred"] for key in range(3)] == ["ka", "ka", "zh"]
+    assert [found[key]["rejected"] for key in range(3)] == [True, False, False]
+
+
+def test_a_short_text_just_over_the_limit_stays(models):
+    for text, is_rejected in (("ka", False), (prose(40, "new"), True)):
+        texts = pa.array([text])
+        strict = replace(models, limits=[0.9 * cross_entropies(models, texts).min()] * len(KNOWN))
+        assert language_id._verdicts(strict, texts)[0]["rejected"].as_py() == is_rejected
+
+
 def test_odd_rows(spark, models):
     late_switch = prose(2000, 1, "br") + " " + prose(1000, 2) * 400
     rows = [(1, None), (2, ""), (3, "12 ! ́"), (None, late_switch), (5, "kakiko"), (5, "kakiko")]
