@@ -49,14 +49,18 @@ def find_exponent(shares: DataFrame, budget_share: float, entropy: float | None,
 
 
 def source_budgets(
-    sizes: DataFrame, budget_share: float, target_entropy: float | None, max_epochs: float | None
+    sizes: DataFrame, budget_share: float | None, target_entropy: float | None, max_epochs: float | None
 ) -> DataFrame:
     """Add ``exponent``, ``weight`` and ``budget``, in tokens, to a stored table with each source's ``size``."""
     count, total = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(1))).first()
     share = F.col("size") / total
     entropy = None if target_entropy is None else target_entropy * math.log(max(count, 1))
-    exponent = find_exponent(sizes.select(share.alias("share")), budget_share, entropy, max_epochs)
+    held_epochs = None if budget_share is None else max_epochs
+    exponent = find_exponent(sizes.select(share.alias("share")), budget_share or 1.0, entropy, held_epochs)
     weight = F.pow(share, exponent) / (sizes.agg(F.sum(F.pow(share, exponent))).first()[0] or 1.0)
+    if budget_share is None:
+        middle = sizes.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY size)")).first()[0] or 0
+        budget_share = max(1.0, sizes.where(F.col("size") <= middle).agg(F.max(share / weight)).first()[0] or 0)
     budget = F.round(weight * total * budget_share).cast("bigint")
     if max_epochs is not None:
         budget = F.least(budget, F.floor(F.col("size") * max_epochs))
@@ -88,7 +92,7 @@ def mix_sources(
     docs: DataFrame,
     *,
     tokens: Column | None = None,
-    budget_share: float = 1.0,
+    budget_share: float | None = 1.0,
     target_entropy: float | None = 0.95,
     max_epochs: float | None = 4.0,
     block_tokens: int = 16_384,
@@ -102,6 +106,10 @@ def mix_sources(
     source is dealt into blocks of about ``block_tokens``, which every epoch reads in a new order until the source's
     budget is spent. A source never exceeds its budget and falls short by less than one document.
 
+    With ``budget_share=None`` the budget follows from the weights: it is the corpus's tokens, or as many more as keep
+    the median source whole. A source too small for its part is then read ``max_epochs`` times and does not hold the
+    exponent back. Only sources that exceed both their weight and the median source lose documents.
+
     Adds ``epoch`` (from 0), ``position`` (from 0 to 1; sorting by it interleaves the sources' blocks), and the source's
     ``weight`` and the ``exponent``, replacing columns of those names. The same seed gives the same mix.
 
@@ -109,7 +117,7 @@ def mix_sources(
     text. A null source is a source of its own. Rows of a source with the same id, null included, all count and are
     drawn together. An empty table gives no rows.
     """
-    if budget_share <= 0 or (max_epochs is not None and budget_share > max_epochs):
+    if budget_share is not None and (budget_share <= 0 or (max_epochs is not None and budget_share > max_epochs)):
         raise ValueError(f"budget_share must be positive and at most max_epochs, got {budget_share}")
     keys = {"source": F.xxhash64("source"), "draw": F.xxhash64(F.lit(seed), "doc_id")}
     counted = F.greatest((word_count(F.col("text")) if tokens is None else tokens).cast("bigint"), F.lit(1))

@@ -47,12 +47,13 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw four fifths of the words, with the sources as even as they can be without repeating a document.
+    """Thin the sources that exceed their weight in a mix with 95% of the highest entropy, and repeat no document.
 
+    All other sources stay whole, so a single source, or sources that are even enough already, lose nothing.
     A null source is a source of its own, and a null or empty text counts as one word.
     """
     keyed = wrap(docs, doc_id=F.col("doc_id"), source=F.col("source"), text=F.col("text"))
-    return unwrap(mix_sources(keyed, budget_share=0.8, target_entropy=None, max_epochs=1.0))
+    return unwrap(mix_sources(keyed, budget_share=None, target_entropy=0.95, max_epochs=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
