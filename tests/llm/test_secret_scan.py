@@ -16,7 +16,7 @@ FORMATS = {"assign": (ASSIGNED, 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("
 
 def expected_spans(text: str | None) -> list[str]:
     spans = [
-        (match.start(1), place, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, (pattern, least)) in enumerate(FORMATS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -38,6 +38,13 @@ def test_spans_equal_pythons_on_random_and_very_long_texts(spark, tmp_path):
         assert all(found[key][f"n_{kind}"] == sum(span.startswith(kind) for span in spans) for kind in FORMATS)
 
 
+def test_an_assignment_is_reported_whole_and_judged_by_its_value(spark, tmp_path):
+    documents(spark, [(1, f"😀 token = '{'ab12' * 6}'")]).write.parquet(str(tmp_path / "documents.parquet"))
+    report = secret_report(spark, str(tmp_path)).first()
+    assert report.spans == "assign:2:35,hex:11:35,live:11:35"
+    assert report.base_sha256 == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+
+
 def owned_documents(spark):
     rows = [(key, f"see {EXAMPLE_KEY} and {RANDOM_KEY}0", None, f"owner{key % 6}") for key in range(12)]
     rows += [(key, "password=fork-of-one", None, "forker") for key in range(20, 40)]
