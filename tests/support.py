@@ -21,6 +21,7 @@ from barcast.sources.tables import SCHEMAS
 
 START = datetime(2024, 1, 1)
 HOUR = timedelta(hours=1)
+CORPUS_TABLES = ("documents", "embeddings", "pages")
 
 
 def random_walk(length: int, seed: int = 0, start: float = 100.0) -> np.ndarray:
@@ -52,13 +53,20 @@ def run_sql(sql: str, data_dir: Path | str | None = None, **tables: DataFrame) -
     """Run DuckDB over the tables of a folder, or over the given ones."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet") if data_dir else ():
-            if path.stem in SCHEMAS:
+            if path.stem in (*SCHEMAS, *CORPUS_TABLES):
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         for name, rows in tables.items():
             connection.register(name, rows.toArrow())
         return pa.table(connection.sql(sql))
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """The bytes that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def _is_inexact(kind: pa.DataType) -> bool:
     return _is_inexact(kind.value_type) if pa.types.is_list(kind) else pa.types.is_floating(kind)
 
