@@ -12,7 +12,7 @@ from barcast.ml.trees.boosting import BoostingFit, fit_boosted, held_out_r2
 from barcast.ml.trees.boosting_steps import Boosting, Shape, Shard
 from barcast.ml.trees.crowns import Coding, Forest
 from barcast.ml.trees.forest import Cut, forest_predictions
-from tests.support import examples_of, r2, to_pandas
+from tests.support import examples_of, r2, shuffled_bytes, to_pandas
 
 
 def hilly(count, seed=0):
@@ -149,6 +149,16 @@ def test_forest_predictions_do_not_depend_on_any_size_limit(examples, set_limit,
     np.testing.assert_allclose(np.stack(limited.predictions), np.stack(usual.predictions), atol=1e-12)
 
 
+def test_a_large_forest_of_limited_depth_shuffles_no_copy_of_the_rows_per_tree(spark):
+    inputs, labels = hilly(20_000)
+    own, forests = examples_of(spark, inputs, labels, np.sign(np.arange(20_000) % 4)), [Forest((1,), (0,), 2)]
+    before = shuffled_bytes(spark)
+    shallow = to_pandas(forest_predictions(own, forests, [Cut(20, depth=3)]), "bar_id")
+    assert shuffled_bytes(spark) - before < 6 * inputs.nbytes
+    deep = to_pandas(forest_predictions(own, forests, [Cut(20, depth=3), Cut(1)]), "bar_id")
+    np.testing.assert_allclose(np.stack(shallow.predictions)[:, 0], np.stack(deep.predictions)[:, 0], atol=1e-12)
+
+
 def test_a_large_node_is_split_at_a_thin_lower_tail(spark):
     inputs = np.concatenate([-np.linspace(0.01, 4, 400), np.zeros(39_600)])
     own = examples_of(spark, inputs[:, None], np.sin(inputs), np.ones(40_000, int))
