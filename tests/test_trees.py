@@ -1,9 +1,12 @@
 """Tree learners against plain recursive versions, and their independence of how the work is spread."""
 
+import pickle
+
 import numpy as np
 import pytest
 
 from barcast.cluster.limits import TREE_TASK_ROWS
+from barcast.cluster.passes import reduce_batches
 from barcast.ml import classifiers, regressors
 from barcast.ml.examples import Batch, Examples
 from barcast.ml.losses import sigmoid
@@ -159,6 +162,18 @@ def test_a_large_forest_of_limited_depth_shuffles_no_copy_of_the_rows_per_tree(s
     np.testing.assert_allclose(np.stack(shallow.predictions)[:, 0], np.stack(deep.predictions)[:, 0], atol=1e-12)
 
 
+def test_only_the_splits_of_a_crown_are_fetched_and_not_its_histograms(examples, monkeypatch):
+    fetched = []
+
+    def record(*arguments):
+        fetched.append(reduce_batches(*arguments))
+        return fetched[-1]
+
+    monkeypatch.setattr(crowns, "reduce_batches", record)
+    forest_predictions(examples, [Forest((1, 2, 3), (0,), 4, bootstrap=False)], [Cut(1, depth=1)])
+    assert len(fetched) == 1 and len(pickle.dumps(fetched)) < 1000
+
+
 def test_a_large_node_is_split_at_a_thin_lower_tail(spark):
     inputs = np.concatenate([-np.linspace(0.01, 4, 400), np.zeros(39_600)])
     own = examples_of(spark, inputs[:, None], np.sin(inputs), np.ones(40_000, int))
