@@ -52,7 +52,8 @@ def extend_series(
         rows, idle = active.unionByName(rows, allowMissingColumns=True), [state.join(symbols, "symbol", "anti")]
     judged = materialize(_judge_arrivals(rows, arrival))
     accepted = judged.where(F.col("reason").isNull()).drop("reason")
-    derived = materialize(derive_features(accepted, order=("timestamp",), returns=Returns.TRAILING))
+    # The state needs only the indicators, so the wide feature rows are derived once, straight into their sink.
+    derived = derive_features(accepted, order=("timestamp",), returns=Returns.TRAILING)
 
     newest = latest_rows(derived.select(*bars.columns, MEMORY), CONTEXT_BARS, order=("timestamp",))
     memory.write(materialize(reduce(DataFrame.unionByName, idle, newest.drop("recency"))), batch)

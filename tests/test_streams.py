@@ -6,13 +6,14 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barcast.cluster.scratch import materialize
 from barcast.jobs.history import bar_table
 from barcast.plans import streams, streams_sql
 from barcast.sources.stored import StateTable
 from barcast.sources.tables import read_table
 from barcast.streaming import bars, features, grading, runner
 from tests.market import export_text
-from tests.support import HOUR, assert_same_rows, bar_rows, run_sql, to_pandas
+from tests.support import HOUR, assert_same_rows, bar_rows, random_walk, run_sql, table, to_pandas
 
 
 @pytest.fixture
@@ -61,6 +62,15 @@ def test_a_batch_reads_and_rewrites_only_the_state_of_its_own_buckets(spark, tmp
     assert memory.before(2, market).selectExpr("count(*)", "sum(seen)").first() == (80, bucket.count())
 
 
+def test_a_batch_keeps_no_working_copy_of_its_feature_rows(spark, tmp_path, monkeypatch):
+    stored = set()
+    monkeypatch.setattr(features, "materialize", lambda rows: stored.update(rows.columns) or materialize(rows))
+    batch = table(spark, "price_bars", bar_rows("A", random_walk(40)))
+    emitted, _ = features.extend_series(spark, batch, ("loaded_at",), str(tmp_path), 0)
+    assert emitted.count() == 15 and "rsi" in emitted.columns
+    assert stored and "rsi" not in stored
+
+
 def test_an_older_csv_file_that_lands_late_replaces_nothing_newer(spark, tmp_path):
     (tmp_path / "in" / "A").mkdir(parents=True)
     now = datetime.now().timestamp()
