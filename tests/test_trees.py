@@ -197,3 +197,23 @@ def test_tree_learners_answer_even_with_next_to_nothing_to_learn_from(spark, fol
     for predicted in (regressors.forest_regressor(own, trees=5), boosted):
         answers = to_pandas(predicted, "bar_id").prediction
         assert len(answers) == len(folds) and np.isfinite(answers).all()
+
+
+def test_a_single_boosted_fit_does_not_write_its_rows_again_for_its_last_trees(examples, monkeypatch):
+    snapshot, stored = boosting._snapshot, []
+    monkeypatch.setattr(boosting, "_MOST_REPLAYED_TREES", 20)
+    monkeypatch.setattr(boosting, "_snapshot", lambda shards: stored.append(shards) or snapshot(shards))
+    [model] = fit_boosted(examples, [BoostingFit(Boosting(trees=40, depth=2, learning_rate=0.01), (1, 2, 3))])
+    assert len(model.leaves) == 40 and len(stored) == 1
+
+
+@pytest.mark.parametrize(("depth", "rows"), [(1, 1), (5, 301), (9, 1003), (3, 0)])
+def test_trees_applied_together_answer_exactly_as_one_by_one(depth, rows):
+    inputs, labels = hilly(1003)
+    train = Shard.of(Batch(np.arange(1003), np.arange(1003, dtype=np.uint64), np.ones(1003), labels, inputs))
+    model, scored = train.boost(Boosting(trees=20, depth=depth)), inputs[:rows].copy()
+    scored[5:6], scored[6:7] = np.nan, np.inf
+    expected = np.full(rows, model.base)
+    for *splits, values in zip(*model[1:], strict=True):
+        expected += values[Shape(*splits).route(np.ascontiguousarray(scored.T))]
+    np.testing.assert_array_equal(model.margins(scored), expected)
