@@ -36,9 +36,26 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
+def release_memory() -> None:
+    """Return to the system what Arrow's and NumPy's allocators hold unused.
+
+    Neither can use what the other has freed, and a worker outlives its tasks, so their peaks would otherwise add up.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, with :func:`release_memory` ahead of each and after the last."""
+    for batch in batches:
+        release_memory()
+        yield batch
+    release_memory()
+
+
 def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches cut by the size of their ``text`` column."""
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+    return (batch[part] for batch in releasing_memory(batches) for part in text_slices(batch["text"]))
 
 
 class Words(NamedTuple):

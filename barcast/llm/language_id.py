@@ -5,6 +5,7 @@ import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from barcast.cluster.results import small_table
 from barcast.cluster.scratch import scratch_scope
 from barcast.cluster.tasks import spread
-from barcast.llm.arrays import offsets_of, text_slices
+from barcast.llm.arrays import offsets_of, release_memory, releasing_memory, text_slices
 from barcast.llm.rows import store, unwrap, wrap
 
 UNDETERMINED = "und"
@@ -24,8 +25,8 @@ _SPACE = ord(" ")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # A task looks at this many characters at a time, and passes its counts on when it has this many rows of them.
-_WINDOW = 1 << 21
-_MOST_PENDING = 1 << 20
+_WINDOW = 1 << 20
+_MOST_PENDING = 1 << 18
 
 # One labelled text in so many is withheld from the counts to calibrate rejection.
 _CALIBRATION_EVERY = 10
@@ -99,31 +100,30 @@ def _is_text(grams: np.ndarray) -> np.ndarray:
     return (grams[:, -2:] != _SPACE).any(axis=1)
 
 
-def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
-    """How often each n-gram of the highest order occurs in each language."""
+def _partial_counts(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-gram counts of one language after another, passed on in parts of bounded size."""
+
+    def totals(language: pa.Scalar, pending: list[pa.Table]) -> list[pa.RecordBatch]:
+        summed = pa.concat_tables(pending).group_by("gram", use_threads=False).aggregate([("count", "sum")])
+        labels = pa.repeat(language, len(summed))
+        return pa.table({"lang": labels, "gram": summed["gram"], "count": summed["count_sum"]}).to_batches()
 
-    def totals(pending: list[pa.Table]) -> list[pa.RecordBatch]:
-        summed = pa.concat_tables(pending).group_by(["lang", "gram"], use_threads=False).aggregate([("count", "sum")])
-        return summed.rename_columns({"count_sum": "count"}).to_batches()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            for language in batch["lang"].unique():
-                texts = batch["text"].filter(pc.equal(batch["lang"], language))
-                for part in text_slices(texts, _WINDOW):
-                    for _, grams, codes in _windows(_characters(texts[part], order)[0], order):
-                        found = {"gram": grams.view(f"<U{order}").ravel(), "count": np.bincount(codes)}
-                        labels = {"lang": pa.repeat(language, len(grams))}
-                        pending.append(pa.table(labels | found).filter(_is_text(grams)))
+    for batch in releasing_memory(batches):
+        for language in batch["lang"].unique():
+            texts, pending = batch["text"].filter(pc.equal(batch["lang"], language)), []
+            for part in text_slices(texts, _WINDOW):
+                for _, grams, codes in _windows(_characters(texts[part], order)[0], order):
+                    found = {"gram": grams.view(f"<U{order}").ravel(), "count": np.bincount(codes)}
+                    pending.append(pa.table(found).filter(_is_text(grams)))
                     if sum(map(len, pending)) > _MOST_PENDING:
-                        yield from totals(pending)
+                        yield from totals(language, pending)
                         pending = []
-        yield from totals(pending) if pending else ()
-        pending.clear()
-        pa.default_memory_pool().release_unused()
+            yield from totals(language, pending) if pending else ()
 
-    counts = spread(labelled).mapInArrow(count, "lang string, gram string, count bigint")
+
+def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
+    """How often each n-gram of the highest order occurs in each language."""
+    counts = spread(labelled).mapInArrow(partial(_partial_counts, order), "lang string, gram string, count bigint")
     return counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
@@ -250,6 +250,7 @@ def _verdict(spark: SparkSession, models: LanguageModels) -> Column:
     @F.arrow_udf("lang_pred string, score double, cross_entropy double, runner_up double, rejected boolean")
     def judge(texts: pa.Array) -> pa.Array:
         unpacked = LanguageModels(**shipped.value)
+        release_memory()
         return pa.concat_arrays([_verdicts(unpacked, texts[part]) for part in text_slices(texts, _WINDOW)])
 
     return judge("text")

@@ -9,11 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.cluster.tasks import spread
-from barcast.llm.arrays import in_slices, offsets_of
+from barcast.llm.arrays import in_slices, offsets_of, release_memory
 from barcast.llm.rows import store
 from barcast.llm.tokens import default_tokenizer_path, ship_tokenizer, worker_encoder
 
@@ -112,10 +113,11 @@ def place_pieces(pieces: DataFrame, *, capacity: int = CAPACITY, lane_sequences:
     lanes = math.ceil(max((tokens or 1) / (lane_sequences * capacity), count / _MOST_LANE_PIECES))
 
     def pack_lane(lane: pa.Table) -> pa.Table:
-        lane = lane.sort_by([("doc_id", "ascending"), ("start", "ascending"), ("length", "ascending")])
-        sequences = _fill_sequences(lane["length"].to_numpy(), capacity)
+        release_memory()
+        by_id = pc.sort_indices(lane, [(name, "ascending") for name in ("doc_id", "start", "length")]).to_numpy()
+        sequences = _fill_sequences(lane["length"].to_numpy()[by_id], capacity)
         order = np.argsort(sequences, kind="stable")
-        lane, sequences = lane.take(order), sequences[order]
+        lane, sequences = lane.take(by_id[order]), sequences[order]
         before = offsets_of(lane["length"].to_numpy())[:-1]
         placed = {
             "sequence_id": sequences * lanes + lane["sequence_id"].to_numpy(),

@@ -37,7 +37,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._words, self._ids = pa.chunked_array([], pa.string()), pa.chunked_array([], _IDS)
         probe = " It's a  test,\tof\r\n1 2\x0b-\x0c- "
         self._goes_by_words = self._ids_of([probe]).flatten() == self._ids_of(probe.split()).flatten()
         plain = [string.ascii_lowercase, "a", "the"]
@@ -58,17 +58,19 @@ class TextEncoder:
         return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
 
     def _recall(self, vocabulary: pa.Array) -> pa.ListArray:
-        """The ids of distinct words, of which only the new ones are tokenized."""
+        """The ids of distinct words, of which only the new ones are tokenized. The memo grows without being copied."""
         if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
         wanted = pc.index_in(self._words, value_set=vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(vocabulary), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        known, places = self._ids.filter(wanted >= 0), np.full(len(vocabulary), -1)
+        places[wanted[wanted >= 0]] = np.arange(len(known))
         new = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        learned = [self._learn(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learned])
-        return self._ids.take(places)
+        places[places < 0] = len(known) + np.arange(len(new))
+        parts = [new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL)]
+        learned = [self._learn(part) for part in parts]
+        self._words = pa.chunked_array([*self._words.chunks, *parts], pa.string())
+        self._ids = pa.chunked_array([*self._ids.chunks, *learned], _IDS)
+        return pa.chunked_array([*known.chunks, *learned], _IDS).combine_chunks().take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets that part them. A null text has none."""

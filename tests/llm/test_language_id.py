@@ -144,3 +144,16 @@ def test_ties_go_to_the_first_name_and_nothing_learned_means_undetermined(spark)
     for training, expected in ((twins, "first"), (twins.limit(0), "und")):
         found = identify_languages(twins, train_language_models(training))
         assert {row.lang_pred for row in found.collect()} == {expected}
+
+
+def test_counting_holds_a_bounded_number_of_grams_however_long_a_text_is(monkeypatch):
+    monkeypatch.setattr(language_id, "_WINDOW", 500)
+    monkeypatch.setattr(language_id, "_MOST_PENDING", 1000)
+    # Random letters, made up for the test, in which nearly every n-gram is new.
+    text = "".join(random.Random(0).choices(string.ascii_lowercase, k=20_000))
+    parts = list(language_id._partial_counts(5, iter([pa.record_batch({"lang": ["br"], "text": [text]})])))
+    counts, padded = Counter(), f"    {text} "
+    for row in pa.Table.from_batches(parts).to_pylist():
+        counts[row["gram"]] += row["count"]
+    assert counts == Counter(padded[start : start + 5] for start in range(len(padded) - 4))
+    assert max(map(len, parts)) <= 1500

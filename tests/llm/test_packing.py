@@ -79,3 +79,11 @@ def test_repeated_rows_are_each_packed_and_an_empty_table_gives_no_rows(spark):
     placed = place_pieces(cut_documents(documents(spark, [(1, "a")] * 3)))
     assert [piece.offset for piece in placed.collect()] == [0, 2, 4]
     assert place_pieces(cut_documents(documents(spark, []))).count() == 0
+
+
+def test_new_words_are_remembered_without_copying_the_known_ones():
+    encoder = tokens.TextEncoder(Path(tokens.default_tokenizer_path()).read_text(encoding="utf-8"))
+    encoder.encode(pa.array([f"w{number}" for number in range(20_000)]))
+    known, before = (encoder._words, encoder._ids), pa.total_allocated_bytes()
+    encoder.encode(pa.array(["w1 another"]))
+    assert pa.total_allocated_bytes() - before < sum(part.nbytes for part in known) / 10
