@@ -217,3 +217,15 @@ def test_trees_applied_together_answer_exactly_as_one_by_one(depth, rows):
     for *splits, values in zip(*model[1:], strict=True):
         expected += values[Shape(*splits).route(np.ascontiguousarray(scored.T))]
     np.testing.assert_array_equal(model.margins(scored), expected)
+
+
+@pytest.mark.parametrize(("depth", "row_sample", "is_classifier"), [(3, 1, False), (8, 0.6, False), (7, 0.8, True)])
+def test_leaf_sums_of_trees_taken_together_are_exactly_those_one_by_one(depth, row_sample, is_classifier):
+    inputs, labels = hilly(1003)
+    draws = np.random.default_rng(0).integers(2**64, size=1003, dtype=np.uint64)
+    train = Shard.of(Batch(np.arange(1003), draws, np.ones(1003), sigmoid(labels - 2), inputs))
+    settings = Boosting(6, depth, row_sample=row_sample, l1=0.1, is_classifier=is_classifier)
+    expected, margins = np.zeros((2, 1003))
+    shapes, sums = zip(*train.grow(settings, range(2, 6), expected), strict=True)
+    np.testing.assert_array_equal(train.steps(settings, 2, boosting._stacked(shapes), margins, train.sampled), sums)
+    np.testing.assert_array_equal(margins, expected)
