@@ -2,7 +2,8 @@
 
 Beside the features, the job stores every winning bar with the indicators' memory at that bar, and how many bars each
 symbol has in each month. A load therefore derives each of its series again only from the earliest time it touches, and
-reads and writes only the symbol buckets and months that this takes.
+reads and writes only the symbol buckets and months that this takes. Bars are dealt to tasks by bucket before their
+features are derived, so new feature rows go straight into their files.
 """
 
 from datetime import date
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast.cluster.scratch import materialize, scratch_scope
-from barcast.cluster.skew import join_summary, last_per_key
+from barcast.cluster.skew import join_counted, join_summary, last_per_key
 from barcast.cluster.tasks import in_parallel
 from barcast.columns import BAR_VALUES, DERIVED
 from barcast.jobs.history import BAR_KEY, LOAD_ORDER, bar_table
@@ -19,6 +20,7 @@ from barcast.jobs.intake import take_in_bars
 from barcast.operators.features import COMPLETE, CONTEXT_BARS, derive_features
 from barcast.operators.indicators import MEMORY
 from barcast.operators.selection import latest_rows
+from barcast.operators.series import Buckets
 from barcast.sources.stored import KeyedTable
 
 # The bar just before a series' first change gets a new label, so it is derived again and needs its own context.
@@ -68,13 +70,20 @@ def refresh_features(load: DataFrame, folder: str, load_id: int) -> None:
         pending = _bars_to_derive(usable, starts, bars.read(since))
     else:
         since, pending = None, _winners(usable)
-    derived = materialize(derive_features(materialize(pending)).where("affected"))
+    pending = materialize(pending)
+    derived = derive_features(pending, buckets=Buckets(bars.bucket(), bars.bucket_count())).where("affected")
+    affected = pending.where("affected").select(*BAR_KEY)
+    firsts = materialize(affected.groupBy("symbol").agg(F.min("timestamp").alias("first_affected")))
+    symbols = firsts.count()
 
-    columns = (*BAR_KEY, "bar_id", *BAR_VALUES, *DERIVED)
-    complete, outdated = derived.where(COMPLETE).select(*columns), derived.select(*columns)
+    def unaffected(stored: DataFrame) -> DataFrame:
+        marked = join_counted(stored, firsts, symbols, "symbol", "left")
+        return marked.where("first_affected IS NULL OR timestamp < first_affected")
+
+    complete = derived.where(COMPLETE).select(*BAR_KEY, "bar_id", *BAR_VALUES, *DERIVED)
     in_parallel(
         spark,
-        lambda: feature_table(spark, folder).replace(complete, outdated),
-        lambda: bars.replace(derived.select(*usable.columns, MEMORY)),
+        lambda: feature_table(spark, folder).rewrite(affected, unaffected, complete),
+        lambda: bars.rewrite(affected, unaffected, derived.select(*usable.columns, MEMORY)),
     )
     month_sizes.replace(bars.read(since).groupBy("symbol", F.trunc("timestamp", "month").alias("month")).count())

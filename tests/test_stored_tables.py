@@ -6,14 +6,26 @@ from functools import reduce
 import pytest
 from pyspark.sql import DataFrame
 
+from barcast.cluster.limits import BLOCK_ROWS
 from barcast.jobs import history, refresh
 from barcast.jobs.intake import quarantine
+from barcast.operators import series
 from barcast.plans import ingest_sql
 from barcast.sources import stored as stored_tables
 from barcast.sources.stored import KeyedTable, Ledger
 from barcast.sources.tables import read_table
 from barcast.streaming.runner import cut_into_loads
-from tests.support import HOUR, START, assert_same_rows, bar_rows, interrupted, random_walk, run_sql, table
+from tests.support import (
+    HOUR,
+    START,
+    assert_same_rows,
+    bar_rows,
+    interrupted,
+    random_walk,
+    run_sql,
+    shuffled_bytes,
+    table,
+)
 
 
 def test_upserts_do_not_depend_on_order_repeats_or_interruptions(spark, market_dir, tmp_path, monkeypatch):
@@ -117,3 +129,20 @@ def test_refresh_equals_a_rebuild_across_gaps_corrections_and_an_interruption(sp
         refresh.refresh_features(loads[2], folder, 2)
     refresh.refresh_features(loads[2], folder, 2)
     assert_rebuilt_from(3)
+
+
+def test_a_refresh_shuffles_bars_and_not_their_wide_feature_rows(spark, tmp_path):
+    load = table(spark, "price_bars", bar_rows("A", random_walk(4000)))
+    before = shuffled_bytes(spark)
+    refresh.refresh_features(load, str(tmp_path), 0)
+    assert shuffled_bytes(spark) - before < 0.6 * refresh.feature_table(spark, str(tmp_path)).read().toArrow().nbytes
+
+
+def test_a_refresh_of_long_series_in_several_tasks_per_bucket_equals_a_rebuild(spark, tmp_path, set_limit, monkeypatch):
+    set_limit(BLOCK_ROWS, 60)
+    monkeypatch.setattr(series, "_LANE_ROWS", 12)
+    bars = table(spark, "price_bars", bar_rows("A", random_walk(150)) + bar_rows("B", random_walk(40, 1), 200))
+    for load_id, condition in enumerate(["bar_id % 55 > 0", "bar_id % 55 = 0"]):
+        refresh.refresh_features(bars.where(condition), str(tmp_path), load_id)
+    rebuilt = run_sql(ingest_sql.REFRESH_FEATURE_TABLE, price_bars=bars)
+    assert_same_rows(refresh.feature_table(spark, str(tmp_path)).read(), rebuilt)
