@@ -15,7 +15,7 @@ from barcast.ml.trees.boosting import BoostingFit, fit_boosted, held_out_r2
 from barcast.ml.trees.boosting_steps import Boosting, Shape, Shard
 from barcast.ml.trees.crowns import Coding, Forest
 from barcast.ml.trees.forest import Cut, forest_predictions
-from tests.support import examples_of, r2, shuffled_bytes, to_pandas
+from tests.support import examples_of, physical_plan, r2, shuffled_bytes, to_pandas
 
 
 def hilly(count, seed=0):
@@ -219,6 +219,10 @@ def test_trees_applied_together_answer_exactly_as_one_by_one(depth, rows):
     np.testing.assert_array_equal(model.margins(scored), expected)
 
 
+def test_the_predictions_of_all_rows_are_never_broadcast(examples):
+    assert "Broadcast" not in physical_plan(regressors.tree_regressor(examples))
+
+
 @pytest.mark.parametrize(("depth", "row_sample", "is_classifier"), [(3, 1, False), (8, 0.6, False), (7, 0.8, True)])
 def test_leaf_sums_of_trees_taken_together_are_exactly_those_one_by_one(depth, row_sample, is_classifier):
     inputs, labels = hilly(1003)
