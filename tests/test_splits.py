@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from barcast.cluster.limits import BLOCK_ROWS
-from barcast.ml.splits import fold_number, with_shuffle_rank, with_split, with_time_period
+from barcast.ml import splits
+from barcast.ml.splits import KEY_PREFIX, fold_number, key_prefix, with_shuffle_rank, with_split, with_time_period
 from tests.support import assert_same_rows, to_pandas
 
 
@@ -38,3 +39,14 @@ def test_ranks_depend_on_neither_partitioning_nor_the_number_of_buckets(spark, s
 @pytest.mark.parametrize(("count", "periods"), [(5, []), (6, [0, 1, 2, 3, 4, 5]), (8, [0, 0, 0, 1, 2, 3, 4, 5])])
 def test_spare_times_go_to_the_first_train_period(spark, count, periods):
     assert list(to_pandas(with_time_period(labelled(spark, count)), "bar_id").period) == periods
+
+
+@pytest.mark.parametrize("seed", [splits.SEED, 7])
+def test_a_stored_key_prefix_changes_no_fold_even_where_many_rows_share_it(spark, monkeypatch, seed):
+    monkeypatch.setattr(splits, "_PREFIX_DIGITS", 2)
+    plain = labelled(spark, 3000)
+    hashed, looked_up = (
+        rows.select("bar_id", fold_number(rows, 5, by="label", seed=seed).alias("fold"))
+        for rows in (plain, plain.withColumn(KEY_PREFIX, key_prefix(plain)))
+    )
+    assert_same_rows(looked_up, hashed)

@@ -223,6 +223,21 @@ def test_the_predictions_of_all_rows_are_never_broadcast(examples):
     assert "Broadcast" not in physical_plan(regressors.tree_regressor(examples))
 
 
+def test_passes_down_a_long_branch_read_only_the_rows_left_in_it(spark, set_limit, monkeypatch):
+    inputs = np.concatenate([np.zeros(900), np.arange(1.0, 101)])
+    labels, rows_read = inputs + 1000 * (inputs > 0), []
+
+    def record(blocks, *arguments):
+        rows_read.append(sum(len(batch.ids) for _, batch in crowns.coded_batches(blocks.toArrow())))
+        return reduce_batches(blocks, *arguments)
+
+    set_limit(TREE_TASK_ROWS, 30)
+    monkeypatch.setattr(crowns, "reduce_batches", record)
+    own = examples_of(spark, inputs[:, None], labels, np.ones(1000, int))
+    np.testing.assert_allclose(to_pandas(regressors.tree_regressor(own), "bar_id").prediction, labels)
+    assert rows_read[0] == 1000 and rows_read[-1] <= 100
+
+
 @pytest.mark.parametrize(("depth", "row_sample", "is_classifier"), [(3, 1, False), (8, 0.6, False), (7, 0.8, True)])
 def test_leaf_sums_of_trees_taken_together_are_exactly_those_one_by_one(depth, row_sample, is_classifier):
     inputs, labels = hilly(1003)
