@@ -8,10 +8,10 @@ from pyspark.ml.regression import LinearRegression
 
 from barcast.cluster.limits import KERNEL_LANDMARKS
 from barcast.jobs.validation import Contestant, cross_validate, score_folds
-from barcast.ml import classifiers, regressors
-from barcast.ml.linear import least_squares
+from barcast.ml import classifiers, margins, regressors
+from barcast.ml.linear import Scaler, least_squares
 from barcast.ml.losses import HINGE_LOSS
-from barcast.ml.margins import MarginModel, fit_margin_model
+from barcast.ml.margins import Basis, MarginFit, MarginModel, fit_margin_model, fit_margin_models
 from barcast.ml.mllib import apply_pipeline, fit_pipeline
 from barcast.ml.search import all_settings, search_svms
 from barcast.operators.metrics import error_measures
@@ -150,3 +150,27 @@ def test_an_mllib_estimator_is_cross_validated_and_too_few_rows_give_nothing(spa
     models = {"line": Contestant(LinearRegression(), ["x0"], "y", "r2")}
     assert [row.mean_score for row in cross_validate(rows, models, folds=2).collect()] == pytest.approx([1, 1])
     assert cross_validate(rows.where("bar_id < 4"), models).isEmpty()
+
+
+def test_kernels_whose_gammas_are_ten_times_apart_share_their_exponentials(monkeypatch):
+    inputs, exponentials, exp = dependent_inputs(2_500)[:, :3], [], np.exp
+    scaler = Scaler(("a", "b", "c"), inputs.mean(axis=0), inputs.std(axis=0))
+    kernels = [Basis(scaler, gamma, scaler.apply(inputs[:20])) for gamma in (1.0, 0.001, 0.1, 3.0, 0.01)]
+    bases, got = [*kernels, Basis(scaler)], {}
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "exp", lambda values, out: exponentials.append(values.size) or exp(values, out=out))
+        for basis, terms, spare in margins._expansions(bases, inputs):
+            got[basis] = terms.copy()
+            spare.fill(np.nan)
+    assert sum(exponentials) == 2 * 21 * len(inputs)
+    for basis in bases:
+        np.testing.assert_allclose(got[basis], basis.expand(inputs), rtol=1e-10)
+
+
+def test_fits_that_share_their_passes_end_where_they_would_alone(spark, set_limit):
+    set_limit(KERNEL_LANDMARKS, 12)
+    inputs = dependent_inputs(200)
+    examples = examples_of(spark, inputs, noisy_labels(inputs), holdout(200))
+    fits = [MarginFit(HINGE_LOSS, (1,), c, gamma) for gamma in (None, 0.1, 1.0) for c in (1.0, 2.0)]
+    together, [alone] = fit_margin_models(examples, fits), fit_margin_models(examples, fits[-1:])
+    np.testing.assert_allclose(together[-1].margins(inputs), alone.margins(inputs), atol=1e-8)
